@@ -1,0 +1,45 @@
+"""Per-ticket tables that a batch can update without rewriting them whole."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketloom.functions.times import floor_div
+from ticketloom.sources.stored import PartitionTest, StoredTable
+
+IDS_PER_SHARD = 1_000_000
+MAX_SHARDS = 16_384
+
+
+class ShardedTable:
+    """A stored table divided into ranges of the ticket id in column ``key``.
+
+    Activity gathers on recent tickets, whose ids are close together, so a batch touches few shards;
+    hashing would spread it over all of them. Ranges wrap around after ``MAX_SHARDS``, which bounds
+    the number of folders however sparse the ids are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, ids_per_shard: int = IDS_PER_SHARD):
+        self.stored = StoredTable(spark, path, partition_by=["shard"])
+        self._ids_per_shard = self.stored.notes.get("ids_per_shard", ids_per_shard)
+        self._shard = F.pmod(floor_div(key, self._ids_per_shard), F.lit(MAX_SHARDS))
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self.stored.read().drop("shard")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the shards in which the tickets of ``rows`` lie."""
+        return self.stored.read(self._shards_of(rows)).drop("shard")
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None], DataFrame], **notes: object) -> None:
+        """Replace the shards that ``batch`` touches by ``combine`` of their rows, or of None at first."""
+        touched = self._shards_of(batch)
+        merged = combine(self.stored.read(touched).drop("shard") if self.stored.exists else None)
+        arranged = merged.withColumn("shard", self._shard).hint("rebalance", "shard")
+        self.stored.replace(arranged, touched, ids_per_shard=self._ids_per_shard, **notes)
+
+    def _shards_of(self, rows: DataFrame) -> PartitionTest:
+        shards = {str(shard) for (shard,) in rows.select(self._shard).distinct().collect()} if self.stored.exists else ()
+        return lambda partition: partition["shard"] in shards
