@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import ColumnOrName, as_column, quoted
+from ticketloom.functions.columns import as_column, quoted
 from ticketloom.functions.parsing import split_list
-from ticketloom.functions.text import TWO_DECIMALS, UP_TO_THREE_DECIMALS, date_text, number_text, time_text, xml_safe
+from ticketloom.functions.text import TWO_DECIMALS, UP_TO_THREE_DECIMALS, date_text, number_text, time_text
 from ticketloom.functions.times import CALENDAR_PARTS, in_utc
+from ticketloom.functions.xml import xml_attribute, xml_element, xml_list, xml_text
 from ticketloom.plans.current import TIMES
 from ticketloom.plans.people import ROLES
 from ticketloom.plans.report import FIRST_STATUS, REPORT_STATUSES, Project, duration_column, wide_report
@@ -60,57 +61,43 @@ def export_sheet(
     return write_sheet(report.select(*(as_column(cell).alias(title) for title, cell in cells.items())), path)
 
 
-def _text(value: ColumnOrName) -> Column:
-    """A value as XML text. Null becomes empty, so that its element or attribute is still written."""
-    return F.coalesce(xml_safe(value) if isinstance(value, str) else value, F.lit(""))
-
-
-def _element(value: ColumnOrName, **attributes: ColumnOrName) -> Column:
-    named = (_text(attribute).alias(f"_{name}") for name, attribute in attributes.items())
-    return F.struct(_text(value).alias("_VALUE"), *named)
-
-
-def _children(source: str, child: str) -> Column:
-    return F.when(F.isnotnull(source), F.struct(F.transform(split_list(source), xml_safe).alias(child)))
-
-
 def export_xml(
     tracker: Tracker, path: str, as_of: datetime, project: Project, statuses: Sequence[str] = REPORT_STATUSES
 ) -> StoredTable:
     """Write the report as documents of ticket elements with keyword and cc children."""
 
+    def texts(*names: str) -> list[Column]:
+        return [xml_element(name, xml_text(name)) for name in names]
+
     def number(name: str) -> Column:
         return number_text(name, UP_TO_THREE_DECIMALS)
 
-    def unformatted(name: str) -> Column:
-        return F.col(quoted(name)).cast("string")
-
     def stay(status: str, entered: str) -> Column:
-        return _element(time_text(quoted(entered)), hours=unformatted(duration_column(status)))
+        return xml_element(status, time_text(quoted(entered)), hours=quoted(duration_column(status)))
 
     # The parts of a ticket element, in order.
-    parts = {
-        "_id": F.col("id"),
-        "_url": _text("ticket_url"),
-        "type": _text("type"),
-        **{
-            name: _element(time_text(name), **{part: unformatted(f"{name}_{part}") for part in CALENDAR_PARTS})
-            for name in TIMES
-        },
-        **{name: _text(name) for name in ("summary", "description", "component", "severity", "priority")},
-        **{role: _element(role, name=f"{role}_name") for role in ROLES},
-        **{name: _text(name) for name in ("version", "resolvedinversion", "milestone")},
-        "status": _element("status", resolution="resolution", days=number("days_in_current_status")),
-        "estimatedhours": number("estimatedhours"),
-        "totalhours": number("totalhours"),
-        "remaininghours": _element(number("remaininghours"), overspend=number("overspend")),
-        **{status: stay(status, status) for status in statuses},
-        FIRST_STATUS: stay(FIRST_STATUS, "time"),
-        "keywords": _children("keywords", "keyword"),
-        "cc": _children("cc", "username"),
-    }
-    elements = wide_report(tracker, as_of, project, statuses).select(*(part.alias(name) for name, part in parts.items()))
-    return write_xml(elements, path, XML_ROOT, {"name": project.name, "url": project.url}, XML_ELEMENT)
+    ticket = xml_element(
+        XML_ELEMENT,
+        *texts("type"),
+        *(xml_element(name, time_text(name), **{part: f"{name}_{part}" for part in CALENDAR_PARTS}) for name in TIMES),
+        *texts("summary", "description", "component", "severity", "priority"),
+        *(xml_element(role, xml_text(role), name=xml_attribute(f"{role}_name")) for role in ROLES),
+        *texts("version", "resolvedinversion", "milestone"),
+        xml_element(
+            "status", xml_text("status"), resolution=xml_attribute("resolution"), days=number("days_in_current_status")
+        ),
+        *(xml_element(name, number(name)) for name in ("estimatedhours", "totalhours")),
+        xml_element("remaininghours", number("remaininghours"), overspend=number("overspend")),
+        *(stay(status, status) for status in statuses),
+        stay(FIRST_STATUS, "time"),
+        xml_list("keywords", "keyword"),
+        xml_list("cc", "username"),
+        id="id",
+        url=xml_attribute("ticket_url"),
+    )
+    report = wide_report(tracker, as_of, project, statuses)
+    rows = report.withColumns({name: split_list(name) for name in ("keywords", "cc")})
+    return write_xml(rows, ticket, path, XML_ROOT, {"name": project.name, "url": project.url})
 
 
 def read_xml_summary(export: StoredTable) -> DataFrame:

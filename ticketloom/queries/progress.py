@@ -36,11 +36,12 @@ with totals as (
     group by all
 ),
 fitted as (
-    select m.milestone, round(arg_max(coalesce(y, 0), m.x), 6) as remaining,
-           round(regr_slope(coalesce(y, 0), m.x), 6) as slope
-    from (select milestone, unnest(range(-13, 1)) as x from totals where x = 0) m
-    left join totals t on t.milestone is not distinct from m.milestone and t.x = m.x
-    group by m.milestone
+    select milestone, round(arg_max(y, x), 6) as remaining,
+           round((14 * sum(x * y) - sum(x) * sum(y)) / (14 * sum(x * x) - sum(x) * sum(x)), 6) as slope
+    from (select m.*, coalesce(y, 0) as y
+          from (select milestone, unnest(range(-13, 1)) as x from totals where x = 0) m
+          left join totals t on t.milestone is not distinct from m.milestone and t.x = m.x)
+    group by milestone
 )
 select *, case when remaining > 0 and slope < 0 then -remaining / slope end as days_to_zero from fitted
 """

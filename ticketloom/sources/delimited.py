@@ -41,21 +41,26 @@ def parse_lines(lines: DataFrame, schema: str, separator: str = ",", quote: str
     fields = StructType.fromDDL(schema).fields
     between, mark = _literal(separator), _literal(quote)
     # Possessive repeats keep the match linear and off the stack, however long a field is.
-    one_field = f"({mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|[^{mark}{between}]*+)"
-    pattern = r"\A" + between.join([one_field] * len(fields)) + r"\z"
+    one_field = f"{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|[^{mark}{between}]*+"
+    sound = r"\A" + between.join([f"(?:{one_field})"] * len(fields)) + r"\z"
 
-    line = F.col("line")
-    values = {}
-    for group, field in enumerate(fields, start=1):
-        inner = F.regexp_replace(F.regexp_extract(line, pattern, group), rf"\A{mark}|{mark}\z", "")
-        values[field.name] = _typed(F.replace(inner, F.lit(quote * 2), F.lit(quote)), field.dataType)
+    line, texts = F.col("line"), F.col("_texts")
+    split = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({one_field}){between}"))
 
-    accepted = line.rlike(pattern)
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit(quote * 2), F.lit(quote))
+        return F.when(text.startswith(quote), inner).otherwise(text)
+
+    values = {field.name: _typed(texts[i], field.dataType) for i, field in enumerate(fields)}
+    accepted = texts.isNotNull()
     for field in fields:
         if not isinstance(field.dataType, StringType):
             accepted &= F.isnotnull(field.name)
+    # The generator has the line split once. From a plain column, Spark would copy the patterns into
+    # every part of a later filter.
     return (
         lines.where(~line.isin("", separator.join(values)))
+        .withColumn("_texts", F.explode(F.array(F.when(line.rlike(sound), F.transform(split, unquoted)))))
         .withColumns(values)
         .withColumn("accepted", accepted)
         .select(*lines.columns, "accepted", *(F.when(F.col("accepted"), F.col(name)).alias(name) for name in values))

@@ -1,9 +1,10 @@
 """Exports as delimited text, JSON and XML. Each is a stored table, so a rerun replaces it in one step."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from xml.sax.saxutils import quoteattr
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -48,19 +49,33 @@ def read_json_blocks(export: StoredTable, row_type: StructType, block: str = "da
     return lines.select(F.inline(parsed[block]), "block")
 
 
-def write_xml(rows: DataFrame, path: str, root: str, attributes: Mapping[str, str], element: str) -> StoredTable:
-    """Write documents with one ``element`` per row, each under its own ``root``.
+def write_xml(rows: DataFrame, element: Column, path: str, root: str, attributes: Mapping[str, str]) -> StoredTable:
+    """Write the text ``element`` of each row into documents that each have their own ``root``.
 
-    As usual in Spark, a field with a leading underscore is an attribute, ``_VALUE`` is the text
-    beside attributes, and a null field is left out.
+    Spark's XML writer cannot give the root an attribute with a space in it. So each task puts the
+    two tags around its own rows, which pass through as whole Arrow batches and are not shuffled.
     """
-    for name, value in attributes.items():
-        if not re.fullmatch(r"""[^\s="']+""", value):
-            raise ValueError(f"Spark cannot write the root attribute {name} empty or with spaces, quotes or '='")
-    opening = " ".join([root, *(f'{name}="{value}"' for name, value in attributes.items())])
-    options = {"rootTag": opening, "rowTag": element, "encoding": "UTF-8", "maxRecordsPerFile": ROWS_PER_FILE}
-    export = StoredTable(rows.sparkSession, path, file_format="xml", options=options)
-    export.replace(rows)
+    per_file = ROWS_PER_FILE
+    listed = "".join(f" {name}={quoteattr(value)}" for name, value in attributes.items())
+    opening, closing = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}{listed}>', f"</{root}>"
+
+    def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = 0
+        for batch in batches:
+            while batch.num_rows:
+                if not room:
+                    room = per_file
+                    yield pa.record_batch([[opening]], schema=batch.schema)
+                taken = min(room, batch.num_rows)
+                yield batch.slice(0, taken)
+                batch, room = batch.slice(taken), room - taken
+                if not room:
+                    yield pa.record_batch([[closing]], schema=batch.schema)
+        if room:
+            yield pa.record_batch([[closing]], schema=batch.schema)
+
+    export = StoredTable(rows.sparkSession, path, file_format="text", options={"maxRecordsPerFile": per_file + 2})
+    export.replace(rows.select(element.alias("value")).mapInArrow(framed, "value string"))
     return export
 
 

@@ -13,6 +13,7 @@ class Folder:
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.url = self._files.makeQualified(self._root).toString()
 
     def _path(self, name: str):
         return self._new_path(self._root, name)

@@ -57,11 +57,11 @@ class StoredTable:
         options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._partition_by = list(partition_by)
         self._format = file_format
         self._options = dict(options or {})
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, str(path))
+        self.path = self._folder.url
         self.version = self._latest_version()
         self._published = {"folders": [], "notes": {}}
         if self.exists:

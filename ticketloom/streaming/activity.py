@@ -1,43 +1,48 @@
 """Changes per day and field, counted as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAY, floor_div, utc_date
 from ticketloom.plans.changes import is_late
 from ticketloom.sources.stored import StoredTable
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.sources.tracker import Tracker
+from ticketloom.streaming.feeds import StreamJob, is_new
 
 COUNTS = ("changes", "tickets", "late_changes")
 
 
-def _first_sightings(changes: DataFrame, max_delay_days: int) -> DataFrame:
-    """One row for each change when it is first seen, and one for each ticket's first change of a field on a day.
-
-    Spark remembers a row until the watermark passes its ``clock``: the arrival for a change, whose
-    copies share it, and the end of the day for a ticket. The watermark follows the slower of the
-    two, so a change dated in the future cannot make Spark forget anything early.
-    """
-    delay = f"{max_delay_days + 2} days"
-    shared = ["ticket", "field", utc_date("time").alias("day")]
-    each_change = changes.select(*shared, "time", is_late().alias("late"), F.timestamp_micros("arrived").alias("clock"))
-    each_ticket = changes.select(*shared, F.timestamp_micros((floor_div("time", DAY) + 1) * DAY).alias("clock"))
-    return (
-        each_change.withWatermark("clock", delay)
-        .unionByName(each_ticket.withWatermark("clock", delay), allowMissingColumns=True)
-        .dropDuplicates()
-    )
-
-
-def follow_daily_activity(spark: SparkSession, feed: Feed, folder: str, max_delay_days: int = 7) -> StoredTable:
-    """Keep a table of the changes, distinct tickets and late changes per day and field.
+class ActivityStream(StreamJob):
+    """Keeps a table of the changes, distinct tickets and late changes per day and field.
 
     Rows that arrive more than ``max_delay_days`` after their time are left out, which bounds the state.
     """
-    table = StoredTable(spark, f"{folder}/daily_activity")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if not is_new(batch_id, table):
+    def __init__(self, tracker: Tracker, folder: str, max_delay_days: int = 7):
+        super().__init__(tracker, folder)
+        self._max_delay_days = max_delay_days
+        self._counts = StoredTable(tracker.spark, f"{folder}/daily_activity")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """One row for each change when it is first seen, and one for a ticket's first change of a field on a day.
+
+        Spark remembers a row until the watermark passes its ``clock``: the arrival for a change,
+        whose copies share it, and the end of the day for a ticket. The watermark follows the slower
+        of the two, so a change dated in the future cannot make Spark forget anything early.
+        """
+        delay = f"{self._max_delay_days + 2} days"
+        counted = rows.where(~is_late(self._max_delay_days * DAY)).withColumn("day", utc_date("time"))
+        arrival, end_of_day = F.timestamp_micros("arrived"), F.timestamp_micros((floor_div("time", DAY) + 1) * DAY)
+        each_change = counted.select("ticket", "field", "day", arrival.alias("clock"), "time", is_late().alias("late"))
+        each_ticket = counted.select("ticket", "field", "day", end_of_day.alias("clock"))
+        return (
+            each_change.withWatermark("clock", delay)
+            .unionByName(each_ticket.withWatermark("clock", delay), allowMissingColumns=True)
+            .dropDuplicates()
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_new(batch_id, self._counts):
             # The counts are stored already, but Spark commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -48,11 +53,10 @@ def follow_daily_activity(spark: SparkSession, feed: Feed, folder: str, max_dela
             "bigint(time is null) as tickets",
             "bigint(late is true) as late_changes",
         )
-        if table.exists:
-            counts = counts.unionByName(table.read())
+        if self._counts.exists:
+            counts = counts.unionByName(self._counts.read())
         totals = counts.groupBy("day", "field").agg(*(F.sum(name).alias(name) for name in COUNTS))
-        table.replace(totals, batch_id=batch_id)
+        self._counts.replace(totals, batch_id=batch_id)
 
-    changes = feed.read(spark, "ticket_change").where(~is_late(max_delay_days * DAY))
-    feed.follow(_first_sightings(changes, max_delay_days), folder, add)
-    return table
+    def read(self) -> DataFrame:
+        return self._counts.read()

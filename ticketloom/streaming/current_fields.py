@@ -1,30 +1,36 @@
 """Each ticket's latest field values, kept up to date from the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.sources.tracker import Tracker
+from ticketloom.streaming.feeds import StreamJob, is_new
 from ticketloom.streaming.shards import ShardedTable
 
 
-def follow_current_fields(spark: SparkSession, feed: Feed, folder: str) -> ShardedTable:
-    """Merge arriving changes into a table of (ticket, field, value, changed_at); comments are left out.
+class CurrentFieldsStream(StreamJob):
+    """Merges arriving changes into a table of (ticket, field, value, changed_at); comments are left out.
 
     The change with the greatest time wins, so late and repeated rows do no harm.
     """
-    table = ShardedTable(spark, f"{folder}/current_fields", "ticket")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, tracker: Tracker, folder: str):
+        super().__init__(tracker, folder)
+        self._values = ShardedTable(tracker.spark, f"{folder}/current_fields", "ticket")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        changes = rows.where("field != 'comment'")
+        return changes.selectExpr("ticket", "field", "newvalue as value", "timestamp_micros(time) as changed_at")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         def newest(stored: DataFrame | None) -> DataFrame:
             rows = batch if stored is None else stored.unionByName(batch)
             return rows.groupBy("ticket", "field").agg(
                 F.max_by("value", "changed_at").alias("value"), F.max("changed_at").alias("changed_at")
             )
 
-        if is_new(batch_id, table.stored):
-            table.merge(batch, newest, batch_id=batch_id)
+        if is_new(batch_id, self._values.stored):
+            self._values.merge(batch, newest, batch_id=batch_id)
 
-    changes = feed.read(spark, "ticket_change").where("field != 'comment'")
-    values = changes.selectExpr("ticket", "field", "newvalue as value", "timestamp_micros(time) as changed_at")
-    feed.follow(values, folder, merge)
-    return table
+    def read(self) -> DataFrame:
+        return self._values.read()

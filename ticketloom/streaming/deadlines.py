@@ -8,61 +8,72 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, DAY, SECOND, epoch_seconds, micros
 from ticketloom.operators.lookup import lookup
-from ticketloom.plans.changes import LATE_AFTER, is_late
+from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late
 from ticketloom.plans.trials import BANDS, TRIAL_STATUS, Band
+from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.sources.tracker import Tracker
+from ticketloom.streaming.feeds import StreamJob, feed_clock, is_new
 
 
-class DeadlineStream:
+class DeadlineStream(StreamJob):
     """Settles each deadline once no status change before it can still arrive in time.
 
-    ``tickets`` has each ticket's ``id``, creation ``time``, ``status`` at creation and ``reporter``.
     The state is the latest status change before each deadline that is still open, so it covers only
     the tickets of the last weeks. Deadlines come from the tickets, so quiet ones fall due too.
+
+    ``initial`` holds each ticket's ``id``, ``time`` and ``status`` at creation. By default they are
+    worked out once from the tracker. Nothing is settled from ``as_of`` on, by default now.
     """
 
-    def __init__(self, tickets: DataFrame, folder: str, bands: Sequence[Band] = BANDS):
-        self._tickets = tickets
-        self._folder = folder
+    def __init__(
+        self,
+        tracker: Tracker,
+        folder: str,
+        initial: DataFrame | None = None,
+        as_of: datetime | None = None,
+        bands: Sequence[Band] = BANDS,
+    ):
+        super().__init__(tracker, folder)
+        self._as_of = as_of
+        self._initial = materialize(initial_values(tracker, ["status"])) if initial is None else initial
         self._days = [band.min_days for band in bands]
-        self._pending = StoredTable(tickets.sparkSession, f"{folder}/pending")
-        self.notices = StoredTable(tickets.sparkSession, f"{folder}/notices")
+        self._pending = StoredTable(tracker.spark, f"{folder}/pending")
+        self._notices = StoredTable(tracker.spark, f"{folder}/notices")
 
-    def follow(self, feed: Feed) -> None:
-        """Read the feed, and append the notices whose deadlines its arrivals have left behind."""
-        feed.follow(feed.read(self._tickets.sparkSession, "ticket_change"), self._folder, self._on_batch)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_new(batch_id, self._pending):
+            changes = batch.where((F.col("field") == "status") & ~is_late()).selectExpr(
+                "ticket as id", "struct(time, newvalue as status) as change"
+            )
+            deadlines = self._open_deadlines().select("id", "due")
+            pending = lookup(changes, deadlines, ["id"], "inner", spread_by=["change"]).where("change.time <= due")
+            if self._pending.exists:
+                pending = self._pending.read().where(F.col("due") >= self._settled).unionByName(pending)
+            self._pending.replace(pending.groupBy("id", "due").agg(F.max("change").alias("change")), batch_id=batch_id)
+        clock = feed_clock(batch, LATE_AFTER, self._as_of)
+        if clock is not None:
+            self._settle(clock)
 
     def complete(self, as_of: datetime) -> None:
         """Settle all deadlines before ``as_of``, for when the feed is known to hold nothing more for them."""
         self._settle(micros(as_of))
 
+    def read(self) -> DataFrame:
+        return self._notices.read()
+
     @property
     def _settled(self) -> int:
-        return self.notices.notes.get("settled_before", DAWN)
+        return self._notices.notes.get("settled_before", DAWN)
 
     def _open_deadlines(self) -> DataFrame:
         return (
-            self._tickets.where(F.col("time") >= self._settled - max(self._days) * DAY)
-            .withColumn("band", F.explode(F.lit(self._days)))
+            self._initial.where(F.col("time") >= self._settled - max(self._days) * DAY)
+            .select("id", "time", "status", F.explode(F.lit(self._days)).alias("band"))
             .withColumn("due", epoch_seconds("time") * SECOND + F.col("band") * DAY)
             .where(F.col("due") >= self._settled)
         )
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new(batch_id, self._pending):
-            changes = batch.where((F.col("field") == "status") & ~is_late()).selectExpr(
-                "ticket as id", "struct(time, newvalue as status) as change"
-            )
-            deadlines = self._open_deadlines().select("id", "due")
-            pending = lookup(changes, deadlines, ["id"], "inner", spread_by=["change"]).where("change.time <= due")
-            if self._pending.exists:
-                pending = self._pending.read().where(F.col("due") >= self._settled).unionByName(pending)
-            self._pending.replace(pending.groupBy("id", "due").agg(F.max("change").alias("change")), batch_id=batch_id)
-        arrived = batch.agg(F.max("arrived")).first()[0]
-        if arrived is not None:
-            self._settle(arrived - LATE_AFTER)
-
     def _settle(self, before: int) -> None:
         if before <= self._settled:
             return
@@ -70,7 +81,7 @@ class DeadlineStream:
         if self._pending.exists:
             changed = due.join(self._pending.read(), ["id", "due"], "left")
             due = changed.withColumn("status", F.expr("if(change is null, status, change.status)"))
-        notices = due.where(F.col("status") == TRIAL_STATUS)
-        self.notices.append(
+        notices = due.where(F.col("status") == TRIAL_STATUS).join(self.tracker.tickets.select("id", "reporter"), "id")
+        self._notices.append(
             notices.selectExpr("id", "band", "timestamp_micros(due) as due_at", "reporter"), settled_before=before
         )

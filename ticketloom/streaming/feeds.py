@@ -1,12 +1,15 @@
-"""Folders of arriving files, and the loop that hands their batches to a job."""
+"""Folders of arriving files, and what all jobs that follow one have in common."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ticketloom.functions.times import micros
 from ticketloom.sources.stored import StoredTable
-from ticketloom.sources.tracker import SCHEMAS
+from ticketloom.sources.tracker import SCHEMAS, Tracker
 
 
 @dataclass(frozen=True)
@@ -21,23 +24,51 @@ class Feed:
     files_per_batch: int = 1_000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, with the declared schema of the tracker's ``table``."""
-        reader = spark.readStream.schema(SCHEMAS[table])
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.path)
 
-    def follow(
-        self, stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Call ``on_batch`` for each batch of ``stream``, keeping offsets and state under ``folder``.
+class StreamJob(ABC):
+    """A job that keeps its tables, offsets and state under ``folder``.
 
-        After a stop the last batch may be handed over again; see :func:`is_new`.
-        """
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    After a stop Spark may hand over the last batch again. So every table is written together with
+    the note ``batch_id``, and :func:`is_new` is asked before a batch is applied to it.
+    """
+
+    source_table = "ticket_change"
+    output_mode = "append"
+
+    def __init__(self, tracker: Tracker, folder: str):
+        self.tracker = tracker
+        self.folder = folder
+
+    def follow(self, feed: Feed) -> None:
+        """Apply the files of ``feed`` that this job has not seen yet."""
+        reader = self.tracker.spark.readStream.schema(SCHEMAS[self.source_table])
+        rows = reader.options(maxFilesPerTrigger=feed.files_per_batch, recursiveFileLookup=True).parquet(feed.path)
+        trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The stream whose batches are applied."""
+        return rows
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to this batch."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as it is stored."""
 
 
 def is_new(batch_id: int, table: StoredTable) -> bool:
-    """Whether ``table`` has yet to see this batch. Writers publish ``batch_id`` as a note with their rows."""
+    """Whether ``table`` has yet to see this batch."""
     return batch_id > table.notes.get("batch_id", -1)
+
+
+def feed_clock(batch: DataFrame, delay: int, as_of: datetime | None) -> int | None:
+    """The epoch time ``delay`` before the batch's last arrival; None for an empty batch.
+
+    It never passes ``as_of``, by default the present, so one wrong arrival cannot settle the future.
+    """
+    arrived = batch.agg(F.max("arrived")).first()[0]
+    return None if arrived is None else min(arrived - delay, micros(as_of or datetime.now(UTC)))

@@ -7,29 +7,39 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import EPOCH
 from ticketloom.jobs.history import HistoryTable
-from ticketloom.plans.changes import LATE_AFTER, is_late
+from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late
 from ticketloom.plans.history import HistoryLayout
+from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS, Tracker
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.streaming.feeds import StreamJob, feed_clock, is_new
 
 # Estimates look into the future, which a stream has not seen yet.
 REPLAYED_ONLY = HistoryLayout(estimate_before=None)
 
 
-class HistoryStream:
+class HistoryStream(StreamJob):
     """Appends each day to the history once no change for it can still arrive in time.
 
     A windowed aggregate would give no row to a quiet ticket, so the state is the history table
-    itself: changes are landed, and a capture continues from the last snapshot. ``initial`` holds
-    each ticket's ``id``, ``time`` and values at creation. Late changes are never applied; they are
-    kept in :attr:`late` for :meth:`HistoryTable.repair`.
+    itself: changes are landed, and a capture continues from the last snapshot. Late changes are
+    never applied; they are kept in :attr:`late` for :meth:`HistoryTable.repair`.
+
+    ``initial`` holds each ticket's ``id``, ``time`` and values at creation. By default they are
+    worked out once from the tracker. No day is written that is not over at ``as_of``, by default now.
     """
 
-    def __init__(self, tracker: Tracker, initial: DataFrame, folder: str, layout: HistoryLayout = REPLAYED_ONLY):
-        self._tracker = tracker
-        self._initial = initial
-        self._folder = folder
+    def __init__(
+        self,
+        tracker: Tracker,
+        folder: str,
+        initial: DataFrame | None = None,
+        as_of: datetime | None = None,
+        layout: HistoryLayout = REPLAYED_ONLY,
+    ):
+        super().__init__(tracker, folder)
+        self._as_of = as_of
+        self._initial = materialize(initial_values(tracker, layout.fields)) if initial is None else initial
         self._landed = StoredTable(tracker.spark, f"{folder}/changes", partition_by=["delivery"])
         self.history = HistoryTable(tracker.spark, f"{folder}/history", layout)
 
@@ -38,25 +48,24 @@ class HistoryStream:
         """The changes that arrived too late for their day."""
         return self._changes("late")
 
-    def follow(self, feed: Feed) -> None:
-        """Read the feed, and write the days that its arrivals have left behind."""
-        feed.follow(feed.read(self._tracker.spark, "ticket_change"), self._folder, self._on_batch)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_new(batch_id, self._landed):
+            tracked = batch.where(F.col("field").isin(*self.history.layout.fields))
+            delivery = F.when(is_late(), "late").otherwise("on_time")
+            self._landed.append(tracked.withColumn("delivery", delivery), batch_id=batch_id)
+        clock = feed_clock(batch, LATE_AFTER + 1, self._as_of)
+        if clock is not None:
+            self.complete(EPOCH + timedelta(microseconds=clock))
 
     def complete(self, as_of: datetime) -> None:
         """Write all days before ``as_of``, for when the feed is known to hold nothing more for them."""
-        tracker = self._tracker.with_tables(ticket_change=self._changes("on_time"))
+        tracker = self.tracker.with_tables(ticket_change=self._changes("on_time"))
         self.history.capture(tracker, as_of, initial=self._initial)
 
+    def read(self) -> DataFrame:
+        return self.history.read()
+
     def _changes(self, delivery: str) -> DataFrame:
         if not self._landed.exists:
-            return self._tracker.spark.createDataFrame([], SCHEMAS["ticket_change"])
+            return self.tracker.spark.createDataFrame([], SCHEMAS[self.source_table])
         return self._landed.read(lambda partition: partition["delivery"] == delivery).drop("delivery")
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new(batch_id, self._landed):
-            tracked = batch.where(F.col("field").isin(*self.history.layout.fields))
-            delivery = F.when(is_late(), "late").otherwise("on_time")
-            self._landed.append(tracked.withColumn("delivery", delivery), batch_id=batch_id)
-        arrived = batch.agg(F.max("arrived")).first()[0]
-        if arrived is not None:
-            self.complete(EPOCH + timedelta(microseconds=arrived - LATE_AFTER - 1))

@@ -8,40 +8,48 @@ from ticketloom.functions.times import SECONDS_PER_HOUR
 from ticketloom.plans.worklog import work_totals
 from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.streaming.feeds import StreamJob, is_new
 from ticketloom.streaming.shards import ShardedTable
 
 
-def _alerts(totals: DataFrame, tracker: Tracker) -> DataFrame:
-    estimates = tracker.custom.where("name = 'estimatedhours'").select(
-        F.col("ticket").alias("id"), plain_number("value").alias("estimatedhours")
-    )
-    return (
-        totals.join(estimates, "id")
-        .withColumn("logged_hours", F.col("seconds_worked") / SECONDS_PER_HOUR)
-        .where("estimatedhours > 0 and logged_hours > estimatedhours")
-        .join(tracker.tickets, "id")
-        .selectExpr("id", "owner", "estimatedhours", "logged_hours", "logged_hours - estimatedhours as overspend", "entries")
-    )
-
-
-def follow_overspend(tracker: Tracker, feed: Feed, folder: str) -> ShardedTable:
-    """Add, update and withdraw alerts as work entries arrive.
+class OverspendStream(StreamJob):
+    """Adds, updates and withdraws alerts as work entries arrive.
 
     Spark keeps one running total per ticket and hands over those that a batch changed.
     """
-    table = ShardedTable(tracker.spark, f"{folder}/overspend_alerts", "id")
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    source_table = "ticket_time"
+    output_mode = "update"
+
+    def __init__(self, tracker: Tracker, folder: str):
+        super().__init__(tracker, folder)
+        self._alerts = ShardedTable(tracker.spark, f"{folder}/overspend_alerts", "id")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return work_totals(rows, "ticket").withColumnRenamed("ticket", "id")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
 
-        def current_alerts(stored: DataFrame | None) -> DataFrame:
-            alerts = _alerts(changed, tracker)
+        def revised(stored: DataFrame | None) -> DataFrame:
+            alerts = self._overspent(changed)
             return alerts if stored is None else stored.join(changed, "id", "left_anti").unionByName(alerts)
 
-        if is_new(batch_id, table.stored):
-            table.merge(changed, current_alerts, batch_id=batch_id)
-
-    totals = work_totals(feed.read(tracker.spark, "ticket_time"), "ticket").withColumnRenamed("ticket", "id")
-    feed.follow(totals, folder, revise, mode="update")
-    return table
+        if is_new(batch_id, self._alerts.stored):
+            self._alerts.merge(changed, revised, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _overspent(self, totals: DataFrame) -> DataFrame:
+        estimates = self.tracker.custom.where("name = 'estimatedhours'").select(
+            F.col("ticket").alias("id"), plain_number("value").alias("estimatedhours")
+        )
+        return (
+            totals.join(estimates, "id")
+            .withColumn("logged_hours", F.col("seconds_worked") / SECONDS_PER_HOUR)
+            .where("estimatedhours > 0 and logged_hours > estimatedhours")
+            .join(self.tracker.tickets, "id")
+            .withColumn("overspend", F.expr("logged_hours - estimatedhours"))
+            .select("id", "owner", "estimatedhours", "logged_hours", "overspend", "entries")
+        )

@@ -14,29 +14,22 @@ from ticketloom.operators.lookup import lookup
 from ticketloom.operators.timeline import with_previous
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import Feed, is_new
+from ticketloom.streaming.feeds import StreamJob, is_new
 from ticketloom.streaming.shards import ShardedTable
 
 
-class StatusHoursStream:
-    """The ledger of stays and the totals made from it."""
+class StatusHoursStream(StreamJob):
+    """Keeps the number of finished stays and their hours, per ticket and status."""
 
     def __init__(self, tracker: Tracker, folder: str):
-        self._tracker = tracker
-        self._folder = folder
+        super().__init__(tracker, folder)
         self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["batch"])
         self._totals = ShardedTable(tracker.spark, f"{folder}/status_hours", "ticket")
 
-    def follow(self, feed: Feed) -> None:
-        """Read the feed, and update the stored totals after each batch."""
-        changes = feed.read(self._tracker.spark, "ticket_change").where("field = 'status'")
-        feed.follow(changes.selectExpr("ticket", "time", "oldvalue as status"), self._folder, self._on_batch)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where("field = 'status'").selectExpr("ticket", "time", "oldvalue as status")
 
-    def read(self) -> DataFrame:
-        """The number of finished stays and their hours, per ticket and status."""
-        return self._totals.read().selectExpr("ticket", "status", "visits", f"millis / {MILLIS_PER_HOUR} as hours")
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, self._ledger):
             self._ledger.append(self._revisions(batch).withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
         if not is_new(batch_id, self._totals.stored):
@@ -53,6 +46,9 @@ class StatusHoursStream:
 
         self._totals.merge(revisions, moved, batch_id=batch_id)
 
+    def read(self) -> DataFrame:
+        return self._totals.read().selectExpr("ticket", "status", "visits", f"millis / {MILLIS_PER_HOUR} as hours")
+
     def _timeline(self, batch: DataFrame) -> DataFrame:
         """The batch's changes among the known ones that they can touch, one row per ticket and time.
 
@@ -77,7 +73,7 @@ class StatusHoursStream:
         """The stays that the batch adds or shortens, each with its effect on the totals."""
         stays = with_previous(self._timeline(batch), ["ticket"], "time", "began")
         revised = stays.where("open and (not counted or began is distinct from counted_from)")
-        created = self._tracker.tickets.selectExpr("id as ticket", "time as created")
+        created = self.tracker.tickets.selectExpr("id as ticket", "time as created")
         was_counted_from = F.expr("if(counted, coalesce(counted_from, created), time)")
         return lookup(revised, created, ["ticket"], "inner", spread_by=["time"]).select(
             *("ticket", "time", "status", "began"),
