@@ -18,7 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -36,7 +35,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """Sample tables with enough rows to judge estimates and models by."""
+    """Sample tables with enough rows to measure the error of estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

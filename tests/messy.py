@@ -8,9 +8,9 @@ from ticketloom.functions.times import DAY, HOUR, SECOND
 NOW = at("2014-03-01 12:00")
 
 TEXTS = [None, "", " ", " padded ", 'say "hi", twice', "back\\slash\\", "one\r\ntwo\rthree\n", "<b>&amp;]]></ticket>"]
-TEXTS += ["bell\x07\x00", "\x1b", "Überhang 北 🙂", "�", "$1 $projectname$"]
-NUMBERS = [None, "", " ", "0", "0", "0.0", "2", "8", "13.25", " 2 ", ".5", "3.", "-1", "+4", "1e1", "1.2.3", "2d", "NaN"]
-NUMBERS += ["４", "7\n", "0.125", "1234.5", "99999999999"]
+TEXTS += ["bell\x07\x00", "\x1b", "Überhang 北 🙂", "\ufffd", "$1 $projectname$"]
+NUMBERS = [None, "", " ", "0", "0", "0.0", "2", "8", "13.25", " 2 ", ".5", "3.", "-1", "+4", "1e1"]
+NUMBERS += ["1.2.3", "2d", "NaN", "４", "7\n", "0.125", "1234.5", "99999999999"]
 USERS = [None, "", " ", "ann", "Ann", "bob", "cy", "robot", "robot", "nobody"]
 VERSIONS = [None, "", "2.4", "2.4.1", "02.04.1", "v2.4.1-rc2", "1.2.34", "1.2.3.4", "1.2.99999999999", "1.2.3\nnext"]
 LISTS = [None, "", ",;", "ann", "ann, bob;;cy dee", " , ann,ann ", "imported", "imported; ui", "\x07,a\r\nb", "\tui"]
@@ -34,7 +34,8 @@ COLUMN_VALUES = {
     "keywords": LISTS,
 }
 CUSTOM_VALUES = {
-    **dict.fromkeys(["effort", "estimatedhours", "totalhours", "TotalHours", "remaininghours", "story_points"], NUMBERS),
+    **dict.fromkeys(["effort", "estimatedhours", "totalhours", "remaininghours"], NUMBERS),
+    **dict.fromkeys(["TotalHours", "story_points"], NUMBERS),
     **dict.fromkeys(["requested_id", "reportfile", "support_tier", "severity"], TEXTS),
     "resolvedinversion": VERSIONS,
     "qualityassurancecontact": USERS,
@@ -85,16 +86,12 @@ def messy_tables(seed: int, tickets: int = 120) -> dict[str, list[tuple]]:
         (pick.choice(busy), _moment(pick) // SECOND, pick.choice([None, 0, -900, 61, 900, 3600, 30_000]))
         for _ in range(tickets * 6)
     ]
-    links = [
-        (pick.choice(known_or_not), pick.choice(known_or_not), pick.choice(["parent", "blocks", "duplicates", "Parent"]))
-        for _ in range(tickets * 4)
-    ]
+    kinds = ["parent", "blocks", "duplicates", "Parent"]
+    links = [(pick.choice(known_or_not), pick.choice(known_or_not), pick.choice(kinds)) for _ in range(tickets * 4)]
     for link_type in ("parent", "blocks", "duplicates"):
         links += [(id, id + 1, link_type) for id in range(20, 40)] + [(40, 30, link_type), (5, 5, link_type)]
-    updates = [
-        (pick.choice([None, 900_001, 900_002, 900_003, *ids[:30]]), pick.choice([None, "closed"]), pick.choice(USERS), None)
-        for _ in range(40)
-    ]
+    targets = [None, 900_001, 900_002, 900_003, *ids[:30]]
+    updates = [(pick.choice(targets), pick.choice([None, "closed"]), pick.choice(USERS), None) for _ in range(40)]
 
     return {
         "ticket": rows,
@@ -106,7 +103,7 @@ def messy_tables(seed: int, tickets: int = 120) -> dict[str, list[tuple]]:
             if pick.random() < 0.85
         ],
         "session_attribute": [
-            *[("ann", "name", name) for name in ("Ann", "�nn", "🙂 Ann", None)],
+            *[("ann", "name", name) for name in ("Ann", "\ufffdnn", "🙂 Ann", None)],
             *[("ann", "email", address) for address in ("ann@example.org", "Ann@example.org", "ann@example.org")],
             *[("bob", "name", ' Bob "B"\t<qa>\n'), ("bob", "email", None), ("cy", "name", ""), ("cy", "Email", "x")],
             *[("robot", "email", ""), ("", "name", "Empty"), ("", "email", "empty@example.org")],

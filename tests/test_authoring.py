@@ -50,7 +50,8 @@ def test_only_runs_that_succeed_change_the_archive(spark, tracker_of, tmp_path):
     for report, run_id in (("other", "r"), ("list", "../r")):
         with pytest.raises(ValueError):
             archive.run(tracker, report, run_id)
-    assert_rows(archive.read("list").select("run_id", "parameters", "id"), [("007", [], 1), ("kept", [("type", "b")], 2)])
+    runs = archive.read("list").select("run_id", "parameters", "id")
+    assert_rows(runs, [("007", [], 1), ("kept", [("type", "b")], 2)])
 
 
 def test_rules_see_earlier_rules_and_the_run_variables(spark):

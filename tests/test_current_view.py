@@ -49,7 +49,8 @@ def test_a_published_view_is_seen_by_other_sessions(spark, tracker_of, tmp_path)
 def test_a_snapshot_replaces_only_its_own_date(spark, tracker_of, tmp_path):
     first, second = date(2014, 2, 28), date(2014, 3, 1)
     for day, status in ((first, "new"), (second, "assigned"), (second, "closed")):
-        take_snapshot(tracker_of(ticket=[ticket(1, "2014-01-01", status=status)]), snapshot_table(spark, tmp_path), day)
+        view = current_view(tracker_of(ticket=[ticket(1, "2014-01-01", status=status)]))
+        take_snapshot(view, snapshot_table(spark, tmp_path), day)
     snapshots = snapshot_table(spark, tmp_path).read()
     assert_rows(snapshots.select("snapshottime", "status"), [(first, "new"), (second, "closed")])
 
@@ -70,6 +71,7 @@ def test_a_cube_over_the_view_equals_one_over_its_facts(spark, messy):
 def test_the_replayed_cube_equals_a_cube_over_the_days(spark, messy):
     tracker = Tracker(spark, messy)
     hierarchies = [cubes.monthly("changetime"), cubes.weekly("resolutiontime").top(2), cubes.members("type")]
-    days = each_day(history_spans(tracker, AS_OF), "snapshottime").withColumnRenamed("_resolutiontime", "resolutiontime")
+    spans = history_spans(tracker, AS_OF).withColumnRenamed("_resolutiontime", "resolutiontime")
+    days = each_day(spans, "snapshottime")
     expected = cubes.cube(days, [cubes.snapshot_calendar(), *hierarchies], count="ticket_days")
     assert_same(cubes.replayed_cube(tracker, AS_OF, hierarchies), expected)

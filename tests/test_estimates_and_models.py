@@ -27,9 +27,11 @@ def folder(request):
 
 def test_active_tickets_are_within_five_percent(spark, folder):
     days = f"select {sql.day('time')} as day, ticket, count(*) as n from ticket_change group by all"
-    trailing = sql.each("(select count(distinct p.ticket) from days p where d.day - p.day between 0 and $ - 1)", [1, 7, 28])
+    period = "(select count(distinct p.ticket) from days p where d.day - p.day between 0 and $ - 1)"
+    trailing = sql.each(period, [1, 7, 28])
     exact = run_sql(folder, f"with days as ({days}) select day, sum(n), {trailing} from days d group by day")
-    for found, expected in zip(sorted(rows_of(approx_active_tickets(spark, folder))), sorted(rows_of(exact)), strict=True):
+    estimated = approx_active_tickets(spark, folder)
+    for found, expected in zip(sorted(rows_of(estimated)), sorted(rows_of(exact)), strict=True):
         assert found[:2] == expected[:2]
         assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(found[2:], expected[2:], strict=True))
 

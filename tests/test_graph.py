@@ -9,6 +9,8 @@ from tests.rows import arrow_table
 from ticketloom.operators import graph
 from ticketloom.session import materialize
 
+LINKS = "source bigint, destination bigint"
+
 
 def _random_links(seed: int) -> list[tuple[int, int]]:
     pick = random.Random(seed)
@@ -49,7 +51,7 @@ def walk(spark, monkeypatch):
     """Runs a walk, and fails if it takes anything like one pass per link of a long chain."""
     passes = []
     monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(rows) or materialize(rows))
-    yield lambda function, links: function(spark.createDataFrame(arrow_table("source bigint, destination bigint", links)))
+    yield lambda function, links: function(spark.createDataFrame(arrow_table(LINKS, links)))
     assert len(passes) < 16
 
 

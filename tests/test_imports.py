@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same
 from tests.rows import arrow_table, ticket
+from ticketloom import Tracker
+from ticketloom.cli import main
 from ticketloom.jobs.imports import extract_table, import_timesheets, merge_updates
 from ticketloom.sources.database import Database
 from ticketloom.sources.delimited import parse_lines, read_lines
@@ -46,6 +48,13 @@ def test_a_query_is_landed_with_the_declared_schema(spark, database_of, tmp_path
     assert_rows(landed, kept)
 
 
+def test_an_extract_serves_as_a_source(spark, database_of, tmp_path):
+    query = """SELECT "id" AS ticket, 'note' AS name, "summary" AS "value" FROM ticket"""
+    options = ["--jdbc", database_of([(1, "a"), (2, None)]).url, "--query", query, "--key", "ticket"]
+    assert main(["extract", "ticket_custom", *options, "--output", str(tmp_path)]) == 0
+    assert_rows(Tracker(spark, tmp_path).custom, [(1, "note", "a"), (2, "note", None)])
+
+
 def test_timesheet_files_are_split_into_rows_and_rejects(spark, tmp_path):
     (tmp_path / "week.csv").write_text('ticket,time_started,seconds_worked,note\n1,2,3,"a,""b"""\n\n1,two,3,x\n')
     imported = import_timesheets(read_lines(spark, str(tmp_path / "week.csv")), tmp_path / "out")
@@ -55,7 +64,8 @@ def test_timesheet_files_are_split_into_rows_and_rejects(spark, tmp_path):
 
 def test_other_separators_quotes_and_types(spark):
     lines = [("'it''s|'|2014-02-28|1.5",), ("a|2014-02-30|1",), ("note|day|hours",), ("a|2014-02-28|1|",)]
-    parsed = parse_lines(spark.createDataFrame(arrow_table("line string", lines)), "note string, day date, hours double", "|", "'")
+    rows = spark.createDataFrame(arrow_table("line string", lines))
+    parsed = parse_lines(rows, "note string, day date, hours double", "|", "'")
     assert_rows(parsed.drop("line"), [(True, "it's|", date(2014, 2, 28), 1.5), *[(False, None, None, None)] * 2])
 
 

@@ -66,7 +66,9 @@ DEFINITIONS = {
     cubes.cube_slice_crosstab: cubes.DEFECT_CROSSTAB_SQL,
     cubes.history_cube: cubes.HISTORY_CUBE_SQL,
     cubes.history_cube_versions: cubes.HISTORY_BY_VERSION_SQL,
+    cubes.snapshot_quality_cube: cubes.SNAPSHOT_CUBE_SQL,
     reports.ticket_status_report: reports.TICKET_REPORT_SQL,
+    reports.first_entry_status_report: reports.FIRST_ENTRY_REPORT_SQL,
     reports.ticket_report_sheet: reports.REPORT_SHEET_SQL,
     reports.ticket_report_xml: reports.REPORT_XML_SQL,
     reports.component_counts_json: reports.COMPONENT_BLOCKS_SQL,
@@ -96,9 +98,18 @@ DEFINITIONS = {
 each_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 
 
-def test_only_estimates_and_predictions_lack_a_definition():
-    undefined = {name for name, query in named_queries().items() if query not in DEFINITIONS}
-    assert all(name.startswith(("approx_", "predict_")) for name in undefined), undefined
+def test_every_query_with_fixed_columns_and_exact_rows_has_a_definition():
+    assert {name for name, query in named_queries().items() if query not in DEFINITIONS} == {
+        *("approx_active_tickets", "approx_status_percentiles"),
+        *("predict_spent_hours", "predict_resolved_in_two_weeks"),
+        "configured_ticket_view",
+    }
+
+
+def test_the_configured_view_has_the_fields_of_the_sample_settings(spark, sample):
+    expected = f"""select v.*, due_date, effort, reportfile, requested_id, story_points, support_tier
+                   from ({current.CURRENT_VIEW_SQL}) v join ({current.CUSTOM_FIELDS_SQL}) using (id)"""
+    assert_same(current.configured_ticket_view(spark, sample), run_sql(sample, expected))
 
 
 @each_query

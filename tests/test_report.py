@@ -42,9 +42,11 @@ def test_hours_of_revisited_statuses(tracker_of, from_first_entry, expected):
     for id, moves in visits.items():
         statuses = ["new", *moves.values()]
         tickets.append(ticket(id, "2014-01-01", status=statuses[-1]))
-        changes += [change(id, f"2014-01-01 {hour:02d}:00", "status", old, moves[hour]) for hour, old in zip(moves, statuses)]
+        for hour, old in zip(moves, statuses):
+            changes.append(change(id, f"2014-01-01 {hour:02d}:00", "status", old, moves[hour]))
     tracker = tracker_of(ticket=tickets, ticket_change=changes)
-    report = ticket_report(tracker, datetime(2014, 1, 2), PROJECT, ["assigned", "in review", "closed"], from_first_entry)
+    workflow = ["assigned", "in review", "closed"]
+    report = ticket_report(tracker, datetime(2014, 1, 2), PROJECT, workflow, from_first_entry)
     assert_rows(report.select("id", *(name for name in report.columns if name.startswith("duration_"))), expected)
 
 

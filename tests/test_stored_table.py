@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from ticketloom import Tracker
 from ticketloom.session import materialize, shared_folder
+from ticketloom.sources.sharded import ShardedTable
 from ticketloom.sources.stored import StoredTable
 
 
 def numbers(spark, *ids):
-    return spark.range(1).select(F.explode(F.lit(list(ids))).alias("id")).withColumn("part", F.expr("nullif(id % 3, 0)"))
+    rows = spark.range(1).select(F.explode(F.lit(list(ids))).alias("id"))
+    return rows.withColumn("part", F.expr("nullif(id % 3, 0)"))
 
 
 def test_append_and_replace_of_partitions(spark, tmp_path):
@@ -79,8 +81,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
+    rows, batch = spark.range(-10, 30).withColumn("n", F.lit(1)), spark.range(12, 13).withColumn("n", F.lit(2))
+    ShardedTable(spark, tmp_path, "id", ids_per_shard=10).replace(rows)
+    table = ShardedTable(spark, tmp_path, "id")
+    before = set(table.stored.folders())
+    table.merge(batch, lambda stored: stored.join(batch, "id", "left_anti").union(batch))
+    assert len(before) == 4 and len(before & set(table.stored.folders())) == 3
+    assert_rows(table.read(), [(id, 2 if id == 12 else 1) for id in range(-10, 30)])

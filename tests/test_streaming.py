@@ -24,7 +24,6 @@ from ticketloom.streaming.deadlines import DeadlineStream
 from ticketloom.streaming.feeds import Feed
 from ticketloom.streaming.history import HistoryStream
 from ticketloom.streaming.overspend import OverspendStream
-from ticketloom.streaming.shards import ShardedTable
 from ticketloom.streaming.status_hours import StatusHoursStream
 
 
@@ -168,13 +167,3 @@ def test_deadlines_fall_due_once_by_the_status_at_that_moment(tracker_of, delive
     job.complete(AS_OF)
     job.complete(AS_OF)
     assert_rows(job.read().select("id", "band"), [*settled, (1, 30)])
-
-
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    rows, batch = spark.range(-10, 30).withColumn("n", F.lit(1)), spark.range(12, 13).withColumn("n", F.lit(2))
-    ShardedTable(spark, tmp_path, "id", ids_per_shard=10).merge(rows, lambda _: rows)
-    table = ShardedTable(spark, tmp_path, "id")
-    before = set(table.stored.folders())
-    table.merge(batch, lambda stored: stored.join(batch, "id", "left_anti").union(batch))
-    assert len(before) == 4 and len(before & set(table.stored.folders())) == 3
-    assert_rows(table.read(), [(id, 2 if id == 12 else 1) for id in range(-10, 30)])

@@ -20,7 +20,7 @@ from ticketloom.jobs.trials import TrialDesk
 from ticketloom.jobs.views import publish_view
 from ticketloom.plans import cubes
 from ticketloom.plans.changes import is_late
-from ticketloom.plans.current import VIEW_NAME, update_view
+from ticketloom.plans.current import VIEW_NAME, current_view, update_view
 from ticketloom.plans.fields import FieldSpec, configured_fields
 from ticketloom.plans.history import FULL_HISTORY
 from ticketloom.plans.progress import burndown
@@ -116,12 +116,16 @@ def _print_import(imported: Imported) -> None:
     print(f"{imported.rows.count()} rows stored, {imported.rejected.count()} rejected")
 
 
-@_command("refresh", SOURCE, OUTPUT, AS_OF, *PROJECT, FIELDS, _option("--steps", "only these", nargs="+", choices=STEPS))
+@_command(
+    "refresh",
+    *(SOURCE, OUTPUT, AS_OF, *PROJECT, FIELDS),
+    _option("--steps", "run only these steps", nargs="+", choices=STEPS, default=STEPS),
+)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run all nightly jobs; after a stop, the same --as-of does what is left."""
     project = Project(args.project, args.url)
-    fields, steps = _fields(spark, args), args.steps or STEPS
-    refresh_warehouse(spark, args.source, args.output, args.as_of, project, fields, steps).inventory().show()
+    fields = _fields(spark, args)
+    refresh_warehouse(spark, args.source, args.output, args.as_of, project, fields, args.steps).inventory().show()
 
 
 @_command(
@@ -184,7 +188,7 @@ def _history_clear(spark: SparkSession, args: Namespace) -> None:
 @_command("snapshot", SOURCE, OUTPUT, AS_OF)
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of the current view under the date of --as-of."""
-    take_snapshot(Tracker(spark, args.source), snapshot_table(spark, args.output), args.as_of.date())
+    take_snapshot(current_view(Tracker(spark, args.source)), snapshot_table(spark, args.output), args.as_of.date())
 
 
 @_command("burndown", _option("prefix", "start of the milestones' names"), SOURCE, AS_OF, *RESULT)
@@ -238,10 +242,14 @@ def _trials_notify(spark: SparkSession, args: Namespace) -> None:
     TrialDesk(spark, args.output, args.band or BANDS).notify(Tracker(spark, args.source), args.as_of)
 
 
-@_command("trials-expire", SOURCE, OUTPUT, AS_OF, BAND)
+@_command(
+    "trials-expire",
+    *(SOURCE, OUTPUT, AS_OF, BAND),
+    _option("--from-stored", "go on from the tickets that the last run stored", action="store_true"),
+)
 def _trials_expire(spark: SparkSession, args: Namespace) -> None:
     """Put the due trial notices in the outbox, then close the trials that have ended."""
-    TrialDesk(spark, args.output, args.band or BANDS).run(Tracker(spark, args.source), args.as_of)
+    TrialDesk(spark, args.output, args.band or BANDS).run(Tracker(spark, args.source), args.as_of, args.from_stored)
 
 
 @_command(
@@ -255,11 +263,11 @@ def _trials_expire(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
 )
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Land a table of the tracker's database as files, and print their folder."""
+    """Land a table of the tracker's database in --output, which can then serve as a --source."""
     credentials = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(args.jdbc, {name: value for name, value in credentials.items() if value})
-    source = args.query or args.table
-    print(*extract_table(spark, database, source, SCHEMAS[args.table], args.output, args.key, args.pieces).folders())
+    path = f"{args.output}/{args.table}"
+    extract_table(spark, database, args.query or args.table, SCHEMAS[args.table], path, args.key, args.pieces)
 
 
 @_command("import-timesheets", _option("files", "text files or their folder"), OUTPUT)
@@ -268,7 +276,11 @@ def _import_timesheets(spark: SparkSession, args: Namespace) -> None:
     _print_import(import_timesheets(read_lines(spark, args.files), args.output))
 
 
-@_command("merge", SOURCE, OUTPUT, _option("--columns", "to update", nargs="+", default=["status", "owner", "milestone"]))
+@_command(
+    "merge",
+    *(SOURCE, OUTPUT),
+    _option("--columns", "the columns to update", nargs="+", default=["status", "owner", "milestone"]),
+)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Store the tickets with the bulk edits in ticket_updates merged in."""
     tracker = Tracker(spark, args.source)
@@ -297,7 +309,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.job](Tracker(spark, args.source), args.output).follow(Feed(args.feed, interval=args.interval))
 
 
-@_command("query", _option("name", "one of: %(choices)s", metavar="NAME", choices=list(named_queries())), SOURCE, *RESULT)
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", metavar="NAME", choices=list(named_queries())),
+    *(SOURCE, *RESULT),
+)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query with the demo project's settings."""
     return named_queries()[args.name](spark, args.source)

@@ -46,5 +46,6 @@ def xml_element(tag: str, /, *content: ColumnOrName, **attributes: ColumnOrName)
 
 def xml_list(name: str, child: str) -> Column:
     """The array of text in column ``name`` as an element of that name with a ``child`` for each; null stays null."""
-    children = f"transform({quoted(name)}, item -> concat('<{child}>', {_escaped('item', _TEXT_ESCAPES)}, '</{child}>'))"
+    content = _escaped("item", _TEXT_ESCAPES)
+    children = f"transform({quoted(name)}, item -> concat('<{child}>', {content}, '</{child}>'))"
     return F.when(as_column(name).isNotNull(), xml_element(name, F.expr(children)))

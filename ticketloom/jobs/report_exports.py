@@ -11,9 +11,9 @@ from ticketloom.functions.parsing import split_list
 from ticketloom.functions.text import TWO_DECIMALS, UP_TO_THREE_DECIMALS, date_text, number_text, time_text
 from ticketloom.functions.times import CALENDAR_PARTS, in_utc
 from ticketloom.functions.xml import xml_attribute, xml_element, xml_list, xml_text
-from ticketloom.plans.current import TIMES
+from ticketloom.plans.current import TIMES, current_view
 from ticketloom.plans.people import ROLES
-from ticketloom.plans.report import FIRST_STATUS, REPORT_STATUSES, Project, duration_column, wide_report
+from ticketloom.plans.report import FIRST_STATUS, REPORT_STATUSES, Project, duration_column, with_report_columns
 from ticketloom.sources.exports import read_xml_elements, write_sheet, write_xml
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
@@ -57,7 +57,7 @@ def export_sheet(
         "Generated On": F.lit(f"{in_utc(as_of):%Y-%m-%d %H:%M}"),
         "Info": F.lit("Export of all tickets"),
     }
-    report = wide_report(tracker, as_of, project, statuses).orderBy("id")
+    report = with_report_columns(current_view(tracker), tracker, as_of, project, statuses).orderBy("id")
     return write_sheet(report.select(*(as_column(cell).alias(title) for title, cell in cells.items())), path)
 
 
@@ -95,7 +95,7 @@ def export_xml(
         id="id",
         url=xml_attribute("ticket_url"),
     )
-    report = wide_report(tracker, as_of, project, statuses)
+    report = with_report_columns(current_view(tracker), tracker, as_of, project, statuses)
     rows = report.withColumns({name: split_list(name) for name in ("keywords", "cc")})
     return write_xml(rows, ticket, path, XML_ROOT, {"name": project.name, "url": project.url})
 

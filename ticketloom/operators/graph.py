@@ -87,7 +87,7 @@ def nearest_roots(links: DataFrame) -> DataFrame:
                         reached as improved, single or reached as kept)))""",
         )
         # Keep the best rooted way into each node and the shortest from each other source. A route
-        # longer than all links together only goes round a ring.
+        # longer than all links together only circles a ring.
         routes = materialize(
             steps.where(f"kept and source != destination and distance <= {longest_route}")
             .groupBy("destination", "rooted", F.expr("if(rooted, null, source)"))

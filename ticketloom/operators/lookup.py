@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only this many keys are salted, which bounds the broadcast list of them at 12 bytes each.
@@ -25,6 +25,7 @@ def lookup(
     how: str,
     spread_by: Sequence[str],
     sized_as: DataFrame | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``side`` without sending all rows of a frequent key to one task.
 
@@ -33,7 +34,8 @@ def lookup(
     ``how`` is inner, left, left_semi or left_anti.
 
     The planner overrates the output of joins; ``sized_as`` names a table that is known to be at
-    least as large as ``side`` and is checked in its place.
+    least as large as ``side`` and is checked in its place. Finding the frequent keys takes a pass
+    over ``rows``; ``counted_in`` names a table with the same frequent keys that is cheaper to read.
     """
     on = list(on)
     if fits_broadcast(side if sized_as is None else sized_as):
@@ -41,7 +43,8 @@ def lookup(
 
     key = F.xxhash64(*on)
     hot = (
-        rows.groupBy(key.alias("_key"))
+        (rows if counted_in is None else counted_in)
+        .groupBy(key.alias("_key"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key")
@@ -50,7 +53,7 @@ def lookup(
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(table: DataFrame, salt) -> DataFrame:
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
         marked = table.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 

@@ -59,10 +59,11 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
     )
     candidates = lookup(bucketed, wanted, [key, "_bucket"], "inner", spread_by=[value])
     reached = F.sum("count").over(Window.partitionBy(key, "_percent").orderBy(value)) >= F.col("_position")
+    answers = [F.expr(f"min(if(_percent = {percent}, _reached, null)) as {name}") for name, percent in percents.items()]
     return (
         candidates.groupBy(key, "_percent", "_position", value)
         .count()
         .withColumn("_reached", F.when(reached, F.col(value)))
         .groupBy(key)
-        .agg(*(F.expr(f"min(if(_percent = {percent}, _reached, null)) as {name}") for name, percent in percents.items()))
+        .agg(*answers)
     )

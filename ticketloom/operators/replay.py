@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
@@ -80,7 +80,7 @@ def replay(
     )
 
     passed_on = [name for name in origins.columns if name not in ("id", "start_day", "rewind", *fields)]
-    return states.selectExpr(
+    spans = states.selectExpr(
         "id",
         "origin is not null as _known",
         "greatest(day, origin.start_day) as first_day",
@@ -94,4 +94,5 @@ def replay(
             for i, field in slots
         ),
         *(f"last_{i}.time as {quoted(changed_at(field))}" for i, field in slots),
-    ).where("_known and first_day <= last_day").drop("_known")
+    )
+    return spans.where("_known and first_day <= last_day").drop("_known")

@@ -13,7 +13,6 @@ from ticketloom.operators.lookup import lookup
 from ticketloom.operators.timeline import with_next
 from ticketloom.plans.changes import distinct_changes, is_late
 from ticketloom.plans.fields import TRACKED_FIELDS, current_values
-from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
 
 
@@ -54,7 +53,7 @@ def source_faults(tracker: Tracker) -> DataFrame:
 
     tallies = [
         _tally(
-            lookup(changes, created, ["ticket"], "left", spread_by=["time"]),
+            lookup(changes, created, ["ticket"], "left", spread_by=["time"], counted_in=tracker.changes),
             {
                 "change_orphan": orphans,
                 "change_before_creation": _rows_with("time < created"),
@@ -85,7 +84,7 @@ def broken_chains(tracker: Tracker, fields: Sequence[str] = TRACKED_FIELDS) -> D
     change and the ticket holds another value.
     """
     changes = distinct_changes(tracker.changes, fields).withColumn("old", F.struct("oldvalue"))
-    suspects = materialize(
+    suspects = (
         with_next(changes, ["ticket", "field"], "old", "next")
         .where("next is null or next.oldvalue is distinct from newvalue")
         .select("ticket", "field", "time", "newvalue", "next")
@@ -93,7 +92,7 @@ def broken_chains(tracker: Tracker, fields: Sequence[str] = TRACKED_FIELDS) -> D
     current = current_values(tracker, fields).drop("time").withColumnRenamed("id", "ticket")
     is_last = F.isnull("next")
     return (
-        lookup(suspects, current, ["ticket"], "inner", spread_by=["time"])
+        lookup(suspects, current, ["ticket"], "inner", spread_by=["time"], counted_in=tracker.changes)
         .select(
             "ticket",
             "field",

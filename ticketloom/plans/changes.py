@@ -25,7 +25,8 @@ def is_late(allowed: int = LATE_AFTER) -> Column:
 
 def distinct_changes(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The changes of ``fields``, each once however often it was delivered."""
-    return changes.where(F.col("field").isin(*fields)).select("ticket", "time", "field", "oldvalue", "newvalue").distinct()
+    wanted = changes.where(F.col("field").isin(*fields))
+    return wanted.select("ticket", "time", "field", "oldvalue", "newvalue").distinct()
 
 
 def changes_between(tracker: Tracker, fields: Sequence[str], first_day: date, last_day: date) -> DataFrame:
@@ -100,7 +101,8 @@ def initial_values(tracker: Tracker, fields: Sequence[str] = TRACKED_FIELDS) ->
         )
     )
     values = [
-        f"if(_first_{i} is null, {quoted(name)}, _first_{i}.oldvalue) as {quoted(name)}" for i, name in enumerate(fields)
+        f"if(_first_{i} is null, {quoted(name)}, _first_{i}.oldvalue) as {quoted(name)}"
+        for i, name in enumerate(fields)
     ]
     return current_values(tracker, fields).join(firsts, "id", "left").selectExpr("id", "time", *values)
 
@@ -179,24 +181,29 @@ def state_periods(tracker: Tracker, fields: Sequence[str] = STATE_FIELDS) -> Dat
 def edit_bounds(tracker: Tracker) -> DataFrame:
     """Each ticket's number of edits, its first and last edit, and the hours until the first.
 
-    An edit is all the changes of a ticket that share a time.
+    An edit is all the changes of a ticket that share a time. A field is part of the first edit if
+    its own first change is that early, so no list of fields is built for the edits in between.
     """
-    edits = tracker.changes.groupBy(F.col("ticket").alias("id"), "time").agg(
-        F.expr("array_join(sort_array(collect_set(field)), ',') as fields")
-    )
-    bounds = edits.groupBy("id").agg(
-        F.count("*").alias("edits"),
-        F.expr("min(struct(time, fields)) as first"),
-        F.expr("max(struct(time, fields)) as last"),
+    changes = tracker.changes.withColumnRenamed("ticket", "id")
+    edits = changes.groupBy("id").agg(F.count_distinct("time").alias("edits"))
+    bounds = (
+        changes.groupBy("id", "field")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .groupBy("id")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.expr("sort_array(collect_list(struct(field, first, last))) as fields"),
+        )
     )
-    return tracker.tickets.join(bounds, "id", "left").selectExpr(
-        "id",
-        "coalesce(edits, 0) as edits",
-        "timestamp_micros(first.time) as first_edit",
-        "first.fields as first_fields",
-        "timestamp_micros(last.time) as last_edit",
-        "last.fields as last_fields",
-        f"(first.time - time) / {HOUR} as response_hours",
+
+    def edit(end: str) -> tuple[str, str]:
+        fields = f"filter(fields, each -> each.{end} = {end}).field"
+        return f"timestamp_micros({end}) as {end}_edit", f"array_join({fields}, ',') as {end}_fields"
+
+    rows = tracker.tickets.join(edits, "id", "left").join(bounds, "id", "left")
+    return rows.selectExpr(
+        "id", "coalesce(edits, 0) as edits", *edit("first"), *edit("last"), f"(first - time) / {HOUR} as response_hours"
     )
 
 

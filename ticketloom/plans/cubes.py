@@ -69,7 +69,8 @@ def snapshot_calendar(name: str = "snapshottime") -> Hierarchy:
 
 def _sums(count: str) -> dict[str, Column]:
     """The measures in a form that adds up: the mean is kept as a sum and a count."""
-    return {count: F.lit(1), **{name: F.col(name) for name in HOUR_FIELDS}, "_timed": F.expr("int(totalhours is not null)")}
+    hours = {name: F.col(name) for name in HOUR_FIELDS}
+    return {count: F.lit(1), **hours, "_timed": F.expr("int(totalhours is not null)")}
 
 
 def _measures(cells: DataFrame, hierarchies: Sequence[Hierarchy], count: str) -> DataFrame:

@@ -68,21 +68,20 @@ def with_custom_fields(tickets: DataFrame, tracker: Tracker, fields: Sequence[Fi
     return raw.withColumns({spec.name: spec.typed(F.col(quoted(spec.name))) for spec in fields})
 
 
-def _typed_tickets(tracker: Tracker, added: Sequence[FieldSpec] = ()) -> DataFrame:
+def current_view(tracker: Tracker, fields: Sequence[FieldSpec] = ()) -> DataFrame:
+    """Each ticket with calendar and version parts, display names, hours and the configured ``fields``.
+
+    All joins are left joins to one row per ticket, so Spark drops those whose columns a query omits.
+    """
+    added = added_fields(fields)
     rows = with_custom_fields(tracker.tickets, tracker, [*BUILT_IN_CUSTOM_FIELDS, *added])
+    rows = with_display_names(with_last_change(rows, tracker, "resolution", "resolutiontime"), tracker)
     derived = {}
     for name in TIMES:
         derived |= {name: whole_seconds(name), **calendar_parts(utc_date(name), name)}
     for name in VERSIONS:
         derived |= version_parts(name)
-    return with_last_change(rows, tracker, "resolution", "resolutiontime").withColumns(derived)
-
-
-def current_view(tracker: Tracker, fields: Sequence[FieldSpec] = ()) -> DataFrame:
-    """Each ticket with calendar and version parts, display names, hours and the configured ``fields``."""
-    added = added_fields(fields)
-    rows = with_display_names(_typed_tickets(tracker, added), tracker)
-    return rows.selectExpr(*VIEW_COLUMNS, *(quoted(spec.name) for spec in added))
+    return rows.withColumns(derived).selectExpr(*VIEW_COLUMNS, *(quoted(spec.name) for spec in added))
 
 
 def update_view(
@@ -95,7 +94,7 @@ def update_view(
     return tracker.spark.table(name)
 
 
-def current_snapshot(tracker: Tracker, day: date) -> DataFrame:
-    """The current view without its free text, stamped with ``day`` and that day's calendar parts."""
+def snapshot_of(view: DataFrame, day: date) -> DataFrame:
+    """The current ``view`` without its free text, stamped with ``day`` and that day's calendar parts."""
     stamp = {"snapshottime": F.lit(day), **calendar_parts(F.lit(day), "snapshottime")}
-    return _typed_tickets(tracker).withColumns(stamp).selectExpr(*stamp, *SNAPSHOT_COLUMNS)
+    return view.withColumns(stamp).selectExpr(*stamp, *SNAPSHOT_COLUMNS)

@@ -146,11 +146,12 @@ def stays(tracker: Tracker, as_of: datetime) -> DataFrame:
 def stay_percentiles(tracker: Tracker, accuracy: int = 2_000) -> DataFrame:
     """Per status and priority, how long finished stays last; percentiles are off by at most 1 / accuracy in rank."""
     tickets = tracker.tickets.selectExpr("id as ticket", "time as created", "priority")
-    moves = lookup(status_moves(tracker, "oldvalue"), tickets, ["ticket"], "inner", spread_by=["time"])
+    moves = status_moves(tracker, "oldvalue")
     hours = (epoch_millis("time") - epoch_millis(F.coalesce("began", "created"))) / MILLIS_PER_HOUR
     percents = (50, 90, 99)
     return (
-        moves.groupBy(F.col("oldvalue").alias("status"), "priority")
+        lookup(moves, tickets, ["ticket"], "inner", spread_by=["time"], counted_in=tracker.changes)
+        .groupBy(F.col("oldvalue").alias("status"), "priority")
         .agg(
             F.count("*").alias("stays"),
             F.max(hours).alias("max_hours"),

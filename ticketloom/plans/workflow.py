@@ -91,11 +91,8 @@ def weekly_balance(tracker: Tracker) -> DataFrame:
         "component", "week_start", "if(closes, 'closings', 'reopenings') as kind", "count"
     )
     creations = tracker.tickets.select("component", week, F.lit("opened").alias("kind"), F.lit(1).alias("count"))
-    weeks = (
-        events.unionByName(creations)
-        .groupBy("component", "week_start")
-        .agg(*(F.expr(f"sum(if(kind = '{kind}', count, 0)) as {kind}") for kind in ("opened", "closings", "reopenings")))
-    )
+    sums = [F.expr(f"sum(if(kind = '{kind}', count, 0)) as {kind}") for kind in ("opened", "closings", "reopenings")]
+    weeks = events.unionByName(creations).groupBy("component", "week_start").agg(*sums)
     so_far = Window.partitionBy("component").orderBy("week_start")
     return weeks.withColumn("balance", F.expr("sum(opened + reopenings - closings)").over(so_far))
 
@@ -104,11 +101,8 @@ def reopenings(tracker: Tracker) -> DataFrame:
     """Per component and type, how many of the tickets that were closed came back afterwards."""
     tickets = tracker.tickets.selectExpr("id as ticket", "type", "component")
     changes = status_changes(tracker.changes, "oldvalue", "newvalue")
-    crossings = materialize(
-        _closings_and_reopenings(lookup(changes, tickets, ["ticket"], "inner", spread_by=["time"]), tracker).select(
-            "ticket", "time", "component", "type", "closes"
-        )
-    )
+    typed = lookup(changes, tickets, ["ticket"], "inner", spread_by=["time"], counted_in=tracker.changes)
+    crossings = materialize(_closings_and_reopenings(typed, tracker).drop("oldvalue", "newvalue", "was_closed"))
     first_closings = crossings.where("closes").groupBy("ticket").agg(F.min("time").alias("first_closing"))
     return (
         lookup(crossings, first_closings, ["ticket"], "inner", spread_by=["time"])

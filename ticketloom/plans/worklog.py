@@ -65,7 +65,8 @@ def values_around_work(tracker: Tracker, field: str = "remaininghours") -> DataF
     changes = distinct_changes(tracker.changes, [field]).selectExpr(
         "ticket", "time", "struct(time, newvalue as value) as new", "struct(time, oldvalue as value) as old"
     )
-    around = asof_join(_work_moments(tracker), changes, ["ticket"], latest={"previous": "new"}, upcoming={"next": "old"})
+    moments = _work_moments(tracker)
+    around = asof_join(moments, changes, ["ticket"], latest={"previous": "new"}, upcoming={"next": "old"})
     return around.selectExpr(
         *("ticket", "time_started", "entries"),
         "timestamp_micros(previous.time) as previous_time",

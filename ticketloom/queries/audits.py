@@ -103,7 +103,8 @@ def hours_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 HOURS_MISMATCHES_SQL = f"""
-select id, round(totalhours * 3600)::bigint as recorded_seconds, coalesce(sum(seconds_worked), 0)::bigint as logged_seconds,
+select id, round(totalhours * 3600)::bigint as recorded_seconds,
+       coalesce(sum(seconds_worked), 0)::bigint as logged_seconds,
        count(w.ticket) as entries, recorded_seconds - logged_seconds as difference_seconds
 from {sql.TICKETS_WITH_HOURS} t left join ticket_time w on w.ticket = t.id
 group by id, totalhours

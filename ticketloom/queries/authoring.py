@@ -83,17 +83,17 @@ from (select id, changetime, if(coalesce(component, '') = '', 'unassigned', comp
 def weekday_row_script(spark: SparkSession, source: str) -> DataFrame:
     """The numbered ticket list after a row script that names the weekday of the last change."""
 
-    def weekday_names() -> tuple[str, ...]:
-        return "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"
+    def load_names() -> list[str]:
+        return ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-    def add_weekday(ticket: dict, names: tuple[str, ...]) -> dict:
+    def add_weekday(ticket: dict, names: list[str]) -> dict:
         return {"weekday_created": names[ticket["changetime"].astimezone(UTC).weekday()]}
 
     tickets = current_values(Tracker(spark, source), ["status", "reportfile", "changetime"]).drop("time")
     listed = with_position(tickets, [F.asc_nulls_last("status"), F.asc("id")], "position").select(
         "id", "position", "status", "reportfile", whole_seconds("changetime").alias("changetime")
     )
-    return map_rows(listed, add_weekday, "weekday_created string", start=weekday_names)
+    return map_rows(listed, add_weekday, "weekday_created string", start=load_names, end=list.clear)
 
 
 WEEKDAY_LIST_SQL = f"""

@@ -10,9 +10,9 @@ from ticketloom.operators.cubes import Hierarchy
 from ticketloom.plans import cubes
 from ticketloom.plans.current import TIMES, VERSIONS
 from ticketloom.plans.fields import HOUR_FIELDS
-from ticketloom.plans.people import ROLES
+from ticketloom.plans.people import QUALITY_CONTACT, ROLES
 from ticketloom.queries import sql
-from ticketloom.queries.current import CURRENT_VIEW_SQL
+from ticketloom.queries.current import CURRENT_VIEW_SQL, SNAPSHOTS_SQL, snapshot_current_view
 from ticketloom.queries.demo import AS_OF
 from ticketloom.queries.history import DAILY_HISTORY_SQL
 from ticketloom.sources.tracker import Tracker
@@ -55,7 +55,8 @@ def _depth_sql(levels: Sequence[str]) -> str:
 
 def _drill_down_sql(dimensions: Sequence[str], levels: dict[str, str]) -> str:
     columns = ", ".join(f"{level} as {name}" for name, level in levels.items())
-    stacked = sql.each(f"select '$' as dimension, {columns}, {', '.join(sql.HOURS)} from facts", dimensions, " union all ")
+    one_dimension = f"select '$' as dimension, {columns}, {', '.join(sql.HOURS)} from facts"
+    stacked = sql.each(one_dimension, dimensions, " union all ")
     return f"""
         with facts as ({CURRENT_VIEW_SQL})
         select dimension, {_depth_sql(list(levels))} as depth, {", ".join(levels)}, count(*) as tickets,
@@ -200,3 +201,28 @@ select {_depth_sql(["year", "month", "day"])} as time_depth, year, month, day,
 from ({_DATED_HISTORY_SQL}) join versions using (id, _snapshottime)
 group by year, rollup (month, day), rollup (major, minor, point)
 """
+
+
+def snapshot_quality_cube(spark: SparkSession, source: str) -> DataFrame:
+    """The cube over stored snapshots: their calendar crossed with quality contact and month of resolution."""
+    hierarchies = [cubes.snapshot_calendar(), cubes.members(QUALITY_CONTACT), cubes.monthly("resolutiontime")]
+    return cubes.cube(snapshot_current_view(spark, source), hierarchies, count="ticket_days").selectExpr(
+        *_SNAPSHOT_LEVELS,
+        *_all_or_member(QUALITY_CONTACT),
+        *(f"resolutiontime_{part} as resolved_{part}" for part in ("depth", "year", "quarter", "month")),
+        "ticket_days",
+        *_HOUR_MEASURES,
+    )
+
+
+_RESOLVED = [f"resolutiontime_{part}" for part in ("year", "quarter", "month")]
+SNAPSHOT_CUBE_SQL = f"""
+select {_depth_sql(["snapshottime_year", "snapshottime_month", "snapshottime_day"])} as time_depth,
+       {sql.each("snapshottime_$ as $", ["year", "month", "day"])},
+       {sql.each("grouping($) = 1 as $_all, $", [QUALITY_CONTACT])}, {_depth_sql(_RESOLVED)} as resolved_depth,
+       {sql.each("resolutiontime_$ as resolved_$", ["year", "quarter", "month"])},
+       count(*) as ticket_days, {_HOUR_MEASURES_SQL}
+from ({SNAPSHOTS_SQL})
+group by snapshottime_year, rollup (snapshottime_month, snapshottime_day), cube ({QUALITY_CONTACT}),
+         rollup ({", ".join(_RESOLVED)})
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.jobs.snapshots import snapshot_table, take_snapshot
 from ticketloom.plans import backlog
-from ticketloom.plans.current import added_fields, update_view, with_custom_fields
-from ticketloom.plans.fields import FieldSpec
+from ticketloom.plans.current import added_fields, current_view, update_view, with_custom_fields
+from ticketloom.plans.fields import FieldSpec, configured_fields
 from ticketloom.queries import sql
 from ticketloom.queries.demo import AS_OF
 from ticketloom.session import scratch_folder
@@ -45,6 +45,13 @@ from (select t.* replace ({sql.each("date_trunc('second', make_timestamp(t.$)) a
       from {sql.TICKETS_WITH_HOURS} t)
 """
 
+
+def configured_ticket_view(spark: SparkSession, source: str) -> DataFrame:
+    """The current view with one more typed column for each field in the tracker's own settings."""
+    tracker = Tracker(spark, source)
+    return current_view(tracker, configured_fields(tracker))
+
+
 CUSTOM_FIELDS = (
     FieldSpec("effort", "text", "float"),
     FieldSpec("story_points", "text", "integer"),
@@ -74,10 +81,10 @@ from ticket t
 
 def snapshot_current_view(spark: SparkSession, source: str) -> DataFrame:
     """The snapshot table after snapshots on two dates, the second of them taken twice."""
-    tracker = Tracker(spark, source)
+    view = current_view(Tracker(spark, source))
     table = snapshot_table(spark, scratch_folder(spark, "snapshots"))
     for day in (date(2014, 2, 28), date(2014, 3, 1), date(2014, 3, 1)):
-        take_snapshot(tracker, table, day)
+        take_snapshot(view, table, day)
     return table.read()
 
 

@@ -15,6 +15,7 @@ def worklog_text_import(spark: SparkSession, source: str) -> DataFrame:
     return rejected.unionByName(imported.rows.selectExpr("true as accepted", "*"), allowMissingColumns=True)
 
 
+_NUMBERS = ("ticket", "time_started", "seconds_worked")
 _WHOLE_NUMBER = '(-?[0-9]+|"-?[0-9]+")'
 TIMESHEET_LINES_SQL = rf"""
 with split as (
@@ -25,12 +26,12 @@ with split as (
     where line not in ('', 'ticket,time_started,seconds_worked,note')
 ),
 typed as (
-    select * replace ({sql.each("try_cast(trim($, chr(34)) as bigint) as $", ["ticket", "time_started", "seconds_worked"])},
+    select * replace ({sql.each("try_cast(trim($, chr(34)) as bigint) as $", _NUMBERS)},
                       if(starts_with(note, '"'), replace(note[2:-2], '""', '"'), note) as note)
     from split
 )
 select line_id, file_name, ticket is not null and time_started is not null and seconds_worked is not null as accepted,
-       {sql.each("if(accepted, $, null) as $", ["ticket", "time_started", "seconds_worked"])},
+       {sql.each("if(accepted, $, null) as $", _NUMBERS)},
        if(accepted, nullif(note, ''), null) as note
 from typed
 """

@@ -49,8 +49,8 @@ def duplicate_ticket_groups(spark: SparkSession, source: str) -> DataFrame:
 DUPLICATE_GROUPS_SQL = f"""
 with recursive one_way as ({_links_sql("duplicates")}),
 links as (from one_way union select destination, source from one_way), {_DISTANCES}
-select source as id, min(t.id) as group_id, count(*) as group_size, count(*) filter (not {sql.closed()}) as open_tickets,
-       count(distinct reporter) as reporters
+select source as id, min(t.id) as group_id, count(*) as group_size,
+       count(*) filter (not {sql.closed()}) as open_tickets, count(distinct reporter) as reporters
 from distances join ticket t on t.id = destination
 group by source
 """

@@ -12,7 +12,7 @@ from ticketloom.plans.report import REPORT_STATUSES, ticket_report
 from ticketloom.queries import sql
 from ticketloom.queries.current import CURRENT_VIEW_SQL
 from ticketloom.queries.demo import AS_OF, PROJECT
-from ticketloom.queries.workflow import STAYS_SQL
+from ticketloom.queries.workflow import FIRST_ENTRY_HOURS_SQL, STATUS_HOURS_SQL, STAYS_SQL
 from ticketloom.session import scratch_folder
 from ticketloom.sources.exports import read_json_blocks, write_json_blocks
 from ticketloom.sources.parameters import ParameterError
@@ -26,20 +26,32 @@ def ticket_status_report(spark: SparkSession, source: str) -> DataFrame:
     return ticket_report(Tracker(spark, source), AS_OF, PROJECT)
 
 
-_ENTERED = """(select epoch_ms(max(c.time) // 1000) from ticket_change c
-               where c.ticket = v.id and c.field = 'status' and c.newvalue = '$') as $"""
-_DURATION = """(select sum(enddate - startdate) / 3600000 from stays s
-                where s.ticket = v.id and s.status = '$') as duration_$"""
-TICKET_REPORT_SQL = f"""
-with stays as ({STAYS_SQL})
-select id, type, status, summary, component, priority, milestone, owner_name, reporter_name, time, changetime,
-       (select (enddate - startdate) / 86400000 from stays s where s.ticket = v.id and is_current)
-       as days_in_current_status,
-       resolutiontime, estimatedhours, remaininghours, totalhours, greatest(totalhours - estimatedhours, 0) as overspend,
-       {sql.each(_ENTERED, REPORT_STATUSES)}, {sql.each(_DURATION, ["new", *REPORT_STATUSES])},
-       'https://demo.example.org/ticket/' || id as ticket_url
-from ({CURRENT_VIEW_SQL}) v
-"""
+def _report_sql(status_hours: str) -> str:
+    entered = """(select epoch_ms(max(c.time) // 1000) from ticket_change c
+                  where c.ticket = v.id and c.field = 'status' and c.newvalue = '$') as $"""
+    duration = "(select s.hours from totals s where s.ticket = v.id and s.status = '$') as duration_$"
+    return f"""
+        with stays as ({STAYS_SQL}), totals as ({status_hours})
+        select id, type, status, summary, component, priority, milestone, owner_name, reporter_name, time, changetime,
+               (select (enddate - startdate) / 86400000 from stays s where s.ticket = v.id and is_current)
+               as days_in_current_status,
+               resolutiontime, estimatedhours, remaininghours, totalhours,
+               greatest(totalhours - estimatedhours, 0) as overspend,
+               {sql.each(entered, REPORT_STATUSES)}, {sql.each(duration, ["new", *REPORT_STATUSES])},
+               'https://demo.example.org/ticket/' || id as ticket_url
+        from ({CURRENT_VIEW_SQL}) v
+    """
+
+
+TICKET_REPORT_SQL = _report_sql(STATUS_HOURS_SQL)
+
+
+def first_entry_status_report(spark: SparkSession, source: str) -> DataFrame:
+    """The report with hours by the legacy rule, which counts every stay from the first entry into its status."""
+    return ticket_report(Tracker(spark, source), AS_OF, PROJECT, from_first_entry=True)
+
+
+FIRST_ENTRY_REPORT_SQL = _report_sql(FIRST_ENTRY_HOURS_SQL)
 
 
 def ticket_report_sheet(spark: SparkSession, source: str) -> DataFrame:
@@ -139,5 +151,6 @@ def report_run_archive(spark: SparkSession, source: str) -> DataFrame:
 
 ARCHIVED_RUNS_SQL = """
 select 'ticket_list' as report, run_id, parameters, id, status, summary
-from ticket join (values ('r1', null, 'defect'), ('r2', 'type=task', 'task')) runs (run_id, parameters, type) using (type)
+from ticket
+join (values ('r1', null, 'defect'), ('r2', 'type=task', 'task')) runs (run_id, parameters, type) using (type)
 """

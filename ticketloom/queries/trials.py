@@ -45,12 +45,15 @@ where age > band * 86400 and age < (band + 1) * 86400
 
 def trial_expiry(spark: SparkSession, source: str) -> DataFrame:
     """The tickets after notices and expiry have run twice, the second time on the result of the first."""
+    tracker = Tracker(spark, source)
     desk = TrialDesk(spark, scratch_folder(spark, "trials"))
-    tracker = desk.run(desk.run(Tracker(spark, source), AS_OF), AS_OF)
+    for _ in range(2):
+        desk.run(tracker, AS_OF, from_stored=True)
     expired = desk.changes.read().selectExpr("ticket as id", "true as expired")
     counts = status_changes(desk.full_log(tracker)).groupBy(F.col("ticket").alias("id")).count()
     return (
-        tracker.tickets.select("id", "time", "changetime", "reporter", "status", "resolution", "summary")
+        desk.tickets.read()
+        .select("id", "time", "changetime", "reporter", "status", "resolution", "summary")
         .join(expired, "id", "left")
         .join(counts.withColumnRenamed("count", "status_changes"), "id", "left")
         .fillna({"expired": False, "status_changes": 0})
@@ -72,9 +75,9 @@ def trial_daily_runs(spark: SparkSession, source: str) -> DataFrame:
     tracker = Tracker(spark, source)
     desk = TrialDesk(spark, scratch_folder(spark, "trials"))
     for days_ago in (5, 4, 2, 1, 0):
-        tracker = desk.run(tracker, AS_OF - timedelta(days=days_ago))
+        desk.run(tracker, AS_OF - timedelta(days=days_ago), from_stored=True)
     messages = desk.outbox.read().select("id", "band", utc_date(F.unix_micros("issued_at")).alias("run_day"))
-    return messages.join(tracker.tickets.selectExpr("id", "status as final_status"), "id")
+    return messages.join(desk.tickets.read().selectExpr("id", "status as final_status"), "id")
 
 
 DAILY_NOTICES_SQL = f"""

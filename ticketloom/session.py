@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -14,14 +15,31 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One history plan alone generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, a task per listed folder or 200 shuffle partitions cost more than they save.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in any other session."""
     builder = SparkSession.builder.appName("ticketloom").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketloom-"))
     return context.getCheckpointDir()

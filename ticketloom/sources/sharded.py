@@ -33,13 +33,23 @@ class ShardedTable:
         """The stored rows of the shards in which the tickets of ``rows`` lie."""
         return self.stored.read(self._shards_of(rows)).drop("shard")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the whole table."""
+        self.stored.replace(self._arranged(rows), ids_per_shard=self._ids_per_shard)
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None], DataFrame], **notes: object) -> None:
-        """Replace the shards that ``batch`` touches by ``combine`` of their rows, or of None at first."""
-        touched = self._shards_of(batch)
-        merged = combine(self.stored.read(touched).drop("shard") if self.stored.exists else None)
-        arranged = merged.withColumn("shard", self._shard).hint("rebalance", "shard")
-        self.stored.replace(arranged, touched, ids_per_shard=self._ids_per_shard, **notes)
+        """Replace the shards that ``batch`` touches by ``combine`` of their rows, or of None in a new table."""
+        notes["ids_per_shard"] = self._ids_per_shard
+        if self.stored.exists:
+            touched = self._shards_of(batch)
+            self.stored.replace(self._arranged(combine(self.stored.read(touched).drop("shard"))), touched, **notes)
+        else:
+            self.stored.replace(self._arranged(combine(None)), **notes)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", self._shard).hint("rebalance", "shard")
 
     def _shards_of(self, rows: DataFrame) -> PartitionTest:
-        shards = {str(shard) for (shard,) in rows.select(self._shard).distinct().collect()} if self.stored.exists else ()
+        """Tells the shards of ``rows`` from the others. At most ``MAX_SHARDS`` numbers are collected."""
+        shards = {str(shard) for (shard,) in rows.select(self._shard).distinct().collect()}
         return lambda partition: partition["shard"] in shards

@@ -3,8 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticketloom.sources.files import Folder
+from ticketloom.sources.stored import StoredTable
 
 # time, changetime and arrived are epoch microseconds; time_started is epoch seconds.
 SCHEMAS = {
@@ -32,10 +34,11 @@ TICKET_FIELDS = tuple(name for name in TICKET_COLUMNS if name not in ("id", "tim
 
 
 class Tracker:
-    """The source tables of one project, each stored as ``<location>/<name>.parquet``.
+    """The source tables of one project, each opened when it is first used.
 
-    A table is opened when it is first used. DataFrames passed by table name take the place of
-    the files, so that tables can just as well come from a catalog or a database.
+    A table is either plain files at ``<location>/<name>.parquet`` or, as a database extract lands
+    it, a stored table at ``<location>/<name>``. DataFrames passed by table name take the place of
+    both, so that tables can just as well come from a catalog.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, **tables: DataFrame):
@@ -52,20 +55,24 @@ class Tracker:
 
     def require(self, names: Iterable[str]) -> None:
         """Fail now, rather than halfway through a job, unless all these tables are there."""
-        missing = [name for name in names if name not in self._tables]
-        if missing and self.location is not None:
-            folder = Folder(self.spark, self.location)
-            missing = [name for name in missing if not folder.exists(f"{name}.parquet")]
+        missing = [name for name in names if name not in self._tables and not self._open(name)]
         if missing:
             raise FileNotFoundError(f"missing source tables: {', '.join(missing)}")
 
     def table(self, name: str) -> DataFrame:
         """A source table with its declared schema."""
-        if name not in self._tables:
-            self.require([name])
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        self.require([name])
         return self._tables[name]
 
+    def _open(self, name: str) -> bool:
+        if self.location is None or name not in SCHEMAS:
+            return False
+        if Folder(self.spark, self.location).exists(f"{name}.parquet"):
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        elif (landed := StoredTable(self.spark, f"{self.location}/{name}")).exists:
+            self._tables[name] = landed.read().to(StructType.fromDDL(SCHEMAS[name]))
+        return name in self._tables
+
     @property
     def tickets(self) -> DataFrame:
         """The current state, one row per ticket."""

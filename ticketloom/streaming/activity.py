@@ -7,7 +7,7 @@ from ticketloom.functions.times import DAY, floor_div, utc_date
 from ticketloom.plans.changes import is_late
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import StreamJob, is_new
+from ticketloom.streaming.feeds import StreamJob, drain, is_new
 
 COUNTS = ("changes", "tickets", "late_changes")
 
@@ -43,8 +43,7 @@ class ActivityStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new(batch_id, self._counts):
-            # The counts are stored already, but Spark commits its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            drain(batch)
             return
         counts = batch.selectExpr(
             "day",

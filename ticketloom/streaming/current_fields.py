@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.sources.sharded import ShardedTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, is_new
-from ticketloom.streaming.shards import ShardedTable
 
 
 class CurrentFieldsStream(StreamJob):

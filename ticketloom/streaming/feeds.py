@@ -65,6 +65,11 @@ def is_new(batch_id: int, table: StoredTable) -> bool:
     return batch_id > table.notes.get("batch_id", -1)
 
 
+def drain(batch: DataFrame) -> None:
+    """Compute every row of a stateful stream's batch, without which Spark would not commit the state."""
+    batch.write.format("noop").mode("append").save()
+
+
 def feed_clock(batch: DataFrame, delay: int, as_of: datetime | None) -> int | None:
     """The epoch time ``delay`` before the batch's last arrival; None for an empty batch.
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ticketloom.functions.parsing import plain_number
 from ticketloom.functions.times import SECONDS_PER_HOUR
 from ticketloom.plans.worklog import work_totals
-from ticketloom.session import materialize
+from ticketloom.sources.sharded import ShardedTable
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import StreamJob, is_new
-from ticketloom.streaming.shards import ShardedTable
+from ticketloom.streaming.feeds import StreamJob, drain, is_new
 
 
 class OverspendStream(StreamJob):
@@ -29,14 +28,16 @@ class OverspendStream(StreamJob):
         return work_totals(rows, "ticket").withColumnRenamed("ticket", "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-
         def revised(stored: DataFrame | None) -> DataFrame:
-            alerts = self._overspent(changed)
-            return alerts if stored is None else stored.join(changed, "id", "left_anti").unionByName(alerts)
-
-        if is_new(batch_id, self._alerts.stored):
-            self._alerts.merge(changed, revised, batch_id=batch_id)
+            alerts = self._overspent(batch)
+            return alerts if stored is None else stored.join(batch, "id", "left_anti").unionByName(alerts)
+
+        try:
+            drain(batch.persist())
+            if is_new(batch_id, self._alerts.stored):
+                self._alerts.merge(batch, revised, batch_id=batch_id)
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._alerts.read()

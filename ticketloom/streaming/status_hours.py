@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from ticketloom.functions.times import MILLIS_PER_HOUR, epoch_millis
 from ticketloom.operators.lookup import lookup
 from ticketloom.operators.timeline import with_previous
+from ticketloom.sources.sharded import ShardedTable
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, is_new
-from ticketloom.streaming.shards import ShardedTable
 
 
 class StatusHoursStream(StreamJob):
