@@ -96,6 +96,13 @@ def test_the_events_of_one_key_are_spread_over_the_tasks(spark, fixed_partitions
     assert largest_partition_share(timeline.with_running(events, ["key"], sums={"total": "value"})) < 0.25
 
 
+@pytest.mark.parametrize(("partitions", "seconds"), [(8, 3600), (8_000, 90), (1_000_000, 30)])
+def test_slices_get_shorter_as_the_cluster_grows(spark, partitions, seconds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert timeline.slice_width(session) == seconds * 1_000_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, no_broadcasts, fixed_partitions, how):
     rows = spark.range(90_000).selectExpr("case id % 3 when 0 then 7 when 1 then null else id % 1000 end as key", "id")
@@ -128,17 +135,17 @@ def test_positions_run_through_all_partitions(spark, fixed_partitions):
     assert_rows(with_position(rows, [F.asc_nulls_last("kind"), F.asc("id")], "position"), expected)
 
 
-@pytest.mark.parametrize("width", [1, 10, 10_000])
-def test_exact_percentiles(spark, width):
-    pick = random.Random(width)
-    groups = {1: [5], 2: [3] * 40, 3: list(range(10)), 4: [pick.randint(-60, 60) for _ in range(333)]}
+@pytest.mark.parametrize("bits", [6, 20, 36, 62])
+def test_exact_percentiles(spark, bits):
+    pick = random.Random(bits)
+    groups = {1: [5], 2: [3] * 40, 3: list(range(10)), 4: [pick.randint(-(2**bits), 2**bits) for _ in range(333)]}
     rows = frame(spark, "key bigint, value bigint", [(key, value) for key in groups for value in groups[key]])
     percents = {"lowest": 0, "median": 50, "high": 90, "highest": 100}
     expected = [
         (key, *(sorted(values)[max(math.ceil(len(values) * percent / 100), 1) - 1] for percent in percents.values()))
         for key, values in groups.items()
     ]
-    assert_rows(exact_percentiles(rows, "key", "value", percents, width), expected)
+    assert_rows(exact_percentiles(rows, "key", "value", percents), expected)
 
 
 def test_updates_are_screened_and_then_merged(spark):

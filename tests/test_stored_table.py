@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from ticketloom import Tracker
 from ticketloom.session import materialize, shared_folder
 from ticketloom.sources.sharded import ShardedTable
@@ -31,6 +31,16 @@ def test_append_and_replace_of_partitions(spark, tmp_path):
     assert len(reopened.unused_folders()) == 1
 
 
+def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "with space")
+    table.append(numbers(spark, 1))
+    other = numbers(spark, 2).withColumnRenamed("part", "odd.name`")
+    with pytest.raises(ValueError, match="odd.name`, part"):
+        table.append(other)
+    table.replace(other)
+    assert_same(table.read(), other)
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for version in range(1, 8):
         StoredTable(spark, tmp_path).replace(numbers(spark, version))

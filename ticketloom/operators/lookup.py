@@ -11,11 +11,31 @@ HOT_KEYS = 10_000
 ROWS_PER_SALT = 2_000
 MAX_SALTS = 4_096
 
+# A table of settings up to this size is broadcast even where automatic broadcasts are turned off.
+SETTINGS_BYTES = 2**20
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``, which starts from the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def broadcast_if_tiny(settings: DataFrame) -> DataFrame:
+    """Mark a table of settings for broadcast, since its few keys would make a very uneven shuffle."""
+    return F.broadcast(settings) if planned_bytes(settings) <= SETTINGS_BYTES else settings
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of ``keys`` if that needs no shuffle, and otherwise keep them all.
+
+    This only saves work: the caller must still cope with the other rows.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def lookup(

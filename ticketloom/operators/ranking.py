@@ -1,17 +1,20 @@
 """Exact positions in a sorted order, without sorting a table or a large group in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import floor_div
 from ticketloom.operators.lookup import lookup
 from ticketloom.session import materialize
 
 # monotonically_increasing_id() keeps the row number in this many low bits and the partition above them.
 _ROW_BITS = 33
 
+# The low bits that each histogram of a percentile search leaves out.
+_RADIX_SHIFTS = (32, 16, 0)
+
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the total order ``order``.
@@ -35,35 +38,33 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     )
 
 
-def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int], width: int) -> DataFrame:
-    """Per ``key``, the integer ``value`` at position n * percent / 100, rounded up, for each of ``percents``.
+def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per ``key``, the bigint ``value`` at position n * percent / 100, rounded up, for each of ``percents``.
 
-    A histogram with buckets of ``width`` finds the bucket that holds each position, and only the
-    values in those buckets are sorted. ``key`` must not be null; a struct of columns never is.
+    This is a radix selection, and no values are sorted. A histogram of the high bits finds the
+    bucket that holds each position, and two more histograms narrow it down, each of at most 65,536
+    counts however many rows the bucket has. ``key`` must not be null; a struct of columns never is.
     """
-    bucketed = rows.select(key, value, floor_div(value, width).alias("_bucket"))
-    group = Window.partitionBy(key)
-    wanted = materialize(
-        bucketed.groupBy(key, "_bucket")
+
+    def bucket(shift: int, name: str = "_bucket") -> Column:
+        return F.shiftright(value, shift).alias(name)
+
+    def narrow(histogram: DataFrame) -> DataFrame:
+        below = F.sum("count").over(Window.partitionBy(key, "_percent").orderBy("_bucket")) - F.col("count")
+        within = histogram.withColumn("_position", F.col("_position") - below).where("_position between 1 and count")
+        return within.select(key, "_percent", "_position", F.col("_bucket").alias("_found"))
+
+    total = F.sum("count").over(Window.partitionBy(key))
+    wanted = narrow(
+        rows.groupBy(key, bucket(_RADIX_SHIFTS[0]))
         .count()
-        .withColumns(
-            {
-                "_below": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"),
-                "_total": F.sum("count").over(group),
-            }
-        )
+        .withColumn("_total", total)
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_position", F.expr("greatest((_total * _percent + 99) div 100, 1) - _below"))
-        .where("_position between 1 and count")
-        .select(key, "_bucket", "_percent", "_position")
-    )
-    candidates = lookup(bucketed, wanted, [key, "_bucket"], "inner", spread_by=[value])
-    reached = F.sum("count").over(Window.partitionBy(key, "_percent").orderBy(value)) >= F.col("_position")
-    answers = [F.expr(f"min(if(_percent = {percent}, _reached, null)) as {name}") for name, percent in percents.items()]
-    return (
-        candidates.groupBy(key, "_percent", "_position", value)
-        .count()
-        .withColumn("_reached", F.when(reached, F.col(value)))
-        .groupBy(key)
-        .agg(*answers)
+        .withColumn("_position", F.expr("greatest((_total * _percent + 99) div 100, 1)"))
     )
+    for coarse, fine in pairwise(_RADIX_SHIFTS):
+        bucketed = rows.select("*", bucket(coarse, "_found"))
+        inside = lookup(bucketed, materialize(wanted), [key, "_found"], "inner", spread_by=rows.columns)
+        wanted = narrow(inside.groupBy(key, "_percent", "_position", bucket(fine)).count())
+    answers = [F.expr(f"min(if(_percent = {percent}, _found, null)) as {name}") for name, percent in percents.items()]
+    return wanted.groupBy(key).agg(*answers)

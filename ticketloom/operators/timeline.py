@@ -8,17 +8,32 @@ read once and nothing is joined.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import HOUR, floor_div
+from ticketloom.functions.times import HOUR, SECOND, floor_div
+
+
+def slice_width(spark: SparkSession) -> int:
+    """The length of a slice in microseconds: an hour, and less on a session with many shuffle partitions.
+
+    A hot key can fill all tasks only if it has more slices than there are tasks. The floor of 30
+    seconds keeps the edges of a key that is never quiet at about two million rows a year.
+    """
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(30 * SECOND, min(HOUR, 200 * HOUR // partitions))
+
+
+def _sliced(rows: DataFrame, width: int | None) -> DataFrame:
+    return rows.withColumn("_slice", floor_div("time", width or slice_width(rows.sparkSession)))
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Column, name: str, value: str, width: int
+    rows: DataFrame, keys: Sequence[str], order: Column, name: str, value: str, width: int | None
 ) -> DataFrame:
     inside = Window.partitionBy(*keys, "_slice").orderBy(order)
-    sliced = rows.withColumn("_slice", floor_div("time", width)).withColumns(
+    sliced = _sliced(rows, width).withColumns(
         {
             name: F.lag(value).over(inside),
             "_opens": F.lag("time").over(inside).isNull(),
@@ -31,12 +46,12 @@ def _with_neighbour(
     return sliced.withColumn(name, across).drop("_slice", "_opens", "_closes")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], value: str, name: str, width: int = HOUR) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], value: str, name: str, width: int | None = None) -> DataFrame:
     """Add column ``value`` of the key's previous row as ``name``. Rows must differ in ``time``."""
     return _with_neighbour(rows, keys, F.asc("time"), name, value, width)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], value: str, name: str, width: int = HOUR) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], value: str, name: str, width: int | None = None) -> DataFrame:
     """Add column ``value`` of the key's next row as ``name``. Rows must differ in ``time``."""
     return _with_neighbour(rows, keys, F.desc("time"), name, value, width)
 
@@ -49,7 +64,7 @@ def with_running(
     latest: Mapping[str, str] | None = None,
     upcoming: Mapping[str, str] | None = None,
     ties: Sequence[str] = (),
-    width: int = HOUR,
+    width: int | None = None,
 ) -> DataFrame:
     """Add what came before and comes after each row, in the order of ``time`` and then ``ties``.
 
@@ -76,7 +91,7 @@ def with_running(
     # First pass: answers within the slice. Its closing row also sums the slice up.
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = one_slice.rowsBetween(Window.unboundedPreceding, 0)
-    sliced = rows.withColumn("_slice", floor_div("time", width)).withColumns(
+    sliced = _sliced(rows, width).withColumns(
         {
             **beyond(F.col("_slice"), sources),
             **{f"_{name}": F.sum(source).over(so_far) for name, source in sums.items()},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
 from ticketloom.functions.parsing import iso_date, plain_integer, plain_number
-from ticketloom.operators.lookup import lookup
+from ticketloom.operators.lookup import broadcast_if_tiny, lookup
 from ticketloom.operators.timeline import with_next
 from ticketloom.plans.changes import distinct_changes, is_late
 from ticketloom.plans.fields import TRACKED_FIELDS, current_values
@@ -137,7 +137,7 @@ def custom_value_faults(tracker: Tracker) -> DataFrame:
     )
     # Only invalid values keep their text, so free-text fields collapse before the shuffle.
     per_name = (
-        tracker.custom.join(kinds, "name", "left")
+        tracker.custom.join(broadcast_if_tiny(kinds), "name", "left")
         .groupBy("name", blank.alias("is_blank"), F.when(~blank & unreadable, F.col("value")).alias("bad"))
         .count()
         .groupBy("name")

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from ticketloom.operators.lookup import broadcast_if_tiny
 from ticketloom.sources.tracker import Tracker
 
 
 def with_closed(rows: DataFrame, tracker: Tracker, status: str = "status", name: str = "closed") -> DataFrame:
-    """Add the boolean ``name``: whether column ``status`` is closed for the row's ``type``.
-
-    There is no hint: Spark broadcasts the list after checking the size of its files.
-    """
+    """Add the boolean ``name``: whether column ``status`` is closed for the row's ``type``."""
     closed = tracker.table("closed_statuses").distinct().selectExpr("type", f"status as {status}", f"true as {name}")
-    return rows.join(closed, ["type", status], "left").fillna(False, [name])
+    return rows.join(broadcast_if_tiny(closed), ["type", status], "left").fillna(False, [name])
 
 
 def open_tickets(tracker: Tracker) -> DataFrame:
     """The tickets whose current status is not closed."""
-    return tracker.tickets.join(tracker.table("closed_statuses"), ["type", "status"], "left_anti")
+    return tracker.tickets.join(broadcast_if_tiny(tracker.table("closed_statuses")), ["type", "status"], "left_anti")

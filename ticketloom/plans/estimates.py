@@ -22,6 +22,7 @@ from ticketloom.functions.times import (
     floor_div,
     micros,
 )
+from ticketloom.operators.lookup import prefilter
 from ticketloom.sources.tracker import Tracker
 
 FIELD = "remaininghours"
@@ -32,22 +33,24 @@ def _hourly_activity(tracker: Tracker, until: date, now: int) -> DataFrame:
 
     Work is summed per second first, so the list of an hour has at most 3,600 entries.
     """
-    changes = tracker.changes.where(F.col("field") == FIELD).select(
+    old_tickets = tracker.tickets.where(F.col("time") < day_end(until)).withColumnRenamed("id", "ticket")
+    log, entries, custom = (
+        prefilter(rows, old_tickets.select("ticket")) for rows in (tracker.changes, tracker.work, tracker.custom)
+    )
+    changes = log.where(F.col("field") == FIELD).select(
         "ticket",
         floor_div("time", HOUR).alias("hour"),
         F.struct("time", signed_number("oldvalue").alias("hours")).alias("old"),
         F.struct("time", signed_number("newvalue").alias("hours")).alias("new"),
     )
     work = (
-        tracker.work.where("seconds_worked is not null")
+        entries.where("seconds_worked is not null")
         .groupBy("ticket", "time_started")
         .agg(F.expr("struct(time_started as started, sum(seconds_worked) as seconds) as entry"))
         .select("ticket", floor_div("time_started", SECONDS_PER_HOUR).alias("hour"), "entry")
     )
-    current = tracker.custom.where(F.col("name") == FIELD).select("ticket", signed_number("value").alias("current"))
-    created = tracker.tickets.where(F.col("time") < day_end(until)).select(
-        F.col("id").alias("ticket"), epoch_day("time").alias("created")
-    )
+    current = custom.where(F.col("name") == FIELD).select("ticket", signed_number("value").alias("current"))
+    created = old_tickets.select("ticket", epoch_day("time").alias("created"))
     rows = changes
     for more in (work, current, created):
         rows = rows.unionByName(more, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from ticketloom.operators.replay import changed_at, replay
 from ticketloom.plans.closed import with_closed
 from ticketloom.plans.estimates import estimated_hours
 from ticketloom.plans.fields import TRACKED_FIELDS, TRACKED_NUMBERS, current_values
-from ticketloom.sources.tracker import Tracker
+from ticketloom.sources.tracker import TICKET_COLUMNS, Tracker
 
 SNAPSHOT_DAY = "_snapshottime"
 
@@ -59,6 +59,16 @@ class HistoryLayout:
             *(quoted(name) for name in self.fields if name != "type"),
         ]
 
+    @property
+    def tables(self) -> list[str]:
+        """The tables with rows per ticket that a replay reads, besides the tickets themselves."""
+        has_custom_fields = not set(self.fields) <= set(TICKET_COLUMNS)
+        return [
+            "ticket_change",
+            *(["ticket_custom"] if has_custom_fields else []),
+            *(["ticket_time"] if self.estimated_on(None) else []),
+        ]
+
     def estimated_on(self, day: date | None) -> list[str]:
         """The fields that are estimated on ``day``; None stands for the earliest days."""
         applies = self.estimate_before is not None and (day is None or day < self.estimate_before)

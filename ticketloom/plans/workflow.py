@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAY, HOUR, MILLIS_PER_HOUR, epoch_millis, week_start
+from ticketloom.functions.times import DAY, MILLIS_PER_HOUR, epoch_millis, week_start
 from ticketloom.operators.lookup import lookup
 from ticketloom.operators.ranking import exact_percentiles
 from ticketloom.plans.closed import with_closed
@@ -127,7 +127,7 @@ def lead_times(tracker: Tracker) -> DataFrame:
     totals = leads.groupBy("class").agg(
         F.count("*").alias("tickets"), F.avg("lead").alias("avg"), F.max("lead").alias("max")
     )
-    percentiles = exact_percentiles(leads, "class", "lead", {"p50": 50, "p90": 90}, width=HOUR // 6)
+    percentiles = exact_percentiles(leads, "class", "lead", {"p50": 50, "p90": 90})
     return totals.join(percentiles, "class").selectExpr(
         "class.*", "tickets", *(f"{name} / {DAY} as {name}_days" for name in ("avg", "p50", "p90", "max"))
     )

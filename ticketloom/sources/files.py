@@ -35,7 +35,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file that readers see either whole or not at all. An existing one is never replaced."""
+        """Make a new file that readers see either whole or not at all, and fail if it exists.
+
+        HDFS also decides between two runs that get here in the same instant. Other file systems
+        let the later one win, so there a scheduler should not start a job twice at once.
+        """
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:

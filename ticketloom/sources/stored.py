@@ -4,7 +4,7 @@ Spark's own overwrite deletes before it writes and its append shows files one by
 that stops midway leaves a broken table. Here each write goes to a new folder and is then published
 by one small file, which lists the folders that make up the table::
 
-    <table>/data/write=<id>/[<column>=<value>/]part-*.parquet
+    <table>/data/write_id=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/00000007.json
 
 Nothing is ever deleted; :meth:`StoredTable.unused_folders` tells a retention job what may go.
@@ -72,6 +72,13 @@ class StoredTable:
         """Whether anything, even an empty table, has been published."""
         return self.version > 0
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns, which are known even when it has no rows."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return StructType.fromJson(self._published["schema"])
+
     @property
     def notes(self) -> dict[str, object]:
         """The latest value of every note that was published with a write."""
@@ -93,11 +100,8 @@ class StoredTable:
 
     def read(self, where: PartitionTest = _everything) -> DataFrame:
         """The rows of all partitions, or of those that pass ``where``; the others are not even listed."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(self._published["schema"])
-        reader = self.spark.read.schema(schema).format(self._format).options(**self._options)
-        return reader.load(self.folders(where), basePath=f"{self.path}/data").to(schema)
+        reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
+        return reader.load(self.folders(where), basePath=f"{self.path}/data").to(self.schema)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows`` and leave all stored files as they are."""
@@ -105,13 +109,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, where: PartitionTest = _everything, **notes: object) -> None:
         """Put ``rows`` in the place of the whole table, or of the partitions that pass ``where``."""
-        written = [f"data/write={self.version + 1:08d}-{uuid.uuid4().hex}"]
+        kept = [folder for folder in self._published["folders"] if not where(_partition_of(folder))]
+        if kept and (differing := set(rows.columns) ^ set(self.schema.names)):
+            raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
+
+        written = [f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"]
         writer = rows.write.format(self._format).options(**self._options)
         writer.save(f"{self.path}/{written[0]}", partitionBy=self._partition_by or None)
         for _ in self._partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
 
-        kept = [folder for folder in self._published["folders"] if not where(_partition_of(folder))]
         published = {
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": kept + written,

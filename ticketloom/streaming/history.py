@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import EPOCH
+from ticketloom.functions.times import EPOCH, day_end, last_finished_day
 from ticketloom.jobs.history import HistoryTable
+from ticketloom.operators.lookup import lookup
 from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late
 from ticketloom.plans.history import HistoryLayout
 from ticketloom.session import materialize
@@ -59,8 +60,15 @@ class HistoryStream(StreamJob):
 
     def complete(self, as_of: datetime) -> None:
         """Write all days before ``as_of``, for when the feed is known to hold nothing more for them."""
-        tracker = self.tracker.with_tables(ticket_change=self._changes("on_time"))
-        self.history.capture(tracker, as_of, initial=self._initial)
+        changes = self._changes("on_time")
+        if not self.history.capture(self.tracker.with_tables(ticket_change=changes), as_of, initial=self._initial):
+            return
+        # Keep only what the snapshot does not hold yet: newer changes, and those of tickets yet to start.
+        is_written = F.col("time") < day_end(last_finished_day(as_of))
+        started = self._initial.where(is_written).selectExpr("id as ticket")
+        waiting = lookup(changes.where(is_written), started, ["ticket"], "left_anti", spread_by=["time"])
+        kept = waiting.unionByName(changes.where(~is_written)).withColumn("delivery", F.lit("on_time"))
+        self._landed.replace(kept, lambda partition: partition["delivery"] == "on_time")
 
     def read(self) -> DataFrame:
         return self.history.read()

@@ -9,7 +9,7 @@ differences.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import MILLIS_PER_HOUR, epoch_millis
+from ticketloom.functions.times import DAY, MILLIS_PER_HOUR, epoch_millis, floor_div
 from ticketloom.operators.lookup import lookup
 from ticketloom.operators.timeline import with_previous
 from ticketloom.sources.sharded import ShardedTable
@@ -17,13 +17,16 @@ from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, is_new
 
+# The ledger is divided by the end of the stay, so that a batch does not even list older files.
+LEDGER_PERIOD = 28 * DAY
+
 
 class StatusHoursStream(StreamJob):
     """Keeps the number of finished stays and their hours, per ticket and status."""
 
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
-        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["batch"])
+        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["batch", "period"])
         self._totals = ShardedTable(tracker.spark, f"{folder}/status_hours", "ticket")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ class StatusHoursStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, self._ledger):
-            self._ledger.append(self._revisions(batch).withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
+            partition = {"batch": F.lit(batch_id), "period": floor_div("time", LEDGER_PERIOD)}
+            self._ledger.append(self._revisions(batch).withColumns(partition), batch_id=batch_id)
         if not is_new(batch_id, self._totals.stored):
             return
 
@@ -57,8 +61,8 @@ class StatusHoursStream(StreamJob):
         points = batch.selectExpr("*", "true as open", "false as counted", "bigint(null) as counted_from")
         horizon = batch.agg(F.min("time")).first()[0] if self._ledger.exists else None
         if horizon is not None:
-            recent = self._ledger.read().where(F.col("time") >= horizon)
-            known = recent.selectExpr(
+            recent = self._ledger.read(lambda partition: int(partition["period"]) >= horizon // LEDGER_PERIOD)
+            known = recent.where(F.col("time") >= horizon).selectExpr(
                 "ticket",
                 """stack(2, time, status, true, true, began, began, null, false, true, null)
                    as (time, status, open, counted, counted_from)""",
