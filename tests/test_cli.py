@@ -52,6 +52,9 @@ def test_history_commands(run):
     [
         (f"burndown R IN OUT {AS_OF}", "", "remaining", [(5.0,), (3.0,), (3.0,)]),
         ("cube type IN OUT", "", "type tickets", [("task", 1), (None, 1)]),
+        ("cube type --slice status=trial IN OUT", "", "type tickets", [("task", 1), (None, 1)]),
+        ("cube type --slice status=new IN OUT", "", "type", []),
+        (f"cube type --history --slice remaininghours=5 IN OUT {AS_OF}", "", "ticket_days", [(1,)] * 6),
         ("cube time:weekly --history IN OUT --as-of 2014-02-27", "", "ticket_days", [(1,)] * 12),
         ("query overdue_trials IN OUT", "", "id", []),
         ("view-update IN OUT --name from_cli --custom-fields --drop", "", "requested_id", [("sandbox",)]),
@@ -73,6 +76,22 @@ def test_sql_over_the_view_and_the_sources(run):
     assert "|sandbox|3|" in run(f"sql '{text}' IN --custom-fields --set type=task").replace(" ", "")
 
 
+def test_sql_over_the_warehouse(run, tmp_path):
+    text = """select count(*), sum(h.remaininghours), max(s.snapshottime) from ticket_history h
+              join ticket_snapshot s using (id) join ticket_current c using (id) where c.type = :type"""
+    line = f"warehouse-sql '{text}' --warehouse {tmp_path / 'out'} --set type=task"
+    assert "nothing has been stored" in run(line, status=2)
+    run(f"refresh IN OUT {AS_OF} {PROJECT} --steps current_view history snapshot")
+    assert "|3|11.0|2014-03-01|" in run(line).replace(" ", "")
+
+
+def test_a_history_keeps_the_fields_that_its_first_run_named(spark, run, tmp_path):
+    run(f"history-capture IN OUT {AS_OF} --until 2014-02-27 --track requested_id --estimate-before 2001-01-01")
+    assert "only a rebuild" in run(f"history-capture IN OUT {AS_OF} --estimate-before 2014-01-01", status=2)
+    run(f"history-capture IN OUT {AS_OF}")
+    assert_rows(StoredTable(spark, tmp_path / "out").read().select("requested_id"), [("sandbox",)] * 3)
+
+
 def test_a_replaced_export_is_listed_as_unused(run, tmp_path):
     first = run(f"report sheet IN OUT {AS_OF} {PROJECT} --statuses trial")
     assert run("query keyword_totals IN OUT --format json") != first

@@ -32,6 +32,13 @@ GRAPHS = {
         *_chain([20, 23, 24]),
         *_chain([30, 31, 30]),
     ],
+    "trees on a ring and below shared nodes": [
+        *_chain([1, 2, 3, 4, 5, 1]),
+        *_chain([2, *range(10, 19)]),
+        *_chain([4, 20, 21, 22]),
+        *_chain([30, 31, 21]),
+        *_chain([31, *range(40, 45)]),
+    ],
     "long chain": _chain(random.Random(0).sample(range(200), 200)),
 }
 each_graph = pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
@@ -74,3 +81,20 @@ def test_nearest_roots(walk, links):
     routes = {root: distances(links, root) for root, _ in links if root not in entered}
     ways = {node: [(found[node], root) for root, found in routes.items() if node in found] for node in entered}
     assert_rows(walk(graph.nearest_roots, links), [(node, *min(found)) for node, found in ways.items() if found])
+
+
+@each_graph
+def test_descendant_totals(spark, walk, links):
+    values = spark.range(200).selectExpr("id", "id * id as square")
+    below = {node: distances(links, node) for node, _ in links}
+    expected = [(node, len(found) - 1, max(found.values()), sum(b * b for b in found)) for node, found in below.items()]
+    assert_rows(walk(lambda rows: graph.descendant_totals(rows, values), links), expected)
+
+
+def test_a_deep_and_wide_tree_is_summed_without_pairs(spark, no_broadcasts, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    links = spark.range(1, 9_000).selectExpr("least(id - 1, 500) as source", "id as destination")
+    totals = graph.descendant_totals(links, spark.range(9_000).selectExpr("id", "2L as two"))
+    assert_rows(totals, [(id, 8_999 - id, 501 - id, 2 * (9_000 - id)) for id in range(501)])
+    assert max(rows.count() for rows in stored) == 9_000

@@ -11,7 +11,7 @@ from ticketloom import Tracker
 from ticketloom.functions.times import HOUR
 from ticketloom.jobs.history import HistoryCheck, HistoryTable
 from ticketloom.operators.spans import each_day
-from ticketloom.plans.changes import is_late
+from ticketloom.plans.changes import is_late, stragglers
 from ticketloom.plans.estimates import estimated_hours
 from ticketloom.plans.history import HistoryLayout
 from ticketloom.queries.demo import AS_OF
@@ -168,6 +168,19 @@ def test_a_repair_equals_a_rebuild_also_after_a_stop(spark, messy, messy_history
     assert table.stored.version == version
 
 
+def test_a_change_that_just_missed_the_nightly_capture_is_repaired(spark, tracker_of, tmp_path):
+    table = HistoryTable(spark, tmp_path, STATUS_ONLY)
+    table.capture(tracker_of(ticket=[ticket(1, "2014-02-26", status="new")]), february(28, 1))
+    tracker = tracker_of(
+        ticket=[ticket(1, "2014-02-26", status="review")],
+        ticket_change=[change(1, "2014-02-27 23:00", "status", "new", "review", delay=3 * HOUR)],
+    )
+    table = HistoryTable(spark, tmp_path)
+    assert table.repair(tracker, AS_OF, stragglers(tracker, arrived_from=february(28, 3))).isEmpty()
+    table.repair(tracker, AS_OF, stragglers(tracker, arrived_from=february(28, 1)))
+    assert_rows(table.read().select("_snapshottime", "status"), [(february(26), "new"), (february(27), "review")])
+
+
 def test_the_table_is_emptied_only_by_force(spark, tracker_of, tmp_path):
     tracker = tracker_of(ticket=[ticket(1, "2014-02-26")])
     table = HistoryTable(spark, tmp_path, STATUS_ONLY)

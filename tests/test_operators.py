@@ -125,7 +125,18 @@ def test_daily_totals_equal_totals_of_the_days(spark):
     days = each_day(spans)
     expected = days.groupBy("day", "key").agg(F.sum("id").alias("total"), F.min("id").alias("lowest"))
     assert_same(daily_totals(spans, ["key"], {"total": F.col("id")}, {"lowest": F.col("id")}), expected)
-    assert_same(each_day_clustered(spans, "day"), days)
+    assert_same(each_day_clustered(spans, "day", spans.selectExpr("first_day as start_day"), last_day=30), days)
+
+
+@pytest.mark.parametrize("days", [1, 10, 60])
+def test_writers_get_equal_shares_and_few_days(spark, days):
+    spans = spark.range(60_000).selectExpr("id", f"int(id % {days}) as first_day", f"{days - 1} as last_day")
+    rows = each_day_clustered(spans, "day", spans.selectExpr("first_day as start_day"), last_day=days - 1)
+    writers = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("day")).collect()
+    _, sizes, files = zip(*writers)
+    assert len(writers) == spark.sparkContext.defaultParallelism
+    assert max(sizes) < 1.25 * sum(sizes) / len(writers)
+    assert sum(files) <= days + 7 * (len(writers) - 1)
 
 
 def test_positions_run_through_all_partitions(spark, fixed_partitions):

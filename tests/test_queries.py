@@ -85,6 +85,7 @@ DEFINITIONS = {
     trials.overdue_trials: trials.MISSED_TRIALS_SQL,
     trials.trial_outcome_cohorts: trials.TRIAL_OUTCOMES_SQL,
     refresh.nightly_warehouse_refresh: refresh.WAREHOUSE_INVENTORY_SQL,
+    refresh.stored_history_burndown: refresh.STORED_BURNDOWN_SQL,
     audits.source_integrity_audit: audits.SOURCE_FAULTS_SQL,
     audits.change_log_audit: audits.BROKEN_CHAINS_SQL,
     audits.milestone_rename_candidates: audits.MILESTONE_RENAMES_SQL,

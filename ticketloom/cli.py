@@ -1,6 +1,7 @@
 """The command line. ``python -m ticketloom --help`` lists the commands."""
 
 import argparse
+import logging
 import os
 import sys
 from argparse import Namespace
@@ -13,16 +14,16 @@ from ticketloom.functions.times import in_utc
 from ticketloom.jobs.archive import REPORTS, ReportArchive
 from ticketloom.jobs.history import HistoryCheck, HistoryTable
 from ticketloom.jobs.imports import Imported, extract_table, import_timesheets, merge_updates
-from ticketloom.jobs.refresh import STEPS, refresh_warehouse
+from ticketloom.jobs.refresh import STEPS, Warehouse, refresh_warehouse
 from ticketloom.jobs.report_exports import export_sheet, export_xml
 from ticketloom.jobs.snapshots import snapshot_table, take_snapshot
 from ticketloom.jobs.trials import TrialDesk
 from ticketloom.jobs.views import publish_view
 from ticketloom.plans import cubes
-from ticketloom.plans.changes import is_late
+from ticketloom.plans.changes import stragglers
 from ticketloom.plans.current import VIEW_NAME, current_view, update_view
-from ticketloom.plans.fields import FieldSpec, configured_fields
-from ticketloom.plans.history import FULL_HISTORY
+from ticketloom.plans.fields import TRACKED_FIELDS, FieldSpec, configured_fields
+from ticketloom.plans.history import HistoryLayout
 from ticketloom.plans.progress import burndown
 from ticketloom.plans.report import REPORT_STATUSES, Project
 from ticketloom.plans.trials import BANDS, Band
@@ -38,7 +39,7 @@ from ticketloom.streaming.activity import ActivityStream
 from ticketloom.streaming.current_fields import CurrentFieldsStream
 from ticketloom.streaming.deadlines import DeadlineStream
 from ticketloom.streaming.feeds import Feed
-from ticketloom.streaming.history import REPLAYED_ONLY, HistoryStream
+from ticketloom.streaming.history import HistoryStream
 from ticketloom.streaming.overspend import OverspendStream
 from ticketloom.streaming.status_hours import StatusHoursStream
 
@@ -96,6 +97,10 @@ PROJECT = (
     _option("--project", "the project's short name", required=True),
     _option("--url", "the address of the project's tracker", required=True),
 )
+LAYOUT = (
+    _option("--track", "further fields to keep a history of (default: as stored)", metavar="FIELD", nargs="+"),
+    _option("--estimate-before", "first day on which hours were logged (default: as stored)", type=date.fromisoformat),
+)
 RESULT = (
     _option("--output", "store all rows in this folder instead of showing the first"),
     _option("--format", "format of the stored rows", choices=["parquet", "csv", "json"], default="parquet"),
@@ -107,6 +112,13 @@ def _fields(spark: SparkSession, args: Namespace) -> list[FieldSpec]:
     return configured_fields(Tracker(spark, args.source)) if args.custom_fields else []
 
 
+def _history(spark: SparkSession, args: Namespace) -> HistoryTable:
+    layout = HistoryTable(spark, args.output).layout
+    fields = tuple(dict.fromkeys([*TRACKED_FIELDS, *args.track])) if args.track else layout.fields
+    cutover = args.estimate_before or layout.estimate_before
+    return HistoryTable(spark, args.output, HistoryLayout(fields, layout.numbers, cutover))
+
+
 def _print_check(found: HistoryCheck) -> None:
     outcome = "the table was emptied" if found.emptied else "nothing was changed"
     print(f"{found.rows} rows, {found.null_dates} without a snapshot date; {outcome}")
@@ -147,16 +159,29 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return StoredQuery(args.text, dict(args.set)).run(tracker)
 
 
-@_command("history-rebuild", SOURCE, OUTPUT, AS_OF, UNTIL, _option("--ticket", "only this ticket", type=int))
+@_command(
+    "warehouse-sql",
+    _option("text", "SQL over ticket_current, ticket_history, ticket_snapshot, ticket_report and trial_outbox"),
+    _option("--warehouse", "the --output of refresh", required=True),
+    *(PARAMETERS, *RESULT),
+)
+def _warehouse_sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run SQL over the tables that the nightly run has stored, with text parameters written as :name."""
+    if not Warehouse(spark, args.warehouse).register_views():
+        raise FileNotFoundError(f"nothing has been stored in {args.warehouse}")
+    return spark.sql(args.text, args=dict(args.set))
+
+
+@_command("history-rebuild", SOURCE, OUTPUT, AS_OF, UNTIL, *LAYOUT, _option("--ticket", "only this ticket", type=int))
 def _history_rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the daily history by a replay of the whole log."""
-    HistoryTable(spark, args.output).rebuild(Tracker(spark, args.source), args.as_of, args.until, args.ticket)
+    _history(spark, args).rebuild(Tracker(spark, args.source), args.as_of, args.until, args.ticket)
 
 
-@_command("history-capture", SOURCE, OUTPUT, AS_OF, UNTIL)
+@_command("history-capture", SOURCE, OUTPUT, AS_OF, UNTIL, *LAYOUT)
 def _history_capture(spark: SparkSession, args: Namespace) -> None:
     """Add the missing days to the daily history."""
-    table = HistoryTable(spark, args.output)
+    table = _history(spark, args)
     added = table.capture(Tracker(spark, args.source), args.as_of, args.until)
     print(f"history {'now' if added else 'already'} runs through {table.last_day()}")
 
@@ -164,13 +189,13 @@ def _history_capture(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "history-repair",
     *(SOURCE, OUTPUT, AS_OF),
-    _option("--streamed", "the history was built by the stream, without estimates", action="store_true"),
+    _option("--arrived-from", "look only at changes that arrived from this time on", type=datetime.fromisoformat),
 )
 def _history_repair(spark: SparkSession, args: Namespace) -> None:
-    """Correct the stored days of tickets whose changes arrived late."""
+    """Correct the stored days of tickets whose changes arrived after the day that they belong to."""
     tracker = Tracker(spark, args.source)
-    table = HistoryTable(spark, args.output, REPLAYED_ONLY if args.streamed else FULL_HISTORY)
-    print(f"{table.repair(tracker, args.as_of, tracker.changes.where(is_late())).count()} rows corrected")
+    corrections = HistoryTable(spark, args.output).repair(tracker, args.as_of, stragglers(tracker, args.arrived_from))
+    print(f"{corrections.count()} rows corrected")
 
 
 @_command("history-clean", OUTPUT, FORCE)
@@ -200,6 +225,7 @@ def _burndown(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(
     "cube",
     _option("by", f"COLUMN[:{'|'.join(_HIERARCHIES)}]", nargs="+", type=_hierarchy),
+    _option("--slice", "only this member", metavar="COLUMN=VALUE", type=_parameter, action="append", default=[]),
     _option("--history", "cross with the snapshot calendar", action="store_true"),
     *(SOURCE, AS_OF, *RESULT),
 )
@@ -207,9 +233,10 @@ def _cube(spark: SparkSession, args: Namespace) -> DataFrame:
     """Counts and hours with all subtotals over the given hierarchies."""
     tracker = Tracker(spark, args.source)
     hierarchies = [_HIERARCHIES[kind](column) for column, kind in args.by]
+    chosen = dict(args.slice)
     if args.history:
-        return cubes.replayed_cube(tracker, args.as_of, hierarchies)
-    return cubes.cube(cubes.ticket_facts(tracker, [column for column, _ in args.by]), hierarchies)
+        return cubes.replayed_cube(tracker, args.as_of, hierarchies, chosen)
+    return cubes.current_cube(tracker, hierarchies, chosen)
 
 
 @_command(
@@ -339,6 +366,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketloom", description="A data warehouse for issue trackers.")
+    parser.add_argument("--verbose", action="store_true", help="log every table that is published")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -352,6 +380,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A refused request is reported in one line, with exit status 2."""
     args = _parser().parse_args(argv)
     args.as_of = in_utc(args.as_of or datetime.now(UTC))
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("ticketloom").setLevel(logging.INFO)
     try:
         rows = args.handler(SparkSession.getActiveSession() or build_session(), args)
         if rows is not None:

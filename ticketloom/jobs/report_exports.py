@@ -14,7 +14,7 @@ from ticketloom.functions.xml import xml_attribute, xml_element, xml_list, xml_t
 from ticketloom.plans.current import TIMES, current_view
 from ticketloom.plans.people import ROLES
 from ticketloom.plans.report import FIRST_STATUS, REPORT_STATUSES, Project, duration_column, with_report_columns
-from ticketloom.sources.exports import read_xml_elements, write_sheet, write_xml
+from ticketloom.sources.exports import read_xml, write_sheet, write_xml
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
 
@@ -107,22 +107,17 @@ def read_xml_summary(export: StoredTable) -> DataFrame:
         status struct<_VALUE: string, _resolution: string, _days: string>,
         remaininghours struct<_VALUE: string, _overspend: string>, closed struct<_VALUE: string, _hours: string>,
         keywords struct<keyword: array<string>>, cc struct<username: array<string>>"""
-    options = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-    parsed = read_xml_elements(export, XML_ROOT, XML_ELEMENT).select(
-        "element",
-        F.from_xml("element", ticket_type, options).alias("ticket"),
-        F.from_xml("root", "_name string, _url string", options).alias("root"),
-    )
+    parsed = read_xml(export, XML_ROOT, "_name string, _url string", XML_ELEMENT, ticket_type)
 
     def text_of(name: str) -> str:
         # Spark's parser drops text that is only white space from an element with attributes.
-        blank = rf"nullif(regexp_extract(element, r'<{name} [^<]*>(\s+)</{name}>'), '')"
+        blank = rf"nullif(regexp_extract(xml, r'<{name} [^<]*>(\s+)</{name}>'), '')"
         return f"coalesce(ticket.{name}._VALUE, {blank}) as {name}"
 
     return parsed.selectExpr(
         "ticket._id as id",
-        "root._name as root_name",
-        "root._url as root_url",
+        "tickets._name as root_name",
+        "tickets._url as root_url",
         "ticket._url as url",
         "ticket.time._VALUE as time",
         "ticket.time._week as time_week",

@@ -5,7 +5,9 @@ chains as they go, so a chain of n links takes about log n passes rather than n.
 stored in the shared folder, and every join is safe for a node that has most of the links.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.lookup import lookup
@@ -39,8 +41,8 @@ def reachable(links: DataFrame) -> DataFrame:
     """Rows of (source, destination, distance) for each other node that a node leads to, by the fewest links.
 
     Knowing all distances up to n, a pass appends them to the routes of exactly n links and so finds
-    all distances up to 2n. The result has a row per ancestor and descendant: fold away what needs
-    no pairs before calling this.
+    all distances up to 2n. The result has a row per ancestor and descendant, so for sums use
+    :func:`descendant_totals`, which first folds away all that it can.
     """
     routes = materialize(links.withColumn("distance", F.lit(1)))
     known = 1
@@ -58,6 +60,90 @@ def reachable(links: DataFrame) -> DataFrame:
     return routes
 
 
+def _added_up(amounts: Sequence[str]) -> list[Column]:
+    """Merges the totals of sets of nodes that do not overlap."""
+    return [F.max("depth").alias("depth"), *(F.sum(name).alias(name) for name in amounts)]
+
+
+def _subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Total up each node's subtree under the pointers in ``parent``, with one row per node throughout.
+
+    In each pass a node hands its totals to the ancestor it points at and then points twice as far.
+    A subtree is ``tangled`` if any of its nodes is, or if it closes into a ring; its totals then
+    mean nothing.
+    """
+    carried = ["tangled", *amounts]
+    state, reach, open_before = nodes.withColumn("ancestor", F.col("parent")), 1, None
+    # Fewer nodes are pointed at after every pass, until only those on rings are left.
+    while (open_nodes := state.agg(F.count_distinct("ancestor")).first()[0]) not in (0, open_before):
+        pointers = state.where("ancestor is not null")
+        onward = pointers.selectExpr("id as ancestor", "ancestor as further")
+        kept = lookup(state, onward, ["ancestor"], "left", spread_by=["id"]).selectExpr(
+            "id", "parent", "further as ancestor", "depth", *carried
+        )
+        handed_up = pointers.selectExpr("ancestor as id", f"depth + {reach} as depth", *carried)
+        state = materialize(
+            kept.unionByName(handed_up, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(*(F.max(name).alias(name) for name in ("parent", "ancestor", "tangled")), *_added_up(amounts))
+        )
+        reach, open_before = reach * 2, open_nodes
+    on_rings = state.where("ancestor is not null").selectExpr("ancestor as id", "true as on_ring").distinct()
+    return state.join(on_rings, "id", "left").selectExpr(
+        "id", "parent", "tangled or on_ring is true as tangled", "depth", *amounts
+    )
+
+
+def descendant_totals(links: DataFrame, values: DataFrame) -> DataFrame:
+    """For each node with descendants: their number, the ``depth`` of the farthest, and sums of ``values``.
+
+    ``values`` has an ``id`` and numbers; the sums cover the node and each descendant once. Most of a
+    hierarchy consists of plain trees, which are summed without pairing any nodes. Only where routes
+    meet again, in a node with several parents or in a ring, must a node know what it reaches, and
+    there each plain tree counts as a part of the node that it hangs from. ``links`` is read several
+    times, so store it first.
+    """
+    sums = [name for name in values.columns if name != "id"]
+    amounts = ["nodes", *sums]
+    ends = links.selectExpr("stack(2, destination, source, source, null) as (id, parent)")
+    parents = ends.groupBy("id").agg(
+        F.expr("count(parent) > 1 as shared"), F.expr("if(count(parent) = 1, max(parent), null) as parent")
+    )
+    shared = parents.where("shared").selectExpr("id as destination")
+    above_shared = lookup(links, shared, ["destination"], "left_semi", spread_by=["source"], sized_as=links)
+    nodes = materialize(
+        parents.join(above_shared.selectExpr("source as id", "true as tangled").distinct(), "id", "left")
+        .join(values, "id", "left")
+        .selectExpr("id", "parent", "tangled is true as tangled", "0 as depth", "1L as nodes", *sums)
+    )
+    subtrees = materialize(_subtree_totals(nodes, amounts))
+    plain = subtrees.where("not tangled")
+
+    # Routes run between parts. A part is a node that is tangled or has no single parent, together
+    # with the plain trees that hang from it.
+    tops = nodes.join(subtrees.where("tangled or parent is null"), "id", "left_semi")
+    hanging = plain.where("parent is not null").selectExpr("parent as id", "depth + 1 as depth", *amounts)
+    parts = materialize(
+        tops.selectExpr("id", "true as has_top", "depth", *amounts)
+        .unionByName(hanging, allowMissingColumns=True)
+        .groupBy(F.col("id").alias("destination"))
+        .agg(F.bool_or("has_top").alias("has_top"), *_added_up(amounts))
+        .where("has_top")
+    )
+    between_parts = lookup(links, parts.select("destination"), ["destination"], "left_semi", spread_by=["source"])
+    routes = reachable(between_parts).unionByName(
+        subtrees.where("tangled").selectExpr("id as source", "id as destination", "0 as distance")
+    )
+    reached = (
+        lookup(routes, parts, ["destination"], "inner", spread_by=["source"])
+        .withColumn("depth", F.col("distance") + F.col("depth"))
+        .groupBy(F.col("source").alias("id"))
+        .agg(*_added_up(amounts))
+    )
+    totals = reached.unionByName(plain.select(*reached.columns)).where("nodes > 1")
+    return totals.selectExpr("id", "nodes - 1 as descendants", "depth", *sums)
+
+
 def nearest_roots(links: DataFrame) -> DataFrame:
     """Rows of (id, distance, root) for each node that a root leads to. A root has no incoming link.
 

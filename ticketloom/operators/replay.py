@@ -15,18 +15,21 @@ def changed_at(field: str) -> str:
     return f"_{field}_changed_at"
 
 
-def net_changes(changes: DataFrame, fields: Sequence[str], day: Column) -> DataFrame:
-    """Per ticket, field and ``day``: the ``first`` old and the ``last`` new value, each with its time.
+def _net_changes(changes: DataFrame, fields: Sequence[str], day: Column) -> DataFrame:
+    """Per ticket, ``day`` and field: the first ``old`` value, and the last ``new`` one with its ``time``.
 
     The aggregate is combined before the shuffle and is blind to repeated rows, so however often a
-    ticket is edited, no more than one row per field and day comes out.
+    ticket is edited, no more than one row per field and day comes out. A field is known by its
+    ``slot``, which is its position in ``fields`` counted from 1.
     """
+    slot = F.array_position(F.lit(list(fields)), F.col("field"))
     return (
         changes.where(F.col("field").isin(*fields))
-        .groupBy("ticket", "field", day.alias("day"))
+        .groupBy(F.col("ticket").alias("id"), day.alias("day"), slot.alias("slot"))
         .agg(
-            F.expr("min(struct(time, oldvalue as value)) as first"),
-            F.expr("max(struct(time, newvalue as value)) as last"),
+            F.min_by("oldvalue", "time").alias("old"),
+            F.max_by("newvalue", "time").alias("new"),
+            F.max("time").alias("time"),
         )
     )
 
@@ -56,27 +59,28 @@ def replay(
     if since is not None:
         start_day, day = (F.greatest(value, F.lit(day_number(since))) for value in (start_day, day))
 
-    slot = F.array_position(F.lit(list(fields)), F.col("field")).alias("slot")
-    events = net_changes(changes, fields, day).select(F.col("ticket").alias("id"), "day", slot, "first", "last")
     origin = F.struct(*(quoted(name) for name in origins.columns if name != "id")).alias("origin")
     starts = origins.withColumn("start_day", start_day).select("id", origin)
-    events = events.unionByName(starts, allowMissingColumns=True)
+    events = _net_changes(changes, fields, day).unionByName(starts, allowMissingColumns=True)
     if marks is not None:
         events = events.unionByName(marks, allowMissingColumns=True)
 
     # A ticket has at most one row per field and day here. Its origin has no day and sorts first.
+    # Left to the window, the shuffle and the sort would carry its two inputs per field as well.
+    events = events.repartition("id").sortWithinPartitions("id", "day")
     order = "partition by id order by day"
     so_far = f"over ({order} rows between unbounded preceding and current row)"
     ever = f"over ({order} rows between unbounded preceding and unbounded following)"
     slots = list(enumerate(fields, start=1))
-    carried = ["origin"] if marks is None else ["origin", "mark"]
+    carried = [] if marks is None else ["mark"]
     states = events.selectExpr(
         "id",
         "day",
         f"lead(day) over ({order}) as next_day",
+        f"first(origin) {ever} as origin",
         *(f"last({name}, true) {so_far} as {name}" for name in carried),
-        *(f"last(if(slot = {i}, last, null), true) {so_far} as last_{i}" for i, _ in slots),
-        *(f"first(if(slot = {i}, first, null), true) {ever} as first_{i}" for i, _ in slots),
+        *(f"last(if(slot = {i}, struct(time, new), null), true) {so_far} as last_{i}" for i, _ in slots),
+        *(f"first(if(slot = {i}, struct(old), null), true) {ever} as first_{i}" for i, _ in slots),
     )
 
     passed_on = [name for name in origins.columns if name not in ("id", "start_day", "rewind", *fields)]
@@ -86,10 +90,10 @@ def replay(
         "greatest(day, origin.start_day) as first_day",
         f"least(next_day - 1, {last_day}) as last_day",
         *(f"origin.{quoted(name)}" for name in passed_on),
-        *carried[1:],
+        *carried,
         *(
-            f"""case when last_{i} is not null then last_{i}.value
-                     when first_{i} is not null and origin.rewind then first_{i}.value
+            f"""case when last_{i} is not null then last_{i}.new
+                     when first_{i} is not null and origin.rewind then first_{i}.old
                      else origin.{quoted(field)} end as {quoted(field)}"""
             for i, field in slots
         ),

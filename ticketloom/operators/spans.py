@@ -5,11 +5,18 @@ with the number of changes and not with tickets times days.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAYS_PER_WRITER = 7
+WEEK = 7
+
+# A task that writes a table of days gets about this many rows at most.
+ROWS_PER_WRITER = 8_000_000
+
+# Opening a file takes as long as writing this many rows.
+_FILE_COST = 5_000
 
 
 def each_day(spans: DataFrame, name: str = "day") -> DataFrame:
@@ -18,20 +25,33 @@ def each_day(spans: DataFrame, name: str = "day") -> DataFrame:
     return days.withColumn(name, F.date_from_unix_date(name)).drop("first_day", "last_day")
 
 
-def each_day_clustered(spans: DataFrame, name: str) -> DataFrame:
+def each_day_clustered(spans: DataFrame, name: str, starts: DataFrame, last_day: int) -> DataFrame:
     """Like :func:`each_day`, arranged for writing a table that is partitioned by day.
 
     Without a shuffle every task would write a small file for every day, and a shuffle by day would
-    move the whole table. Spans are cut into weeks and shuffled by week instead; adaptive execution
-    splits a large week over as many tasks as it needs.
+    move the whole table. Instead spans are cut into weeks, the weeks are laid end to end, and each
+    task gets an equal stretch: several small weeks, or some of the tickets of a large one.
+
+    ``starts`` has the ``start_day`` of each ``id``, whose spans run from there through ``last_day``.
+    That tells the size of every week without computing the spans. One count per day is collected.
     """
-    weeks = F.expr(f"explode(sequence(floor(first_day / {DAYS_PER_WRITER}), floor(last_day / {DAYS_PER_WRITER})))")
-    pieces = spans.withColumn("_week", weeks).hint("rebalance", "_week")
-    within_week = {
-        "first_day": F.expr(f"greatest(first_day, int(_week * {DAYS_PER_WRITER}))"),
-        "last_day": F.expr(f"least(last_day, int((_week + 1) * {DAYS_PER_WRITER} - 1))"),
-    }
-    return each_day(pieces.withColumns(within_week).drop("_week"), name)
+    started = dict(starts.groupBy("start_day").count().collect())
+    first_day = min([last_day, *started])
+    daily_rows = accumulate(started.get(day, 0) for day in range(first_day, last_day + 1))
+    costs = [sum(rows + _FILE_COST for rows in week) for week in batched(daily_rows, WEEK)]
+    total = sum(costs)
+    writers = max(spans.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_WRITER + 1)
+
+    week = F.col("_week")
+    edges = F.lit([writers * cost / total for cost in accumulate(costs, initial=0)])
+    place_in_week = F.hash("id") / 2**32 + 0.5
+    writer = edges[week] + place_in_week * (edges[week + 1] - edges[week])
+
+    weeks = F.expr(f"explode(sequence((first_day - {first_day}) div {WEEK}, (last_day - {first_day}) div {WEEK}))")
+    pieces = spans.withColumn("_week", weeks).repartitionById(writers, writer.cast("int"))
+    week_start = (first_day + week * WEEK).cast("int")
+    clipped = {"first_day": F.greatest("first_day", week_start), "last_day": F.least("last_day", week_start + WEEK - 1)}
+    return each_day(pieces.withColumns(clipped).drop("_week"), name)
 
 
 def daily_totals(

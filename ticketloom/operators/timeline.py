@@ -25,15 +25,16 @@ def slice_width(spark: SparkSession) -> int:
     return max(30 * SECOND, min(HOUR, 200 * HOUR // partitions))
 
 
-def _sliced(rows: DataFrame, width: int | None) -> DataFrame:
-    return rows.withColumn("_slice", floor_div("time", width or slice_width(rows.sparkSession)))
+def with_slice(rows: DataFrame, name: str, width: int | None = None) -> DataFrame:
+    """Add the number of the slice in which each row's ``time`` lies."""
+    return rows.withColumn(name, floor_div("time", width or slice_width(rows.sparkSession)))
 
 
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: Column, name: str, value: str, width: int | None
 ) -> DataFrame:
     inside = Window.partitionBy(*keys, "_slice").orderBy(order)
-    sliced = _sliced(rows, width).withColumns(
+    sliced = with_slice(rows, "_slice", width).withColumns(
         {
             name: F.lag(value).over(inside),
             "_opens": F.lag("time").over(inside).isNull(),
@@ -91,7 +92,7 @@ def with_running(
     # First pass: answers within the slice. Its closing row also sums the slice up.
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = one_slice.rowsBetween(Window.unboundedPreceding, 0)
-    sliced = _sliced(rows, width).withColumns(
+    sliced = with_slice(rows, "_slice", width).withColumns(
         {
             **beyond(F.col("_slice"), sources),
             **{f"_{name}": F.sum(source).over(so_far) for name, source in sums.items()},

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
-from ticketloom.functions.times import DAWN, HOUR, day_end, day_start, micros, utc_date
+from ticketloom.functions.times import DAWN, HOUR, day_end, day_start, epoch_day, micros, utc_date
 from ticketloom.operators.timeline import with_next, with_running
 from ticketloom.plans.fields import TRACKED_FIELDS, TRACKED_TEXT, current_values
 from ticketloom.sources.tracker import TICKET_COLUMNS, TICKET_FIELDS, Tracker
@@ -23,6 +23,12 @@ def is_late(allowed: int = LATE_AFTER) -> Column:
     return F.col("arrived") - F.col("time") > allowed
 
 
+def stragglers(tracker: Tracker, arrived_from: datetime | None = None) -> DataFrame:
+    """The changes that arrived after the end of their own day, so that its nightly capture may have missed them."""
+    changes = tracker.changes.where(epoch_day("arrived") > epoch_day("time"))
+    return changes if arrived_from is None else changes.where(F.col("arrived") >= micros(arrived_from))
+
+
 def distinct_changes(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The changes of ``fields``, each once however often it was delivered."""
     wanted = changes.where(F.col("field").isin(*fields))

@@ -3,7 +3,7 @@
 Any hierarchies can be crossed, for example ``[monthly("time"), members("severity")]``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -97,19 +97,35 @@ def cube(facts: DataFrame, hierarchies: Sequence[Hierarchy], count: str = "ticke
     return _measures(cells, hierarchies, count)
 
 
+def _sliced(facts: DataFrame, chosen: Mapping[str, object]) -> DataFrame:
+    for name, member in chosen.items():
+        facts = facts.where(F.col(name).eqNullSafe(member))
+    return facts
+
+
+def current_cube(
+    tracker: Tracker, hierarchies: Sequence[Hierarchy], chosen: Mapping[str, object] | None = None
+) -> DataFrame:
+    """:func:`cube` over the tickets as they are now, or over those that have the ``chosen`` value of some columns."""
+    columns = dict.fromkeys([*(hierarchy.name for hierarchy in hierarchies), *(chosen or {})])
+    return cube(_sliced(ticket_facts(tracker, list(columns)), chosen or {}), hierarchies)
+
+
 def side_by_side(facts: DataFrame, dimensions: Sequence[str], hierarchy: Hierarchy) -> DataFrame:
     """The same ``hierarchy`` over each of several columns in turn, in one pass, named in ``dimension``."""
     stacked = facts.unpivot(list(HOUR_FIELDS), list(dimensions), "dimension", hierarchy.name)
     return cube(stacked, [replace(members("dimension"), has_all=False), hierarchy]).drop("dimension_depth")
 
 
-def replayed_cube(tracker: Tracker, as_of: datetime, hierarchies: Sequence[Hierarchy]) -> DataFrame:
+def replayed_cube(
+    tracker: Tracker, as_of: datetime, hierarchies: Sequence[Hierarchy], chosen: Mapping[str, object] | None = None
+) -> DataFrame:
     """The snapshot calendar crossed with ``hierarchies``, straight from the change log.
 
     This equals :func:`cube` over the daily history, with ``ticket_days`` as the count, but no row
-    per ticket and day is ever made.
+    per ticket and day is ever made. ``chosen`` keeps the days on which a ticket had these values.
     """
-    names = [hierarchy.name for hierarchy in hierarchies]
+    names = [*(hierarchy.name for hierarchy in hierarchies), *(chosen or {})]
     fields = [name for name in names if name not in TIMES]
     if "resolutiontime" in names:
         fields.append("resolution")
@@ -117,7 +133,7 @@ def replayed_cube(tracker: Tracker, as_of: datetime, hierarchies: Sequence[Hiera
         fields.extend(TRACKED_FIELDS)
     spans = field_spans(tracker, as_of, list(dict.fromkeys([*fields, *HOUR_FIELDS])))
     levels = levels_of(hierarchies)
-    spans = spans.withColumnRenamed("_resolutiontime", "resolutiontime").withColumns(levels)
+    spans = _sliced(spans.withColumnRenamed("_resolutiontime", "resolutiontime"), chosen or {}).withColumns(levels)
     calendar = snapshot_calendar()
     cells = daily_totals(spans, list(levels), _sums("ticket_days")).withColumnRenamed("day", calendar.name)
     return _measures(cells.withColumns(calendar.levels), [calendar, *hierarchies], "ticket_days")

@@ -40,6 +40,17 @@ class HistoryLayout:
     numbers: Sequence[str] = TRACKED_NUMBERS
     estimate_before: date | None = HOURS_LOGGED_FROM
 
+    def as_note(self) -> dict:
+        """The layout as plain values, to be kept with a stored table."""
+        cutover = self.estimate_before and self.estimate_before.isoformat()
+        return {"fields": list(self.fields), "numbers": list(self.numbers), "estimate_before": cutover}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "HistoryLayout":
+        """The reverse of :meth:`as_note`."""
+        cutover = note["estimate_before"] and date.fromisoformat(note["estimate_before"])
+        return cls(tuple(note["fields"]), tuple(note["numbers"]), cutover)
+
     @property
     def knows_closed(self) -> bool:
         """Whether the fields suffice to tell closed tickets from open ones."""

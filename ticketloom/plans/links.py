@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.graph import connected_components, nearest_roots, reachable
+from ticketloom.operators.graph import connected_components, descendant_totals, nearest_roots
 from ticketloom.operators.lookup import lookup
 from ticketloom.plans.closed import open_tickets, with_closed
-from ticketloom.plans.fields import HOUR_FIELDS, with_hours
+from ticketloom.plans.fields import with_hours
 from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
 
@@ -21,33 +21,9 @@ def links_among(tickets: DataFrame, tracker: Tracker, link_type: str) -> DataFra
 
 
 def subtask_totals(tracker: Tracker) -> DataFrame:
-    """Each parent's hours together with those of all its descendants, each counted once.
-
-    Most subtasks have one parent and no children. They are summed into that parent first, so that
-    only the inner nodes and shared subtasks need to be paired with their ancestors.
-    """
+    """Each parent's hours together with those of all its descendants, each counted once."""
     links = materialize(links_among(tracker.tickets, tracker, "parent"))
-    ends = links.selectExpr("stack(2, destination, source, source, null) as (id, parent)")
-    nodes = ends.groupBy("id").agg(F.expr("if(count(*) = 1, max(parent), null) as folds_into"))
-    clusters = materialize(
-        with_hours(nodes, tracker)
-        .groupBy(F.expr("coalesce(folds_into, id) as destination"))
-        .agg(F.count("*").alias("tickets"), *(F.sum(name).alias(name) for name in HOUR_FIELDS))
-    )
-    inner_links = lookup(links, clusters.select("destination"), ["destination"], "left_semi", spread_by=["source"])
-    pairs = reachable(inner_links).unionByName(
-        clusters.selectExpr("destination as source", "destination", "0 as distance")
-    )
-    return (
-        lookup(pairs, clusters, ["destination"], "inner", spread_by=["source"])
-        .groupBy(F.col("source").alias("id"))
-        .agg(
-            F.expr("sum(tickets) - 1 as descendants"),
-            F.expr("max(distance + int(tickets > 1)) as depth"),
-            *(F.sum(name).alias(name) for name in HOUR_FIELDS),
-        )
-        .where("descendants > 0")
-    )
+    return descendant_totals(links, with_hours(tracker.tickets.select("id"), tracker))
 
 
 def duplicate_groups(tracker: Tracker) -> DataFrame:

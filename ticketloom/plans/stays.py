@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, MILLIS_PER_DAY, MILLIS_PER_HOUR, MILLISECOND, epoch_millis, micros
 from ticketloom.operators.lookup import lookup
-from ticketloom.operators.timeline import with_previous, with_running
+from ticketloom.operators.timeline import with_previous, with_running, with_slice
 from ticketloom.plans.closed import open_tickets
 from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
@@ -23,29 +23,78 @@ def status_changes(changes: DataFrame, *values: str) -> DataFrame:
     return changes.where("field = 'status'").select("ticket", "time", *values).distinct()
 
 
-def status_moves(tracker: Tracker, *values: str) -> DataFrame:
-    """The status changes with ``began``, the time of the one before; null stands for creation."""
-    return with_previous(status_changes(tracker.changes, *values), ["ticket"], "time", "began")
+def _bundled(moves: DataFrame) -> DataFrame:
+    """Sum up the stays that ``moves`` end, per ticket, ``slice`` of time, old and new status.
+
+    A null ``began`` is an open start: the stay began before the slice. It is measured from the
+    epoch for now, and :func:`finished_stays` takes its true start off again.
+    """
+    return moves.groupBy("ticket", "slice", "oldvalue", "newvalue").agg(
+        F.count("*").alias("finished"),
+        F.count_if(~F.col("is_timed")).alias("untimed"),
+        F.count_if(F.isnull("began")).alias("open_starts"),
+        F.expr("sum(if(is_timed, double(ended - coalesce(began, 0)), null)) as millis"),
+        F.max("ended").alias("last_end"),
+    )
+
+
+def _moves_since_previous(changes: DataFrame) -> DataFrame:
+    """The status changes, each ending a stay that ``began`` at the change before it in its slice."""
+    moves = with_slice(status_changes(changes, "oldvalue", "newvalue"), "slice")
+    in_slice = Window.partitionBy("ticket", "slice").orderBy("time")
+    began = F.lag("time").over(in_slice)
+    return moves.withColumns({"began": epoch_millis(began), "ended": epoch_millis("time"), "is_timed": F.lit(True)})
 
 
-def _first_entry_moves(tracker: Tracker) -> DataFrame:
+def _moves_since_first_entry(changes: DataFrame) -> DataFrame:
     """The status changes under the legacy rule, by which every stay begins at the first entry.
 
     Any field that was set to the same text counts as an entry. If the status was entered only after
-    the stay ended, ``is_timed`` is false.
+    the stay ended, ``is_timed`` is false. Order plays no part, so there is just one slice.
     """
-    changes = tracker.changes
     statuses = materialize(changes.where("field = 'status'").select("newvalue").distinct())
     entries = (
         lookup(changes, statuses, ["newvalue"], "left_semi", spread_by=["ticket", "time"])
         .groupBy("ticket", F.col("newvalue").alias("oldvalue"))
-        .agg(F.min("time").alias("began"), F.expr("bool_or(field = 'status') as entered"))
+        .agg(F.min("time").alias("entry"), F.expr("bool_or(field = 'status') as entered"))
         .where("entered")
-        .drop("entered")
     )
     exits = status_changes(changes, "oldvalue", "newvalue")
-    moves = lookup(exits, entries, ["ticket", "oldvalue"], "left", spread_by=["time"])
-    return moves.withColumn("is_timed", F.expr("began is null or began < time"))
+    return lookup(exits, entries, ["ticket", "oldvalue"], "left", spread_by=["time"]).withColumns(
+        {
+            "slice": F.lit(0),
+            "began": epoch_millis("entry"),
+            "ended": epoch_millis("time"),
+            "is_timed": F.expr("entry is null or entry < time"),
+        }
+    )
+
+
+def finished_stays(tracker: Tracker, from_first_entry: bool = False) -> DataFrame:
+    """Partial sums of the stays that each ticket ended by a move from ``oldvalue`` to ``newvalue``.
+
+    ``finished`` counts the stays, ``untimed`` those without a known start, ``millis`` adds up the
+    others, and ``last_end`` is the latest move. One more row per ticket has no stays, its current
+    status as both values, and ``created``. Times are epoch milliseconds.
+
+    Stays are summed within slices of time before a ticket's rows meet, so their number is bounded by
+    the calendar and the workflow. They come out partitioned by ticket, ready to be grouped or joined.
+    """
+    moves = (_moves_since_first_entry if from_first_entry else _moves_since_previous)(tracker.changes)
+    origins = tracker.tickets.withColumn("created", epoch_millis("time")).selectExpr(
+        "id as ticket", f"{DAWN}L as slice", "status as oldvalue", "status as newvalue", "created"
+    )
+    earlier_slices = Window.partitionBy("ticket").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        _bundled(moves)
+        .unionByName(origins, allowMissingColumns=True)
+        .withColumns({f"earlier_{name}": F.max(name).over(earlier_slices) for name in ("last_end", "created")})
+        .where("created is not null or earlier_created is not null")
+        .selectExpr(
+            *("ticket", "oldvalue", "newvalue", "finished", "untimed", "last_end", "created"),
+            "millis - double(open_starts) * coalesce(earlier_last_end, earlier_created) as millis",
+        )
+    )
 
 
 def status_totals(tracker: Tracker, as_of: datetime, from_first_entry: bool = False) -> DataFrame:
@@ -55,45 +104,23 @@ def status_totals(tracker: Tracker, as_of: datetime, from_first_entry: bool = Fa
     others. ``last_entered`` is the latest change into the status. ``current_days`` is the length of
     the running stay, on the row of the current status only.
     """
-    if from_first_entry:
-        moves = _first_entry_moves(tracker)
-    else:
-        moves = status_moves(tracker, "oldvalue", "newvalue").withColumn("is_timed", F.lit(True))
-
-    # A stay that begins at creation is measured from now, and the ticket's age is added to the sum.
-    # That saves joining every change to its ticket.
-    now = micros(as_of) // MILLISECOND
-    sides = moves.withColumns({name: epoch_millis(name) for name in ("time", "began")}).selectExpr(
+    sides = finished_stays(tracker, from_first_entry).selectExpr(
         "ticket",
-        f"""stack(2, oldvalue, 1, if(is_timed, double(time - coalesce(began, {now})), null), began is null, null,
-                     newvalue, 0, null, false, time) as (status, finished, millis, from_creation, entered)""",
+        """stack(2, oldvalue, finished, untimed, millis, created, null,
+                    newvalue, null, null, null, null, if(newvalue is null, null, last_end))
+           as (status, finished, untimed, millis, created, entered)""",
     )
-    current = tracker.tickets.select(F.col("id").alias("ticket"), "status", (now - epoch_millis("time")).alias("age"))
-    sums = (
-        sides.unionByName(current, allowMissingColumns=True)
-        .groupBy("ticket", "status")
-        .agg(
-            F.expr("coalesce(sum(finished), 0) as finished"),
-            F.expr("count(millis) as timed"),
-            F.expr("sum(millis) as millis"),
-            F.expr("count_if(from_creation) as from_creation"),
-            F.expr("max(entered) as entered"),
-            F.expr("max(age) as age"),
-        )
-        .withColumn("entered", F.expr("if(status is null, null, entered)"))
-        .withColumns(
-            {
-                "running": F.expr(f"if(age is null, null, coalesce({now} - entered, age))"),
-                "age": F.max("age").over(Window.partitionBy("ticket")),
-            }
-        )
+    sums = sides.groupBy("ticket", "status").agg(
+        *(F.sum(name).alias(name) for name in ("finished", "untimed", "millis")),
+        *(F.max(name).alias(name) for name in ("created", "entered")),
     )
-    return sums.where("age is not null").selectExpr(
+    running = F.when(F.isnotnull("created"), micros(as_of) // MILLISECOND - F.coalesce("entered", "created"))
+    return sums.withColumn("running", running).selectExpr(
         "ticket",
         "status",
-        "finished + int(running is not null) as visits",
-        "finished - timed as untimed",
-        f"coalesce(millis + double(age) * from_creation + coalesce(running, 0), running) / {MILLIS_PER_HOUR} as hours",
+        "coalesce(finished, 0) + int(running is not null) as visits",
+        "coalesce(untimed, 0) as untimed",
+        f"coalesce(millis + running, millis, running) / {MILLIS_PER_HOUR} as hours",
         "timestamp_millis(entered) as last_entered",
         f"running / {MILLIS_PER_DAY} as current_days",
     )
@@ -146,7 +173,7 @@ def stays(tracker: Tracker, as_of: datetime) -> DataFrame:
 def stay_percentiles(tracker: Tracker, accuracy: int = 2_000) -> DataFrame:
     """Per status and priority, how long finished stays last; percentiles are off by at most 1 / accuracy in rank."""
     tickets = tracker.tickets.selectExpr("id as ticket", "time as created", "priority")
-    moves = status_moves(tracker, "oldvalue")
+    moves = with_previous(status_changes(tracker.changes, "oldvalue"), ["ticket"], "time", "began")
     hours = (epoch_millis("time") - epoch_millis(F.coalesce("began", "created"))) / MILLIS_PER_HOUR
     percents = (50, 90, 99)
     return (

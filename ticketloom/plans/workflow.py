@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAY, MILLIS_PER_HOUR, epoch_millis, week_start
+from ticketloom.functions.times import DAY, MILLIS_PER_HOUR, week_start
 from ticketloom.operators.lookup import lookup
 from ticketloom.operators.ranking import exact_percentiles
 from ticketloom.plans.closed import with_closed
 from ticketloom.plans.current import with_last_change
-from ticketloom.plans.stays import status_changes, status_moves
+from ticketloom.plans.stays import finished_stays, status_changes
 from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
 
@@ -17,24 +17,19 @@ UNKNOWN_STATUS = "?"
 
 def transition_matrix(tracker: Tracker) -> DataFrame:
     """Per type, how often and after how long tickets move from each status to each other."""
-    began = epoch_millis("began")
     per_ticket = (
-        status_moves(tracker, "oldvalue", "newvalue")
+        finished_stays(tracker)
+        .where("finished > 0")
         .groupBy(F.col("ticket").alias("id"), "oldvalue", "newvalue")
-        .agg(
-            F.count("*").alias("moves"),
-            F.sum(epoch_millis("time") - F.coalesce(began, F.lit(0))).alias("millis"),
-            F.expr("bool_or(began is null) as from_creation"),
-        )
+        .agg(F.sum("finished").alias("moves"), F.sum("millis").alias("millis"))
     )
-    waited = F.col("millis") - F.when(F.col("from_creation"), epoch_millis("time")).otherwise(0)
     matrix = (
         per_ticket.join(tracker.tickets, "id")
         .groupBy("type", F.col("oldvalue").alias("from_status"), F.col("newvalue").alias("to_status"))
         .agg(
             F.sum("moves").alias("transitions"),
             F.count("*").alias("tickets"),
-            (F.sum(waited.cast("double")) / F.sum("moves") / MILLIS_PER_HOUR).alias("avg_hours"),
+            (F.sum("millis") / F.sum("moves") / MILLIS_PER_HOUR).alias("avg_hours"),
         )
     )
     leaving = F.sum("transitions").over(Window.partitionBy("type", "from_status"))

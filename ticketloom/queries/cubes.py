@@ -23,9 +23,8 @@ _HOUR_MEASURES_SQL = f"{sql.each('sum($) as $', sql.HOURS)}, avg(totalhours) as
 
 def _all_subsets(spark: SparkSession, source: str, dimensions: Sequence[str]) -> DataFrame:
     """Every subset of ``dimensions``. ``all_mask`` has a bit for each that is All, the first being highest."""
-    facts = cubes.ticket_facts(Tracker(spark, source), dimensions)
     mask = " + ".join(f"(1 - {name}_depth) * {2**bit}" for bit, name in enumerate(reversed(dimensions)))
-    totals = cubes.cube(facts, [cubes.members(name) for name in dimensions])
+    totals = cubes.current_cube(Tracker(spark, source), [cubes.members(name) for name in dimensions])
     return totals.selectExpr(f"{mask} as all_mask", *dimensions, "tickets", *_HOUR_MEASURES)
 
 
@@ -129,9 +128,8 @@ WEEKLY_ROLLUP_SQL = _drill_down_sql(TIMES, {part: f"$_{part}" for part in ("year
 
 def cube_slice_crosstab(spark: SparkSession, source: str, ticket_type: str = "defect") -> DataFrame:
     """For one type of ticket, the creation calendar crossed with severity and resolution."""
-    facts = cubes.ticket_facts(Tracker(spark, source), ["type", "time", "severity", "resolution"])
     hierarchies = [cubes.monthly("time"), cubes.members("severity"), cubes.members("resolution")]
-    return cubes.cube(facts.where(F.col("type") == ticket_type), hierarchies).selectExpr(
+    return cubes.current_cube(Tracker(spark, source), hierarchies, {"type": ticket_type}).selectExpr(
         *("time_depth", "time_year as year", "time_quarter as quarter", "time_month as month"),
         *_all_or_member("severity"),
         *_all_or_member("resolution"),

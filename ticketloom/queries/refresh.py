@@ -1,10 +1,11 @@
-"""The nightly run."""
+"""The nightly run, and SQL over what it has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.jobs.refresh import refresh_warehouse
 from ticketloom.queries import sql
-from ticketloom.queries.demo import AS_OF, PROJECT
+from ticketloom.queries.demo import AS_OF, PROJECT, RELEASE
+from ticketloom.queries.history import DAILY_HISTORY_SQL
 from ticketloom.queries.trials import NOTICES_SQL
 from ticketloom.session import scratch_folder
 
@@ -28,3 +29,27 @@ WAREHOUSE_INVENTORY_SQL = " union all ".join(
     f"select '{name}' as output, count(*) as stored_rows, count(distinct id) as tickets from {rows}"
     for name, rows in _OUTPUTS.items()
 )
+
+
+def stored_history_burndown(spark: SparkSession, source: str) -> DataFrame:
+    """A release's burndown as an analyst writes it: in SQL, over the history that the nightly run stored."""
+    warehouse = refresh_warehouse(spark, source, scratch_folder(spark, "warehouse"), AS_OF, PROJECT, steps=["history"])
+    warehouse.register_views()
+    return spark.sql(
+        """
+        select _snapshottime as day, count(*) as tickets, sum(remaininghours) as remaining
+        from ticket_history
+        where startswith(milestone, :release) and resolution is null
+        group by day
+        order by day
+        """,
+        args={"release": RELEASE},
+    )
+
+
+STORED_BURNDOWN_SQL = f"""
+select _snapshottime as day, count(*) as tickets, sum(remaininghours) as remaining
+from ({DAILY_HISTORY_SQL})
+where starts_with(milestone, '{RELEASE}') and resolution is null
+group by all
+"""

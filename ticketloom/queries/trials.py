@@ -52,7 +52,7 @@ def trial_expiry(spark: SparkSession, source: str) -> DataFrame:
     expired = desk.changes.read().selectExpr("ticket as id", "true as expired")
     counts = status_changes(desk.full_log(tracker)).groupBy(F.col("ticket").alias("id")).count()
     return (
-        desk.tickets.read()
+        desk.tickets()
         .select("id", "time", "changetime", "reporter", "status", "resolution", "summary")
         .join(expired, "id", "left")
         .join(counts.withColumnRenamed("count", "status_changes"), "id", "left")
@@ -77,7 +77,7 @@ def trial_daily_runs(spark: SparkSession, source: str) -> DataFrame:
     for days_ago in (5, 4, 2, 1, 0):
         desk.run(tracker, AS_OF - timedelta(days=days_ago), from_stored=True)
     messages = desk.outbox.read().select("id", "band", utc_date(F.unix_micros("issued_at")).alias("run_day"))
-    return messages.join(desk.tickets.read().selectExpr("id", "status as final_status"), "id")
+    return messages.join(desk.tickets().selectExpr("id", "status as final_status"), "id")
 
 
 DAILY_NOTICES_SQL = f"""

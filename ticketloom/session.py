@@ -27,14 +27,21 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+# The state of a stream grows with the tickets, so on a cluster it must not live on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in any other session."""
     builder = SparkSession.builder.appName("ticketloom").config(map={**SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark):
-        for name, value in LOCAL_SETTINGS.items():
-            spark.conf.set(name, spark.conf.get(name, value))
+    for name, value in (LOCAL_SETTINGS if _is_local(spark) else CLUSTER_SETTINGS).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -45,14 +45,15 @@ def parse_lines(lines: DataFrame, schema: str, separator: str = ",", quote: str
     sound = r"\A" + between.join([f"(?:{one_field})"] * len(fields)) + r"\z"
 
     line, texts = F.col("line"), F.col("_texts")
-    split = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({one_field}){between}"))
+    quoted_split = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({one_field}){between}"))
+    split = F.when(~line.contains(quote), F.split(line, between)).when(line.rlike(sound), quoted_split)
 
     def unquoted(text: Column) -> Column:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit(quote * 2), F.lit(quote))
         return F.when(text.startswith(quote), inner).otherwise(text)
 
-    values = {field.name: _typed(texts[i], field.dataType) for i, field in enumerate(fields)}
-    accepted = texts.isNotNull()
+    values = {field.name: _typed(unquoted(F.get(texts, i)), field.dataType) for i, field in enumerate(fields)}
+    accepted = F.array_size(texts).eqNullSafe(len(fields))
     for field in fields:
         if not isinstance(field.dataType, StringType):
             accepted &= F.isnotnull(field.name)
@@ -60,7 +61,7 @@ def parse_lines(lines: DataFrame, schema: str, separator: str = ",", quote: str
     # every part of a later filter.
     return (
         lines.where(~line.isin("", separator.join(values)))
-        .withColumn("_texts", F.explode(F.array(F.when(line.rlike(sound), F.transform(split, unquoted)))))
+        .withColumn("_texts", F.explode(F.array(split)))
         .withColumns(values)
         .withColumn("accepted", accepted)
         .select(*lines.columns, "accepted", *(F.when(F.col("accepted"), F.col(name)).alias(name) for name in values))

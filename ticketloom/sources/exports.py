@@ -23,6 +23,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+
 # Keeps each file within what a spreadsheet or an XML editor can open.
 ROWS_PER_FILE = 500_000
 
@@ -79,17 +81,20 @@ def write_xml(rows: DataFrame, element: Column, path: str, root: str, attributes
     return export
 
 
-def read_xml_elements(export: StoredTable, root: str, element: str) -> DataFrame:
-    """The files of :func:`write_xml` as rows of two small documents: an ``element`` and its emptied ``root``.
+def read_xml(export: StoredTable, root: str, root_type: str, element: str, element_type: str) -> DataFrame:
+    """The files of :func:`write_xml` as a row per ``element``, in three columns.
 
-    Files are cut at the closing tags, which cannot occur in text, so one file is read by many tasks.
+    ``xml`` is its text. Two structs, named after their tags, hold the element and the attributes of
+    its document's root. Files are cut at the closing tags, which cannot occur in text, so one file
+    is read by many tasks.
     """
     closing = f"</{element}>"
     pieces = export.spark.read.text(export.folders(), lineSep=closing).selectExpr(
         "_metadata.file_path as file", "value", f"regexp_instr(value, '<{element}[ >]') as start"
     )
-    roots = pieces.where(f"start > 0 and contains(left(value, start), '<{root}')").selectExpr(
-        "file", f"concat(left(value, start - 1), '</{root}>') as root"
+    roots = pieces.where(f"start > 0 and contains(left(value, start), '<{root}')").select(
+        "file", F.from_xml(F.expr(f"concat(left(value, start - 1), '</{root}>')"), root_type, _XML_OPTIONS).alias(root)
     )
-    elements = pieces.where("start > 0").selectExpr("file", f"concat(substr(value, start), '{closing}') as element")
-    return lookup(elements, materialize(roots), ["file"], "inner", spread_by=["element"]).drop("file")
+    elements = pieces.where("start > 0").selectExpr("file", f"concat(substr(value, start), '{closing}') as xml")
+    rooted = lookup(elements, materialize(roots), ["file"], "inner", spread_by=["xml"])
+    return rooted.select("xml", F.from_xml("xml", element_type, _XML_OPTIONS).alias(element), root)

@@ -11,6 +11,9 @@ from ticketloom.sources.stored import PartitionTest, StoredTable
 IDS_PER_SHARD = 1_000_000
 MAX_SHARDS = 16_384
 
+# A batch often touches a single shard, which one task alone would be slow to write.
+WRITERS_PER_SHARD = 32
+
 
 class ShardedTable:
     """A stored table divided into ranges of the ticket id in column ``key``.
@@ -24,6 +27,7 @@ class ShardedTable:
         self.stored = StoredTable(spark, path, partition_by=["shard"])
         self._ids_per_shard = self.stored.notes.get("ids_per_shard", ids_per_shard)
         self._shard = F.pmod(floor_div(key, self._ids_per_shard), F.lit(MAX_SHARDS))
+        self._writer = F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_SHARD))
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -33,10 +37,6 @@ class ShardedTable:
         """The stored rows of the shards in which the tickets of ``rows`` lie."""
         return self.stored.read(self._shards_of(rows)).drop("shard")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the whole table."""
-        self.stored.replace(self._arranged(rows), ids_per_shard=self._ids_per_shard)
-
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None], DataFrame], **notes: object) -> None:
         """Replace the shards that ``batch`` touches by ``combine`` of their rows, or of None in a new table."""
         notes["ids_per_shard"] = self._ids_per_shard
@@ -47,7 +47,8 @@ class ShardedTable:
             self.stored.replace(self._arranged(combine(None)), **notes)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", self._shard).hint("rebalance", "shard")
+        placed = rows.withColumns({"shard": self._shard, "_writer": self._writer})
+        return placed.hint("rebalance", "shard", "_writer").drop("_writer")
 
     def _shards_of(self, rows: DataFrame) -> PartitionTest:
         """Tells the shards of ``rows`` from the others. At most ``MAX_SHARDS`` numbers are collected."""

@@ -11,6 +11,7 @@ Nothing is ever deleted; :meth:`StoredTable.unused_folders` tells a retention jo
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
@@ -26,6 +27,8 @@ PartitionTest = Callable[[Partition], bool]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 def _everything(_: Partition) -> bool:
     return True
@@ -59,7 +62,7 @@ class StoredTable:
         self.spark = spark
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._options = dict(options or {})
+        self.options = dict(options or {})
         self._folder = Folder(spark, str(path))
         self.path = self._folder.url
         self.version = self._latest_version()
@@ -100,7 +103,7 @@ class StoredTable:
 
     def read(self, where: PartitionTest = _everything) -> DataFrame:
         """The rows of all partitions, or of those that pass ``where``; the others are not even listed."""
-        reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
+        reader = self.spark.read.schema(self.schema).format(self._format).options(**self.options)
         return reader.load(self.folders(where), basePath=f"{self.path}/data").to(self.schema)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
@@ -114,7 +117,7 @@ class StoredTable:
             raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
 
         written = [f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"]
-        writer = rows.write.format(self._format).options(**self._options)
+        writer = rows.write.format(self._format).options(**self.options)
         writer.save(f"{self.path}/{written[0]}", partitionBy=self._partition_by or None)
         for _ in self._partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
@@ -126,6 +129,7 @@ class StoredTable:
         }
         self._folder.create_text(_version_file(self.version + 1), json.dumps(published))
         self.version, self._published = self.version + 1, published
+        _log.info("%s is at version %d: %d folders new, %d kept", self.path, self.version, len(written), len(kept))
 
     def _latest_version(self) -> int:
         # Versions count up without gaps, so a binary search saves listing years of them.

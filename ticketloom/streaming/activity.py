@@ -1,5 +1,8 @@
 """Changes per day and field, counted as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,20 @@ from ticketloom.streaming.feeds import StreamJob, drain, is_new
 COUNTS = ("changes", "tickets", "late_changes")
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a robot's edits of one
+    ticket on one day would otherwise all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class ActivityStream(StreamJob):
     """Keeps a table of the changes, distinct tickets and late changes per day and field.
 
@@ -35,11 +52,8 @@ class ActivityStream(StreamJob):
         arrival, end_of_day = F.timestamp_micros("arrived"), F.timestamp_micros((floor_div("time", DAY) + 1) * DAY)
         each_change = counted.select("ticket", "field", "day", arrival.alias("clock"), "time", is_late().alias("late"))
         each_ticket = counted.select("ticket", "field", "day", end_of_day.alias("clock"))
-        return (
-            each_change.withWatermark("clock", delay)
-            .unionByName(each_ticket.withWatermark("clock", delay), allowMissingColumns=True)
-            .dropDuplicates()
-        )
+        changes, tickets = (_thinned(each).withWatermark("clock", delay) for each in (each_change, each_ticket))
+        return changes.unionByName(tickets, allowMissingColumns=True).dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new(batch_id, self._counts):
