@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_same
 from tests.rows import arrow_table
 from ticketloom.operators import timeline
-from ticketloom.operators.lookup import fits_broadcast, lookup
+from ticketloom.operators.lookup import fits_broadcast, join_many, lookup
 from ticketloom.operators.merge import screen_updates, upsert
 from ticketloom.operators.ranking import exact_percentiles, with_position
 from ticketloom.operators.spans import daily_totals, each_day, each_day_clustered
+from ticketloom.plans.changes import join_changes
 
 examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 event_lists = st.dictionaries(
@@ -113,6 +114,20 @@ def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, no_broadcasts, fix
     assert largest_partition_share(joined) < 0.3
 
 
+def test_a_key_may_be_frequent_on_either_side_of_a_join(spark, no_broadcasts, fixed_partitions):
+    left = spark.range(60_000).selectExpr("if(id < 100, id, -1) as key", "id as a")
+    right = spark.range(-1, 60_000).selectExpr("if(id < 50, id, 7) as key", "id as b")
+    joined = join_many(left, right, ["key"])
+    assert_same(joined, left.join(right, "key"))
+    assert largest_partition_share(joined) < 0.3
+
+
+def test_copies_of_a_change_are_not_shuffled_to_one_task(spark, no_broadcasts):
+    changes = spark.range(50_000).selectExpr("least(id, 3) as ticket", "7L as time")
+    tickets = spark.range(2, 9).selectExpr("id as ticket")
+    assert_rows(join_changes(changes, tickets, "ticket", "left_semi"), [(2, 7), (3, 7)])
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

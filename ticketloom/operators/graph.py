@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.lookup import lookup
+from ticketloom.operators.lookup import join_many, lookup
 from ticketloom.session import materialize
 
 
@@ -48,7 +48,7 @@ def reachable(links: DataFrame) -> DataFrame:
     known = 1
     while not routes.where(F.col("distance") == known).isEmpty():
         longest = routes.where(F.col("distance") == known).selectExpr("source as start", "destination as source")
-        longer = lookup(routes, longest, ["source"], "inner", spread_by=["destination"]).selectExpr(
+        longer = join_many(routes, longest, ["source"]).selectExpr(
             "start as source", "destination", f"distance + {known} as distance"
         )
         routes = materialize(

@@ -1,8 +1,8 @@
-"""A join for rows that may pile up on one key, such as a robot's ticket or a service account."""
+"""Joins for rows that may pile up on one key, such as a robot's ticket or a service account."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Only this many keys are salted, which bounds the broadcast list of them at 12 bytes each.
@@ -38,6 +38,34 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def _salt_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys of ``rows``, each with the number of parts that it needs."""
+    return (
+        rows.groupBy(F.xxhash64(*on).alias("_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(HOT_KEYS)
+        .selectExpr("_key", f"int(least(count div {ROWS_PER_SALT} + 1, {MAX_SALTS})) as _salts")
+    )
+
+
+def _salted(
+    rows: DataFrame, on: Sequence[str], counts: DataFrame, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the salt ``name``: one for each row, chosen by ``spread_by``, or else all of its key's in turn.
+
+    A salt depends on nothing but the row, so a task that is run again sends it to the same place.
+    """
+    salts = F.coalesce("_salts", F.lit(1))
+    if spread_by:
+        salt = F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+    else:
+        salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    marked = rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(counts), "_key", "left")
+    return marked.withColumn(name, salt).drop("_key", "_salts")
+
+
 def lookup(
     rows: DataFrame,
     side: DataFrame,
@@ -47,36 +75,28 @@ def lookup(
     sized_as: DataFrame | None = None,
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``side`` without sending all rows of a frequent key to one task.
+    """Join ``rows`` to a ``side`` with few rows per key, without sending all rows of a frequent key to one task.
 
     ``side`` is broadcast if its size allows. Otherwise the rows of each frequent key are divided by
-    a hash of ``spread_by``, and only the side rows of those keys are repeated to meet them.
-    ``how`` is inner, left, left_semi or left_anti.
+    a hash of ``spread_by``, in which they must differ, and only the side rows of those keys are
+    repeated to meet them. ``how`` is inner, left, left_semi or left_anti.
 
     The planner overrates the output of joins; ``sized_as`` names a table that is known to be at
     least as large as ``side`` and is checked in its place. Finding the frequent keys takes a pass
     over ``rows``; ``counted_in`` names a table with the same frequent keys that is cheaper to read.
     """
-    on = list(on)
     if fits_broadcast(side if sized_as is None else sized_as):
-        return rows.join(F.broadcast(side), on, how)
-
-    key = F.xxhash64(*on)
-    hot = (
-        (rows if counted_in is None else counted_in)
-        .groupBy(key.alias("_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key")
-        .limit(HOT_KEYS)
-        .selectExpr("_key", f"int(least(count div {ROWS_PER_SALT} + 1, {MAX_SALTS})) as _salts")
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+        return rows.join(F.broadcast(side), list(on), how)
+    counts = _salt_counts(rows if counted_in is None else counted_in, on)
+    divided, repeated = _salted(rows, on, counts, "_salt", spread_by), _salted(side, on, counts, "_salt")
+    return divided.join(repeated, [*on, "_salt"], how).drop("_salt")
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    divided = salted(rows, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    repeated = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return divided.join(repeated, [*on, "_salt"], how).drop("_salt")
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of two tables of distinct rows, in either of which a key may be frequent."""
+    left_by, right_by = ([name for name in rows.columns if name not in on] for rows in (left, right))
+    if fits_broadcast(right):
+        return lookup(left, right, on, "inner", left_by)
+    counts = _salt_counts(right, on)
+    repeated, divided = _salted(left, on, counts, "_part"), _salted(right, on, counts, "_part", right_by)
+    return lookup(repeated, divided, [*on, "_part"], "inner", left_by, sized_as=right).drop("_part")

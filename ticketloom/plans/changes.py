@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
 from ticketloom.functions.times import DAWN, HOUR, day_end, day_start, epoch_day, micros, utc_date
+from ticketloom.operators.lookup import fits_broadcast, lookup
 from ticketloom.operators.timeline import with_next, with_running
 from ticketloom.plans.fields import TRACKED_FIELDS, TRACKED_TEXT, current_values
 from ticketloom.sources.tracker import TICKET_COLUMNS, TICKET_FIELDS, Tracker
@@ -35,6 +36,15 @@ def distinct_changes(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
     return wanted.select("ticket", "time", "field", "oldvalue", "newvalue").distinct()
 
 
+def join_changes(changes: DataFrame, side: DataFrame, on: str, how: str) -> DataFrame:
+    """Join rows of the log to ``side``, for a caller to whom it does not matter how often a change is there.
+
+    No salt can tell copies apart, so they are dropped if the join needs a shuffle.
+    """
+    rows = changes if fits_broadcast(side) else changes.distinct()
+    return lookup(rows, side, [on], how, spread_by=["ticket", "time"], counted_in=changes)
+
+
 def changes_between(tracker: Tracker, fields: Sequence[str], first_day: date, last_day: date) -> DataFrame:
     """The changes of ``fields`` on the UTC days from ``first_day`` through ``last_day``."""
     in_range = (F.col("time") >= day_start(first_day)) & (F.col("time") < day_end(last_day))

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, MILLIS_PER_DAY, MILLIS_PER_HOUR, MILLISECOND, epoch_millis, micros
 from ticketloom.operators.lookup import lookup
-from ticketloom.operators.timeline import with_previous, with_running, with_slice
+from ticketloom.operators.timeline import slice_width, with_previous, with_running, with_slice
+from ticketloom.plans.changes import join_changes
 from ticketloom.plans.closed import open_tickets
 from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
 
+# A slice of a timeline leaves two rows for the second pass. A slice of stays leaves one for each pair
+# of statuses, so it is this many times as long.
+_SLICES_PER_BUNDLE = 24
+
 
 def status_changes(changes: DataFrame, *values: str) -> DataFrame:
     """The distinct status changes with ``ticket``, ``time`` and the columns ``values``."""
@@ -40,7 +45,8 @@ def _bundled(moves: DataFrame) -> DataFrame:
 
 def _moves_since_previous(changes: DataFrame) -> DataFrame:
     """The status changes, each ending a stay that ``began`` at the change before it in its slice."""
-    moves = with_slice(status_changes(changes, "oldvalue", "newvalue"), "slice")
+    width = _SLICES_PER_BUNDLE * slice_width(changes.sparkSession)
+    moves = with_slice(status_changes(changes, "oldvalue", "newvalue"), "slice", width)
     in_slice = Window.partitionBy("ticket", "slice").orderBy("time")
     began = F.lag("time").over(in_slice)
     return moves.withColumns({"began": epoch_millis(began), "ended": epoch_millis("time"), "is_timed": F.lit(True)})
@@ -54,7 +60,7 @@ def _moves_since_first_entry(changes: DataFrame) -> DataFrame:
     """
     statuses = materialize(changes.where("field = 'status'").select("newvalue").distinct())
     entries = (
-        lookup(changes, statuses, ["newvalue"], "left_semi", spread_by=["ticket", "time"])
+        join_changes(changes.select("ticket", "time", "field", "newvalue"), statuses, "newvalue", "left_semi")
         .groupBy("ticket", F.col("newvalue").alias("oldvalue"))
         .agg(F.min("time").alias("entry"), F.expr("bool_or(field = 'status') as entered"))
         .where("entered")

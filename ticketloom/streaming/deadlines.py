@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, DAY, SECOND, epoch_seconds, micros
-from ticketloom.operators.lookup import lookup
-from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late
+from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late, join_changes
 from ticketloom.plans.trials import BANDS, TRIAL_STATUS, Band
 from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
@@ -43,11 +42,13 @@ class DeadlineStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, self._pending):
-            changes = batch.where((F.col("field") == "status") & ~is_late()).selectExpr(
-                "ticket as id", "struct(time, newvalue as status) as change"
+            changes = batch.where((F.col("field") == "status") & ~is_late()).select("ticket", "time", "newvalue")
+            deadlines = self._open_deadlines().selectExpr("id as ticket", "due")
+            pending = (
+                join_changes(changes, deadlines, "ticket", "inner")
+                .where("time <= due")
+                .selectExpr("ticket as id", "due", "struct(time, newvalue as status) as change")
             )
-            deadlines = self._open_deadlines().select("id", "due")
-            pending = lookup(changes, deadlines, ["id"], "inner", spread_by=["change"]).where("change.time <= due")
             if self._pending.exists:
                 pending = self._pending.read().where(F.col("due") >= self._settled).unionByName(pending)
             self._pending.replace(pending.groupBy("id", "due").agg(F.max("change").alias("change")), batch_id=batch_id)

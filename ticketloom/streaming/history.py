@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import EPOCH, day_end, last_finished_day
 from ticketloom.jobs.history import HistoryTable
-from ticketloom.operators.lookup import lookup
-from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late
+from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late, join_changes
 from ticketloom.plans.history import HistoryLayout
 from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
@@ -65,8 +64,10 @@ class HistoryStream(StreamJob):
             return
         # Keep only what the snapshot does not hold yet: newer changes, and those of tickets yet to start.
         is_written = F.col("time") < day_end(last_finished_day(as_of))
+        written = changes.where(is_written)
         started = self._initial.where(is_written).selectExpr("id as ticket")
-        waiting = lookup(changes.where(is_written), started, ["ticket"], "left_anti", spread_by=["time"])
+        unstarted = materialize(written.select("ticket").distinct().join(started, "ticket", "left_anti"))
+        waiting = join_changes(written, unstarted, "ticket", "left_semi")
         kept = waiting.unionByName(changes.where(~is_written)).withColumn("delivery", F.lit("on_time"))
         self._landed.replace(kept, lambda partition: partition["delivery"] == "on_time")
 
