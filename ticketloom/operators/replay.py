@@ -34,6 +34,28 @@ def _net_changes(changes: DataFrame, fields: Sequence[str], day: Column) -> Data
     )
 
 
+def _carried_forward(events: DataFrame, slots: Sequence[int], marked: bool) -> DataFrame:
+    """Give each event its ticket's ``origin`` and, for every slot, the latest and the very first change.
+
+    Values travel inside structs, so a change to null is carried forward like any other.
+    """
+    order = "partition by id order by day"
+    so_far = f"over ({order} rows between unbounded preceding and current row)"
+    ever = f"over ({order} rows between unbounded preceding and unbounded following)"
+    # A ticket has at most one row per field and day here. Its origin has no day and sorts first.
+    # Left to the window, the shuffle and the sort would carry its two inputs per field as well.
+    in_order = events.repartition("id").sortWithinPartitions("id", "day")
+    return in_order.selectExpr(
+        "id",
+        "day",
+        f"lead(day) over ({order}) as next_day",
+        f"first(origin) {ever} as origin",
+        *([f"last(mark, true) {so_far} as mark"] if marked else []),
+        *(f"last(if(slot = {slot}, struct(time, new), null), true) {so_far} as last_{slot}" for slot in slots),
+        *(f"first(if(slot = {slot}, struct(old), null), true) {ever} as first_{slot}" for slot in slots),
+    )
+
+
 def replay(
     origins: DataFrame,
     changes: DataFrame,
@@ -48,7 +70,6 @@ def replay(
     value for each field, and ``rewind``. A field takes the new value of its last change so far.
     Before any change it takes the origin's value, unless ``rewind`` says that the origin is the
     ticket's present state: then the old value of its first change is better, if there is one.
-    Values travel inside structs, so a change to null is carried forward like any other.
 
     ``since`` drops earlier days. ``marks`` has rows of (id, day, mark); each starts a new span, and
     the latest is given as ``mark``. Further columns of ``origins`` are repeated on every span.
@@ -59,44 +80,28 @@ def replay(
     if since is not None:
         start_day, day = (F.greatest(value, F.lit(day_number(since))) for value in (start_day, day))
 
-    origin = F.struct(*(quoted(name) for name in origins.columns if name != "id")).alias("origin")
-    starts = origins.withColumn("start_day", start_day).select("id", origin)
-    events = _net_changes(changes, fields, day).unionByName(starts, allowMissingColumns=True)
+    passed_on = [quoted(name) for name in origins.columns if name not in ("id", "start_day", "rewind", *fields)]
+    origin = F.struct(start_day.alias("start_day"), "rewind", *map(quoted, fields), *passed_on)
+    events = _net_changes(changes, fields, day).unionByName(
+        origins.select("id", origin.alias("origin")), allowMissingColumns=True
+    )
     if marks is not None:
         events = events.unionByName(marks, allowMissingColumns=True)
 
-    # A ticket has at most one row per field and day here. Its origin has no day and sorts first.
-    # Left to the window, the shuffle and the sort would carry its two inputs per field as well.
-    events = events.repartition("id").sortWithinPartitions("id", "day")
-    order = "partition by id order by day"
-    so_far = f"over ({order} rows between unbounded preceding and current row)"
-    ever = f"over ({order} rows between unbounded preceding and unbounded following)"
-    slots = list(enumerate(fields, start=1))
-    carried = [] if marks is None else ["mark"]
-    states = events.selectExpr(
-        "id",
-        "day",
-        f"lead(day) over ({order}) as next_day",
-        f"first(origin) {ever} as origin",
-        *(f"last({name}, true) {so_far} as {name}" for name in carried),
-        *(f"last(if(slot = {i}, struct(time, new), null), true) {so_far} as last_{i}" for i, _ in slots),
-        *(f"first(if(slot = {i}, struct(old), null), true) {ever} as first_{i}" for i, _ in slots),
-    )
-
-    passed_on = [name for name in origins.columns if name not in ("id", "start_day", "rewind", *fields)]
-    spans = states.selectExpr(
+    slots = dict(enumerate(fields, start=1))
+    spans = _carried_forward(events, list(slots), marked=marks is not None).selectExpr(
         "id",
         "origin is not null as _known",
         "greatest(day, origin.start_day) as first_day",
         f"least(next_day - 1, {last_day}) as last_day",
-        *(f"origin.{quoted(name)}" for name in passed_on),
-        *carried,
+        *(f"origin.{name}" for name in passed_on),
+        *([] if marks is None else ["mark"]),
         *(
-            f"""case when last_{i} is not null then last_{i}.new
-                     when first_{i} is not null and origin.rewind then first_{i}.old
+            f"""case when last_{slot} is not null then last_{slot}.new
+                     when first_{slot} is not null and origin.rewind then first_{slot}.old
                      else origin.{quoted(field)} end as {quoted(field)}"""
-            for i, field in slots
+            for slot, field in slots.items()
         ),
-        *(f"last_{i}.time as {quoted(changed_at(field))}" for i, field in slots),
+        *(f"last_{slot}.time as {quoted(changed_at(field))}" for slot, field in slots.items()),
     )
     return spans.where("_known and first_day <= last_day").drop("_known")

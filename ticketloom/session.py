@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     # One history plan alone generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and a history or view with many fields can reach that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
