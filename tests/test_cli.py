@@ -98,6 +98,16 @@ def test_a_replaced_export_is_listed_as_unused(run, tmp_path):
     assert run(f"unused {tmp_path / 'out'}") == first
 
 
+def test_an_outbox_is_compacted(run, tmp_path):
+    for _ in range(2):
+        run(f"trials-notify IN OUT {AS_OF} --band 3:4:ended")
+    assert "2 folders before, 1 now" in run(f"compact {tmp_path / 'out' / 'outbox'}")
+
+
+def test_queries_are_listed_with_their_purpose(run):
+    assert "keyword_totals: Tickets, open tickets and hours per keyword." in run("queries").splitlines()
+
+
 def test_timesheets_and_streams(spark, run, tracker_of, tmp_path):
     (tmp_path / "week.csv").write_text("1,2,3,fine\nbroken\n")
     assert "1 rows stored, 1 rejected" in run(f"import-timesheets {tmp_path / 'week.csv'} OUT")

@@ -22,13 +22,14 @@ def test_append_and_replace_of_partitions(spark, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by=["part"])
     table.append(numbers(spark, 1, 2, 3), step=1, first=True)
     table.append(numbers(spark, 4))
+    beside_others, alone = table.folders(lambda partition: partition["part"] == "1")
     table.replace(numbers(spark, 7), lambda partition: partition["part"] == "1", step=3)
 
     reopened = StoredTable(spark, tmp_path, partition_by=["part"])
     assert_rows(reopened.read(), [(2, 2), (3, None), (7, 1)])
     assert_rows(reopened.read(lambda partition: partition["part"] is None), [(3, None)])
     assert reopened.notes == {"step": 3, "first": True}
-    assert len(reopened.unused_folders()) == 1
+    assert reopened.unused_folders() == [beside_others, alone.removesuffix("/part=1")]
 
 
 def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, tmp_path):
@@ -76,6 +77,21 @@ def test_replacing_deletes_no_file(spark, tmp_path):
     assert_rows(earlier, [(1, 1)])
 
 
+def test_compacting_merges_only_scattered_partitions_and_frees_their_folders(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by=["part"])
+    table.append(spark.range(3).selectExpr("id", "nullif(id, 0) as part"), batch_id=0)
+    table.append(spark.range(3, 5).selectExpr("id", "nullif(id - 3, 0) as part"), batch_id=1)
+    before = set(table.folders())
+
+    for _ in range(2):
+        table = StoredTable(spark, tmp_path)
+        table.compact()
+    assert (table.version, table.notes, len(table.folders())) == (3, {"batch_id": 1}, 3)
+    assert_rows(table.read(), [(0, None), (1, 1), (2, 2), (3, None), (4, 1)])
+    freed = {folder for folder in [*before, *table.folders()] if folder.startswith(tuple(table.unused_folders()))}
+    assert len(freed) == 4 and freed == before - set(table.folders())
+
+
 def test_missing_tables_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table has been stored"):
         StoredTable(spark, tmp_path).read()

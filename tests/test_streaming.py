@@ -17,6 +17,7 @@ from ticketloom.plans.stays import stays
 from ticketloom.queries import sql
 from ticketloom.queries.demo import AS_OF
 from ticketloom.queries.history import replayed_history_sql
+from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS
 from ticketloom.streaming.activity import ActivityStream
 from ticketloom.streaming.current_fields import CurrentFieldsStream
@@ -91,6 +92,15 @@ def test_status_hours(after_messy_feed, table):
     assert_same(job.read(), finished.agg(F.count("*").alias("visits"), F.sum("hours").alias("hours")))
 
 
+def test_status_hours_go_on_after_a_quiet_batch_and_a_compaction(spark, tracker_of, deliver, tmp_path):
+    tracker, folder = tracker_of(ticket=[ticket(1, "2014-02-01")]), str(tmp_path / "job")
+    for hour, field, left in ((2, "status", "new"), (9, "status", "review"), (3, "comment", "1"), (5, "status", "new")):
+        job = StatusHoursStream(tracker, folder)
+        job.follow(deliver([change(1, f"2014-02-01 0{hour}:00", field, left, None)]))
+        StoredTable(spark, f"{folder}/stays").compact()
+    assert_rows(job.read(), [(1, "new", 2, 5.0), (1, "review", 1, 4.0)])
+
+
 def test_history_leaves_late_changes_to_a_repair(after_messy_feed, messy):
     job = after_messy_feed(HistoryStream, "history", as_of=AS_OF)
     job.complete(AS_OF)

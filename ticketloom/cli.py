@@ -336,16 +336,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.job](Tracker(spark, args.source), args.output).follow(Feed(args.feed, interval=args.interval))
 
 
-@_command(
-    "query",
-    _option("name", "one of: %(choices)s", metavar="NAME", choices=list(named_queries())),
-    *(SOURCE, *RESULT),
-)
+@_command("queries")
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries with what each returns."""
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+@_command("query", _option("name", "as 'queries' lists it", metavar="NAME", choices=named_queries()), SOURCE, *RESULT)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query with the demo project's settings."""
     return named_queries()[args.name](spark, args.source)
 
 
+@_command("compact", _option("table", "folder of a stored table"))
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small folders that appends leave in a stored table. Stop the table's job first."""
+    table = StoredTable(spark, args.table)
+    before = len(table.folders())
+    table.compact()
+    print(f"{before} folders before, {len(table.folders())} now")
+
+
 @_command("unused", _option("table", "folder of a stored table"))
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a stored table no longer needs."""

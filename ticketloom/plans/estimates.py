@@ -73,25 +73,17 @@ def _known_value(change: str) -> Column:
     return F.expr(f"if({change} is null, null, struct({second} as second, {change}.hours, {logged} as logged))")
 
 
-def _corrected(known: str) -> str:
-    return f"{known}.hours + ({known}.logged - coalesce(logged, 0)) / {SECONDS_PER_HOUR}"
+def _stretches(activity: DataFrame, until: date, now: int) -> DataFrame:
+    """The runs of days between a ticket's active hours, on all of which the same things are known.
 
-
-def estimated_hours(tracker: Tracker, until: date, as_of: datetime) -> DataFrame:
-    """Spans of (id, totalhours, remaininghours) from each ticket's creation through ``until``.
-
-    Between two active hours the known values on either side stay the same, and the nearer one
-    changes once, halfway between them. So each stretch gives two spans and no day is visited.
-    A known value that is not a number is passed over without looking further; with none left, or
-    if the nearest is a 0 that no change precedes, the estimate is 0.
+    ``logged`` is the seconds of work so far, ``behind`` and ``ahead`` are the nearest known values
+    on either side, and ``unchanged`` tells that no change at all has gone before.
     """
-    now = micros(as_of) // SECOND
     by_hour = Window.partitionBy("ticket").orderBy("hour")
     so_far = by_hour.rowsBetween(Window.unboundedPreceding, 0)
     ever = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = (
-        _hourly_activity(tracker, until, now)
-        .withColumns({"day": floor_div("hour", 24), "logged": F.sum("seconds").over(so_far)})
+    hours = (
+        activity.withColumns({"day": floor_div("hour", 24), "logged": F.sum("seconds").over(so_far)})
         .withColumns({name: _known_value(name) for name in ("first_change", "last_change")})
         .select(
             "ticket",
@@ -106,17 +98,32 @@ def estimated_hours(tracker: Tracker, until: date, as_of: datetime) -> DataFrame
         )
         .where("created is not null")
     )
-    candidates = stretches.selectExpr(
+    today = f"struct({now}L as second, current as hours, logged_to_date as logged)"
+    return hours.selectExpr(
         "ticket as id",
         "greatest(day, created) as first_day",
         f"least(next_day - 1, {day_number(until)}) as last_day",
         "logged",
         "previous is null as unchanged",
         "if(previous.hours is null, null, previous) as behind",
-        f"""least(if(next.hours is null, null, next),
-                  if(current is null, null, struct({now}L as second, current as hours, logged_to_date as logged))
-            ) as ahead""",
-    )
+        f"least(if(next.hours is null, null, next), if(current is null, null, {today})) as ahead",
+    ).where("first_day <= last_day")
+
+
+def _corrected(known: str) -> str:
+    """A known value, moved by the work between its time and the end of the day."""
+    return f"{known}.hours + ({known}.logged - coalesce(logged, 0)) / {SECONDS_PER_HOUR}"
+
+
+def estimated_hours(tracker: Tracker, until: date, as_of: datetime) -> DataFrame:
+    """Spans of (id, totalhours, remaininghours) from each ticket's creation through ``until``.
+
+    Between two active hours the known values on either side stay the same, and the nearer one
+    changes once, halfway between them. So each stretch gives two spans and no day is visited.
+    A known value that is not a number is passed over without looking further; with none left, or
+    if the nearest is a 0 that no change precedes, the estimate is 0.
+    """
+    now = micros(as_of) // SECOND
     last_day_behind = F.expr(
         f"""case when behind is null then first_day - 1
                  when ahead is null then last_day
@@ -128,7 +135,7 @@ def estimated_hours(tracker: Tracker, until: date, as_of: datetime) -> DataFrame
         struct(int(greatest(first_day, turn + 1)) as first_day, int(last_day) as last_day,
                if(ahead is null or (ahead.hours = 0 and unchanged), 0d, {_corrected("ahead")}) as remaininghours)))"""
     return (
-        candidates.where("first_day <= last_day")
+        _stretches(_hourly_activity(tracker, until, now), until, now)
         .withColumn("turn", last_day_behind)
         .selectExpr("id", f"logged / {SECONDS_PER_HOUR} as totalhours", halves)
         .where("first_day <= last_day")

@@ -13,6 +13,7 @@ Nothing is ever deleted; :meth:`StoredTable.unused_folders` tells a retention jo
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -48,19 +49,18 @@ class StoredTable:
 
     If another run publishes in between, the next write fails and changes nothing. Keyword
     arguments of a write are kept in :attr:`notes` and published together with its rows, which is
-    how jobs remember their progress.
+    how jobs remember their progress. Without ``partition_by`` the table stays divided as it is.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
-        self._partition_by = list(partition_by)
         self._format = file_format
         self.options = dict(options or {})
         self._folder = Folder(spark, str(path))
@@ -69,6 +69,7 @@ class StoredTable:
         self._published = {"folders": [], "notes": {}}
         if self.exists:
             self._published = json.loads(self._folder.read_text(_version_file(self.version)))
+        self._partition_by = self._published.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
     def exists(self) -> bool:
@@ -96,10 +97,13 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in self._published["folders"] if where(_partition_of(folder))]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Ask only while no job is writing."""
-        used = {folder.split("/")[1] for folder in self._published["folders"]}
-        written = self._folder.names("data") if self._folder.exists("data") else []
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        """Folders of replaced partitions and of unfinished writes. Ask only while no job is writing."""
+        used = set(self._published["folders"])
+        writes_in_use = {folder.split("/")[1] for folder in used}
+        unused = []
+        for write in self._folder.names("data") if self._folder.exists("data") else []:
+            unused += self._partition_folders(f"data/{write}") if write in writes_in_use else [f"data/{write}"]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
     def read(self, where: PartitionTest = _everything) -> DataFrame:
         """The rows of all partitions, or of those that pass ``where``; the others are not even listed."""
@@ -116,14 +120,14 @@ class StoredTable:
         if kept and (differing := set(rows.columns) ^ set(self.schema.names)):
             raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
 
-        written = [f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"]
+        target = f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"
         writer = rows.write.format(self._format).options(**self.options)
-        writer.save(f"{self.path}/{written[0]}", partitionBy=self._partition_by or None)
-        for _ in self._partition_by:
-            written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
+        writer.save(f"{self.path}/{target}", partitionBy=self._partition_by or None)
+        written = self._partition_folders(target)
 
         published = {
             "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": self._partition_by,
             "folders": kept + written,
             "notes": {**self.notes, **notes},
         }
@@ -131,6 +135,22 @@ class StoredTable:
         self.version, self._published = self.version + 1, published
         _log.info("%s is at version %d: %d folders new, %d kept", self.path, self.version, len(written), len(kept))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        folders = Counter(tuple(partition.values()) for partition in self.partitions())
+
+        def is_scattered(partition: Partition) -> bool:
+            return folders[tuple(partition.values())] > 1
+
+        if self.folders(is_scattered):
+            self.replace(self.read(is_scattered).hint("rebalance", *self._partition_by), is_scattered)
+
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = [write]
+        for _ in self._partition_by:
+            folders = [f"{parent}/{name}" for parent in folders for name in self._folder.names(parent) if "=" in name]
+        return folders
+
     def _latest_version(self) -> int:
         # Versions count up without gaps, so a binary search saves listing years of them.
         found, absent = 0, 1

@@ -9,7 +9,7 @@ differences.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAY, MILLIS_PER_HOUR, epoch_millis, floor_div
+from ticketloom.functions.times import DAWN, DAY, MILLIS_PER_HOUR, epoch_millis, floor_div
 from ticketloom.operators.lookup import lookup
 from ticketloom.operators.timeline import with_previous
 from ticketloom.sources.sharded import ShardedTable
@@ -26,7 +26,7 @@ class StatusHoursStream(StreamJob):
 
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
-        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["batch", "period"])
+        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["period"])
         self._totals = ShardedTable(tracker.spark, f"{folder}/status_hours", "ticket")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -34,12 +34,13 @@ class StatusHoursStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, self._ledger):
-            partition = {"batch": F.lit(batch_id), "period": floor_div("time", LEDGER_PERIOD)}
-            self._ledger.append(self._revisions(batch).withColumns(partition), batch_id=batch_id)
+            horizon = batch.agg(F.coalesce(F.min("time"), F.lit(-DAWN))).first()[0]
+            stamps = {"batch": F.lit(batch_id).cast("bigint"), "period": floor_div("time", LEDGER_PERIOD)}
+            self._ledger.append(self._revisions(batch, horizon).withColumns(stamps), batch_id=batch_id, horizon=horizon)
         if not is_new(batch_id, self._totals.stored):
             return
 
-        revisions = self._ledger.read(lambda partition: partition["batch"] == str(batch_id))
+        revisions = self._ledger_from(self._ledger.notes["horizon"]).where(F.col("batch") == batch_id)
         revisions = revisions.select("ticket", "status", "visits", "millis", "time")
 
         def moved(stored: DataFrame | None) -> DataFrame:
@@ -53,16 +54,18 @@ class StatusHoursStream(StreamJob):
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr("ticket", "status", "visits", f"millis / {MILLIS_PER_HOUR} as hours")
 
-    def _timeline(self, batch: DataFrame) -> DataFrame:
-        """The batch's changes among the known ones that they can touch, one row per ticket and time.
+    def _ledger_from(self, horizon: int) -> DataFrame:
+        recent = self._ledger.read(lambda partition: int(partition["period"]) >= horizon // LEDGER_PERIOD)
+        return recent.where(F.col("time") >= horizon)
+
+    def _timeline(self, batch: DataFrame, horizon: int) -> DataFrame:
+        """The batch's changes among the known ones from its earliest, ``horizon``, on; one row per ticket and time.
 
         Rows that are not ``open`` stand for older changes and only mark where the next stay begins.
         """
         points = batch.selectExpr("*", "true as open", "false as counted", "bigint(null) as counted_from")
-        horizon = batch.agg(F.min("time")).first()[0] if self._ledger.exists else None
-        if horizon is not None:
-            recent = self._ledger.read(lambda partition: int(partition["period"]) >= horizon // LEDGER_PERIOD)
-            known = recent.where(F.col("time") >= horizon).selectExpr(
+        if self._ledger.exists:
+            known = self._ledger_from(horizon).selectExpr(
                 "ticket",
                 """stack(2, time, status, true, true, began, began, null, false, true, null)
                    as (time, status, open, counted, counted_from)""",
@@ -73,9 +76,9 @@ class StatusHoursStream(StreamJob):
         columns = ("status", "open", "counted", "counted_from")
         return points.groupBy("ticket", "time").agg(*(F.max(name).alias(name) for name in columns))
 
-    def _revisions(self, batch: DataFrame) -> DataFrame:
+    def _revisions(self, batch: DataFrame, horizon: int) -> DataFrame:
         """The stays that the batch adds or shortens, each with its effect on the totals."""
-        stays = with_previous(self._timeline(batch), ["ticket"], "time", "began")
+        stays = with_previous(self._timeline(batch, horizon), ["ticket"], "time", "began")
         revised = stays.where("open and (not counted or began is distinct from counted_from)")
         created = self.tracker.tickets.selectExpr("id as ticket", "time as created")
         was_counted_from = F.expr("if(counted, coalesce(counted_from, created), time)")
