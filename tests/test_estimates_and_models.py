@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.rows import at, change, ticket
 from ticketloom import Tracker
+from ticketloom.plans.changes import active_tickets
 from ticketloom.plans.predictions import resolution_forecast, spent_hours_forecast
 from ticketloom.queries import sql
 from ticketloom.queries.demo import AS_OF
@@ -36,6 +37,14 @@ def test_active_tickets_are_within_five_percent(spark, folder):
         assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(found[2:], expected[2:], strict=True))
 
 
+def test_repeated_and_reordered_rows_do_not_move_the_active_tickets(spark, larger_sample):
+    tracker = Tracker(spark, larger_sample)
+    repeated = tracker.changes.unionByName(tracker.changes.where("time % 3 = 0")).repartition(7)
+    trackers = (tracker, tracker.with_tables(ticket_change=repeated))
+    # The sketches are kept small, so that they have to estimate.
+    assert_same(*(active_tickets(each, precision=8).drop("log_rows") for each in trackers))
+
+
 def test_stay_percentiles_are_within_one_percent_in_rank(spark, folder):
     lengths = "list_sort(list((enddate - startdate) / 3600000))"
     exact = run_sql(folder, f"select status, priority, {lengths} from ({FINISHED_STAYS_SQL}) group by all")

@@ -72,7 +72,8 @@ DEFINITIONS = {
     reports.ticket_report_sheet: reports.REPORT_SHEET_SQL,
     reports.ticket_report_xml: reports.REPORT_XML_SQL,
     reports.component_counts_json: reports.COMPONENT_BLOCKS_SQL,
-    reports.ticket_chart_report: reports.PIE_SLICES_SQL,
+    reports.ticket_chart_report: reports.CHARTED_TICKETS_SQL,
+    reports.ticket_pie_slices: reports.PIE_SLICES_SQL,
     reports.report_run_archive: reports.ARCHIVED_RUNS_SQL,
     authoring.parameterized_ticket_query: authoring.TICKETS_BY_AGE_SQL,
     authoring.user_derived_columns: authoring.DERIVED_COLUMNS_SQL,

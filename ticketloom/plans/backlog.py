@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.parsing import list_members, split_list
 from ticketloom.functions.times import SECONDS_PER_DAY, age_seconds, in_utc
+from ticketloom.operators.lookup import lookup
 from ticketloom.plans.closed import open_tickets, with_closed
 from ticketloom.plans.current import with_custom_fields
 from ticketloom.plans.fields import HOUR_FIELDS, FieldSpec, with_hours
 from ticketloom.plans.people import user_settings
+from ticketloom.session import materialize
 from ticketloom.sources.tracker import Tracker
 
 
@@ -42,6 +44,19 @@ def pie_slices(tracker: Tracker, charts: Sequence[str] = ("status", "type", "pri
     )
 
 
+def charted_tickets(tracker: Tracker, chart: str = "status") -> DataFrame:
+    """The list of all tickets, each with the figures of the slice that it is part of in the pie by ``chart``."""
+    # Inside a struct, the null label finds its slice too.
+    slices = pie_slices(tracker, [chart]).selectExpr(
+        "struct(label) as member", "slice", "tickets as slice_tickets", "share", "start_angle", "end_angle"
+    )
+    listed = tracker.tickets.select(
+        *dict.fromkeys(["id", "summary", "type", "priority", "owner", "milestone", chart]),
+        F.struct(F.col(chart).alias("label")).alias("member"),
+    )
+    return lookup(listed, materialize(slices), ["member"], "inner", spread_by=["id"]).drop("member")
+
+
 def ageing(tracker: Tracker, as_of: datetime, bands: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Open tickets per priority and age band, with their remaining hours and missed due dates."""
     fields = [FieldSpec("remaininghours", "text", "float"), FieldSpec("due_date", "date")]

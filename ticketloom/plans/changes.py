@@ -226,21 +226,20 @@ def edit_bounds(tracker: Tracker) -> DataFrame:
 def active_tickets(tracker: Tracker, periods: Sequence[int] = (1, 7, 28), precision: int = 14) -> DataFrame:
     """Per day with changes, estimates of the distinct tickets changed in the trailing ``periods`` of days.
 
-    The log is read once into one HyperLogLog sketch per day, and the periods are unions of those.
-    The default precision has a standard error below 1%.
+    The log is read once into one theta sketch per day, and the periods are unions of those. A union
+    keeps the 2 ** ``precision`` smallest hashes, so unlike a HyperLogLog estimate it does not depend
+    on the order or repetition of rows. The default has a standard error below 1%.
     """
     daily = tracker.changes.groupBy(utc_date("time").alias("changed_on")).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg("ticket", precision).alias("sketch")
+        F.count("*").alias("rows"), F.theta_sketch_agg("ticket", precision).alias("sketch")
     )
+    unions = {days: F.expr(f"theta_union_agg(sketch, {precision}) filter (where age < {days})") for days in periods}
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
         .groupBy(F.expr("date_add(changed_on, age) as day"))
         .agg(
             F.expr("sum(rows) filter (where age = 0) as log_rows"),
-            *(
-                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) filter (where age < {days})) as active_{days}d")
-                for days in periods
-            ),
+            *(F.theta_sketch_estimate(union).alias(f"active_{days}d") for days, union in unions.items()),
         )
         .where("log_rows is not null")
     )

@@ -11,10 +11,11 @@ from ticketloom import queries
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of this package that takes a session and a source folder."""
+    """Every public function defined in this package that takes a session and a source folder."""
     found = {}
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
                 found[name] = function
     return dict(sorted(found.items()))

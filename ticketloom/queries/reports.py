@@ -120,7 +120,7 @@ group by component
 """
 
 
-def ticket_chart_report(spark: SparkSession, source: str) -> DataFrame:
+def ticket_pie_slices(spark: SparkSession, source: str) -> DataFrame:
     """The slices of pie charts of all tickets by status, type, priority and component."""
     return backlog.pie_slices(Tracker(spark, source))
 
@@ -135,6 +135,18 @@ window pie as (partition by chart), clockwise as (partition by chart order by ti
 """
 
 
+def ticket_chart_report(spark: SparkSession, source: str) -> DataFrame:
+    """All tickets, each with its slice of the pie chart by status."""
+    return backlog.charted_tickets(Tracker(spark, source))
+
+
+CHARTED_TICKETS_SQL = f"""
+select id, summary, type, priority, owner, milestone, status,
+       slice, tickets as slice_tickets, share, start_angle, end_angle
+from ticket join ({PIE_SLICES_SQL}) on chart = 'status' and label is not distinct from status
+"""
+
+
 def report_run_archive(spark: SparkSession, source: str) -> DataFrame:
     """The archive after four runs of the ticket list, of which one is refused and one is a repeat."""
     tracker = Tracker(spark, source)
