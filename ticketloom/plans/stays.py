@@ -28,11 +28,16 @@ def status_changes(changes: DataFrame, *values: str) -> DataFrame:
     return changes.where("field = 'status'").select("ticket", "time", *values).distinct()
 
 
+def status_moves(tracker: Tracker, *values: str) -> DataFrame:
+    """The status changes with ``began``, the time of the one before; null stands for creation."""
+    return with_previous(status_changes(tracker.changes, *values), ["ticket"], "time", "began")
+
+
 def _bundled(moves: DataFrame) -> DataFrame:
     """Sum up the stays that ``moves`` end, per ticket, ``slice`` of time, old and new status.
 
     A null ``began`` is an open start: the stay began before the slice. It is measured from the
-    epoch for now, and :func:`finished_stays` takes its true start off again.
+    epoch for now, and :func:`_finished_stays` takes its true start off again.
     """
     return moves.groupBy("ticket", "slice", "oldvalue", "newvalue").agg(
         F.count("*").alias("finished"),
@@ -76,7 +81,7 @@ def _moves_since_first_entry(changes: DataFrame) -> DataFrame:
     )
 
 
-def finished_stays(tracker: Tracker, from_first_entry: bool = False) -> DataFrame:
+def _finished_stays(tracker: Tracker, from_first_entry: bool = False) -> DataFrame:
     """Partial sums of the stays that each ticket ended by a move from ``oldvalue`` to ``newvalue``.
 
     ``finished`` counts the stays, ``untimed`` those without a known start, ``millis`` adds up the
@@ -110,7 +115,7 @@ def status_totals(tracker: Tracker, as_of: datetime, from_first_entry: bool = Fa
     others. ``last_entered`` is the latest change into the status. ``current_days`` is the length of
     the running stay, on the row of the current status only.
     """
-    sides = finished_stays(tracker, from_first_entry).selectExpr(
+    sides = _finished_stays(tracker, from_first_entry).selectExpr(
         "ticket",
         """stack(2, oldvalue, finished, untimed, millis, created, null,
                     newvalue, null, null, null, null, if(newvalue is null, null, last_end))
@@ -179,7 +184,7 @@ def stays(tracker: Tracker, as_of: datetime) -> DataFrame:
 def stay_percentiles(tracker: Tracker, accuracy: int = 2_000) -> DataFrame:
     """Per status and priority, how long finished stays last; percentiles are off by at most 1 / accuracy in rank."""
     tickets = tracker.tickets.selectExpr("id as ticket", "time as created", "priority")
-    moves = with_previous(status_changes(tracker.changes, "oldvalue"), ["ticket"], "time", "began")
+    moves = status_moves(tracker, "oldvalue")
     hours = (epoch_millis("time") - epoch_millis(F.coalesce("began", "created"))) / MILLIS_PER_HOUR
     percents = (50, 90, 99)
     return (
