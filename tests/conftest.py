@@ -16,8 +16,6 @@ from ticketloom.sources.files import Folder
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries run sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
