@@ -37,6 +37,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in any other session."""
@@ -76,8 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of any executor. Unlike a checkpoint it also tells the planner its
     true size, which the next join needs in order to choose between a broadcast and a shuffle.
+    Nothing reads the shuffles behind it again, so Spark is told to release their disk at once.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    released = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released)
     return spark.read.schema(rows.schema).parquet(path)

@@ -35,6 +35,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Make a new UTF-8 file, as :meth:`create` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file that readers see either whole or not at all, and fail if it exists.
 
         HDFS also decides between two runs that get here in the same instant. Other file systems
@@ -43,7 +47,7 @@ class Folder:
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
