@@ -14,6 +14,7 @@ from ticketloom.llm.arrays import bounds_of, owners
 _ROUNDS = 40
 _SWEEPS = 10
 _TOLERANCE = 1e-3
+_STRONG_EVIDENCE = 5
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -67,10 +68,20 @@ class _Descent:
         return abs(step)
 
 
+def _penalty_factors(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """1 for a feature that alone says as much about the grades as the luckiest useless one would; less if more.
+
+    Under one penalty for all, telling features that occur together would share a single weight, and
+    a row with just one of them would be missed (Zou, "The Adaptive Lasso", 2006).
+    """
+    evidence = slopes**2 / np.maximum(curvatures, 1e-9) / (2 * math.log(len(slopes) + 2))
+    return np.clip(evidence, 1e-3, _STRONG_EVIDENCE) ** -2
+
+
 def fit_ordinal(
     bounds: np.ndarray, features: np.ndarray, ranks: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that minimise the loss plus ``penalty`` times the weights' absolute sum.
+    """The weights and thresholds that minimise the loss plus a ``penalty`` on the absolute weights.
 
     Row i has the distinct ``features[bounds[i]:bounds[i + 1]]``. Its grade has the rank ``ranks[i]``,
     and every rank from 0 to the highest must occur. The penalty keeps most weights at zero, so each
@@ -78,20 +89,22 @@ def fit_ordinal(
     """
     count, rows = int(features.max(initial=-1)) + 1, owners(bounds)
     descent, frequencies, moved = _Descent(ranks, count), np.bincount(features, minlength=count), math.inf
+    at_start = (np.bincount(features, values[rows], count) for values in descent.derivatives(slice(None)))
+    penalties = penalty * _penalty_factors(*at_start)
     for _ in range(_ROUNDS):
         slopes = np.bincount(features, descent.derivatives(slice(None))[0][rows], count)
         is_active = descent.weights != 0
-        deserving = np.flatnonzero(~is_active & (np.abs(slopes) > penalty))
+        deserving = np.flatnonzero(~is_active & (np.abs(slopes) > penalties))
         if not len(deserving) and moved < _TOLERANCE:
             break
-        promise = (np.abs(slopes[deserving]) - penalty) / np.sqrt(frequencies[deserving])
+        promise = np.abs(slopes[deserving]) / penalties[deserving]
         is_active[deserving[np.argsort(-promise, kind="stable")[: max(64, is_active.sum())]]] = True
 
         active, entries = np.flatnonzero(is_active), np.flatnonzero(is_active[features])
         by_feature = rows[entries[np.argsort(features[entries], kind="stable")]]
         columns = np.split(by_feature, bounds_of(frequencies[active])[1:-1])
         for _ in range(_SWEEPS):
-            steps = [descent.move_weight(feature, own, penalty) for feature, own in zip(active, columns)]
+            steps = [descent.move_weight(feature, own, penalties[feature]) for feature, own in zip(active, columns)]
             steps += [descent.move_cut(place) for place in range(1, len(descent.cuts) - 1)]
             moved = max(steps, default=0)
     return descent.weights, descent.cuts[1:-1]

@@ -30,8 +30,8 @@ _ABUSIVE_WEIGHT = 1
 class Training:
     """A fit sees at most ``max_documents`` labelled documents, with ``max_terms`` distinct terms between them.
 
-    Those bounds hold for the memory of the fit and for the size of the model. A term gets a weight
-    only if it explains more than ``penalty`` documents.
+    Those bounds hold for the memory of the fit and for the size of the model. The higher the
+    ``penalty``, the more evidence a term needs to get a weight.
     """
 
     max_documents: int = 20_000
