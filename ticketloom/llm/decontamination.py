@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import ranges
 from ticketloom.llm.tasks import Columns, map_texts
-from ticketloom.llm.texts import keyed_texts, row_key, unused_name, whole_text
+from ticketloom.llm.texts import join_back, keyed_texts, row_key, unused_name, whole_text
 from ticketloom.llm.words import RollingHash, Words
 from ticketloom.session import materialize
 
@@ -191,4 +191,4 @@ def drop_contaminated(
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
     key = unused_name(docs, "row_key")
     contaminated = _matches(docs, benchmark, error_percent, block_bytes).select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).join(materialize(contaminated.distinct()), key, "left_anti").drop(key)
+    return join_back(docs.withColumn(key, row_key()), materialize(contaminated.distinct()), key, "left_anti").drop(key)

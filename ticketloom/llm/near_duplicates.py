@@ -25,7 +25,7 @@ from ticketloom.functions.columns import quoted
 from ticketloom.llm.arrays import to_lists
 from ticketloom.llm.minhash import Similarity, link_tile, shingle_sets, signatures
 from ticketloom.llm.tasks import Columns, map_groups, map_texts
-from ticketloom.llm.texts import keyed_texts
+from ticketloom.llm.texts import join_back, keyed_texts
 from ticketloom.operators.graph import connected_components
 from ticketloom.session import materialize
 
@@ -138,7 +138,7 @@ def _groups(texts: DataFrame, originals: DataFrame, similarity: Similarity, bloc
     members = materialize(_cell_members(originals, similarity, block_documents))
     sets = materialize(
         map_texts(
-            texts.join(members, "row_key", "left_semi"),
+            join_back(texts, materialize(members.select("row_key").distinct()), "row_key", "left_semi"),
             partial(_full_sets, similarity=similarity),
             "row_key long, signature array<short>, shingles array<long>",
         ).dropDuplicates(["row_key"])
@@ -202,7 +202,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     by_id = find_near_duplicates(docs, similarity).where("doc_id is not null").groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where("not kept or rows > 1"))
-    kept = docs.join(exceptions, "doc_id", "left_anti")
+    kept = join_back(docs, exceptions, "doc_id", "left_anti")
     if not exceptions.where("kept").isEmpty():
         repeated = docs.join(exceptions.where("kept"), "doc_id", "left_semi")
         kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -35,6 +35,15 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(row_key().alias("row_key"), doc_id.alias("doc_id"), whole_text().alias("text"), *more)
 
 
+def join_back(docs: DataFrame, results: DataFrame, key: str, how: str) -> DataFrame:
+    """Join whole documents to stored ``results``, which have one row for each value of ``key``.
+
+    Results grow with the corpus, so they are never broadcast. A hash join spares the texts a sort,
+    and Spark can still split a partition that is full of copies of one row.
+    """
+    return docs.join(results.hint("shuffle_hash"), key, how)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
