@@ -75,3 +75,9 @@ def test_the_replayed_cube_equals_a_cube_over_the_days(spark, messy):
     days = each_day(spans, "snapshottime")
     expected = cubes.cube(days, [cubes.snapshot_calendar(), *hierarchies], count="ticket_days")
     assert_same(cubes.replayed_cube(tracker, AS_OF, hierarchies), expected)
+
+
+def test_any_number_of_fields_can_be_configured(tracker_of):
+    names = [f"field_{number:04}" for number in range(1_200)]
+    fields = configured_fields(tracker_of(field_specs=[(name, "text", None) for name in reversed(names)]))
+    assert [spec.name for spec in fields] == names

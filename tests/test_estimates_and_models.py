@@ -109,3 +109,26 @@ def test_models_with_one_example_or_none(tracker_of):
     for scored_from, hours, probability in ((SCORED_FROM, 6.0, 1.0), (date(2014, 1, 1), 2.0, 0.5)):
         assert_rows(spent_hours_forecast(tracker, scored_from).where("id = 2"), [(2, 2.0, None, hours)])
         assert_rows(resolution_forecast(tracker, AS_OF, scored_from).where("id = 2"), [(2, None, probability)])
+
+
+def test_the_rarest_of_thousands_of_categories_moves_its_prediction(tracker_of):
+    def task(id, created, component):
+        return ticket(id, created, type="task", status="done", component=component)
+
+    common, rare, scored = range(10_000), 10_000, {20_000: "rare", 20_001: "unseen"}
+    tracker = tracker_of(
+        ticket=[
+            *(task(id, "2014-01-01", f"part {id // 2}") for id in common),
+            task(rare, "2014-01-01", "rare"),
+            *(task(id, "2014-02-20", component) for id, component in scored.items()),
+        ],
+        ticket_change=[change(id, "2014-01-02", "resolution", None, "fixed") for id in [*common[::2], rare]],
+        ticket_custom=[
+            *((id, "estimatedhours", "2") for id in [*common, rare, *scored]),
+            *((id, "totalhours", "200" if id == rare else "2") for id in [*common, rare]),
+        ],
+        closed_statuses=[("task", "done")],
+    )
+    for forecast in (spent_hours_forecast(tracker, SCORED_FROM), resolution_forecast(tracker, AS_OF, SCORED_FROM)):
+        with_rare, with_unseen = (row[-1] for row in forecast.orderBy("id").collect())
+        assert with_rare > 1.05 * with_unseen

@@ -30,9 +30,6 @@ TRACKED_TEXT = (
 TRACKED_NUMBERS = ("effort", *HOUR_FIELDS)
 TRACKED_FIELDS = (*TRACKED_TEXT, *TRACKED_NUMBERS)
 
-# Each configured field becomes a column, so more than this many can only be a wrong table.
-MAX_FIELD_SPECS = 1_000
-
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -54,10 +51,8 @@ class FieldSpec:
 
 
 def configured_fields(tracker: Tracker) -> list[FieldSpec]:
-    """The tracker's own field settings, in order of name."""
-    rows = tracker.table("field_specs").orderBy("name").take(MAX_FIELD_SPECS + 1)
-    if len(rows) > MAX_FIELD_SPECS:
-        raise ValueError(f"field_specs has more than {MAX_FIELD_SPECS} rows")
+    """The tracker's own field settings, in order of name. They are the schema of the view: one for each column."""
+    rows = sorted(tracker.table("field_specs").collect(), key=lambda row: row.name)
     return [FieldSpec(row.name, row.type, row.datatype) for row in rows]
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,9 @@ HOURS_FEATURES = ("type", "component", "priority", "severity")
 # Milestones and versions come and go, so what is learnt about them would not apply to new tickets.
 RESOLUTION_FEATURES = ("type", "component", "priority", "severity", "status")
 
-# The most frequent category values get a weight of their own; rarer and unseen ones add nothing.
-MODEL_SIZE = 2_000
+# Every category value is hashed to a weight. With this many weights for each value, few have to share one.
+WEIGHTS_PER_VALUE = 32
+_FEWEST_WEIGHTS, _MOST_WEIGHTS = 2**14, 2**22
 
 # Shrinks the weight of a category as this many average tickets in it would.
 PRIOR_TICKETS = 2.0
@@ -42,8 +43,10 @@ def _categories(fields: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), name) for name in fields)).alias("categories")
 
 
-def _encoder(output: str) -> CountVectorizer:
-    return CountVectorizer(inputCol="categories", outputCol=output, vocabSize=MODEL_SIZE, binary=True)
+def _encoder(training: DataFrame, output: str) -> HashingTF:
+    values = training.select(F.explode("categories")).distinct().count()
+    weights = min(max(values * WEIGHTS_PER_VALUE, _FEWEST_WEIGHTS), _MOST_WEIGHTS)
+    return HashingTF(inputCol="categories", outputCol=output, numFeatures=weights, binary=True)
 
 
 def _total_weight(training: DataFrame) -> int:
@@ -77,10 +80,10 @@ def spent_hours_forecast(tracker: Tracker, scored_from: date) -> DataFrame:
     scored = tickets.where(is_recent)
     if examples := _total_weight(training):
         stages = [
-            _encoder("indicators"),
+            _encoder(training, "indicators"),
             VectorAssembler(inputCols=["indicators", "log_estimate"], outputCol="features"),
             LinearRegression(
-                weightCol="weight", regParam=PRIOR_TICKETS / examples, standardization=False, solver="normal"
+                weightCol="weight", regParam=PRIOR_TICKETS / examples, standardization=False, solver="l-bfgs", tol=1e-4
             ),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(scored)
@@ -125,7 +128,7 @@ def resolution_forecast(tracker: Tracker, as_of: datetime, scored_from: date, da
         regression = LogisticRegression(
             weightCol="weight", regParam=PRIOR_TICKETS / examples, standardization=False, family="binomial", tol=1e-4
         )
-        scored = Pipeline(stages=[_encoder("features"), regression]).fit(training).transform(scored)
+        scored = Pipeline(stages=[_encoder(training, "features"), regression]).fit(training).transform(scored)
         probability = vector_to_array("probability")[1]
     is_settled = F.col("time") < day_start(in_utc(as_of).date() - horizon)
     return scored.select("id", F.when(is_settled, F.col("quick")).alias("actual"), probability.alias("probability"))
