@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_same
 from tests.rows import arrow_table
 from ticketloom.operators import timeline
-from ticketloom.operators.lookup import fits_broadcast, join_many, lookup
+from ticketloom.operators.lookup import fits_broadcast, join_many, lookup, prefilter
 from ticketloom.operators.merge import screen_updates, upsert
+from ticketloom.operators.ranges import MAX_RANGES, IdRanges
 from ticketloom.operators.ranking import exact_percentiles, with_position
 from ticketloom.operators.spans import daily_totals, each_day, each_day_clustered
 from ticketloom.plans.changes import join_changes
@@ -128,6 +129,25 @@ def test_copies_of_a_change_are_not_shuffled_to_one_task(spark, no_broadcasts):
     assert_rows(join_changes(changes, tickets, "ticket", "left_semi"), [(2, 7), (3, 7)])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_filters_give_the_same_rows_with_broadcasts_on_and_off(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    changes = session.range(5).selectExpr("least(id, 3) as ticket", "7L as time")
+    tickets = session.range(2, 9).toDF("ticket")
+    assert_rows(join_changes(changes, tickets, "ticket", "left_semi"), [(2, 7), (3, 7)])
+    for spread_by in ((), ["time"]):
+        assert_rows(prefilter(changes, tickets, spread_by), [(2, 7), (3, 7), (3, 7)])
+
+
+def test_id_ranges_hold_all_ids_and_leave_out_the_widest_gaps(spark):
+    assert IdRanges.around(spark.range(900_000, 900_500).union(spark.range(7, 8))).pairs == ((7, 7), (900_000, 900_499))
+    scattered = spark.range(-62, 63).selectExpr("bigint(sign(id)) * shiftleft(1L, abs(id)) as id")
+    ranges = IdRanges.around(scattered)
+    assert len(ranges.pairs) == MAX_RANGES and scattered.where(~ranges.hold("id")).isEmpty()
+    assert not IdRanges.around(spark.range(0))
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

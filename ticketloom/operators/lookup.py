@@ -30,14 +30,6 @@ def broadcast_if_tiny(settings: DataFrame) -> DataFrame:
     return F.broadcast(settings) if planned_bytes(settings) <= SETTINGS_BYTES else settings
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of ``keys`` if that needs no shuffle, and otherwise keep them all.
-
-    This only saves work: the caller must still cope with the other rows.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
-
-
 def _salt_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys of ``rows``, each with the number of parts that it needs."""
     return (
@@ -92,6 +84,16 @@ def lookup(
     return divided.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that match one of the distinct ``keys``; without a shuffle if those fit a broadcast.
+
+    If a key may be frequent, ``spread_by`` names columns in which its rows differ.
+    """
+    if spread_by or fits_broadcast(keys):
+        return lookup(rows, keys, keys.columns, "left_semi", spread_by)
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of two tables of distinct rows, in either of which a key may be frequent."""
     left_by, right_by = ([name for name in rows.columns if name not in on] for rows in (left, right))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
 from ticketloom.functions.times import DAWN, HOUR, day_end, day_start, epoch_day, micros, utc_date
-from ticketloom.operators.lookup import fits_broadcast, lookup
+from ticketloom.operators.lookup import fits_broadcast, lookup, prefilter
+from ticketloom.operators.ranges import IdRanges
 from ticketloom.operators.timeline import with_next, with_running
 from ticketloom.plans.fields import TRACKED_FIELDS, TRACKED_TEXT, current_values
 from ticketloom.sources.tracker import TICKET_COLUMNS, TICKET_FIELDS, Tracker
@@ -37,12 +38,28 @@ def distinct_changes(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def join_changes(changes: DataFrame, side: DataFrame, on: str, how: str) -> DataFrame:
-    """Join rows of the log to ``side``, for a caller to whom it does not matter how often a change is there.
+    """Join the distinct rows of the log to ``side``, whose rows must be distinct too.
 
-    No salt can tell copies apart, so they are dropped if the join needs a shuffle.
+    No salt can tell copies apart, so they are dropped before a shuffle, or else after the broadcast join.
     """
-    rows = changes if fits_broadcast(side) else changes.distinct()
-    return lookup(rows, side, [on], how, spread_by=["ticket", "time"], counted_in=changes)
+    if fits_broadcast(side):
+        return changes.join(F.broadcast(side), on, how).distinct()
+    return lookup(changes.distinct(), side, [on], how, spread_by=["ticket", "time"], counted_in=changes)
+
+
+def only_tickets(tracker: Tracker, ids: DataFrame, tables: Sequence[str], ranges: IdRanges | None = None) -> Tracker:
+    """The tracker with just the tickets in the distinct ``ids``, and just their rows in ``tables``.
+
+    Ids rise with time, so ``ranges`` that hold them all let the scans skip the files of other times.
+    """
+
+    def narrowed(name: str, key: str, spread_by: Sequence[str]) -> DataFrame:
+        rows = tracker.table(name) if ranges is None else tracker.table(name).where(ranges.hold(key))
+        return prefilter(rows, ids.select(F.col("id").alias(key)), spread_by)
+
+    times = {"ticket_change": ["time"], "ticket_time": ["time_started"]}
+    others = {name: narrowed(name, "ticket", times.get(name, ())) for name in tables}
+    return tracker.with_tables(ticket=narrowed("ticket", "id", ()), **others)
 
 
 def changes_between(tracker: Tracker, fields: Sequence[str], first_day: date, last_day: date) -> DataFrame:
