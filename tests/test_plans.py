@@ -7,7 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.rows import at
+from ticketloom import Tracker
+from ticketloom.plans.people import with_display_names
 from ticketloom.queries import cubes, current, history, progress, reports, workflow
+from ticketloom.session import materialize
 
 LAZY_QUERIES = [
     current.current_ticket_view,
@@ -47,3 +50,27 @@ def test_the_burndown_reads_only_the_columns_that_it_needs(spark, sample):
 
 def test_the_top_of_each_component_is_taken_before_the_shuffle(spark, sample):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(workflow.stalest_open_tickets(spark, sample)))
+
+
+def test_the_burndown_replays_only_tickets_that_were_ever_in_the_release(spark, sample, no_broadcasts):
+    plan = progress.milestone_burndown(spark, sample)._jdf.queryExecution().optimizedPlan().toString()
+    below_the_replay = plan.partition("Window")[2]
+    assert "LeftSemi" in below_the_replay and "StartsWith(newvalue" in below_the_replay
+
+
+def test_the_report_reads_no_table_for_names_that_it_drops(spark, sample, no_broadcasts):
+    plan = plan_of(reports.ticket_status_report(spark, sample))
+    assert (plan.count("/ticket.parquet"), plan.count("/ticket_custom.parquet")) == (3, 1)
+
+
+def test_spark_splits_the_name_lookup_of_a_service_account(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    someone = "if(id % 9 = 0, string(id), 'robot')"
+    tickets = session.range(30_000).selectExpr("id", "'robot' as owner", f"{someone} as reporter")
+    users = materialize(session.range(300).selectExpr(f"{someone} as sid", "'name' as name", "'N' as value"))
+    named = with_display_names(tickets, Tracker(session, ticket=tickets, session_attribute=users), ["owner", "reporter"])
+    assert {row.owner_name for row in named.collect()} == {"N"}
+    assert "skew=true" in plan_of(named)

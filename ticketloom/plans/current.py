@@ -68,20 +68,23 @@ def with_custom_fields(tickets: DataFrame, tracker: Tracker, fields: Sequence[Fi
     return raw.withColumns({spec.name: spec.typed(F.col(quoted(spec.name))) for spec in fields})
 
 
-def current_view(tracker: Tracker, fields: Sequence[FieldSpec] = ()) -> DataFrame:
+def current_view(tracker: Tracker, fields: Sequence[FieldSpec] = (), named: Sequence[str] = ROLES) -> DataFrame:
     """Each ticket with calendar and version parts, display names, hours and the configured ``fields``.
 
     All joins are left joins to one row per ticket, so Spark drops those whose columns a query omits.
+    The display names share one join, so a caller that needs only some says which roles are ``named``.
     """
     added = added_fields(fields)
     rows = with_custom_fields(tracker.tickets, tracker, [*BUILT_IN_CUSTOM_FIELDS, *added])
-    rows = with_display_names(with_last_change(rows, tracker, "resolution", "resolutiontime"), tracker)
+    rows = with_display_names(with_last_change(rows, tracker, "resolution", "resolutiontime"), tracker, named)
+    unnamed = {f"{role}_name" for role in ROLES if role not in named}
     derived = {}
     for name in TIMES:
         derived |= {name: whole_seconds(name), **calendar_parts(utc_date(name), name)}
     for name in VERSIONS:
         derived |= version_parts(name)
-    return rows.withColumns(derived).selectExpr(*VIEW_COLUMNS, *(quoted(spec.name) for spec in added))
+    columns = [name for name in VIEW_COLUMNS if name not in unnamed]
+    return rows.withColumns(derived).selectExpr(*columns, *(quoted(spec.name) for spec in added))
 
 
 def update_view(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.attributes import widen, with_attributes
-from ticketloom.operators.lookup import lookup
 from ticketloom.sources.tracker import Tracker
 
 QUALITY_CONTACT = "qualityassurancecontact"
@@ -19,16 +18,18 @@ def user_settings(tracker: Tracker, names: Sequence[str]) -> DataFrame:
     return widen(tracker.users, "sid", names)
 
 
-def with_display_names(tickets: DataFrame, tracker: Tracker) -> DataFrame:
-    """Add the names of each ticket's owner, reporter and quality contact.
+def with_display_names(tickets: DataFrame, tracker: Tracker, roles: Sequence[str] = ROLES) -> DataFrame:
+    """Add the name of the user in each of a ticket's ``roles``.
 
-    The three roles are looked up together as narrow rows. Joining the wide tickets to the users
-    once per role would shuffle them three times, on keys that service accounts dominate.
+    The roles are looked up together as narrow rows. Joining the wide tickets to the users once per
+    role would shuffle them as often, on keys that service accounts dominate.
     """
-    contacts = tracker.custom.where(F.col("name") == QUALITY_CONTACT)
-    roles = tracker.tickets.unpivot("id", ["owner", "reporter"], "role", "sid").unionByName(
-        contacts.selectExpr("ticket as id", "name as role", "value as sid")
-    )
-    named = lookup(roles, user_settings(tracker, ["name"]), ["sid"], "inner", spread_by=["id"])
-    pairs = named.selectExpr("id as ticket", "concat(role, '_name') as name", "name as value")
-    return with_attributes(tickets, pairs, DISPLAY_NAMES)
+    holders = tracker.tickets.unpivot("id", ["owner", "reporter"], "role", "sid")
+    if QUALITY_CONTACT in roles:
+        contacts = tracker.custom.where(F.col("name") == QUALITY_CONTACT)
+        holders = holders.unionByName(contacts.selectExpr("ticket as id", "name as role", "value as sid"))
+    # Grouped by more than the join key, the names get a shuffle of their own for the join. Only then
+    # may Spark split the partition of a service account, which saves a pass to find those.
+    names = tracker.users.where("name = 'name'").groupBy("sid", "name").agg(F.max("value").alias("value"))
+    pairs = holders.join(names, "sid").selectExpr("id as ticket", "concat(role, '_name') as name", "value")
+    return with_attributes(tickets, pairs, [f"{role}_name" for role in roles])
