@@ -3,13 +3,15 @@
 import csv
 import json
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql
-from tests.rows import change, ticket
+from tests.rows import at, change, ticket
 from ticketloom import Tracker
 from ticketloom.jobs.report_exports import export_sheet, export_xml
 from ticketloom.plans.backlog import component_counts
@@ -17,11 +19,11 @@ from ticketloom.plans.report import Project, ticket_report
 from ticketloom.queries.demo import AS_OF, PROJECT
 from ticketloom.queries.reports import REPORT_XML_SQL
 from ticketloom.sources import exports
+from ticketloom.sources.files import Folder
 
 
 def files_of(export) -> list[Path]:
-    (folder,) = export.folders()
-    return sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return sorted(Path(export.folder.removeprefix("file:")).glob("part-*"))
 
 
 @pytest.fixture
@@ -100,3 +102,91 @@ def test_json_blocks_spell_out_null_and_a_rerun_replaces_them(tracker_of, tmp_pa
         export = exports.write_json_blocks(component_counts(tracker), tmp_path)
     lines = [json.loads(line) for file in files_of(export) for line in file.read_text().splitlines()]
     assert lines == [{"data": [{"count": 2, "component": None}]}]
+
+
+def sheet_components(tracker, path):
+    export_sheet(tracker, path, AS_OF, PROJECT)
+    return [row["Component"] for file in path.glob("latest/*.csv") for row in csv.DictReader(file.open())]
+
+
+def xml_components(tracker, path):
+    export_xml(tracker, path, AS_OF, PROJECT)
+    return [each.text for file in path.glob("latest/*.xml") for each in ElementTree.parse(file).iter("component")]
+
+
+def json_components(tracker, path):
+    exports.write_json_blocks(component_counts(tracker), path)
+    return [json.loads(line)["data"][0]["component"] for file in path.glob("latest/*.json") for line in file.open()]
+
+
+@pytest.mark.parametrize("exported", [sheet_components, xml_components, json_components])
+def test_a_rerun_replaces_the_files_in_one_fixed_folder_and_nothing_else(tracker_of, tmp_path, exported):
+    (tmp_path / "notes.txt").write_text("the caller's own")
+    for component in ("first", "second"):
+        assert exported(tracker_of(ticket=[ticket(1, "2014-01-01", component=component)]), tmp_path) == [component]
+    assert (tmp_path / "notes.txt").read_text() == "the caller's own"
+
+
+def test_a_failed_run_leaves_the_earlier_export(spark, tmp_path, monkeypatch):
+    export = exports.write_sheet(spark.range(1), tmp_path)
+    with pytest.raises(Exception, match="broken row"):
+        exports.write_sheet(spark.range(9).select(F.expr("if(id = 5, raise_error('broken row'), id) as id")), tmp_path)
+
+    rename, stops = Folder.rename, [InterruptedError("stopped by the test")]
+
+    def rename_or_stop(folder, name, new_name):
+        if new_name == "latest" and stops:
+            raise stops.pop()
+        rename(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", rename_or_stop)
+    with pytest.raises(InterruptedError):
+        exports.write_sheet(spark.range(3), tmp_path)
+    assert_rows(exports.read_sheet(export), [("0",)])
+
+
+def test_a_folder_that_no_export_made_is_not_replaced(spark, tmp_path):
+    (tmp_path / "latest").mkdir()
+    with pytest.raises(FileExistsError, match="other than an export"):
+        exports.write_sheet(spark.range(1), tmp_path)
+
+
+def test_all_values_of_one_ticket_in_the_xml(tracker_of, tmp_path):
+    texts = ("type", "summary", "description", "component", "severity", "priority", "version", "milestone")
+    stays = {"new": 1, "assigned": 2, "accepted": 4, "review": 7, "testing": 11, "integration": 16, "closed": 22}
+    custom = {"estimatedhours": "2", "totalhours": "3.5", "remaininghours": ".25", "resolvedinversion": "1.2.3"}
+    fields = {name: f"the {name}" for name in texts} | {"owner": "a", "reporter": "b", "keywords": "x,y", "cc": "z"}
+    tracker = tracker_of(
+        ticket=[ticket(7, "2013-12-01", changetime=at("2014-02-05"), status="closed", resolution="fixed", **fields)],
+        ticket_change=[
+            *(change(7, f"2013-12-{stays[new]:02}", "status", old, new) for old, new in pairwise(stays)),
+            change(7, "2014-01-09 08:30:15", "resolution", None, "fixed"),
+        ],
+        ticket_custom=[(7, name, value) for name, value in {**custom, "qualityassurancecontact": "c"}.items()],
+        session_attribute=[(sid, "name", f"User {sid}") for sid in "abc"],
+    )
+    (file,) = files_of(export_xml(tracker, tmp_path, AS_OF, PROJECT))
+    (element,) = ElementTree.parse(file).getroot()
+
+    def dated(time, *parts):
+        return time, dict(zip(("year", "quarter", "month", "week", "day"), map(str, parts)))
+
+    hours = dict(zip(stays, ("24.0", "48.0", "72.0", "96.0", "120.0", "144.0", "1668.0")))
+    assert element.attrib == {"id": "7", "url": "https://demo.example.org/ticket/7"}
+    assert {child.tag: (child.text or [item.text for item in child], child.attrib) for child in element} == {
+        **{name: (f"the {name}", {}) for name in texts},
+        "time": dated("2013-12-01 00:00:00", 2013, 4, 12, 48, 1),
+        "changetime": dated("2014-02-05 00:00:00", 2014, 1, 2, 6, 5),
+        "resolutiontime": dated("2014-01-09 08:30:15", 2014, 1, 1, 2, 9),
+        "owner": ("a", {"name": "User a"}),
+        "reporter": ("b", {"name": "User b"}),
+        "qualityassurancecontact": ("c", {"name": "User c"}),
+        "resolvedinversion": ("1.2.3", {}),
+        "status": ("closed", {"resolution": "fixed", "days": "69.5"}),
+        "estimatedhours": ("2", {}),
+        "totalhours": ("3.5", {}),
+        "remaininghours": ("0.25", {"overspend": "1.5"}),
+        **{status: (f"2013-12-{day:02} 00:00:00", {"hours": hours[status]}) for status, day in stays.items()},
+        "keywords": (["x", "y"], {}),
+        "cc": (["z"], {}),
+    }

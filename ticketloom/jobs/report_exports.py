@@ -13,9 +13,15 @@ from ticketloom.functions.times import CALENDAR_PARTS, in_utc
 from ticketloom.functions.xml import xml_attribute, xml_element, xml_list, xml_text
 from ticketloom.plans.current import TIMES, current_view
 from ticketloom.plans.people import ROLES
-from ticketloom.plans.report import FIRST_STATUS, REPORT_STATUSES, Project, duration_column, with_report_columns
-from ticketloom.sources.exports import read_xml, write_sheet, write_xml
-from ticketloom.sources.stored import StoredTable
+from ticketloom.plans.report import (
+    FIRST_STATUS,
+    REPORT_ROLES,
+    REPORT_STATUSES,
+    Project,
+    duration_column,
+    with_report_columns,
+)
+from ticketloom.sources.exports import Export, read_xml, write_sheet, write_xml
 from ticketloom.sources.tracker import Tracker
 
 XML_ROOT = "tickets"
@@ -24,7 +30,7 @@ XML_ELEMENT = "ticket"
 
 def export_sheet(
     tracker: Tracker, path: str, as_of: datetime, project: Project, statuses: Sequence[str] = REPORT_STATUSES
-) -> StoredTable:
+) -> Export:
     """Write the report as titled, formatted columns in order of ticket."""
 
     def number(name: str) -> Column:
@@ -57,13 +63,14 @@ def export_sheet(
         "Generated On": F.lit(f"{in_utc(as_of):%Y-%m-%d %H:%M}"),
         "Info": F.lit("Export of all tickets"),
     }
-    report = with_report_columns(current_view(tracker), tracker, as_of, project, statuses).orderBy("id")
+    view = current_view(tracker, named=REPORT_ROLES)
+    report = with_report_columns(view, tracker, as_of, project, statuses).orderBy("id")
     return write_sheet(report.select(*(as_column(cell).alias(title) for title, cell in cells.items())), path)
 
 
 def export_xml(
     tracker: Tracker, path: str, as_of: datetime, project: Project, statuses: Sequence[str] = REPORT_STATUSES
-) -> StoredTable:
+) -> Export:
     """Write the report as documents of ticket elements with keyword and cc children."""
 
     def texts(*names: str) -> list[Column]:
@@ -100,7 +107,7 @@ def export_xml(
     return write_xml(rows, ticket, path, XML_ROOT, {"name": project.name, "url": project.url})
 
 
-def read_xml_summary(export: StoredTable) -> DataFrame:
+def read_xml_summary(export: Export) -> DataFrame:
     """The main values of each ticket as they stand in an XML export; empty text is null."""
     ticket_type = """_id bigint, _url string, time struct<_VALUE: string, _week: int>,
         summary string, description string, owner struct<_VALUE: string, _name: string>,

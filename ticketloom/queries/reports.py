@@ -14,7 +14,7 @@ from ticketloom.queries.current import CURRENT_VIEW_SQL
 from ticketloom.queries.demo import AS_OF, PROJECT
 from ticketloom.queries.workflow import FIRST_ENTRY_HOURS_SQL, STATUS_HOURS_SQL, STAYS_SQL
 from ticketloom.session import scratch_folder
-from ticketloom.sources.exports import read_json_blocks, write_json_blocks
+from ticketloom.sources.exports import read_json_blocks, read_sheet, write_json_blocks
 from ticketloom.sources.parameters import ParameterError
 from ticketloom.sources.tracker import Tracker
 
@@ -56,8 +56,9 @@ FIRST_ENTRY_REPORT_SQL = _report_sql(FIRST_ENTRY_HOURS_SQL)
 
 def ticket_report_sheet(spark: SparkSession, source: str) -> DataFrame:
     """The report as read back from its sheet, with the titles as column names and empty cells as null."""
-    cells = export_sheet(Tracker(spark, source), scratch_folder(spark, "sheet"), AS_OF, PROJECT).read()
-    return cells.toDF(*(title.lower().replace(" ", "_") for title in cells.columns)).replace("", None)
+    cells = read_sheet(export_sheet(Tracker(spark, source), scratch_folder(spark, "sheet"), AS_OF, PROJECT))
+    named = cells.toDF(*(title.lower().replace(" ", "_") for title in cells.columns))
+    return named.replace("", None).withColumn("ticket", F.col("ticket").cast("bigint"))
 
 
 def _cell_sql(number: str) -> str:

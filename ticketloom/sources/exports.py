@@ -1,16 +1,22 @@
-"""Exports as delimited text, JSON and XML. Each is a stored table, so a rerun replaces it in one step."""
+"""Exports as delimited text, JSON and XML, for readers outside this library.
 
+Readers always find the files of the last finished run, and no others, in ``<path>/latest``. A run
+writes to a folder of its own and then swaps that in. The export that it replaces is kept under
+``<path>/_other_runs`` for a retention job, and nothing else under the path is touched.
+"""
+
+import uuid
 from collections.abc import Iterator, Mapping
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ticketloom.operators.lookup import lookup
 from ticketloom.session import materialize
-from ticketloom.sources.stored import StoredTable
+from ticketloom.sources.files import Folder
 
 # With these, any text survives a round trip: outer spaces, quotes, backslashes and line breaks.
 _CSV_OPTIONS = {
@@ -29,29 +35,69 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
 ROWS_PER_FILE = 500_000
 
 
-def write_sheet(rows: DataFrame, path: str) -> StoredTable:
+class Export:
+    """The folders that an export owns under ``path``."""
+
+    _LATEST, _OTHERS, _MARK = "latest", "_other_runs", "_EXPORT"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._root = Folder(spark, str(path))
+        self.folder = f"{self._root.url}/{self._LATEST}"
+
+    def replace(self, rows: DataFrame, file_format: str, options: Mapping[str, object], suffix: str = "") -> "Export":
+        """Make ``rows`` the latest run. ``suffix`` takes the place of the one that Spark gives the files."""
+        root, run = self._root, uuid.uuid4().hex
+        if root.exists(self._LATEST) and not root.exists(f"{self._LATEST}/{self._MARK}"):
+            raise FileExistsError(f"{self.folder} holds something other than an export")
+        draft = f"{self._OTHERS}/{run}"
+        rows.write.format(file_format).options(**options).save(f"{root.url}/{draft}")
+        for name in root.names(draft) if suffix else []:
+            if name.startswith("part-"):
+                root.rename(f"{draft}/{name}", f"{draft}/{name.rpartition('.')[0]}{suffix}")
+        root.create_text(f"{draft}/{self._MARK}", run)
+        self._swap_in(draft)
+        return self
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and of unfinished runs. Ask only while no run is writing."""
+        return [f"{self._root.url}/{self._OTHERS}/{run}" for run in self._root.names(self._OTHERS)]
+
+    def _swap_in(self, draft: str) -> None:
+        root, replaced = self._root, f"{self._OTHERS}/{uuid.uuid4().hex}"
+        if root.exists(self._LATEST):
+            root.rename(self._LATEST, replaced)
+        try:
+            root.rename(draft, self._LATEST)
+        finally:
+            if root.exists(replaced) and not root.exists(self._LATEST):
+                root.rename(replaced, self._LATEST)
+
+
+def write_sheet(rows: DataFrame, path: str) -> Export:
     """Write comma-separated files, each with a row of titles. Sorted rows stay sorted across file names."""
-    options = {**_CSV_OPTIONS, "maxRecordsPerFile": ROWS_PER_FILE}
-    export = StoredTable(rows.sparkSession, path, file_format="csv", options=options)
-    export.replace(rows)
-    return export
+    return Export(rows.sparkSession, path).replace(rows, "csv", {**_CSV_OPTIONS, "maxRecordsPerFile": ROWS_PER_FILE})
+
+
+def read_sheet(export: Export) -> DataFrame:
+    """The cells of :func:`write_sheet` as text, under their titles."""
+    return export.spark.read.options(**_CSV_OPTIONS).csv(export.folder)
 
 
-def write_json_blocks(rows: DataFrame, path: str, block: str = "data") -> StoredTable:
+def write_json_blocks(rows: DataFrame, path: str, block: str = "data") -> Export:
     """Write each row as a line ``{"<block>":[{...}]}``, with null values spelt out."""
-    export = StoredTable(rows.sparkSession, path, file_format="json", options={"ignoreNullFields": False})
-    export.replace(rows.select(F.array(F.struct("*")).alias(block)))
-    return export
+    blocks = rows.select(F.array(F.struct("*")).alias(block))
+    return Export(rows.sparkSession, path).replace(blocks, "json", {"ignoreNullFields": False})
 
 
-def read_json_blocks(export: StoredTable, row_type: StructType, block: str = "data") -> DataFrame:
+def read_json_blocks(export: Export, row_type: StructType, block: str = "data") -> DataFrame:
     """The rows of :func:`write_json_blocks`, each with its line of the file as ``block``."""
-    lines = export.spark.read.text(export.folders()).withColumnRenamed("value", "block")
+    lines = export.spark.read.text(export.folder).withColumnRenamed("value", "block")
     parsed = F.from_json("block", StructType().add(block, ArrayType(row_type)))
     return lines.select(F.inline(parsed[block]), "block")
 
 
-def write_xml(rows: DataFrame, element: Column, path: str, root: str, attributes: Mapping[str, str]) -> StoredTable:
+def write_xml(rows: DataFrame, element: Column, path: str, root: str, attributes: Mapping[str, str]) -> Export:
     """Write the text ``element`` of each row into documents that each have their own ``root``.
 
     Spark's XML writer cannot give the root an attribute with a space in it. So each task puts the
@@ -76,12 +122,11 @@ def write_xml(rows: DataFrame, element: Column, path: str, root: str, attributes
         if room:
             yield pa.record_batch([[closing]], schema=batch.schema)
 
-    export = StoredTable(rows.sparkSession, path, file_format="text", options={"maxRecordsPerFile": per_file + 2})
-    export.replace(rows.select(element.alias("value")).mapInArrow(framed, "value string"))
-    return export
+    lines = rows.select(element.alias("value")).mapInArrow(framed, "value string")
+    return Export(rows.sparkSession, path).replace(lines, "text", {"maxRecordsPerFile": per_file + 2}, ".xml")
 
 
-def read_xml(export: StoredTable, root: str, root_type: str, element: str, element_type: str) -> DataFrame:
+def read_xml(export: Export, root: str, root_type: str, element: str, element_type: str) -> DataFrame:
     """The files of :func:`write_xml` as a row per ``element``, in three columns.
 
     ``xml`` is its text. Two structs, named after their tags, hold the element and the attributes of
@@ -89,7 +134,7 @@ def read_xml(export: StoredTable, root: str, root_type: str, element: str, eleme
     is read by many tasks.
     """
     closing = f"</{element}>"
-    pieces = export.spark.read.text(export.folders(), lineSep=closing).selectExpr(
+    pieces = export.spark.read.text(export.folder, lineSep=closing).selectExpr(
         "_metadata.file_path as file", "value", f"regexp_instr(value, '<{element}[ >]') as start"
     )
     roots = pieces.where(f"start > 0 and contains(left(value, start), '<{root}')").select(

@@ -23,8 +23,16 @@ class Folder:
         return self._files.exists(self._path(name))
 
     def names(self, subfolder: str) -> list[str]:
-        """The names of the entries of ``subfolder``, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(subfolder)))
+        """The names of the entries of ``subfolder``, sorted; none if it does not exist."""
+        entries = self._files.listStatus(self._path(subfolder)) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(f"{target.toString()} was written by another run")
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -44,11 +52,10 @@ class Folder:
         HDFS also decides between two runs that get here in the same instant. Other file systems
         let the later one win, so there a scheduler should not start a job twice at once.
         """
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self._path(name).toString()} was written by another run")
+        self.rename(draft, name)
