@@ -1,14 +1,16 @@
 """The daily history: worked examples, and captures, repairs and restarts against a rebuild."""
 
+import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import at, change, ticket, work
 from ticketloom import Tracker
-from ticketloom.functions.times import HOUR
+from ticketloom.functions.times import DAY, HOUR
 from ticketloom.jobs.history import HistoryCheck, HistoryTable
 from ticketloom.operators.spans import each_day
 from ticketloom.plans.changes import is_late, stragglers
@@ -18,6 +20,7 @@ from ticketloom.queries.demo import AS_OF
 from ticketloom.queries.history import DAILY_HISTORY_SQL
 
 STATUS_ONLY = HistoryLayout(["type", "status"])
+SKIPPABLE = ("milestone", "status", "id")
 
 
 def february(day: int, hour: int | None = None):
@@ -150,22 +153,26 @@ def test_a_single_ticket_is_rebuilt_only_into_an_empty_table(spark, messy, tmp_p
         table.rebuild(Tracker(spark, messy), AS_OF, ticket=2)
 
 
-def test_a_repair_equals_a_rebuild_also_after_a_stop(spark, messy, messy_history, tmp_path, stop_before_publishing):
+@pytest.mark.parametrize("stopped", ["corrections", "history"])
+def test_a_repair_equals_a_rebuild_also_after_a_stop(
+    spark, messy, messy_history, tmp_path, stop_before_publishing, stopped
+):
     tracker = Tracker(spark, messy)
     late = tracker.changes.where(is_late())
     table = HistoryTable(spark, tmp_path / "history")
     table.rebuild(tracker.with_tables(ticket_change=tracker.changes.where(~is_late())), AS_OF)
 
-    stop_before_publishing("history")
+    stop_before_publishing(stopped)
     with pytest.raises(InterruptedError):
         table.repair(tracker, AS_OF, late)
-    assert not table.repair(tracker, AS_OF, late).isEmpty()
+    # Once the corrections are published the repair has taken effect, even if folding them in was stopped.
+    assert table.repair(tracker, AS_OF, late).isEmpty() == (stopped == "history")
     assert_same(table.read(), messy_history)
 
-    version = table.stored.version
+    versions = table.stored.version, table.stored.corrections.version
     assert table.repair(tracker, AS_OF, late).isEmpty()
     assert table.repair(tracker, AS_OF, late.limit(0)).isEmpty()
-    assert table.stored.version == version
+    assert (table.stored.version, table.stored.corrections.version) == versions
 
 
 def test_a_change_that_just_missed_the_nightly_capture_is_repaired(spark, tracker_of, tmp_path):
@@ -197,3 +204,82 @@ def test_the_table_is_emptied_only_by_force(spark, tracker_of, tmp_path):
     table.capture(tracker, AS_OF)
     assert table.clear(force=True) == HistoryCheck(rows=3, null_dates=0, emptied=True)
     assert table.last_day() is None
+
+
+def written_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_files_are_sorted_and_a_repair_writes_little_more_than_its_corrections(spark, tmp_path):
+    tracker = Tracker(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone", "status", "owner", "resolution"]))
+    table.rebuild(tracker.with_tables(ticket_change=tracker.changes.where(~is_late())), AS_OF)
+    for file in map(pq.ParquetFile, tmp_path.rglob("part-*.parquet")):
+        order = [(row["milestone"] is not None, row["milestone"], row["id"]) for row in file.read().to_pylist()]
+        assert order == sorted(order)
+        assert all(file.metadata.row_group(0).column(file.schema.names.index(name)).is_stats_set for name in SKIPPABLE)
+
+    stored = written_rows(tmp_path)
+    corrected = table.repair(tracker, AS_OF, tracker.changes.where(is_late())).count()
+    assert 0 < corrected <= written_rows(tmp_path) - stored < stored / 10
+    assert table.read().count() == stored
+
+
+@pytest.fixture
+def ten_tickets(tracker_of):
+    """Makes a tracker with these changes. One corrected ticket in ten is too few to rewrite a day."""
+    tickets = [ticket(id, "2014-02-25", milestone="R1" if id else "old", status="new") for id in range(10)]
+    return lambda *changes: tracker_of(ticket=tickets, ticket_change=list(changes))
+
+
+def test_a_name_in_the_catalog_follows_every_command(spark, ten_tickets, tmp_path, stop_before_publishing):
+    path, reader = tmp_path / "it's here" / "history", spark.newSession()
+    late = [change(3, f"2014-02-26 {hour}:00", "status", "new", f"at {hour}", delay=3 * DAY) for hour in (10, 11)]
+
+    def after(command, expected):
+        table = HistoryTable(spark, path, STATUS_ONLY)
+        command(table)
+        assert_same(reader.sql("select * from tracker.history"), table.read())
+        assert_rows(reader.sql("select status, count(*) from tracker.history group by status"), expected)
+
+    HistoryTable(spark, path).stored.publish_as("tracker.history")
+    after(lambda table: table.capture(ten_tickets(), AS_OF, february(27)), [("new", 30)])
+    for tracker, status in ((ten_tickets(late[0]), "at 10"), (ten_tickets(*late), "at 11")):
+        after(lambda table: table.repair(tracker, AS_OF, tracker.changes), [("new", 28), (status, 2)])
+    stop_before_publishing("history")
+    with pytest.raises(InterruptedError):
+        HistoryTable(spark, path).capture(tracker, AS_OF)
+    after(HistoryTable.check, [("new", 28), ("at 11", 2)])
+    after(lambda table: table.capture(tracker, AS_OF), [("new", 37), ("at 11", 3)])
+    after(lambda table: table.rebuild(ten_tickets(), AS_OF), [("new", 40)])
+    after(lambda table: table.repair(tracker, AS_OF, tracker.changes), [("new", 37), ("at 11", 3)])
+    assert HistoryTable(spark, path).stored.corrections.folders()
+    after(lambda table: table.stored.compact(), [("new", 37), ("at 11", 3)])
+    assert not HistoryTable(spark, path).stored.corrections.folders()
+    after(lambda table: table.clear(force=True), [])
+
+    HistoryTable(spark, path, HistoryLayout(["owner"])).rebuild(tracker, AS_OF)
+    assert_same(spark.newSession().table("tracker.history"), HistoryTable(spark, path).read())
+
+
+def test_a_renamed_milestone_stays_renamed(spark, ten_tickets, tmp_path, stop_before_publishing):
+    def milestones():
+        return HistoryTable(spark, tmp_path).read().groupBy("milestone").count()
+
+    table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone"]))
+    table.capture(ten_tickets(), AS_OF, february(26))
+    stop_before_publishing("corrections")
+    with pytest.raises(InterruptedError):
+        table.rename_milestones({"old": "newer"})
+    for renames in ({"old": "newer"}, {"newer": "newest"}):
+        HistoryTable(spark, tmp_path).rename_milestones(renames)
+    assert_rows(milestones(), [("R1", 18), ("newest", 2)])
+
+    tracker = ten_tickets(*(change(id, f"2014-02-{day}", "milestone", "R1", "old") for id, day in ((5, 26), (6, 28))))
+    table = HistoryTable(spark, tmp_path)
+    table.repair(tracker, AS_OF, tracker.changes)
+    table.capture(tracker, AS_OF)
+    assert_rows(milestones(), [("R1", 32), ("newest", 8)])
+    assert_rows(table.look_up(milestone="newest", day=february(27)).select("id"), [(0,), (5,)])
+    with pytest.raises(ValueError, match="both old and new"):
+        table.rename_milestones({"R1": "newest", "newest": "R1"})

@@ -14,3 +14,13 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, since configured field names may hold any character."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_name(name: str) -> str:
+    """The name of a table or view, whose parts are separated by dots, for use in SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def quoted_text(text: str) -> str:
+    """``text`` as a SQL literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from ticketloom.functions.columns import quoted
+from ticketloom.functions.columns import quoted, quoted_name
 from ticketloom.plans.current import VIEW_NAME, current_view
 from ticketloom.plans.fields import FieldSpec
 from ticketloom.sources.stored import StoredTable
@@ -20,7 +20,7 @@ def publish_view(
     table = StoredTable(tracker.spark, path)
     table.replace(current_view(tracker, fields))
     (folder,) = table.folders()
-    view = ".".join(quoted(part) for part in name.split("."))
+    view = quoted_name(name)
     if drop:
         tracker.spark.sql(f"drop view if exists {view}")
     tracker.spark.sql(f"create or replace view {view} as select * from parquet.{quoted(folder)}")

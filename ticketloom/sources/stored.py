@@ -26,18 +26,18 @@ from ticketloom.sources.files import Folder
 Partition = dict[str, str | None]
 PartitionTest = Callable[[Partition], bool]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
 
 
-def _everything(_: Partition) -> bool:
+def everything(_: Partition) -> bool:
     return True
 
 
 def _partition_of(folder: str) -> Partition:
     pairs = (name.split("=", 1) for name in folder.split("/")[2:])
-    return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
+    return {column: None if value == NULL_PARTITION else unquote(value) for column, value in pairs}
 
 
 def _version_file(version: int) -> str:
@@ -57,11 +57,9 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] | None = None,
-        file_format: str = "parquet",
         options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
-        self._format = file_format
         self.options = dict(options or {})
         self._folder = Folder(spark, str(path))
         self.path = self._folder.url
@@ -69,7 +67,7 @@ class StoredTable:
         self._published = {"folders": [], "notes": {}}
         if self.exists:
             self._published = json.loads(self._folder.read_text(_version_file(self.version)))
-        self._partition_by = self._published.get("partition_by", []) if partition_by is None else list(partition_by)
+        self.partition_by = self._published.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
     def exists(self) -> bool:
@@ -92,7 +90,7 @@ class StoredTable:
         """The partition of each folder in use, known without reading any rows."""
         return [_partition_of(folder) for folder in self._published["folders"]]
 
-    def folders(self, where: PartitionTest = _everything) -> list[str]:
+    def folders(self, where: PartitionTest = everything) -> list[str]:
         """The paths that hold the table's files, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self._published["folders"] if where(_partition_of(folder))]
 
@@ -101,40 +99,36 @@ class StoredTable:
         used = set(self._published["folders"])
         writes_in_use = {folder.split("/")[1] for folder in used}
         unused = []
-        for write in self._folder.names("data") if self._folder.exists("data") else []:
+        for write in self._folder.names("data"):
             unused += self._partition_folders(f"data/{write}") if write in writes_in_use else [f"data/{write}"]
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
-    def read(self, where: PartitionTest = _everything) -> DataFrame:
+    def read(self, where: PartitionTest = everything) -> DataFrame:
         """The rows of all partitions, or of those that pass ``where``; the others are not even listed."""
-        reader = self.spark.read.schema(self.schema).format(self._format).options(**self.options)
-        return reader.load(self.folders(where), basePath=f"{self.path}/data").to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self.folders(where)).to(self.schema)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows`` and leave all stored files as they are."""
         self.replace(rows, lambda _: False, **notes)
 
-    def replace(self, rows: DataFrame, where: PartitionTest = _everything, **notes: object) -> None:
+    def replace(self, rows: DataFrame, where: PartitionTest = everything, **notes: object) -> None:
         """Put ``rows`` in the place of the whole table, or of the partitions that pass ``where``."""
         kept = [folder for folder in self._published["folders"] if not where(_partition_of(folder))]
         if kept and (differing := set(rows.columns) ^ set(self.schema.names)):
             raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
 
         target = f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"
-        writer = rows.write.format(self._format).options(**self.options)
-        writer.save(f"{self.path}/{target}", partitionBy=self._partition_by or None)
+        rows.write.options(**self.options).parquet(f"{self.path}/{target}", partitionBy=self.partition_by or None)
         written = self._partition_folders(target)
-
-        published = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "partition_by": self._partition_by,
-            "folders": kept + written,
-            "notes": {**self.notes, **notes},
-        }
-        self._folder.create_text(_version_file(self.version + 1), json.dumps(published))
-        self.version, self._published = self.version + 1, published
+        schema = rows.schema.toNullable().jsonValue()
+        self._publish({"schema": schema, "partition_by": self.partition_by, "folders": kept + written}, notes)
         _log.info("%s is at version %d: %d folders new, %d kept", self.path, self.version, len(written), len(kept))
 
+    def note(self, **notes: object) -> None:
+        """Publish ``notes`` on a table that exists, and leave its rows as they are."""
+        self._publish(self._published, notes)
+
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
         folders = Counter(tuple(partition.values()) for partition in self.partitions())
@@ -143,11 +137,16 @@ class StoredTable:
             return folders[tuple(partition.values())] > 1
 
         if self.folders(is_scattered):
-            self.replace(self.read(is_scattered).hint("rebalance", *self._partition_by), is_scattered)
+            self.replace(self.read(is_scattered).hint("rebalance", *self.partition_by), is_scattered)
+
+    def _publish(self, content: Mapping[str, object], notes: Mapping[str, object]) -> None:
+        published = {**content, "notes": {**self.notes, **notes}}
+        self._folder.create_text(_version_file(self.version + 1), json.dumps(published))
+        self.version, self._published = self.version + 1, published
 
     def _partition_folders(self, write: str) -> list[str]:
         folders = [write]
-        for _ in self._partition_by:
+        for _ in self.partition_by:
             folders = [f"{parent}/{name}" for parent in folders for name in self._folder.names(parent) if "=" in name]
         return folders
 
