@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, assert_same
 from ticketloom import Tracker
 from ticketloom.session import materialize, shared_folder
-from ticketloom.sources.sharded import ShardedTable
+from ticketloom.sources import reduced
 from ticketloom.sources.stored import StoredTable
 
 
@@ -115,11 +115,25 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster({}))
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    rows, batch = spark.range(-10, 30).withColumn("n", F.lit(1)), spark.range(12, 13).withColumn("n", F.lit(2))
-    ShardedTable(spark, tmp_path, "id", ids_per_shard=10).merge(rows, lambda _: rows)
-    table = ShardedTable(spark, tmp_path, "id")
-    before = set(table.stored.folders())
-    table.merge(batch, lambda stored: stored.join(batch, "id", "left_anti").union(batch))
-    assert len(before) == 4 and len(before & set(table.stored.folders())) == 3
-    assert_rows(table.read(), [(id, 2 if id == 12 else 1) for id in range(-10, 30)])
+def test_a_reduced_table_appends_batches_and_merges_them_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduced, "FAN_IN", 3)
+    folders = []
+    for batch in range(10):
+        table = reduced.ReducedTable(spark, tmp_path, ["id"], [F.sum("n").alias("n")])
+        table.add(spark.range(batch, batch + 2).selectExpr("id", "1L as n"))
+        folders.append(len(table.stored.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(table.read(), [(id, 1 if id in (0, 10) else 2) for id in range(11)])
+    assert_rows(table.read_for(spark.range(9, 20)), [(9, 2), (10, 1)])
+
+
+def test_a_reopened_tracker_sees_new_files_and_keeps_given_tables(spark, tmp_path):
+    def add_ticket(id):
+        spark.range(id, id + 1).write.mode("append").parquet(f"{tmp_path}/ticket.parquet")
+
+    add_ticket(1)
+    opened = Tracker(spark, tmp_path)
+    assert opened.tickets.count() == 1
+    tracker = opened.with_tables(ticket_time=spark.range(5))
+    add_ticket(2)
+    assert (tracker.tickets.count(), tracker.reopened().tickets.count(), tracker.reopened().work.count()) == (1, 2, 5)

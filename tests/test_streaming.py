@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import arrow_table, at, change, ticket, work
+from tests.rows import arrow_table, at, change, ticket, work, write_tables
 from ticketloom import Tracker
 from ticketloom.functions.times import DAY, SECOND, utc_date
 from ticketloom.plans.changes import is_late
@@ -20,6 +21,7 @@ from ticketloom.queries.history import replayed_history_sql
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS
 from ticketloom.streaming.activity import ActivityStream
+from ticketloom.streaming.board import NEW_TICKETS, BoardStream
 from ticketloom.streaming.current_fields import CurrentFieldsStream
 from ticketloom.streaming.deadlines import DeadlineStream
 from ticketloom.streaming.feeds import Feed
@@ -177,3 +179,76 @@ def test_deadlines_fall_due_once_by_the_status_at_that_moment(tracker_of, delive
     job.complete(AS_OF)
     job.complete(AS_OF)
     assert_rows(job.read().select("id", "band"), [*settled, (1, 30)])
+
+
+def test_activity_counts_punctual_changes_in_a_file_that_was_held_up(tracker_of, deliver, tmp_path):
+    job = ActivityStream(tracker_of(), str(tmp_path / "job"))
+    for day in (20, 21, 1, 1):
+        job.follow(deliver([change(1, f"2014-02-{day:02}", "owner", None, None)]))
+    assert_rows(job.read(), [(date(2014, 2, day), "owner", 1, 1, 0) for day in (1, 20, 21)])
+
+
+@pytest.mark.parametrize("job_type", [CurrentFieldsStream, StatusHoursStream, OverspendStream, ActivityStream])
+def test_a_small_batch_on_a_large_table_writes_few_rows(tracker_of, deliver, tmp_path, job_type):
+    def rows(ids, day):
+        if job_type is OverspendStream:
+            return [work(id, day, 3) for id in ids]
+        return [change(id, day, "status", "new", "review") for id in ids]
+
+    def written():
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "job").rglob("part-*.parquet"))
+
+    ids = range(3_000)
+    estimates = [(id, "estimatedhours", "1") for id in ids]
+    tracker = tracker_of(ticket=[ticket(id, "2014-01-01") for id in ids], ticket_custom=estimates)
+    job = job_type(tracker, str(tmp_path / "job"))
+    job.follow(deliver(rows(ids, "2014-02-01"), job.source_table))
+    before = written()
+    job.follow(deliver(rows([7], "2014-02-01 10:00"), job.source_table))
+    assert before >= len(ids) and 0 < written() - before <= 2
+
+
+def test_running_jobs_take_in_a_trial_that_turns_up_between_batches(tracker_of, deliver, tmp_path):
+    first, second = ticket(1, "2014-02-20"), ticket(2, "2014-01-01", status="trial")
+    start = change(2, "2014-01-02", "status", "new", "trial")
+    deliver([start, change(1, "2014-02-22", "comment", None, None)])
+    for day in (24, 26):
+        feed = deliver([change(1, f"2014-02-{day}", "comment", None, None)])
+
+    def run(job_type):
+        class Interleaved(job_type):
+            def apply(self, batch, batch_id):
+                super().apply(batch, batch_id)
+                write_tables(Path(self.tracker.location), ticket=[first, second], ticket_change=[start])
+
+        job = Interleaved(tracker_of(ticket=[first]), str(tmp_path / job_type.__name__))
+        job.follow(feed)
+        return job.read()
+
+    assert_rows(run(DeadlineStream).select("id", "band"), [(2, 15), (2, 25), (2, 30)])
+    assert_rows(run(HistoryStream).groupBy("id", "status").count(), [(1, None, 5), (2, "new", 1), (2, "trial", 54)])
+
+
+@pytest.mark.parametrize("table", ["tallies", "board", "tickets"])
+def test_the_board_follows_two_feeds_through_a_crash(tracker_of, deliver, tmp_path, stop_before_publishing, table):
+    tracker, inbox = tracker_of(closed_statuses=[("task", "done")]), tmp_path / "new"
+    inbox.mkdir()
+
+    def follow(tickets, changes):
+        pq.write_table(arrow_table(NEW_TICKETS, tickets), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        job = BoardStream(tracker, str(tmp_path / "job"))
+        job.follow(Feed(str(inbox)), deliver(changes))
+        return job.read()
+
+    huge, early = (1, "R1", "new", "task", "9" * 300), change(2, "2014-02-03", "status", "review", "done")
+    assert_rows(follow([huge], [early]), [("R1", "new", 1, 1, 1e300)])
+    later = [
+        change(1, "2014-02-04", "remaininghours", None, ".5"),
+        change(1, "2014-02-04", "milestone", "R1", None),
+        change(2, "2014-02-02", "status", "new", "review"),
+        change(3, "2014-02-02", "status", "new", "review"),
+    ]
+    stop_before_publishing(table)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        follow([huge, (2, "R1", "new", "task", "2")], later)
+    assert_rows(follow([], later), [(None, "new", 1, 1, 0.5), ("R1", "done", 1, 0, 2.0)])

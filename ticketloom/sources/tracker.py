@@ -47,11 +47,18 @@ class Tracker:
             raise ValueError(f"not tracker tables: {', '.join(unknown)}")
         self.spark = spark
         self.location = None if location is None else str(location)
-        self._tables = tables
+        self._given = tables
+        self._tables = dict(tables)
 
     def with_tables(self, **tables: DataFrame) -> "Tracker":
         """The same tracker with some tables exchanged."""
-        return Tracker(self.spark, self.location, **{**self._tables, **tables})
+        exchanged = Tracker(self.spark, self.location, **{**self._given, **tables})
+        exchanged._tables = {**self._tables, **tables}
+        return exchanged
+
+    def reopened(self) -> "Tracker":
+        """The tracker with the files that its location holds now. An open table keeps those that it found."""
+        return Tracker(self.spark, self.location, **self._given)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail now, rather than halfway through a job, unless all these tables are there."""

@@ -1,75 +1,71 @@
 """Changes per day and field, counted as they arrive."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAY, floor_div, utc_date
+from ticketloom.functions.times import DAY, utc_date
+from ticketloom.operators.lookup import prefilter
 from ticketloom.plans.changes import is_late
+from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import StreamJob, drain, is_new
+from ticketloom.streaming.feeds import StreamJob, is_new
 
 COUNTS = ("changes", "tickets", "late_changes")
 
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a robot's edits of one
-    ticket on one day would otherwise all go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+_TICKET_DAY = ("day", "field", "ticket")
 
 
 class ActivityStream(StreamJob):
     """Keeps a table of the changes, distinct tickets and late changes per day and field.
 
-    Rows that arrive more than ``max_delay_days`` after their time are left out, which bounds the state.
+    Rows that arrived more than ``max_delay_days`` after their time are left out. All others count,
+    in whatever order their files come: the changes that were counted are kept by day, and a batch
+    is compared with those of its own tickets on the days that it touches.
     """
 
     def __init__(self, tracker: Tracker, folder: str, max_delay_days: int = 7):
         super().__init__(tracker, folder)
         self._max_delay_days = max_delay_days
         self._counts = StoredTable(tracker.spark, f"{folder}/daily_activity")
+        self._seen = StoredTable(tracker.spark, f"{folder}/seen", partition_by=["day"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """One row for each change when it is first seen, and one for a ticket's first change of a field on a day.
-
-        Spark remembers a row until the watermark passes its ``clock``: the arrival for a change,
-        whose copies share it, and the end of the day for a ticket. The watermark follows the slower
-        of the two, so a change dated in the future cannot make Spark forget anything early.
-        """
-        delay = f"{self._max_delay_days + 2} days"
-        counted = rows.where(~is_late(self._max_delay_days * DAY)).withColumn("day", utc_date("time"))
-        arrival, end_of_day = F.timestamp_micros("arrived"), F.timestamp_micros((floor_div("time", DAY) + 1) * DAY)
-        each_change = counted.select("ticket", "field", "day", arrival.alias("clock"), "time", is_late().alias("late"))
-        each_ticket = counted.select("ticket", "field", "day", end_of_day.alias("clock"))
-        changes, tickets = (_thinned(each).withWatermark("clock", delay) for each in (each_change, each_ticket))
-        return changes.unionByName(tickets, allowMissingColumns=True).dropDuplicates()
+        counted = rows.where(~is_late(self._max_delay_days * DAY))
+        return counted.select(utc_date("time").alias("day"), "field", "ticket", "time", is_late().alias("late"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_new(batch_id, self._counts):
-            drain(batch)
+        if not is_new(batch_id, self._seen):
             return
-        counts = batch.selectExpr(
-            "day",
-            "field",
-            "bigint(time is not null) as changes",
-            "bigint(time is null) as tickets",
-            "bigint(late is true) as late_changes",
-        )
-        if self._counts.exists:
-            counts = counts.unionByName(self._counts.read())
-        totals = counts.groupBy("day", "field").agg(*(F.sum(name).alias(name) for name in COUNTS))
-        self._counts.replace(totals, batch_id=batch_id)
+        changes = materialize(batch.distinct())
+        # The counts go first, since they need to know what had been seen before this batch.
+        if is_new(batch_id, self._counts):
+            counts = self._added_counts(changes)
+            if self._counts.exists:
+                counts = counts.unionByName(self._counts.read())
+            totals = counts.groupBy("day", "field").agg(*(F.sum(name).alias(name) for name in COUNTS))
+            self._counts.replace(totals, batch_id=batch_id)
+        self._seen.append(changes.hint("rebalance", "day"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
+
+    def _added_counts(self, changes: DataFrame) -> DataFrame:
+        """What each ticket of the batch adds to the counts of a day and field."""
+        rows = changes.withColumn("new", F.lit(True))
+        if self._seen.exists:
+            days = {str(day) for (day,) in changes.select("day").distinct().collect()}
+            on_those_days = self._seen.read(lambda partition: partition["day"] in days)
+            seen = prefilter(on_those_days, changes.select(*_TICKET_DAY).distinct(), spread_by=["time"])
+            rows = rows.unionByName(seen.withColumn("new", F.lit(False)))
+        return (
+            rows.groupBy(*_TICKET_DAY, "time")
+            .agg(F.every("new").alias("new"), F.every("late").alias("late"))
+            .groupBy(*_TICKET_DAY)
+            .agg(
+                F.expr("count_if(new) as changes"),
+                F.expr("bigint(every(new)) as tickets"),
+                F.expr("count_if(new and late) as late_changes"),
+            )
+            .drop("ticket")
+        )

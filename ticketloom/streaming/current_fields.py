@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.sources.sharded import ShardedTable
+from ticketloom.sources.reduced import ReducedTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, is_new
 
@@ -16,21 +16,16 @@ class CurrentFieldsStream(StreamJob):
 
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
-        self._values = ShardedTable(tracker.spark, f"{folder}/current_fields", "ticket")
+        newest = [F.max_by("value", "changed_at").alias("value"), F.max("changed_at").alias("changed_at")]
+        self._values = ReducedTable(tracker.spark, f"{folder}/current_fields", ["ticket", "field"], newest)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         changes = rows.where("field != 'comment'")
         return changes.selectExpr("ticket", "field", "newvalue as value", "timestamp_micros(time) as changed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(stored: DataFrame | None) -> DataFrame:
-            rows = batch if stored is None else stored.unionByName(batch)
-            return rows.groupBy("ticket", "field").agg(
-                F.max_by("value", "changed_at").alias("value"), F.max("changed_at").alias("changed_at")
-            )
-
         if is_new(batch_id, self._values.stored):
-            self._values.merge(batch, newest, batch_id=batch_id)
+            self._values.add(batch, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._values.read()

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAWN, DAY, SECOND, epoch_seconds, micros
-from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late, join_changes
+from ticketloom.functions.times import DAWN, DAY, SECOND, epoch_day, epoch_seconds, micros
+from ticketloom.operators.lookup import prefilter
+from ticketloom.operators.ranges import IdRanges
+from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late, join_changes, only_tickets
 from ticketloom.plans.trials import BANDS, TRIAL_STATUS, Band
 from ticketloom.session import materialize
 from ticketloom.sources.stored import StoredTable
@@ -18,11 +20,12 @@ from ticketloom.streaming.feeds import StreamJob, feed_clock, is_new
 class DeadlineStream(StreamJob):
     """Settles each deadline once no status change before it can still arrive in time.
 
-    The state is the latest status change before each deadline that is still open, so it covers only
-    the tickets of the last weeks. Deadlines come from the tickets, so quiet ones fall due too.
+    Deadlines come from the tracker's tickets as they are at each batch, so quiet tickets fall due
+    too. Every settled deadline is recorded, with or without a notice. A ticket that turns up late
+    therefore gets the notices that it has missed, and none is raised twice.
 
     ``initial`` holds each ticket's ``id``, ``time`` and ``status`` at creation. By default they are
-    worked out once from the tracker. Nothing is settled from ``as_of`` on, by default now.
+    worked out from the tracker. Nothing is settled from ``as_of`` on, by default now.
     """
 
     def __init__(
@@ -35,54 +38,60 @@ class DeadlineStream(StreamJob):
     ):
         super().__init__(tracker, folder)
         self._as_of = as_of
-        self._initial = materialize(initial_values(tracker, ["status"])) if initial is None else initial
+        self._initial = initial
         self._days = [band.min_days for band in bands]
-        self._pending = StoredTable(tracker.spark, f"{folder}/pending")
-        self._notices = StoredTable(tracker.spark, f"{folder}/notices")
+        self._moves = StoredTable(tracker.spark, f"{folder}/status_changes")
+        self._settled = StoredTable(tracker.spark, f"{folder}/notices", partition_by=["raised"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new(batch_id, self._pending):
-            changes = batch.where((F.col("field") == "status") & ~is_late()).select("ticket", "time", "newvalue")
-            deadlines = self._open_deadlines().selectExpr("id as ticket", "due")
-            pending = (
-                join_changes(changes, deadlines, "ticket", "inner")
-                .where("time <= due")
-                .selectExpr("ticket as id", "due", "struct(time, newvalue as status) as change")
-            )
-            if self._pending.exists:
-                pending = self._pending.read().where(F.col("due") >= self._settled).unionByName(pending)
-            self._pending.replace(pending.groupBy("id", "due").agg(F.max("change").alias("change")), batch_id=batch_id)
+        if is_new(batch_id, self._moves):
+            moves = batch.where((F.col("field") == "status") & ~is_late()).select("ticket", "time", "newvalue")
+            self._moves.append(moves, batch_id=batch_id)
         clock = feed_clock(batch, LATE_AFTER, self._as_of)
         if clock is not None:
             self._settle(clock)
 
     def complete(self, as_of: datetime) -> None:
         """Settle all deadlines before ``as_of``, for when the feed is known to hold nothing more for them."""
+        self.tracker = self.tracker.reopened()
         self._settle(micros(as_of))
 
     def read(self) -> DataFrame:
-        return self._notices.read()
-
-    @property
-    def _settled(self) -> int:
-        return self._notices.notes.get("settled_before", DAWN)
-
-    def _open_deadlines(self) -> DataFrame:
-        return (
-            self._initial.where(F.col("time") >= self._settled - max(self._days) * DAY)
-            .select("id", "time", "status", F.explode(F.lit(self._days)).alias("band"))
-            .withColumn("due", epoch_seconds("time") * SECOND + F.col("band") * DAY)
-            .where(F.col("due") >= self._settled)
-        )
+        notices = self._settled.read(lambda partition: partition["raised"] == "true")
+        return notices.selectExpr("id", "band", "timestamp_micros(due) as due_at", "reporter")
 
     def _settle(self, before: int) -> None:
-        if before <= self._settled:
-            return
-        due = self._open_deadlines().where(F.col("due") < before)
-        if self._pending.exists:
-            changed = due.join(self._pending.read(), ["id", "due"], "left")
-            due = changed.withColumn("status", F.expr("if(change is null, status, change.status)"))
-        notices = due.where(F.col("status") == TRIAL_STATUS).join(self.tracker.tickets.select("id", "reporter"), "id")
-        self._notices.append(
-            notices.selectExpr("id", "band", "timestamp_micros(due) as due_at", "reporter"), settled_before=before
+        """A checksum of each day's deadlines tells which days have new ones, so the others are not joined."""
+        before = max(before, self._settled.notes.get("settled_before", DAWN))
+        passed = (
+            (self.tracker.tickets if self._initial is None else self._initial)
+            .select("id", "time", F.explode(F.lit(self._days)).alias("band"))
+            .select("id", "band", (epoch_seconds("time") * SECOND + F.col("band") * DAY).alias("due"))
+            .where(F.col("due") < before)
+            .withColumn("day", epoch_day("due"))
         )
+        by_day = passed.groupBy("day").agg(F.bit_xor(F.xxhash64("id", "band")))
+        checksums, known = {str(day): own for day, own in by_day.collect()}, self._settled.notes.get("checksums", {})
+        is_changed = F.col("day").isin([int(day) for day in checksums if checksums[day] != known.get(day)])
+        due = passed.where(is_changed)
+        if self._settled.exists:
+            due = due.join(self._settled.read().where(is_changed), ["id", "band"], "left_anti")
+        self._settled.append(self._judged(materialize(due)), settled_before=before, checksums=checksums)
+
+    def _judged(self, due: DataFrame) -> DataFrame:
+        """Add the ``reporter``, and whether the ticket was on trial at its deadline, so that a notice is ``raised``."""
+        ids, ranges = due.select("id").distinct(), IdRanges.around(due)
+        tracker = only_tickets(self.tracker, ids, ["ticket_change"] if self._initial is None else [], ranges)
+        initial = initial_values(tracker, ["status"]) if self._initial is None else prefilter(self._initial, ids)
+        rows = due.join(initial.select("id", "status"), "id").join(tracker.tickets.select("id", "reporter"), "id")
+        if self._moves.exists:
+            moves, deadlines = self._moves.read().where(ranges.hold("ticket")), due.selectExpr("id as ticket", "due")
+            latest = (
+                join_changes(moves, deadlines, "ticket", "inner")
+                .where("time <= due")
+                .groupBy(F.col("ticket").alias("id"), "due")
+                .agg(F.expr("max(struct(time, newvalue)) as move"))
+            )
+            status = F.expr("if(move is null, status, move.newvalue)")
+            rows = rows.join(latest, ["id", "due"], "left").withColumn("status", status)
+        return rows.select(*due.columns, "reporter", F.col("status").eqNullSafe(TRIAL_STATUS).alias("raised"))

@@ -1,6 +1,7 @@
 """Folders of arriving files, and what all jobs that follow one have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -39,12 +40,25 @@ class StreamJob(ABC):
         self.tracker = tracker
         self.folder = folder
 
-    def follow(self, feed: Feed) -> None:
-        """Apply the files of ``feed`` that this job has not seen yet."""
-        reader = self.tracker.spark.readStream.schema(SCHEMAS[self.source_table])
-        rows = reader.options(maxFilesPerTrigger=feed.files_per_batch, recursiveFileLookup=True).parquet(feed.path)
-        trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+    @property
+    def feed_schemas(self) -> Sequence[str]:
+        """The columns of the files in each feed that the job follows."""
+        return [SCHEMAS[self.source_table]]
+
+    def follow(self, *feeds: Feed) -> None:
+        """Apply the files of ``feeds`` that this job has not seen yet. Each batch sees the tracker as it is then."""
+
+        def rows_of(feed: Feed, schema: str) -> DataFrame:
+            reader = self.tracker.spark.readStream.schema(schema)
+            return reader.options(maxFilesPerTrigger=feed.files_per_batch, recursiveFileLookup=True).parquet(feed.path)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.tracker = self.tracker.reopened()
+            self.apply(batch, batch_id)
+
+        rows = self.prepare(*(rows_of(*each) for each in zip(feeds, self.feed_schemas, strict=True)))
+        trigger = {"processingTime": feeds[0].interval} if feeds[0].interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -65,11 +79,6 @@ def is_new(batch_id: int, table: StoredTable) -> bool:
     return batch_id > table.notes.get("batch_id", -1)
 
 
-def drain(batch: DataFrame) -> None:
-    """Compute every row of a stateful stream's batch, without which Spark would not commit the state."""
-    batch.write.format("noop").mode("append").save()
-
-
 def feed_clock(batch: DataFrame, delay: int, as_of: datetime | None) -> int | None:
     """The epoch time ``delay`` before the batch's last arrival; None for an empty batch.
 

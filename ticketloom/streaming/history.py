@@ -26,7 +26,8 @@ class HistoryStream(StreamJob):
     never applied; they are kept in :attr:`late` for :meth:`HistoryTable.repair`.
 
     ``initial`` holds each ticket's ``id``, ``time`` and values at creation. By default they are
-    worked out once from the tracker. No day is written that is not over at ``as_of``, by default now.
+    worked out from the tracker whenever a day is written, so a ticket that turns up later gets all
+    its days then. No day is written that is not over at ``as_of``, by default now.
     """
 
     def __init__(
@@ -39,7 +40,7 @@ class HistoryStream(StreamJob):
     ):
         super().__init__(tracker, folder)
         self._as_of = as_of
-        self._initial = materialize(initial_values(tracker, layout.fields)) if initial is None else initial
+        self._initial = initial
         self._landed = StoredTable(tracker.spark, f"{folder}/changes", partition_by=["delivery"])
         self.history = HistoryTable(tracker.spark, f"{folder}/history", layout)
 
@@ -59,13 +60,14 @@ class HistoryStream(StreamJob):
 
     def complete(self, as_of: datetime) -> None:
         """Write all days before ``as_of``, for when the feed is known to hold nothing more for them."""
-        changes = self._changes("on_time")
-        if not self.history.capture(self.tracker.with_tables(ticket_change=changes), as_of, initial=self._initial):
+        tracker, changes = self.tracker.reopened(), self._changes("on_time")
+        initial = initial_values(tracker, self.history.layout.fields) if self._initial is None else self._initial
+        if not self.history.capture(tracker.with_tables(ticket_change=changes), as_of, initial=initial):
             return
         # Keep only what the snapshot does not hold yet: newer changes, and those of tickets yet to start.
         is_written = F.col("time") < day_end(last_finished_day(as_of))
         written = changes.where(is_written)
-        started = self._initial.where(is_written).selectExpr("id as ticket")
+        started = initial.where(is_written).selectExpr("id as ticket")
         unstarted = materialize(written.select("ticket").distinct().join(started, "ticket", "left_anti"))
         waiting = join_changes(written, unstarted, "ticket", "left_semi")
         kept = waiting.unionByName(changes.where(~is_written)).withColumn("delivery", F.lit("on_time"))

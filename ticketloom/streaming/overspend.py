@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.parsing import plain_number
 from ticketloom.functions.times import SECONDS_PER_HOUR
+from ticketloom.plans.changes import only_tickets
 from ticketloom.plans.worklog import work_totals
-from ticketloom.sources.sharded import ShardedTable
+from ticketloom.session import materialize
+from ticketloom.sources.reduced import ReducedTable
 from ticketloom.sources.tracker import Tracker
-from ticketloom.streaming.feeds import StreamJob, drain, is_new
+from ticketloom.streaming.feeds import StreamJob, is_new
 
 
 class OverspendStream(StreamJob):
     """Adds, updates and withdraws alerts as work entries arrive.
 
-    Spark keeps one running total per ticket and hands over those that a batch changed.
+    Spark keeps one running total per ticket and hands over those that a batch changed. Each of
+    them gets a new verdict, with or without an alert, and a ticket's latest verdict holds.
     """
 
     source_table = "ticket_time"
@@ -22,35 +25,30 @@ class OverspendStream(StreamJob):
 
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
-        self._alerts = ShardedTable(tracker.spark, f"{folder}/overspend_alerts", "id")
+        latest = [F.max_by("alert", "batch").alias("alert"), F.max("batch").alias("batch")]
+        self._verdicts = ReducedTable(tracker.spark, f"{folder}/overspend_alerts", ["id"], latest)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return work_totals(rows, "ticket").withColumnRenamed("ticket", "id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def revised(stored: DataFrame | None) -> DataFrame:
-            alerts = self._overspent(batch)
-            return alerts if stored is None else stored.join(batch, "id", "left_anti").unionByName(alerts)
-
-        try:
-            drain(batch.persist())
-            if is_new(batch_id, self._alerts.stored):
-                self._alerts.merge(batch, revised, batch_id=batch_id)
-        finally:
-            batch.unpersist()
+        # Spark commits its totals only once the whole batch is computed, even if it was applied before.
+        totals = materialize(batch)
+        if is_new(batch_id, self._verdicts.stored):
+            verdicts = self._judged(totals).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            self._verdicts.add(verdicts, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._verdicts.read().where("alert is not null").select("id", "alert.*")
 
-    def _overspent(self, totals: DataFrame) -> DataFrame:
-        estimates = self.tracker.custom.where("name = 'estimatedhours'").select(
+    def _judged(self, totals: DataFrame) -> DataFrame:
+        touched = only_tickets(self.tracker, totals, ["ticket_custom"])
+        estimates = touched.custom.where("name = 'estimatedhours'").select(
             F.col("ticket").alias("id"), plain_number("value").alias("estimatedhours")
         )
+        alert = "struct(owner, estimatedhours, logged_hours, logged_hours - estimatedhours as overspend, entries)"
         return (
-            totals.join(estimates, "id")
+            totals.join(touched.tickets.join(estimates, "id"), "id", "left")
             .withColumn("logged_hours", F.col("seconds_worked") / SECONDS_PER_HOUR)
-            .where("estimatedhours > 0 and logged_hours > estimatedhours")
-            .join(self.tracker.tickets, "id")
-            .withColumn("overspend", F.expr("logged_hours - estimatedhours"))
-            .select("id", "owner", "estimatedhours", "logged_hours", "overspend", "entries")
+            .selectExpr("id", f"if(estimatedhours > 0 and logged_hours > estimatedhours, {alert}, null) as alert")
         )

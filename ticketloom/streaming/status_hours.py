@@ -2,17 +2,18 @@
 
 A late change splits a stay that was already counted. To correct that without going through a
 ticket's whole past, a ledger records each stay with its start, and again whenever the start moves.
-A batch reads only the ledger rows from its own earliest change on, and the totals are moved by the
-differences.
+A batch reads only the ledger rows of its own tickets from its earliest change on, and appends the
+differences to the totals.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, DAY, MILLIS_PER_HOUR, epoch_millis, floor_div
-from ticketloom.operators.lookup import lookup
+from ticketloom.operators.lookup import lookup, prefilter
 from ticketloom.operators.timeline import with_previous
-from ticketloom.sources.sharded import ShardedTable
+from ticketloom.session import materialize
+from ticketloom.sources.reduced import ReducedTable
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, is_new
@@ -27,7 +28,8 @@ class StatusHoursStream(StreamJob):
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
         self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["period"])
-        self._totals = ShardedTable(tracker.spark, f"{folder}/status_hours", "ticket")
+        sums = [F.sum("visits").alias("visits"), F.sum("millis").alias("millis"), F.max("time").alias("time")]
+        self._totals = ReducedTable(tracker.spark, f"{folder}/status_hours", ["ticket", "status"], sums)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where("field = 'status'").selectExpr("ticket", "time", "oldvalue as status")
@@ -41,15 +43,7 @@ class StatusHoursStream(StreamJob):
             return
 
         revisions = self._ledger_from(self._ledger.notes["horizon"]).where(F.col("batch") == batch_id)
-        revisions = revisions.select("ticket", "status", "visits", "millis", "time")
-
-        def moved(stored: DataFrame | None) -> DataFrame:
-            rows = revisions if stored is None else stored.unionByName(revisions)
-            return rows.groupBy("ticket", "status").agg(
-                F.sum("visits").alias("visits"), F.sum("millis").alias("millis"), F.max("time").alias("time")
-            )
-
-        self._totals.merge(revisions, moved, batch_id=batch_id)
+        self._totals.add(revisions.select("ticket", "status", "visits", "millis", "time"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr("ticket", "status", "visits", f"millis / {MILLIS_PER_HOUR} as hours")
@@ -58,31 +52,31 @@ class StatusHoursStream(StreamJob):
         recent = self._ledger.read(lambda partition: int(partition["period"]) >= horizon // LEDGER_PERIOD)
         return recent.where(F.col("time") >= horizon)
 
-    def _timeline(self, batch: DataFrame, horizon: int) -> DataFrame:
+    def _timeline(self, batch: DataFrame, touched: DataFrame, horizon: int) -> DataFrame:
         """The batch's changes among the known ones from its earliest, ``horizon``, on; one row per ticket and time.
 
         Rows that are not ``open`` stand for older changes and only mark where the next stay begins.
         """
         points = batch.selectExpr("*", "true as open", "false as counted", "bigint(null) as counted_from")
         if self._ledger.exists:
-            known = self._ledger_from(horizon).selectExpr(
+            known = prefilter(self._ledger_from(horizon), touched, spread_by=["time"]).selectExpr(
                 "ticket",
                 """stack(2, time, status, true, true, began, began, null, false, true, null)
                    as (time, status, open, counted, counted_from)""",
             )
-            touched = batch.select("ticket").distinct()
-            latest = self._totals.read_near(batch).join(touched, "ticket", "left_semi").select("ticket", "time")
+            latest = self._totals.read_for(touched).select("ticket", "time")
             points = known.where("time is not null").unionByName(points).unionByName(latest, allowMissingColumns=True)
         columns = ("status", "open", "counted", "counted_from")
         return points.groupBy("ticket", "time").agg(*(F.max(name).alias(name) for name in columns))
 
     def _revisions(self, batch: DataFrame, horizon: int) -> DataFrame:
         """The stays that the batch adds or shortens, each with its effect on the totals."""
-        stays = with_previous(self._timeline(batch, horizon), ["ticket"], "time", "began")
+        touched = materialize(batch.select("ticket").distinct())
+        stays = with_previous(self._timeline(batch, touched, horizon), ["ticket"], "time", "began")
         revised = stays.where("open and (not counted or began is distinct from counted_from)")
-        created = self.tracker.tickets.selectExpr("id as ticket", "time as created")
+        created = prefilter(self.tracker.tickets.selectExpr("id as ticket", "time as created"), touched)
         was_counted_from = F.expr("if(counted, coalesce(counted_from, created), time)")
-        return lookup(revised, created, ["ticket"], "inner", spread_by=["time"]).select(
+        return lookup(revised, created, ["ticket"], "inner", spread_by=["time"], sized_as=touched).select(
             *("ticket", "time", "status", "began"),
             F.expr("bigint(not counted) as visits"),
             (epoch_millis(was_counted_from) - epoch_millis(F.coalesce("began", "created"))).alias("millis"),
