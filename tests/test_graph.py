@@ -39,6 +39,16 @@ GRAPHS = {
         *_chain([30, 31, 21]),
         *_chain([31, *range(40, 45)]),
     ],
+    "rings with chords and uneven trees": [
+        *_chain([1, 2, 3, 4, 1]),
+        *_chain([2, 10, 11, 12, 13]),
+        *_chain([3, 20, 21, 22]),
+        *_chain([1, 30, 31, 1]),
+        *_chain([4, 40, 41, 42, 40]),
+        *_chain([50, 51, 52, 53, 54, 55]),
+        *_chain([56, 57, 54]),
+        (58, 57),
+    ],
     "long chain": _chain(random.Random(0).sample(range(200), 200)),
 }
 each_graph = pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
@@ -98,3 +108,35 @@ def test_a_deep_and_wide_tree_is_summed_without_pairs(spark, no_broadcasts, monk
     totals = graph.descendant_totals(links, spark.range(9_000).selectExpr("id", "2L as two"))
     assert_rows(totals, [(id, 8_999 - id, 501 - id, 2 * (9_000 - id)) for id in range(501)])
     assert max(rows.count() for rows in stored) == 9_000
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of each table that a walk stores."""
+    sizes = []
+
+    def store(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", store)
+    return sizes
+
+
+def test_a_long_chain_to_a_shared_node_and_a_long_ring_stay_linear(spark, stored_rows):
+    n, ring = 20_000, range(100_000, 120_000)
+    links = [*_chain(range(n + 1)), (-1, n), *_chain([*ring, ring[0]])]
+    values = spark.range(-1, ring.stop).selectExpr("id", "1L as one")
+    totals = graph.descendant_totals(materialize(spark.createDataFrame(arrow_table(LINKS, links))), values)
+    on_chain = [(id, n - id, n - id, n - id + 1) for id in range(n)]
+    assert_rows(totals, [(-1, 1, 1, 2), *on_chain, *((id, n - 1, n - 1, n) for id in ring)])
+    assert max(stored_rows) <= 2 * len(links) + 2
+
+
+def test_a_ladder_of_blockers_writes_only_what_each_pass_improves(spark, stored_rows):
+    rungs = 8
+    links = [(2 * rung + side, 2 * rung + 2 + other) for rung in range(rungs) for side in (0, 1) for other in (0, 1)]
+    found = graph.nearest_roots(spark.createDataFrame(arrow_table(LINKS, links)))
+    assert_rows(found, [(id, id // 2, 0) for id in range(2, 2 * rungs + 2)])
+    assert stored_rows[-rungs - 1 :] == [2] * rungs + [0]

@@ -7,10 +7,10 @@ stored in the shared folder, and every join is safe for a node that has most of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.lookup import join_many, lookup
+from ticketloom.operators.lookup import join_many, lookup, prefilter
 from ticketloom.session import materialize
 
 
@@ -38,147 +38,197 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """Rows of (source, destination, distance) for each other node that a node leads to, by the fewest links.
+    """Rows of (source, destination, distance) for each other node that a node leads to, by the shortest route.
 
-    Knowing all distances up to n, a pass appends them to the routes of exactly n links and so finds
-    all distances up to 2n. The result has a row per ancestor and descendant, so for sums use
-    :func:`descendant_totals`, which first folds away all that it can.
+    A link is as long as its ``distance``, or 1 without that column. Knowing the best routes of up to
+    n links, a pass appends them to those of exactly n links and so finds all of up to 2n. The result
+    has a row per ancestor and descendant, so for sums use :func:`descendant_totals`.
     """
-    routes = materialize(links.withColumn("distance", F.lit(1)))
-    known = 1
-    while not routes.where(F.col("distance") == known).isEmpty():
-        longest = routes.where(F.col("distance") == known).selectExpr("source as start", "destination as source")
-        longer = join_many(routes, longest, ["source"]).selectExpr(
-            "start as source", "destination", f"distance + {known} as distance"
+    lengths = links if "distance" in links.columns else links.withColumn("distance", F.lit(1))
+    routes, known = materialize(lengths.withColumn("hops", F.lit(1))), 1
+    while not (longest := routes.where(F.col("hops") == known)).isEmpty():
+        starts = longest.selectExpr("source as start", "destination as source", "distance as lead")
+        longer = join_many(routes, starts, ["source"]).selectExpr(
+            "start as source", "destination", "lead + distance as distance", f"hops + {known} as hops"
         )
         routes = materialize(
             routes.unionByName(longer.where("source != destination"))
             .groupBy("source", "destination")
-            .agg(F.min("distance").alias("distance"))
+            .agg(F.expr("min(struct(distance, hops)) as best"))
+            .select("source", "destination", "best.*")
         )
         known *= 2
-    return routes
+    return routes.drop("hops")
 
 
-def _added_up(amounts: Sequence[str]) -> list[Column]:
-    """Merges the totals of sets of nodes that do not overlap."""
-    return [F.max("depth").alias("depth"), *(F.sum(name).alias(name) for name in amounts)]
+def _parents(links: DataFrame) -> DataFrame:
+    """Stored rows of (id, ways_in, parent) for every node. Only a node with a single way in has a parent."""
+    ends = links.selectExpr("stack(2, destination, source, source, null) as (id, parent)")
+    single = F.expr("if(count(parent) = 1, max(parent), null) as parent")
+    return materialize(ends.groupBy("id").agg(F.count("parent").alias("ways_in"), single))
 
 
-def _subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Total up each node's subtree under the pointers in ``parent``, with one row per node throughout.
+def _climb(steps: DataFrame) -> DataFrame:
+    """Follow stored rows of (id, parent, beside) upwards, four times as far in each pass.
 
-    In each pass a node hands its totals to the ancestor it points at and then points twice as far.
-    A subtree is ``tangled`` if any of its nodes is, or if it closes into a ring; its totals then
-    mean nothing.
+    Each id gets the ``top`` at which its way ends, its ``level`` below that, and as ``beside`` the
+    greatest of the values on its way, each plus the level of its parent. A way that runs into a
+    ring is ``endless``; on the ring itself, ``lowest`` is then the ring's smallest node.
+    """
+    state = steps.selectExpr("id", "parent as top", "1L as level", "beside", "parent as lowest", "true as endless")
+    progress, before = None, None
+    # Every pass ends more ways, until only the endless ones are left and have seen their whole ring.
+    while progress is None or (progress.ways and progress != before):
+        above, climbed = state.selectExpr("id as top", "struct(top, level, beside, lowest) as above"), state
+        for _ in range(3):
+            climbed = lookup(climbed, above, ["top"], "left", spread_by=["id"], counted_in=state).selectExpr(
+                "id",
+                "coalesce(above.top, top) as top",
+                "level + coalesce(above.level, 0) as level",
+                "greatest(beside + coalesce(above.level, 0), above.beside) as beside",
+                "least(lowest, above.lowest) as lowest",
+                "above is not null as endless",
+            )
+        state = materialize(climbed)
+        open_ways = state.where("endless").selectExpr("count(*) as ways", "sum(cast(lowest as decimal(38)))")
+        progress, before = open_ways.first(), progress
+    return state
+
+
+def _tree_totals(trees: DataFrame, exits: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Sum up a forest of (id, parent, amounts) whose nodes have ``exits`` of (id, junction).
+
+    A node's row without a junction has the totals and the ``height`` of its subtree, and its ``root``.
+    Its other rows have the least ``distance`` to each junction that the subtree has an exit to. In
+    each pass a node hands its rows to the ancestor that it points at and then points twice as far.
     """
-    carried = ["tangled", *amounts]
-    state, reach, open_before = nodes.withColumn("ancestor", F.col("parent")), 1, None
-    # Fewer nodes are pointed at after every pass, until only those on rings are left.
-    while (open_nodes := state.agg(F.count_distinct("ancestor")).first()[0]) not in (0, open_before):
-        pointers = state.where("ancestor is not null")
-        onward = pointers.selectExpr("id as ancestor", "ancestor as further")
-        kept = lookup(state, onward, ["ancestor"], "left", spread_by=["id"]).selectExpr(
-            "id", "parent", "further as ancestor", "depth", *carried
+    own = trees.selectExpr("*", "parent as ancestor", "coalesce(parent, id) as root", "0L as height")
+    state = materialize(own.unionByName(exits.selectExpr("*", "1L as distance"), allowMissingColumns=True))
+    reach = 1
+    while not (pointers := state.where("ancestor is not null").select("id", "ancestor")).isEmpty():
+        above = state.where("junction is null").selectExpr("id as ancestor", "struct(ancestor, root) as above")
+        kept = lookup(state, above, ["ancestor"], "left", spread_by=["id", "junction"]).withColumns(
+            {"ancestor": F.col("above.ancestor"), "root": F.coalesce("above.root", "root")}
+        )
+        pointing = lookup(state.drop("ancestor"), pointers, ["id"], "inner", spread_by=["junction"])
+        handed_up = pointing.selectExpr(
+            "ancestor as id", "junction", f"height + {reach} as height", f"distance + {reach} as distance", *amounts
         )
-        handed_up = pointers.selectExpr("ancestor as id", f"depth + {reach} as depth", *carried)
         state = materialize(
             kept.unionByName(handed_up, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(*(F.max(name).alias(name) for name in ("parent", "ancestor", "tangled")), *_added_up(amounts))
+            .groupBy("id", "junction")
+            .agg(
+                *(F.max(name).alias(name) for name in ("parent", "ancestor", "root", "height")),
+                F.min("distance").alias("distance"),
+                *(F.sum(name).alias(name) for name in amounts),
+            )
         )
-        reach, open_before = reach * 2, open_nodes
-    on_rings = state.where("ancestor is not null").selectExpr("ancestor as id", "true as on_ring").distinct()
-    return state.join(on_rings, "id", "left").selectExpr(
-        "id", "parent", "tangled or on_ring is true as tangled", "depth", *amounts
+        reach *= 2
+    return state
+
+
+def _farthest_outside(subtrees: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of (id, beside): the deepest level in a node's tree outside its own subtree.
+
+    With each node, ``ids`` must hold all its ancestors but the root.
+    """
+    nodes = subtrees.join(ids, "id", "left_semi")
+    siblings = prefilter(subtrees, nodes.select("parent").distinct(), spread_by=["id"])
+    two_tallest = (
+        siblings.groupBy("parent", "height")
+        .agg(F.expr("array_repeat(height, int(least(count(*), 2))) as heights"))
+        .groupBy("parent")
+        .agg(F.expr("slice(sort_array(flatten(collect_list(heights)), false), 1, 2) as tallest"))
+    )
+    beside = "coalesce(get(tallest, int(height = tallest[0])) + 1, 0) as beside"
+    steps = lookup(nodes, two_tallest, ["parent"], "inner", spread_by=["id"], sized_as=subtrees)
+    return _climb(materialize(steps.selectExpr("id", "parent", beside))).select("id", "beside")
+
+
+def _reached_trees(subtrees: DataFrame, exits: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Rows of (id, junction, root, depth, amounts) for the tree of each junction that a node reaches."""
+    between = reachable(exits.join(exits.selectExpr("destination as source").distinct(), "source", "left_semi"))
+    first_legs = exits.selectExpr("source as start", "destination as source", "distance as lead")
+    onward = join_many(between, first_legs, ["source"]).selectExpr("start", "destination", "lead + distance")
+    routes = materialize(
+        exits.union(onward)
+        .where("source != destination")
+        .groupBy(F.col("source").alias("id"), F.col("destination").alias("junction"))
+        .agg(F.min("distance").alias("distance"))
+        .join(subtrees.selectExpr("id", "root", "height as own_height"), "id")
     )
+    trees = subtrees.where("parent is null").selectExpr("id as junction", "height", *amounts)
+    reached = lookup(routes, trees, ["junction"], "inner", spread_by=["id"])
+    if not (on_rings := routes.where("junction = root")).isEmpty():
+        # A node on a ring comes back to its own tree, of which its subtree is nearer than by way of the root.
+        outside = _farthest_outside(subtrees, on_rings.select("id"))
+        height = F.expr("if(junction = root, beside, height)")
+        reached = lookup(reached, outside, ["id"], "left", spread_by=["junction"]).withColumn("height", height)
+    return reached.selectExpr("id", "junction", "root", "greatest(distance + height, own_height) as depth", *amounts)
 
 
 def descendant_totals(links: DataFrame, values: DataFrame) -> DataFrame:
     """For each node with descendants: their number, the ``depth`` of the farthest, and sums of ``values``.
 
-    ``values`` has an ``id`` and numbers; the sums cover the node and each descendant once. Most of a
-    hierarchy consists of plain trees, which are summed without pairing any nodes. Only where routes
-    meet again, in a node with several parents or in a ring, must a node know what it reaches, and
-    there each plain tree counts as a part of the node that it hangs from. ``links`` is read several
+    ``values`` has an ``id`` and numbers; the sums cover the node and each descendant once. A
+    *junction* is a node with several parents, or the smallest on a ring that has no such node.
+    Without the links into junctions the graph is a forest, whose trees are summed by doubling. A
+    node's descendants are its subtree and the whole trees of the junctions that it reaches, so it is
+    paired only with those: a chain or a ring of any length stays linear. ``links`` is read several
     times, so store it first.
     """
     sums = [name for name in values.columns if name != "id"]
-    amounts = ["nodes", *sums]
-    ends = links.selectExpr("stack(2, destination, source, source, null) as (id, parent)")
-    parents = ends.groupBy("id").agg(
-        F.expr("count(parent) > 1 as shared"), F.expr("if(count(parent) = 1, max(parent), null) as parent")
+    amounts, parents = ["nodes", *sums], _parents(links)
+    ways = _climb(parents.where("parent is not null").withColumn("beside", F.lit(0)))
+    heads = ways.where("endless and lowest = id").selectExpr("id", "true as is_head")
+    forest = parents.join(heads, "id", "left").selectExpr("id", "if(is_head, null, parent) as parent", "1L as nodes")
+    tops = forest.where("parent is null").selectExpr("id as destination")
+    cut = lookup(links, tops, ["destination"], "left_semi", spread_by=["source"], sized_as=parents)
+    state = _tree_totals(
+        forest.join(values, "id", "left"), cut.selectExpr("source as id", "destination as junction"), amounts
     )
-    shared = parents.where("shared").selectExpr("id as destination")
-    above_shared = lookup(links, shared, ["destination"], "left_semi", spread_by=["source"], sized_as=links)
-    nodes = materialize(
-        parents.join(above_shared.selectExpr("source as id", "true as tangled").distinct(), "id", "left")
-        .join(values, "id", "left")
-        .selectExpr("id", "parent", "tangled is true as tangled", "0 as depth", "1L as nodes", *sums)
-    )
-    subtrees = materialize(_subtree_totals(nodes, amounts))
-    plain = subtrees.where("not tangled")
-
-    # Routes run between parts. A part is a node that is tangled or has no single parent, together
-    # with the plain trees that hang from it.
-    tops = nodes.join(subtrees.where("tangled or parent is null"), "id", "left_semi")
-    hanging = plain.where("parent is not null").selectExpr("parent as id", "depth + 1 as depth", *amounts)
-    parts = materialize(
-        tops.selectExpr("id", "true as has_top", "depth", *amounts)
-        .unionByName(hanging, allowMissingColumns=True)
-        .groupBy(F.col("id").alias("destination"))
-        .agg(F.bool_or("has_top").alias("has_top"), *_added_up(amounts))
-        .where("has_top")
-    )
-    between_parts = lookup(links, parts.select("destination"), ["destination"], "left_semi", spread_by=["source"])
-    routes = reachable(between_parts).unionByName(
-        subtrees.where("tangled").selectExpr("id as source", "id as destination", "0 as distance")
-    )
-    reached = (
-        lookup(routes, parts, ["destination"], "inner", spread_by=["source"])
-        .withColumn("depth", F.col("distance") + F.col("depth"))
-        .groupBy(F.col("source").alias("id"))
-        .agg(*_added_up(amounts))
-    )
-    totals = reached.unionByName(plain.select(*reached.columns)).where("nodes > 1")
-    return totals.selectExpr("id", "nodes - 1 as descendants", "depth", *sums)
+
+    subtrees = state.where("junction is null")
+    exits = state.where("junction != id").selectExpr("id as source", "junction as destination", "distance")
+    parts = subtrees.selectExpr("id", "height as depth", *amounts)
+    if not exits.isEmpty():
+        reached = _reached_trees(subtrees, exits, amounts)
+        parts = parts.join(reached.where("junction = root"), "id", "left_anti").union(reached.select(*parts.columns))
+    totals = parts.groupBy("id").agg(F.max("depth").alias("depth"), *(F.sum(name).alias(name) for name in amounts))
+    return totals.where("nodes > 1").selectExpr("id", "nodes - 1 as descendants", "int(depth) as depth", *sums)
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
     """Rows of (id, distance, root) for each node that a root leads to. A root has no incoming link.
 
-    Of equally near roots the smallest is taken. The walk keeps weighted links and hands distances
-    down them until none improves. A link out of a node that has a single way in is moved past that
-    node, which halves plain chains in each pass. ``links`` is read several times, so store it first.
+    Of equally near roots the smallest is taken. A node with a single way in is as near as the top
+    of its chain, plus its level, so only nodes with several ways in are searched. Each pass follows
+    the links out of those that the last pass improved, and writes only those that it improves.
+    ``links`` is read several times, so store it first.
     """
-    longest_route = links.count()
-    entered = links.selectExpr("destination as source", "true as entered").distinct()
-    routes = materialize(
-        lookup(links, entered, ["source"], "left", spread_by=["destination"]).selectExpr(
-            "source", "destination", "1L as distance", "entered is null as rooted", "entered is null as improved"
-        )
+    parents = _parents(links)
+    chained = _climb(parents.where("parent is not null").withColumn("beside", F.lit(0))).where("not endless")
+    places = chained.select("id", "top", "level").union(parents.where("parent is null").selectExpr("id", "id", "0L"))
+    searched = prefilter(links, parents.where("ways_in > 1").selectExpr("id as destination"), spread_by=["source"])
+    legs = materialize(
+        lookup(searched, places.withColumnRenamed("id", "source"), ["source"], "inner", spread_by=["destination"])
+        .groupBy("top", "destination")
+        .agg(F.expr("min(level) + 1 as length"))
     )
-    nearest = "min(if(rooted, struct(distance, source), null))"
-    while not routes.where("improved").isEmpty():
-        ways_in = routes.groupBy(F.col("destination").alias("source")).agg(
-            F.expr("count(*) = 1 as single"),
-            F.expr("bool_or(rooted) as reached"),
-            F.expr(f"coalesce({nearest}, min(struct(distance, source))) as way"),
-        )
-        steps = lookup(routes, ways_in, ["source"], "left", spread_by=["destination"], sized_as=routes).selectExpr(
-            "destination",
-            """inline(array(
-                 struct(source, distance, rooted, false as improved, single is not true as kept),
-                 struct(way.source as source, distance + way.distance as distance, reached as rooted,
-                        reached as improved, single or reached as kept)))""",
-        )
-        # Keep the best rooted way into each node and the shortest from each other source. A route
-        # longer than all links together only circles a ring.
-        routes = materialize(
-            steps.where(f"kept and source != destination and distance <= {longest_route}")
-            .groupBy("destination", "rooted", F.expr("if(rooted, null, source)"))
-            .agg(F.expr("min(struct(distance, source, improved)) as best"))
-            .select("destination", "rooted", "best.*")
+
+    frontier = materialize(parents.where("ways_in = 0").selectExpr("id as top", "(0L as distance, id as root) as way"))
+    files, found = [], frontier
+    while not frontier.isEmpty():
+        files += frontier.inputFiles()
+        found = links.sparkSession.read.schema(frontier.schema).parquet(*files)
+        offers = (
+            lookup(legs, frontier, ["top"], "inner", spread_by=["destination"])
+            .groupBy(F.col("destination").alias("top"))
+            .agg(F.expr("min((way.distance + length as distance, way.root as root)) as way"))
         )
-    best = routes.where("rooted").groupBy(F.col("destination").alias("id")).agg(F.expr(f"{nearest} as best"))
-    return best.selectExpr("id", "int(best.distance) as distance", "best.source as root")
+        known = found.join(offers, "top", "left_semi").groupBy("top").agg(F.min("way").alias("known"))
+        frontier = materialize(offers.join(known, "top", "left").where("known is null or way < known").drop("known"))
+
+    nearest = found.groupBy("top").agg(F.min("way").alias("way"))
+    placed = lookup(places, nearest, ["top"], "inner", spread_by=["id"])
+    return placed.selectExpr("id", "int(way.distance + level) as distance", "way.root").where("distance > 0")
