@@ -127,20 +127,20 @@ def monthly_bookings(tracker: Tracker, fields: Sequence[str] = ("milestone", "co
 def spent_hours_mismatches(tracker: Tracker, tolerance_seconds: int = 60) -> DataFrame:
     """The tickets whose recorded spent hours and work log differ by more than ``tolerance_seconds``.
 
-    A recorded value too large for 64 bits is listed with null seconds instead of failing the run.
+    A number of seconds that is too large for 64 bits is null, and its ticket is always listed.
     """
-    logged = work_totals(tracker.work, "ticket").withColumnRenamed("ticket", "id")
+    logged = tracker.work.groupBy(F.col("ticket").alias("id")).agg(
+        F.count("*").alias("entries"), F.expr("sum(cast(seconds_worked as decimal(28))) as seconds")
+    )
     return (
         with_hours(tracker.tickets, tracker, ["totalhours"])
         .join(logged, "id", "left")
-        .fillna(0, ["entries", "seconds_worked"])
-        .withColumn("recorded", F.round(F.col("totalhours") * SECONDS_PER_HOUR))
-        .where(F.expr("abs(recorded - seconds_worked)") > tolerance_seconds)
         .selectExpr(
             "id",
-            "try_cast(recorded as bigint) as recorded_seconds",
-            "seconds_worked as logged_seconds",
-            "entries",
-            "try_subtract(try_cast(recorded as bigint), seconds_worked) as difference_seconds",
+            f"try_cast(round(totalhours * {SECONDS_PER_HOUR}) as bigint) as recorded_seconds",
+            "try_cast(coalesce(seconds, 0) as bigint) as logged_seconds",
+            "coalesce(entries, 0) as entries",
         )
+        .withColumn("difference_seconds", F.try_subtract("recorded_seconds", "logged_seconds"))
+        .where(f"(difference_seconds between {-tolerance_seconds} and {tolerance_seconds}) is not true")
     )
