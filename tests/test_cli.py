@@ -1,6 +1,7 @@
 """The command line, from arguments to stored rows."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -94,8 +95,9 @@ def test_a_history_keeps_the_fields_that_its_first_run_named(spark, run, tmp_pat
 
 def test_a_replaced_export_is_listed_as_unused(run, tmp_path):
     first = run(f"report sheet IN OUT {AS_OF} {PROJECT} --statuses trial")
-    assert run("query keyword_totals IN OUT --format json") != first
-    assert run(f"unused {tmp_path / 'out'}") == first
+    assert run("query keyword_totals IN OUT --format json") == first
+    (unused,) = run(f"unused {tmp_path / 'out'}").split()
+    assert list(Path(unused.removeprefix("file:")).glob("*.csv")) and not list(tmp_path.glob("out/latest/*.csv"))
 
 
 def test_an_outbox_is_compacted(run, tmp_path):
@@ -116,3 +118,17 @@ def test_timesheets_and_streams(spark, run, tracker_of, tmp_path):
     arriving.write.parquet(str(tmp_path / "inbox"))
     run(f"stream current-fields IN OUT --feed {tmp_path / 'inbox'}")
     assert_rows(StoredTable(spark, tmp_path / "out" / "current_fields").read().select("value"), [("ann",)])
+
+    tracker_of(ticket=[ticket(1, "2014-02-26", milestone="R1")]).tickets.write.parquet(str(tmp_path / "new"))
+    run(f"stream-board {tmp_path / 'new'} IN --output {tmp_path / 'live'} --feed {tmp_path / 'inbox'}")
+    assert_rows(StoredTable(spark, tmp_path / "live" / "board").read(), [("R1", None, 1, 1, 0.0)])
+
+
+def test_a_published_history_is_renamed_compacted_and_looked_into(spark, run, tmp_path):
+    history = tmp_path / "out" / "history"
+    assert "cli.history" in run(f"warehouse-publish cli --warehouse {tmp_path / 'out'}")
+    run(f"refresh IN OUT {AS_OF} {PROJECT} --steps history")
+    run(f"history-rename R1=R2 --output {history}")
+    run(f"compact {history}")
+    assert run(f"history-rows {history} --milestone R2 --day 2014-02-27 --isclosed 0").count("R2|") == 1
+    assert_rows(spark.newSession().sql("select milestone from cli.history"), [("R2",)] * 3)

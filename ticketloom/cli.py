@@ -31,11 +31,13 @@ from ticketloom.queries.catalog import named_queries
 from ticketloom.session import build_session
 from ticketloom.sources.database import Database
 from ticketloom.sources.delimited import read_lines
-from ticketloom.sources.exports import write_json_blocks, write_sheet
+from ticketloom.sources.exports import Export, write_json_blocks, write_sheet
 from ticketloom.sources.parameters import StoredQuery
+from ticketloom.sources.published import PublishedTable
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS, Tracker
 from ticketloom.streaming.activity import ActivityStream
+from ticketloom.streaming.board import BoardStream
 from ticketloom.streaming.current_fields import CurrentFieldsStream
 from ticketloom.streaming.deadlines import DeadlineStream
 from ticketloom.streaming.feeds import Feed
@@ -87,6 +89,7 @@ def _hierarchy(text: str) -> tuple[str, str]:
 
 SOURCE = _option("--source", "folder with the tracker's tables", required=True)
 OUTPUT = _option("--output", "folder that holds this job's tables", required=True)
+WAREHOUSE = _option("--warehouse", "the --output of refresh", required=True)
 AS_OF = _option("--as-of", "time of the run, UTC unless it has a zone (default: now)", type=datetime.fromisoformat)
 UNTIL = _option("--until", "last day to store (default: the day before --as-of)", type=date.fromisoformat)
 FORCE = _option("--force", "really empty the table", action="store_true")
@@ -101,6 +104,10 @@ LAYOUT = (
     _option("--track", "further fields to keep a history of (default: as stored)", metavar="FIELD", nargs="+"),
     _option("--estimate-before", "first day on which hours were logged (default: as stored)", type=date.fromisoformat),
 )
+FEED = (
+    _option("--feed", "folder in which the files arrive", required=True),
+    _option("--interval", "keep running and look this often, as '1 minute' (default: catch up and end)"),
+)
 RESULT = (
     _option("--output", "store all rows in this folder instead of showing the first"),
     _option("--format", "format of the stored rows", choices=["parquet", "csv", "json"], default="parquet"),
@@ -119,6 +126,11 @@ def _history(spark: SparkSession, args: Namespace) -> HistoryTable:
     return HistoryTable(spark, args.output, HistoryLayout(fields, layout.numbers, cutover))
 
 
+def _stored_table(spark: SparkSession, path: str) -> StoredTable:
+    table = PublishedTable(spark, path)
+    return HistoryTable(spark, path).stored if "layout" in table.notes else table
+
+
 def _print_check(found: HistoryCheck) -> None:
     outcome = "the table was emptied" if found.emptied else "nothing was changed"
     print(f"{found.rows} rows, {found.null_dates} without a snapshot date; {outcome}")
@@ -162,8 +174,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(
     "warehouse-sql",
     _option("text", "SQL over ticket_current, ticket_history, ticket_snapshot, ticket_report and trial_outbox"),
-    _option("--warehouse", "the --output of refresh", required=True),
-    *(PARAMETERS, *RESULT),
+    *(WAREHOUSE, PARAMETERS, *RESULT),
 )
 def _warehouse_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the tables that the nightly run has stored, with text parameters written as :name."""
@@ -172,6 +183,12 @@ def _warehouse_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.text, args=dict(args.set))
 
 
+@_command("warehouse-publish", _option("database", "a database of the catalog, as [CATALOG.]NAME"), WAREHOUSE)
+def _warehouse_publish(spark: SparkSession, args: Namespace) -> None:
+    """Name the view, the history and the snapshots in the catalog; the names follow all later runs."""
+    print(*Warehouse(spark, args.warehouse).publish(args.database), sep="\n")
+
+
 @_command("history-rebuild", SOURCE, OUTPUT, AS_OF, UNTIL, *LAYOUT, _option("--ticket", "only this ticket", type=int))
 def _history_rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the daily history by a replay of the whole log."""
@@ -198,6 +215,26 @@ def _history_repair(spark: SparkSession, args: Namespace) -> None:
     print(f"{corrections.count()} rows corrected")
 
 
+@_command("history-rename", _option("renames", "milestones", metavar="OLD=NEW", nargs="+", type=_parameter), OUTPUT)
+def _history_rename(spark: SparkSession, args: Namespace) -> None:
+    """Carry renamed milestones into the stored history and all later days."""
+    HistoryTable(spark, args.output).rename_milestones(dict(args.renames))
+
+
+@_command(
+    "history-rows",
+    _option("history", "folder of the stored history"),
+    _option("--milestone", "only this milestone"),
+    _option("--ticket", "only this ticket", type=int),
+    _option("--day", "only this day", type=date.fromisoformat),
+    _option("--isclosed", "only open (0) or closed (1) tickets", type=int, choices=[0, 1]),
+    *RESULT,
+)
+def _history_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The stored history rows behind a chart or a cell of a cube."""
+    return HistoryTable(spark, args.history).look_up(args.milestone, args.ticket, args.day, args.isclosed)
+
+
 @_command("history-clean", OUTPUT, FORCE)
 def _history_clean(spark: SparkSession, args: Namespace) -> None:
     """Look for history rows without a date; with --force, empty the table if there are any."""
@@ -249,7 +286,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Export the ticket report, and print the folder with its files."""
     export = export_sheet if args.format == "sheet" else export_xml
     project = Project(args.project, args.url)
-    print(*export(Tracker(spark, args.source), args.output, args.as_of, project, args.statuses).folders())
+    print(export(Tracker(spark, args.source), args.output, args.as_of, project, args.statuses).folder)
 
 
 @_command(
@@ -327,15 +364,20 @@ _STREAMS = {
 @_command(
     "stream",
     _option("job", "what to keep up to date", choices=list(_STREAMS)),
-    _option("--feed", "folder in which the files arrive", required=True),
-    _option("--interval", "keep running and look this often, as '1 minute' (default: catch up and end)"),
-    *(SOURCE, OUTPUT),
+    *(*FEED, SOURCE, OUTPUT),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow arriving change files, or work-log files for 'overspend'."""
     _STREAMS[args.job](Tracker(spark, args.source), args.output).follow(Feed(args.feed, interval=args.interval))
 
 
+@_command("stream-board", _option("tickets", "folder in which new tickets arrive"), *FEED, SOURCE, OUTPUT)
+def _stream_board(spark: SparkSession, args: Namespace) -> None:
+    """Follow new tickets and their changes, and keep the totals by milestone and status."""
+    feeds = (Feed(path, interval=args.interval) for path in (args.tickets, args.feed))
+    BoardStream(Tracker(spark, args.source), args.output).follow(*feeds)
+
+
 @_command("queries")
 def _queries(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries with what each returns."""
@@ -351,17 +393,17 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("compact", _option("table", "folder of a stored table"))
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the many small folders that appends leave in a stored table. Stop the table's job first."""
-    table = StoredTable(spark, args.table)
+    """Merge a stored table's small folders, and fold in a history's corrections. Stop the table's job first."""
+    table = _stored_table(spark, args.table)
     before = len(table.folders())
     table.compact()
     print(f"{before} folders before, {len(table.folders())} now")
 
 
-@_command("unused", _option("table", "folder of a stored table"))
+@_command("unused", _option("table", "folder of a stored table or of an export"))
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a stored table no longer needs."""
-    for folder in StoredTable(spark, args.table).unused_folders():
+    """List the folders that a stored table or an export no longer needs."""
+    for folder in _stored_table(spark, args.table).unused_folders() + Export(spark, args.table).unused_folders():
         print(folder)
 
 
@@ -373,7 +415,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         table.replace(rows)
         print(*table.folders())
     else:
-        print(*(write_sheet if args.format == "csv" else write_json_blocks)(rows, args.output).folders())
+        print((write_sheet if args.format == "csv" else write_json_blocks)(rows, args.output).folder)
 
 
 def _parser() -> argparse.ArgumentParser:
