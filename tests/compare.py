@@ -1,13 +1,18 @@
 """Comparing Spark results with each other and with plain SQL in DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ticketloom.sources.tracker import SCHEMAS
 
+_SHAPE_LINES = Path(__file__).with_name("query_shapes.txt").read_text().splitlines()[1:]
+SHAPES = {name: (key.split(", "), columns) for name, key, columns in (line.split(" | ") for line in _SHAPE_LINES)}
+
 
 def run_sql(folder: str, query: str) -> pa.Table:
     """The result of ``query`` over the tracker tables in ``folder``."""
@@ -55,3 +60,12 @@ def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     found, expected = _table(found), _table(expected)
     assert found.column_names == expected.column_names, f"found {found.column_names}, expected {expected.column_names}"
     assert_rows(found, rows_of(expected))
+
+
+def in_shape(name: str, result: DataFrame) -> pa.Table:
+    """The rows of a ready-made query, having checked its column types and that its key is unique."""
+    key, columns = SHAPES[name]
+    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    rows = result.toArrow()
+    assert len(set(rows_of(rows.select(key)))) == len(rows), f"the key of {name} is not unique"
+    return rows

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, in_shape, run_sql
 from ticketloom.queries import (
     audits,
     authoring,
@@ -39,6 +39,8 @@ DEFINITIONS = {
     history.tracked_changes_extract: history.CHANGES_EXTRACT_SQL,
     history.end_of_day_changes: history.NET_CHANGES_SQL,
     history.first_and_last_edit: history.EDIT_BOUNDS_SQL,
+    history.history_drill_through: history.LOOKED_UP_HISTORY_SQL,
+    history.history_apply_milestone_renames: history.RENAMED_MILESTONES_SQL,
     progress.milestone_burndown: progress.BURNDOWN_SQL,
     progress.burndown_forecast: progress.BURNDOWN_TREND_SQL,
     progress.milestone_burnup: progress.BURNUP_SQL,
@@ -108,6 +110,11 @@ def test_every_query_with_fixed_columns_and_exact_rows_has_a_definition():
     }
 
 
+@pytest.mark.parametrize("name", [name for name, query in named_queries().items() if query not in DEFINITIONS])
+def test_queries_without_a_definition_keep_their_shape(spark, sample, name):
+    assert len(in_shape(name, named_queries()[name](spark, sample)))
+
+
 def test_the_configured_view_has_the_fields_of_the_sample_settings(spark, sample):
     expected = f"""select v.*, due_date, effort, reportfile, requested_id, story_points, support_tier
                    from ({current.CURRENT_VIEW_SQL}) v join ({current.CUSTOM_FIELDS_SQL}) using (id)"""
@@ -116,11 +123,11 @@ def test_the_configured_view_has_the_fields_of_the_sample_settings(spark, sample
 
 @each_query
 def test_on_sample_tables(spark, sample, query):
-    assert_same(query(spark, sample), run_sql(sample, DEFINITIONS[query]))
+    assert_same(in_shape(query.__name__, query(spark, sample)), run_sql(sample, DEFINITIONS[query]))
 
 
 @each_query
 def test_on_messy_tables_with_the_joins_of_a_cluster(spark, messy, no_broadcasts, query):
     expected = run_sql(messy, DEFINITIONS[query])
     assert expected.num_rows > 0
-    assert_same(query(spark, messy), expected)
+    assert_same(in_shape(query.__name__, query(spark, messy)), expected)
