@@ -29,7 +29,8 @@ def test_measures_match_brute_force(spark):
 
 
 def test_each_rule_removes_its_lines_and_no_others(spark):
-    good = [prose(1, 40), "", "Un.", 'He said: "Is it 5% or 6%?"', "The menu was long.", "汉字没有空格。", "Done. 10.0.0.1"]
+    good = [prose(1, 40), "", "Un.", 'He said: "Is it 5% or 6%?"', "The menu was long."]
+    good += ["汉字没有空格。", "Done. 10.0.0.1"]
     navigation, symbols = ["Home | News | Sport | Contact", "» Read more..."], ["BUY!! NOW!! CHEAP!!", "a### b$$$."]
     others = ["We use cookies to improve this site.", "cheap flights hotels deals"]
     docs = documents(spark, [(1, "\n".join([*navigation, *good[:3], *symbols, *good[3:], *others]))])
@@ -72,7 +73,8 @@ def test_the_query_is_exact_and_needs_neither_python_nor_a_shuffle(spark, sample
     expected = [measures(*row) for row in sample_rows]
     failed = [(*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in expected]
     assert_rows(result.select(*MEASURES, "base_failed"), failed)
-    assert result.dtypes[:8] == [(name, "bigint") for name in MEASURES] + [("base_failed", "boolean"), ("kept", "boolean")]
+    assert result.dtypes[:6] == [(name, "bigint") for name in MEASURES]
+    assert result.dtypes[6:8] == [("base_failed", "boolean"), ("kept", "boolean")]
     assert not any(node in plan_of(result) for node in ("Exchange", "Python", "Arrow"))
 
 

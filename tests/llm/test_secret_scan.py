@@ -36,7 +36,7 @@ def candidates(text):
 
 def test_candidates_are_odd_tokens_assigned_values_and_passwords_in_addresses():
     assert candidates("Donaudampfschifffahrt and INTERNATIONALISATION are words, a1b2 is short.") == []
-    assert candidates("(0123456789abcdef01) QUJDREVGR0hJSktMTU5PUA==.") == ["0123456789abcdef01", "QUJDREVGR0hJSktMTU5PUA=="]
+    assert candidates("(0123456789abcdef01) QUJDREVGR0hJSktMTQ==.") == ["0123456789abcdef01", "QUJDREVGR0hJSktMTQ=="]
     assert candidates("DB_PASSWORD: 'made!up' at ftp://ann:not-real@example.org") == ["made!up", "not-real"]
     assert candidates('"api_key" = "made.up.0123456789abcdef"') == ["made.up.0123456789abcdef"]
     assert candidates("key" + " " * 200_000 + "." + "://a:" * 100_000 + "x" * 500_000) == []

@@ -17,7 +17,6 @@ A word is known by 63 bits of its hash, its *key*, and within n-grams by the upp
 
 import json
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Self
