@@ -40,8 +40,8 @@ def test_removals_match_brute_force(spark, no_broadcasts):
 
 
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
-    occurrences = spark.range(1, 161).selectExpr("id as line", "explode(sequence(1L, id * 50)) as site")
-    found = widespread_lines(occurrences.selectExpr("line", "xxhash64(line, site) as site"), 4000).collect()
+    occurrences = spark.range(1, 161).selectExpr("id as line", "explode(sequence(1L, id * 50)) as row_key")
+    found = widespread_lines(occurrences.selectExpr("*", "xxhash64(line, row_key) as site"), 4000).collect()
     assert sorted(row.line for row in found) == list(range(80, 161))
     assert all(row.sites == row.line * 50 for row in found if row.exact)
     assert {row.exact for row in found if row.line < 90} == {True}

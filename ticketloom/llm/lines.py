@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.texts import keyed_texts, let, row_key, unused_name, whole_text, with_text
+from ticketloom.operators.lookup import prefilter
 from ticketloom.session import materialize
 
 SKETCH_BITS = 10
@@ -33,19 +34,17 @@ def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
-    """Rows of (line, sites, exact) for the lines on ``min_sites`` or more. ``occurrences`` is read twice."""
+    """Rows of (line, sites, exact) for the lines on ``min_sites`` or more. Store ``occurrences`` first."""
     estimates = materialize(
         occurrences.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
         .where(F.col("sites") >= math.floor(min_sites * (1 - _DOUBT)))
     )
     is_certain = F.col("sites") > math.ceil(min_sites * (1 + _DOUBT))
-    # Counting pairs first leaves one row of a line that a single site has on every page.
-    pairs = materialize(occurrences.select("line", "site").distinct())
     recounted = (
-        pairs.join(estimates.where(~is_certain), "line", "left_semi")
+        prefilter(occurrences, estimates.where(~is_certain).select("line"), spread_by=["row_key"])
         .groupBy("line")
-        .agg(F.count("site").alias("sites"), F.lit(True).alias("exact"))
+        .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
         .where(F.col("sites") >= min_sites)
     )
     return estimates.where(is_certain).withColumn("exact", F.lit(False)).unionByName(recounted)
