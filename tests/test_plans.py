@@ -71,6 +71,7 @@ def test_spark_splits_the_name_lookup_of_a_service_account(spark):
     someone = "if(id % 9 = 0, string(id), 'robot')"
     tickets = session.range(30_000).selectExpr("id", "'robot' as owner", f"{someone} as reporter")
     users = materialize(session.range(300).selectExpr(f"{someone} as sid", "'name' as name", "'N' as value"))
-    named = with_display_names(tickets, Tracker(session, ticket=tickets, session_attribute=users), ["owner", "reporter"])
+    tracker = Tracker(session, ticket=tickets, session_attribute=users)
+    named = with_display_names(tickets, tracker, ["owner", "reporter"])
     assert {row.owner_name for row in named.collect()} == {"N"}
     assert "skew=true" in plan_of(named)
