@@ -11,7 +11,7 @@ import numpy as np
 
 from ticketloom.llm.arrays import bounds_of, owners
 
-_ROUNDS = 40
+_PASSES = 40
 _SWEEPS = 10
 _TOLERANCE = 1e-3
 _STRONG_EVIDENCE = 5
@@ -85,13 +85,13 @@ def fit_ordinal(
 
     Row i has the distinct ``features[bounds[i]:bounds[i + 1]]``. Its grade has the rank ``ranks[i]``,
     and every rank from 0 to the highest must occur. The penalty keeps most weights at zero, so each
-    round looks at all features once and then works only on those that have or deserve a weight.
+    pass looks at all features once and then works only on those that have or deserve a weight.
     """
     count, rows = int(features.max(initial=-1)) + 1, owners(bounds)
     descent, frequencies, moved = _Descent(ranks, count), np.bincount(features, minlength=count), math.inf
     at_start = (np.bincount(features, values[rows], count) for values in descent.derivatives(slice(None)))
     penalties = penalty * _penalty_factors(*at_start)
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         slopes = np.bincount(features, descent.derivatives(slice(None))[0][rows], count)
         is_active = descent.weights != 0
         deserving = np.flatnonzero(~is_active & (np.abs(slopes) > penalties))
