@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.texts import keyed_texts, let, row_key, unused_name, whole_text, with_text
+from ticketloom.llm.texts import join_back, keyed_texts, let, row_key, unused_name, whole_text, with_text
 from ticketloom.operators.lookup import prefilter
 from ticketloom.session import materialize
 
@@ -71,7 +71,7 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, removed: str) -> DataFr
         .groupBy(F.col("row_key").alias(key))
         .agg(F.sort_array(F.collect_set("number")).alias(removed))
     )
-    marked = docs.withColumn(key, row_key()).join(removals, key, "left").drop(key)
+    marked = join_back(docs.withColumn(key, row_key()), removals, key, "left").drop(key)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(_without_lines(whole_text(), F.col(removed)))
     return with_text(marked, text)
 
