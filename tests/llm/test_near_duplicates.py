@@ -8,9 +8,11 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, assert_columns_kept, documents, edited, odd_rows, prose, words
+from ticketloom.llm import near_duplicates
 from ticketloom.llm.minhash import Similarity, shingle_sets, signatures
 from ticketloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from ticketloom.llm.queries import near_duplicate_groups
+from ticketloom.llm.tasks import map_groups
 
 
 def brute_force(rows):
@@ -52,6 +54,16 @@ def test_components_match_brute_force(spark, no_broadcasts, block_documents):
     assert_rows(find_near_duplicates(documents(spark, rows), block_documents=block_documents), brute_force(rows))
 
 
+def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_all_pairs(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(near_duplicates, "map_groups", lambda rows, *rest: sent.append(rows) or map_groups(rows, *rest))
+    copies = [(number, edited(prose("copy", 200), 1, number)) for number in range(1500)]
+    pages = [(number, f"{prose('template', 104)} {prose(number, 20)}") for number in range(1500, 3000)]
+    found = find_near_duplicates(documents(spark, copies + pages)).select("doc_id", "component_id")
+    assert_rows(found, [(number, 0 if number < 1500 else number) for number in range(3000)])
+    assert sent[0].count() < 20 * 3000 and sent[1].isEmpty()
+
+
 def test_the_filter_keeps_one_of_each_group_and_of_repeated_rows(spark):
     text = prose("copy", 100)
     docs = documents(spark, [*odd_rows(), (3, text), (3, text), (2, edited(text, 1, 1)), (None, text)])

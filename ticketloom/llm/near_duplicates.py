@@ -8,8 +8,9 @@
    not once for each list. Cells are cut into blocks of bounded size, and each task joins a *tile*
    of one or two blocks: it counts collisions and confirms the pairs that pass on their full sets.
 4. A first pass joins each block with itself, which already unites a large group of near copies.
-   A second pass joins whatever is outside a cell's largest group with the whole cell. No pair is
-   left out, and pairs within that group are never formed.
+5. In cells that still hold several groups, documents with too much text of their own to be linked
+   with any other are set aside. A second pass joins the rest of those outside the cell's largest
+   group with the whole cell. No link is lost, and pairs within that group are never formed.
 """
 
 from functools import partial
@@ -57,7 +58,7 @@ def _full_sets(docs: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 
 def _cell_members(originals: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    """Rows of (cell, row_key, prefix, group, load): a document's prefix postings in a cell, and its weight."""
+    """Rows of (cell, row_key, prefix, group, n_shingles, load): a document's postings in a cell, and its weight."""
     postings = originals.select("row_key", F.posexplode("signature")).select(
         "row_key", F.xxhash64("pos", "col").alias("posting")
     )
@@ -73,7 +74,8 @@ def _cell_members(originals: DataFrame, similarity: Similarity, block_documents:
         .select("row_key", F.inline(F.slice("lists", 1, F.size("lists") - skipped)))
         .groupBy("row_key", "cell")
         .agg(F.collect_list("posting").alias("prefix"))
-        .join(originals.select("row_key", F.col("original").alias("group"), load.alias("load")), "row_key")
+        .join(originals.selectExpr("row_key", "original as group", "n_shingles"), "row_key")
+        .withColumn("load", load)
     )
 
 
@@ -95,6 +97,38 @@ def _tiles_within_blocks(members: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that might yet be linked with one of their cell, by an exact bound on the overlap.
+
+    Pages that fill one template with their own text all look alike and yet are no near copies.
+    But a shingle that only one member has is in no overlap. So each is compared with the best that
+    its cell has to offer: for each number of ``shared`` shingles, to within 1%, the smallest set.
+    """
+    unshared = (
+        join_back(sets, members.select("row_key").distinct(), "row_key", "left_semi")
+        .select("row_key", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("row_key").alias("row_key"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("row_key")
+        .count()
+    )
+    shared = F.expr("n_shingles - coalesce(count, 0)")
+    profiles = materialize(members.join(unshared, "row_key", "left").withColumn("shared", shared))
+    offers = materialize(
+        profiles.groupBy("cell", F.ceil(F.log1p("shared") * 100))
+        .agg(F.expr("(max(shared) as shared, min(n_shingles) as n_shingles) as offer"))
+        .groupBy("cell")
+        .agg(F.collect_list("offer").alias("offers"))
+    )
+
+    def could_link(offer: Column) -> Column:
+        common = F.least("shared", offer["shared"])
+        return 100 * common >= similarity.percent * (F.col("n_shingles") + offer["n_shingles"] - common)
+
+    return profiles.join(offers, "cell").where(F.exists("offers", could_link)).drop("offers")
+
+
 def _tiles_between_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block of outsiders with each block from itself on. The largest group's blocks come last."""
     loads = members.groupBy("cell", "group").agg(F.sum("load").alias("load"))
@@ -154,7 +188,11 @@ def _groups(texts: DataFrame, originals: DataFrame, similarity: Similarity, bloc
         .join(groups.withColumnRenamed("id", "group"), "group", "left")
         .withColumn("group", F.coalesce("group_id", "group"))
     )
-    more = _links(_tiles_between_blocks(crowded), sets, similarity)
+    mixed = materialize(crowded.groupBy("cell").agg(F.expr("min(group) < max(group) as mixed")).where("mixed"))
+    if mixed.isEmpty():
+        return groups
+    unsettled = _linkable(crowded.join(mixed, "cell", "left_semi"), sets, similarity)
+    more = _links(_tiles_between_blocks(materialize(unsettled)), sets, similarity)
     return groups if more.isEmpty() else materialize(connected_components(more.union(groups.where("id != group_id"))))
 
 
