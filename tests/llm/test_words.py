@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, words
 from ticketloom.llm.arrays import lists_by_bucket
 from ticketloom.llm.tasks import SLICE_BYTES, map_texts
 from ticketloom.llm.texts import keyed_texts
-from ticketloom.llm.words import RollingHash, Words
+from ticketloom.llm.words import RollingHash, Words, hash_words
 
 
 def spelled(split: Words) -> list[list[str]]:
@@ -27,6 +27,19 @@ def test_words_are_runs_of_anything_but_ascii_space(texts):
     assert spelled(Words.of(pa.array(["cut off", *texts]).slice(1))) == [words(text) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("a\x00é", min_size=1, max_size=20), min_size=1))
+def test_a_hash_depends_on_all_of_its_word_and_on_no_neighbour(spellings):
+    hashes = hash_words(pa.array(["cut off", *spellings]).slice(1)).tolist()
+    assert hashes == [hash_words(pa.array([word]))[0] for word in spellings]
+    assert len(set(hashes)) == len(set(spellings))
+
+
+def test_the_upper_half_of_hashes_collides_no_more_than_by_chance():
+    hashes = hash_words(pa.array([f"number-{number}" for number in range(1_000_000)]))
+    assert 80 < len(hashes) - len(np.unique(hashes >> 32)) < 160
+
+
 def test_terms_drop_case_and_punctuation_and_split_unspaced_scripts():
     texts = pa.array(["Don't PANIC, Émile-2!", "...", "汉字ok"])
     assert spelled(Words.terms_of(texts)) == [["don", "t", "panic", "émile", "2"], [], ["汉", "字", "ok"]]

@@ -31,7 +31,7 @@ from ticketloom.llm.arrays import lists_by_bucket, owners
 from ticketloom.llm.ngram_trie import ID_BITS, TrieShard, is_mounted, open_shard
 from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts, shuffle_partitions
 from ticketloom.llm.texts import keyed_texts
-from ticketloom.llm.words import Words
+from ticketloom.llm.words import hash_words, split_words
 from ticketloom.session import materialize, scratch_folder
 from ticketloom.sources.files import Folder
 
@@ -83,9 +83,9 @@ def _names(length: int) -> list[str]:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and keys of each text's tokens. No word has the id of the end mark."""
-    words = Words.of(pc.ascii_lower(texts))
-    keys = np.clip((words.distinct_hashes >> 1).view(np.int64), 1 << _KEY_TO_ID, 2**63 - 2)
-    return words.bounds + np.arange(len(words.bounds)), np.insert(keys[words.codes], words.bounds[1:], _END)
+    bounds, words = split_words(pc.ascii_lower(texts))
+    keys = np.clip((hash_words(words) >> 1).view(np.int64), 1 << _KEY_TO_ID, 2**63 - 2)
+    return bounds + np.arange(len(bounds)), np.insert(keys, bounds[1:], _END)
 
 
 def _grams(keys: np.ndarray, length: int) -> dict[str, np.ndarray]:

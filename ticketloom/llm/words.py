@@ -7,7 +7,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from ticketloom.llm.arrays import bounds_of, ranges, take_lists
 
@@ -15,6 +14,43 @@ _NOT_IN_TERMS = r"[^\pL\pM\pN]+"
 # Scripts that are written without spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Permute unsigned 64-bit numbers in place so that every bit depends on all, as SplitMix64 does."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The bounds and the words of each text, split at ASCII white space."""
+    pieces = pc.ascii_split_whitespace(texts)
+    flat = pieces.flatten()
+    is_word = pc.not_equal(pc.binary_length(flat), 0)
+    return bounds_of(is_word.to_numpy(zero_copy_only=False))[pieces.offsets.to_numpy()], flat.filter(is_word)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, computed for all words at once from their bytes, eight at a time."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    words = words.cast(pa.string())
+    _, offsets, content = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+    lengths = np.diff(offsets)
+    blocks = (lengths + 7) >> 3
+    bounds, places = bounds_of(blocks), ranges(np.zeros_like(blocks), blocks)
+    from_each_byte = np.ndarray(content.size, "<u8", content.to_pybytes() + bytes(7), strides=1)
+    values = from_each_byte[np.repeat(offsets[:-1], blocks) + 8 * places]
+    # The last block of a word sheds the bytes that belong to the next.
+    values[bounds[1:] - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
+    values += (places + 1).view(np.uint64) * _GOLDEN_RATIO
+    return _mix(np.diff(np.cumsum(_mix(values))[bounds[1:] - 1], prepend=np.uint64(0)) + lengths.view(np.uint64))
+
 
 @dataclass(frozen=True)
 class Words:
@@ -27,12 +63,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """Split at ASCII white space and change nothing else."""
-        pieces = pc.ascii_split_whitespace(texts)
-        flat = pieces.flatten()
-        is_word = pc.not_equal(pc.binary_length(flat), 0)
-        encoded = flat.filter(is_word).dictionary_encode()
-        words_before = bounds_of(is_word.to_numpy(zero_copy_only=False))
-        return cls(words_before[pieces.offsets.to_numpy()], encoded.indices.to_numpy(), encoded.dictionary)
+        bounds, words = split_words(texts)
+        encoded = words.dictionary_encode()
+        return cls(bounds, encoded.indices.to_numpy(), encoded.dictionary)
 
     @classmethod
     def terms_of(cls, texts: pa.Array) -> Self:
@@ -55,8 +88,7 @@ class Words:
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every slice."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return hash_words(self.distinct)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of each run of ``width`` words that lies within one text."""
@@ -71,7 +103,7 @@ class RollingHash:
     which must be odd. So its cost does not depend on the length of the run.
     """
 
-    def __init__(self, words: Words, base: int = 0x9E3779B97F4A7C15):
+    def __init__(self, words: Words, base: int = _GOLDEN_RATIO):
         size = len(words.codes)
         powers = np.cumprod(np.full(size, base, np.uint64))
         self._inverses = np.cumprod(np.full(size, pow(base, -1, 2**64), np.uint64))
@@ -80,8 +112,4 @@ class RollingHash:
 
     def of(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         """The hashes of the runs, as signed numbers in which every bit depends on every word."""
-        hashes = (self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(32)
-        return hashes.view(np.int64)
+        return _mix((self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
