@@ -17,6 +17,7 @@ A word is known by 63 bits of its hash, its *key*, and within n-grams by the upp
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Self
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import lists_by_bucket, owners
 from ticketloom.llm.ngram_trie import ID_BITS, TrieShard, is_mounted, open_shard
-from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts, shuffle_partitions
+from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_partitions, map_texts, shuffle_partitions
 from ticketloom.llm.texts import keyed_texts
 from ticketloom.llm.words import hash_words, split_words
 from ticketloom.session import materialize, scratch_folder
@@ -99,30 +100,44 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return {"key": keys, "count": counts}
 
 
+def _summed(grams: pa.Table) -> pa.Table:
+    """One row for each distinct n-gram, with the sum of its ``count``, which is the last column."""
+    sums = grams.group_by(grams.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns(grams.column_names)
+
+
 def _count_grams(docs: pa.RecordBatch, length: int, buckets: int) -> Columns:
-    names, grams = _names(length), pa.table(_grams(_tokens(docs["text"])[1], length))
+    names, (_, keys) = _names(length), _tokens(docs["text"])
+    grams = pa.table(_grams(keys, length) | {"count": np.ones(len(keys), np.int32)})
     for inner in names[1:-1]:
         grams = grams.filter(pc.not_equal(grams[inner], _END))
-    counted = grams.group_by(names, use_threads=False).aggregate([([], "count_all")])
-    ids = {name: counted[name].to_numpy() for name in names}
-    spread = reduce(lambda mixed, column: mixed * 1_000_003 + column, ids.values(), np.int64(0)) % buckets
-    return lists_by_bucket(spread, **ids, count=counted["count_all"].to_numpy().astype(np.int32))
+    *ids, counts = (column.to_numpy() for column in _summed(grams).columns)
+    spread = reduce(lambda mixed, column: mixed * 1_000_003 + column, ids, np.int64(0)) % buckets
+    return lists_by_bucket(spread, **dict(zip(names, ids)), count=counts.astype(np.int32))
+
+
+def _total_grams(batches: Iterator[pa.RecordBatch], discount: float) -> Iterator[Columns]:
+    """Add up one bucket's lists, a batch at a time, so that even the commonest n-gram takes a single row."""
+    totals = None
+    for batch in batches:
+        grams = pa.table({name: batch[name].flatten() for name in batch.column_names})
+        totals = _summed(grams if totals is None else pa.concat_tables([totals, grams.cast(totals.schema)]))
+    if totals is not None:
+        frequent = totals.filter(pc.greater(totals["count"], discount))
+        yield {name: frequent[name].to_numpy() for name in frequent.column_names}
 
 
 def _gram_counts(texts: DataFrame, length: int, tokens: int, discount: float) -> DataFrame:
-    """Stored rows of (w0, w1, ..., count) for the n-grams that occur more often than the discount."""
+    """Stored rows of (w0, w1, ..., count) for the n-grams that occur more often than the discount.
+
+    There are never more distinct n-grams than tokens, so the number of buckets bounds the size of each.
+    """
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / _COUNTED_PER_TASK))
-    lists = [*_names(length), "count"]
-    schema = ", ".join(["bucket int", *(f"{name} array<int>" for name in lists)])
-    return materialize(
-        map_texts(texts, partial(_count_grams, length=length, buckets=buckets), schema)
-        .repartitionById(buckets, "bucket")
-        .select("bucket", F.inline(F.arrays_zip(*lists)))
-        .groupBy("bucket", *_names(length))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > discount)
-        .drop("bucket")
-    )
+    lists = ", ".join(f"{name} array<int>" for name in [*_names(length), "count"])
+    dealt = map_texts(texts, partial(_count_grams, length=length, buckets=buckets), f"bucket int, {lists}")
+    by_bucket = dealt.repartitionById(buckets, "bucket").drop("bucket")
+    schema = ", ".join([*(f"{name} int" for name in _names(length)), "count long"])
+    return materialize(map_partitions(by_bucket, partial(_total_grams, discount=discount), schema))
 
 
 def _smooth(grams: DataFrame, shorter: DataFrame, length: int, discount: float) -> tuple[DataFrame, DataFrame]:

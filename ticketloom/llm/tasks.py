@@ -3,8 +3,8 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -56,20 +56,26 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, end - first)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
-    """Apply ``work`` to each Arrow batch of ``rows``. It yields the columns of ``schema`` by name."""
+def map_partitions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the Arrow batches of each partition. It yields the columns of ``schema`` by name."""
     ship_package(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     in_arrow = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in work(batch):
-                yield pa.RecordBatch.from_pydict(columns, schema=in_arrow)
+        for columns in work(batches):
+            yield pa.RecordBatch.from_pydict(columns, schema=in_arrow)
 
     return rows.mapInArrow(run, declared)
 
 
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+    """Apply ``work`` to each Arrow batch of ``rows``."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(work, batches)), schema)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to slices of ``rows`` that hold about SLICE_BYTES of ``text``, which must not be null."""
     return map_batches(rows, lambda batch: map(work, _slices(batch)), schema)
