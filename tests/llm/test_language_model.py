@@ -59,7 +59,9 @@ def test_elias_fano_gives_values_and_successors(values, wanted):
     wanted = np.concatenate([values, np.maximum(values - 1, 0), np.array(wanted, np.int64)])
     sequence = EliasFano.restore(iter(EliasFano.of(values).arrays()))
     assert sequence[np.arange(len(sequence))].tolist() == values.tolist()
-    assert sequence.successor(wanted).tolist() == np.searchsorted(values, wanted).tolist()
+    places, is_equal = sequence.successor(wanted)
+    assert places.tolist() == np.searchsorted(values, wanted).tolist()
+    assert is_equal.tolist() == np.isin(wanted, values).tolist()
 
 
 def test_elias_fano_is_compact():

@@ -11,10 +11,18 @@ import numpy as np
 
 from ticketloom.llm.arrays import bounds_of
 
+# Wherever a value of up to this many bits starts, it lies within eight consecutive bytes.
+MAX_WIDTH = 56
+
+_EACH_BYTE = 0x0101010101010101
+_TOP_OF_EACH_BYTE = np.uint64(_EACH_BYTE << 7)
+# At 8 * byte + n: the place of the byte's n-th set bit.
+_NTH_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
+
 
 @dataclass(frozen=True)
 class PackedIntegers:
-    """Integers from 0 to below 2**``width``, side by side in 64-bit words."""
+    """Integers from 0 to below 2**``width``, side by side in 64-bit words. The width is at most MAX_WIDTH."""
 
     width: int
     words: np.ndarray
@@ -31,9 +39,8 @@ class PackedIntegers:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.width
-        first, shifts = bits >> 6, (bits & 63).view(np.uint64)
-        joined = self.words[first] >> shifts | self.words[first + 1] << 1 << (63 - shifts)
-        return (joined & (2**self.width - 1)).view(np.int64)
+        from_each_byte = np.ndarray(self.words.nbytes - 7, "<i8", self.words, strides=1)
+        return from_each_byte[bits >> 3] >> (bits & 7) & (2**self.width - 1)
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""
@@ -46,14 +53,16 @@ class PackedIntegers:
 
 
 def _nth_set_bit(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """For each word, the place of the set bit that has ``ranks`` set bits below it."""
-    places, ranks = np.zeros(len(words), np.uint8), ranks.astype(np.uint8)
-    for half in (32, 16, 8, 4, 2, 1):
-        in_lower_half = np.bitwise_count(words >> places & (2**half - 1))
-        is_higher = ranks >= in_lower_half
-        ranks -= in_lower_half * is_higher
-        places += np.uint8(half) * is_higher
-    return places
+    """For each word, the place of the set bit that has ``ranks`` set bits below it.
+
+    One multiplication gives each byte the count of set bits up to it, and one subtraction compares
+    them all with the rank (Vigna, "Broadword Implementation of Rank/Select Queries", 2008).
+    """
+    ranks, counts = ranks.view(np.uint64), np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EACH_BYTE
+    is_passed = ((ranks * _EACH_BYTE | _TOP_OF_EACH_BYTE) - counts) & _TOP_OF_EACH_BYTE
+    shifts = (is_passed >> 4) * _EACH_BYTE >> 56
+    byte, rank_in_byte = words >> shifts & 255, ranks - (counts << 8 >> shifts & 255)
+    return shifts.view(np.int64) + _NTH_IN_BYTE[(byte << 3 | rank_in_byte).view(np.int64)]
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,7 @@ class EliasFano:
     def of(cls, values: np.ndarray) -> Self:
         """Encode ``values``, which must be neither negative nor ever fall."""
         largest = int(values.max(initial=0))
-        width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
+        width = min((largest // max(len(values), 1) >> 1).bit_length(), MAX_WIDTH)
         bits = np.zeros((len(values) + (largest >> width) + 66) // 64 * 64, bool)
         bits[(values >> width) + np.arange(1, len(values) + 1)] = True
         high = np.packbits(bits, bitorder="little").view("<u8")
@@ -93,19 +102,22 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._others_before(places, 1) - 1) << self.low.width | self.low[places]
 
-    def successor(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of the first value that is not below each of ``wanted``, or the length if there is none."""
+    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first value that is not below each of ``wanted``, or the length, and if it is equal."""
         high = np.minimum(wanted >> self.low.width, int(self.zeros_before[-1]) - 2)
         begin, end = self._others_before(high, 0), self._others_before(high + 1, 0)
         low, searching = wanted & (2**self.low.width - 1), np.flatnonzero(begin < end)
+        is_equal = np.zeros(len(wanted), bool)
         while len(searching):
             first, last = begin[searching], end[searching]
             middle = (first + last) >> 1
-            is_below = self.low[middle] < low[searching]
+            differences = self.low[middle] - low[searching]
+            is_equal[searching[differences == 0]] = True
+            is_below = differences < 0
             first, last = np.where(is_below, middle + 1, first), np.where(is_below, last, middle)
             begin[searching], end[searching] = first, last
             searching = searching[first < last]
-        return begin
+        return begin, is_equal & (high == wanted >> self.low.width)
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""

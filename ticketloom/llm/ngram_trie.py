@@ -22,6 +22,12 @@ from ticketloom.llm.elias_fano import EliasFano, PackedIntegers
 ID_BITS = 31
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal, non-negative numbers, and the run of each number."""
+    is_new = np.diff(values, prepend=-1) != 0
+    return values[is_new], np.cumsum(is_new) - 1
+
+
 @dataclass(frozen=True)
 class Level:
     """The n-grams of one length, in the order of their context and then of their last word.
@@ -56,15 +62,14 @@ class Level:
 
     def find(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The node of each word under its context, or -1. Equal contexts cost less side by side."""
-        is_new = np.diff(contexts, prepend=-1) != 0
-        distinct, run = contexts[is_new], np.cumsum(is_new) - 1
+        distinct, run = _runs(contexts)
         wanted = self.ids[self.pointers[distinct]][run] + ids + 1
-        places = np.minimum(self.ids.successor(wanted), self.pointers[distinct + 1][run])
-        return np.where(self.ids[places] == wanted, places - 1, -1)
+        places, is_equal = self.ids.successor(wanted)
+        return np.where(is_equal & (places <= self.pointers[distinct + 1][run]), places - 1, -1)
 
     def score(self, nodes: np.ndarray) -> np.ndarray:
-        """The score of each node, and 0 for -1."""
-        return np.where(nodes >= 0, self.scores[np.maximum(nodes, 0)] + self.lowest, 0)
+        """The score of each node."""
+        return self.scores[nodes] + self.lowest
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""
@@ -77,16 +82,22 @@ class Level:
         return cls(pointers, ids, PackedIntegers.restore(arrays), int(next(arrays)[0]))
 
 
-def _descend(levels: Sequence[Level], grams: Sequence[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Follow each of ``size`` n-grams from the root: its last node or -1, and the sum of the scores on its way."""
-    nodes, scores, found = np.zeros(size, np.int64), np.zeros(size, np.int64), np.arange(size)
+def _descend(levels: Sequence[Level], grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Follow each n-gram from the root: its last node or -1, and the sum of the scores on its way.
+
+    The n-grams are taken in the order of their first two words, so that equal searches are made once.
+    """
+    alive = np.argsort(grams[0].astype(np.int64) << ID_BITS | grams[1])
+    nodes, scores = np.zeros_like(alive), np.zeros_like(alive)
     for level, ids in zip(levels, grams):
-        searches, search_of = np.unique(nodes[found] << ID_BITS | ids[found], return_inverse=True)
+        searches, search_of = _runs(nodes << ID_BITS | ids[alive])
         reached = level.find(searches >> ID_BITS, searches & (2**ID_BITS - 1))
-        nodes[found] = reached[search_of]
-        scores[found] += level.score(reached)[search_of]
-        found = found[nodes[found] >= 0]
-    return nodes, scores
+        found = np.flatnonzero(reached[search_of] >= 0)
+        alive, nodes = alive[found], reached[search_of[found]]
+        scores[alive] += level.score(nodes)
+    last = np.full(len(scores), -1)
+    last[alive] = nodes
+    return last, scores
 
 
 @dataclass(frozen=True)
@@ -105,7 +116,7 @@ class TrieShard:
         levels = [Level.of(np.zeros_like(firsts), firsts, np.zeros_like(firsts), 1)]
         for table in grams:
             *ids, gram_scores = (column.to_numpy().astype(np.int64) for column in table.columns)
-            contexts, _ = _descend(levels, ids, len(table))
+            contexts, _ = _descend(levels, ids)
             levels.append(Level.of(contexts, ids[-1], gram_scores, len(levels[-1])))
         return cls(Level.of(np.zeros_like(keys), keys, scores, 1), EliasFano.of(bounds_of(counts)), levels)
 
@@ -113,12 +124,13 @@ class TrieShard:
         """The count and the score of each word; both are 0 for an unknown one."""
         distinct, word_of = np.unique(keys, return_inverse=True)
         nodes = self.words.find(np.zeros_like(distinct), distinct)
-        counts = self.counts[nodes + 1] - self.counts[np.maximum(nodes, 0)]
-        return counts[word_of], self.words.score(nodes)[word_of]
+        known = np.maximum(nodes, 0)
+        counts, scores = self.counts[nodes + 1] - self.counts[known], self.words.score(known) * (nodes >= 0)
+        return counts[word_of], scores[word_of]
 
     def score_grams(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """For each n-gram, given as columns of ids, the sum of the scores of its stored prefixes."""
-        return _descend(self.levels, grams, len(grams[0]))[1]
+        return _descend(self.levels, grams)[1]
 
     def write(self, url: str) -> None:
         """Store the shard so that it appears whole. A second attempt of the task writes the same bytes."""
