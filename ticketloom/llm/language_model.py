@@ -257,12 +257,14 @@ def _answer(shard: int, asked: dict[str, np.ndarray], model: LanguageModel) -> d
 
 
 def _answers(requests: pa.RecordBatch, model: LanguageModel) -> Columns:
+    """One row of sums for each document in ``requests``, however many shards they go to."""
     lists = requests.drop_columns("bucket")
-    answers = [
-        _answer(shard, {name: lists[name][row].values.to_numpy() for name in lists.column_names}, model)
+    answers = pa.concat_tables(
+        pa.table(_answer(shard, {name: lists[name][row].values.to_numpy() for name in lists.column_names}, model))
         for row, shard in enumerate(requests["bucket"].to_pylist())
-    ]
-    return {name: np.concatenate([answer[name] for answer in answers]) for name in answers[0]}
+    )
+    row_keys, rows = np.unique(answers["row_key"].to_numpy(), return_inverse=True)
+    return {"row_key": row_keys} | {name: np.bincount(rows, answers[name]) for name in answers.column_names[1:]}
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, mapped_shards: int = MAPPED_SHARDS) -> DataFrame:
