@@ -13,6 +13,7 @@
    group with the whole cell. No link is lost, and pairs within that group are never formed.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
-from ticketloom.llm.arrays import to_lists
+from ticketloom.llm.arrays import from_lists, owners, to_lists
 from ticketloom.llm.minhash import Similarity, link_tile, shingle_sets, signatures
-from ticketloom.llm.tasks import Columns, map_groups, map_texts
+from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts
 from ticketloom.llm.texts import join_back, keyed_texts
 from ticketloom.operators.graph import connected_components
 from ticketloom.session import materialize
@@ -97,6 +98,16 @@ def _tiles_within_blocks(members: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _count_holders(sets: pa.RecordBatch) -> Iterator[Columns]:
+    """The distinct shingles of each block, with the number of their holders and one of those."""
+    bounds, shingles = from_lists(sets["shingles"])
+    row_keys, rows = sets["row_key"].to_numpy(), owners(bounds)
+    for start in range(0, len(shingles), BLOCK_SHINGLES):
+        some = shingles[start : start + BLOCK_SHINGLES]
+        distinct, places, holders = np.unique(some, return_index=True, return_counts=True)
+        yield {"shingle": distinct, "holders": holders, "row_key": row_keys[rows[start + places]]}
+
+
 def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that might yet be linked with one of their cell, by an exact bound on the overlap.
 
@@ -104,11 +115,11 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     But a shingle that only one member has is in no overlap. So each is compared with the best that
     its cell has to offer: for each number of ``shared`` shingles, to within 1%, the smallest set.
     """
+    own_sets = join_back(sets.drop("signature"), members.select("row_key").distinct(), "row_key", "left_semi")
     unshared = (
-        join_back(sets, members.select("row_key").distinct(), "row_key", "left_semi")
-        .select("row_key", F.explode("shingles").alias("shingle"))
+        map_batches(own_sets, _count_holders, "shingle long, holders long, row_key long")
         .groupBy("shingle")
-        .agg(F.min("row_key").alias("row_key"), F.count("*").alias("holders"))
+        .agg(F.min("row_key").alias("row_key"), F.sum("holders").alias("holders"))
         .where("holders = 1")
         .groupBy("row_key")
         .count()
