@@ -12,7 +12,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, words
 from ticketloom.llm.arrays import lists_by_bucket
 from ticketloom.llm.tasks import SLICE_BYTES, map_texts
-from ticketloom.llm.texts import keyed_texts
+from ticketloom.llm.texts import draw, keyed_texts
 from ticketloom.llm.words import RollingHash, Words, hash_words
 
 
@@ -65,6 +65,12 @@ def test_a_task_sees_bounded_slices(spark):
     assert_rows(map_texts(docs, lambda own: {"rows": [len(own)]}, "rows long"), [(4,), (4,), (2,)])
 
 
+def test_a_draw_has_its_full_size_and_does_not_depend_on_partitions(spark):
+    drawn = draw(spark.range(0, 50_000, 1, 7), 300).collect()
+    assert len(drawn) == 300 and draw(spark.range(5), 300).count() == 5
+    assert_rows(draw(spark.range(0, 50_000, 1, 2), 300), drawn)
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("select 1 as doc_id, string(x'61ff62') as text")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.tasks import Columns, map_batches, map_texts
-from ticketloom.llm.texts import keyed_texts
+from ticketloom.llm.texts import draw, keyed_texts
 from ticketloom.session import materialize
 
 # Words of which identifiers and placeholders are made.
@@ -148,14 +148,7 @@ def fit_secret_model(
     """
     context = {"before": F.right("before", F.lit(CONTEXT_CHARS)), "after": F.left("after", F.lit(CONTEXT_CHARS))}
     labelled = findings.selectExpr("value", "before", "after", "path", "double(boolean(is_secret)) as label")
-    drawn = (
-        labelled.dropna(subset="label")
-        .fillna("")
-        .withColumns(context)
-        .distinct()
-        .orderBy(F.xxhash64(*labelled.columns))
-        .limit(max_findings)
-    )
+    drawn = draw(labelled.dropna(subset="label").fillna("").withColumns(context).distinct(), max_findings)
     describe_all = partial(_describe_findings, dictionary=tuple(dictionary))
     examples = materialize(map_batches(drawn, describe_all, "label double, features array<double>"))
     if not examples.selectExpr("min(label) < max(label)").first()[0]:

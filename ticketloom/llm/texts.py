@@ -44,6 +44,16 @@ def join_back(docs: DataFrame, results: DataFrame, key: str, how: str) -> DataFr
     return docs.join(results.hint("shuffle_hash"), key, how)
 
 
+def draw(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes, so that a rerun draws the same. ``rows`` must be distinct.
+
+    A plain top-k sends that many from every partition to one task. Only rows whose hash is small
+    enough to stand a chance are let in, about twice as many as are wanted.
+    """
+    lot, share = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot < share * 2**53).orderBy(lot).limit(size)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
