@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketloom.llm.arrays import bounds_of, owners, to_lists
 from ticketloom.llm.ordinal import fit_ordinal, sigmoid
 from ticketloom.llm.tasks import Columns, map_texts
-from ticketloom.llm.texts import keyed_texts
+from ticketloom.llm.texts import draw, keyed_texts
 from ticketloom.llm.words import Words
 from ticketloom.session import materialize
 
@@ -67,16 +67,14 @@ class _Sample:
     """Labelled documents as lists of numbered terms. They are drawn by hash, so a rerun draws the same."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame, grade: str, training: Training):
-        drawn = (
+        graded = (
             labels.select("doc_id", F.col(grade).cast("int").alias("grade"))
             .dropna()
             .groupBy("doc_id")
             .agg(F.max("grade").alias("grade"))
             .join(docs.select("doc_id").distinct(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(training.max_documents)
         )
-        labelled = keyed_texts(docs).join(F.broadcast(drawn), "doc_id")
+        labelled = keyed_texts(docs).join(F.broadcast(draw(graded, training.max_documents)), "doc_id")
         listed = map_texts(labelled, _list_terms, "row_key long, grade int, terms array<long>")
         rows = materialize(listed.withColumn("terms", F.sort_array("terms")).dropDuplicates(["row_key"]))
 
