@@ -20,7 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that had no others."""
+    """Remove the boilerplate that many sources share, and drop the documents that had no other lines."""
     return remove_boilerplate(docs)
 
 

@@ -15,12 +15,22 @@ def brute_force(rows, min_sites):
     def trimmed(text):
         return [line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n")]
 
-    sites = defaultdict(set)
-    for _, text, site in rows:
-        for line in trimmed(text):
-            sites[line] |= {site} - {None}
+    def whole(text):
+        return (text or "").strip(" \t\n\r\x0b\x0c")
+
+    def widespread(placed):
+        sites = defaultdict(set)
+        for part, site in placed:
+            sites[part] |= {site} - {None}
+        return {part for part in sites if part and len(sites[part]) >= min_sites}
+
+    mirrored = widespread((whole(text), site) for _, text, site in rows)
+    others = [(text, site) for _, text, site in rows if whole(text) not in mirrored]
+    boilerplate = widespread((line, site) for text, site in others for line in trimmed(text))
     for doc_id, text, _ in rows:
-        removed = {number for number, line in enumerate(trimmed(text)) if line and len(sites[line]) >= min_sites}
+        removed = {number for number, line in enumerate(trimmed(text)) if line in boilerplate}
+        if whole(text) in mirrored and set(trimmed(text)) <= {*boilerplate, ""}:
+            removed = set()
         left = text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed)
         yield doc_id, sorted(removed), left
 
@@ -39,6 +49,24 @@ def test_removals_match_brute_force(spark, no_broadcasts):
     assert_rows(find_boilerplate(documents(spark, site_rows()), min_sites=4), list(brute_force(site_rows(), 4)))
 
 
+def test_a_mirrored_text_loses_only_the_lines_that_other_pages_share(spark, no_broadcasts):
+    article = f"{prose('first', 20)}\n{prose('second', 20)}"
+    copies = [(300 + site, f"{article}\nOn 12 sites.{' ' * site}", f"site{site}") for site in range(4)]
+    rows = [*site_rows(), *copies, copies[0], (304, f"{article}\nOn 12 sites.", None)]
+    found = find_boilerplate(documents(spark, rows), min_sites=4)
+    assert_rows(found, list(brute_force(rows, 4)))
+    assert_rows(found.where("doc_id between 300 and 304").select("removed_lines", "text"), [([2], article)] * 6)
+
+
+def test_edited_copies_cannot_empty_a_mirrored_text(spark):
+    article = f"{prose('first', 20)}\n\n{prose('second', 20)}"
+    copies = [(site, article, f"site{site}") for site in range(4)]
+    commented = [(10 + site, f"{article}\n{prose(site, 9)}", f"site{site}") for site in range(4)]
+    kept = remove_boilerplate(documents(spark, copies + commented), min_sites=4)
+    expected = [row[:2] for row in copies] + [(10 + site, f"\n{prose(site, 9)}") for site in range(4)]
+    assert_rows(kept.select("doc_id", "text"), expected)
+
+
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     occurrences = spark.range(1, 161).selectExpr("id as line", "explode(sequence(1L, id * 50)) as row_key")
     found = widespread_lines(occurrences.selectExpr("*", "xxhash64(line, row_key) as site"), 4000).collect()

@@ -37,6 +37,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
     assert_rows(placed.select("doc_id", "piece", "start", "length"), expected)
 
 
+def test_one_copy_of_a_text_on_many_sites_is_packed(spark, folder):
+    article = f"{prose('first', 40)}\n{prose('second', 40)}"
+    rows = [(site, article, f"site{site}") for site in range(12)] + [(12, edited(article, 1, 1), "site0")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    placed = corpus_pipeline.run(spark, folder).select("doc_id", "piece", "start", "length")
+    assert_rows(placed, [piece[:4] for piece in plain_pieces([(0, article)], 2048)])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

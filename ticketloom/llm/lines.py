@@ -4,6 +4,9 @@ A line that one site repeats on all its pages may be content, but one that turns
 is a banner, a footer or a licence. So lines are judged by their spread, the number of distinct
 sites. HyperLogLog sketches measure it in a fixed space for each line and merge before the shuffle,
 however often a line occurs. Only lines whose estimate is near the threshold are counted exactly.
+
+A whole text that many sites carry is *mirrored*: an article that was passed around, whose lines are
+content. Its copies add nothing to their spread, and are left for near-duplicate removal to thin out.
 """
 
 import math
@@ -19,17 +22,19 @@ SKETCH_BITS = 10
 # Eight standard errors of a sketch, or about a quarter of the estimate.
 _DOUBT = 8 * 1.04 / math.sqrt(2**SKETCH_BITS)
 _SPACES = " \t\n\x0b\x0c\r"
+# The number under which a whole text is counted beside its lines.
+_WHOLE = -1
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """Rows of (row_key, site, number, line) for each line with a word. Site and trimmed line are hashes."""
+    """Rows of (row_key, site, number, line) for each text and line with a word. Site and trimmed line are hashes."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     return (
         keyed_texts(docs, site_hash)
-        .select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_SPACES)))
+        .select("row_key", "site", F.posexplode(F.array_prepend(F.split("text", "\n"), F.col("text"))))
+        .withColumns({"number": F.col("pos") + _WHOLE, "line": F.btrim("col", F.lit(_SPACES))})
         .where("line != ''")
-        .withColumn("line", F.xxhash64("line"))
+        .select("row_key", "site", "number", F.xxhash64("line", F.col("number") == _WHOLE).alias("line"))
     )
 
 
@@ -50,6 +55,29 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(is_certain).withColumn("exact", F.lit(False)).unionByName(recounted)
 
 
+def _removals(occurrences: DataFrame, min_sites: int) -> DataFrame:
+    """Rows of (row_key, numbers) for the rows that lose lines.
+
+    All joins are between stored tables, so Spark splits the partition of a frequent line or row.
+    """
+    is_whole = F.col("number") == _WHOLE
+    widespread = materialize(widespread_lines(occurrences, min_sites).select("line"))
+    suspects = materialize(occurrences.join(widespread, "line", "left_semi"))
+    mirrors = materialize(suspects.where(is_whole).select("row_key").distinct())
+    elsewhere = materialize(suspects.join(mirrors, "row_key", "left_anti"))
+    boilerplate = materialize(widespread_lines(elsewhere, min_sites).selectExpr("line", "true as goes"))
+    return (
+        suspects.join(boilerplate, "line", "left")
+        .groupBy("row_key")
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("number")))).alias("numbers"),
+            (F.bool_or(is_whole) & F.every(is_whole | F.isnotnull("goes"))).alias("spared"),
+        )
+        .where("size(numbers) > 0 and not spared")
+        .drop("spared")
+    )
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -62,15 +90,8 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, removed: str) -> DataFr
     """``docs`` without boilerplate, and in the new column ``removed`` the numbers of the lines, or null."""
     if min_sites < 2:
         raise ValueError("a line needs at least two sites to be shared between sites")
-    occurrences = materialize(line_occurrences(docs, site))
-    boilerplate = materialize(widespread_lines(occurrences, min_sites).select("line"))
-    key = unused_name(docs, "row_key")
-    # Both joins are between stored tables, so Spark splits the partition of a frequent line or row.
-    removals = materialize(
-        occurrences.join(boilerplate, "line", "left_semi")
-        .groupBy(F.col("row_key").alias(key))
-        .agg(F.sort_array(F.collect_set("number")).alias(removed))
-    )
+    occurrences, key = materialize(line_occurrences(docs, site)), unused_name(docs, "row_key")
+    removals = materialize(_removals(occurrences, min_sites).toDF(key, removed))
     marked = join_back(docs.withColumn(key, row_key()), removals, key, "left").drop(key)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(_without_lines(whole_text(), F.col(removed)))
     return with_text(marked, text)
@@ -79,9 +100,12 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, removed: str) -> DataFr
 def find_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """For each row: ``doc_id``, the ``removed_lines`` by number from 0, and the ``text`` that is left.
 
-    A line goes, everywhere, if at least ``min_sites`` values of the column ``site`` have it. Lines
-    are compared without the white space around them, and blank lines stay. A null site adds to no
-    line's spread, but its documents are cleaned. Null and empty texts come back as they are.
+    A text is mirrored if at least ``min_sites`` values of the column ``site`` have it whole. A line
+    goes, everywhere, if that many have it in texts that are not mirrored. But a mirrored text that
+    would lose all its lines, as its edited copies can cause, stays whole.
+
+    Texts and lines are compared without the white space around them, and blank lines stay. A null
+    site adds to no spread, but its documents are cleaned. Null and empty texts come back as they are.
     Repeated rows add no site and are all returned, ids may be null, and no rows give no rows. The
     work for a text is linear in its length.
     """
