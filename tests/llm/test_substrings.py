@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, words
 from ticketloom.llm.queries import repeated_passages
 from ticketloom.llm.substrings import remove_repeated_passages
 
@@ -54,6 +54,12 @@ def test_spacing_does_not_hide_a_repeat_and_survives_elsewhere(spark):
     assert_rows(found, [(1, "keep\n\nthis\n"), (2, ""), *rows[2:]])
 
 
+def test_the_windows_of_copies_are_not_broadcast_however_well_they_compress(spark):
+    found = remove_repeated_passages(documents(spark, enumerate([prose("copy", 500)] * 300)))
+    assert "Broadcast" not in plan_of(found)
+    assert_rows(found.select("doc_id", "n_removed", "text"), [(number, 500, "") for number in range(300)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_windows(spark, rows):
     assert_rows(remove_repeated_passages(documents(spark, rows)), [(1, 0, 0, [], "")] * len(rows))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import bounds_of, lists_by_bucket, to_lists
 from ticketloom.llm.tasks import Columns, map_texts, shuffle_partitions
-from ticketloom.llm.texts import WORD, keyed_texts
+from ticketloom.llm.texts import WORD, join_lists, keyed_texts
 from ticketloom.llm.words import RollingHash, Words
 from ticketloom.session import materialize
 
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = keyed_texts(docs)
-    marked = texts.join(materialize(_repeated_windows(texts, width)), "row_key", "left")
+    marked = join_lists(texts, materialize(_repeated_windows(texts, width)), "row_key", "left")
     return map_texts(
         marked.select("doc_id", "text", "repeated"),
         partial(_remove_windows, width=width),

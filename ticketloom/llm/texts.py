@@ -44,6 +44,15 @@ def join_back(docs: DataFrame, results: DataFrame, key: str, how: str) -> DataFr
     return docs.join(results.hint("shuffle_hash"), key, how)
 
 
+def join_lists(rows: DataFrame, lists: DataFrame, key: str, how: str) -> DataFrame:
+    """Join ``rows`` to stored ``lists`` with a number for each word of a text, and one row for each ``key``.
+
+    The lists of copies compress so well that small files are no reason to broadcast them. They can
+    outweigh the texts, so they are merged, which can spill, and not held in a hash table.
+    """
+    return rows.join(lists.hint("merge"), key, how)
+
+
 def draw(rows: DataFrame, size: int) -> DataFrame:
     """The ``size`` rows with the smallest hashes, so that a rerun draws the same. ``rows`` must be distinct.
 
