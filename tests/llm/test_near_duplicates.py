@@ -7,7 +7,17 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, assert_columns_kept, documents, edited, odd_rows, prose, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_columns_kept,
+    documents,
+    edited,
+    odd_rows,
+    plan_of,
+    prose,
+    words,
+)
 from ticketloom.llm import near_duplicates
 from ticketloom.llm.minhash import Similarity, shingle_sets, signatures
 from ticketloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -64,6 +74,13 @@ def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_all_pairs
     assert sent[0].count() < 20 * 3000 and sent[1].isEmpty()
 
 
+def test_shingle_sets_are_not_broadcast_however_small_their_files_are(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(near_duplicates, "map_groups", lambda rows, *rest: sent.append(rows) or map_groups(rows, *rest))
+    find_near_duplicates(documents(spark, [(number, edited(prose("copy", 200), 1, number)) for number in range(3)]))
+    assert "SortMergeJoin [row_key" in plan_of(sent[0])
+
+
 def test_the_filter_keeps_one_of_each_group_and_of_repeated_rows(spark):
     text = prose("copy", 100)
     docs = documents(spark, [*odd_rows(), (3, text), (3, text), (2, edited(text, 1, 1)), (None, text)])

@@ -27,7 +27,7 @@ from ticketloom.functions.columns import quoted
 from ticketloom.llm.arrays import from_lists, owners, to_lists
 from ticketloom.llm.minhash import Similarity, link_tile, shingle_sets, signatures
 from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts
-from ticketloom.llm.texts import join_back, keyed_texts
+from ticketloom.llm.texts import join_back, join_lists, keyed_texts
 from ticketloom.operators.graph import connected_components
 from ticketloom.session import materialize
 
@@ -167,9 +167,10 @@ def _tiles_between_blocks(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Join the tiles. Those of one cell go to consecutive partitions, so a large cell is spread evenly."""
+    placed = tiles.select("cell", "tile", "left", "right", "row_key", "group", "prefix")
     return materialize(
         map_groups(
-            tiles.select("cell", "tile", "left", "right", "row_key", "group", "prefix").join(sets, "row_key"),
+            join_lists(placed, sets, "row_key", "inner"),
             ["cell", "tile"],
             F.shiftright("cell", 1) + F.col("tile"),
             partial(link_tile, similarity=similarity),
