@@ -42,6 +42,21 @@ def test_candidates_are_odd_tokens_assigned_values_and_passwords_in_addresses():
     assert candidates("key" + " " * 200_000 + "." + "://a:" * 100_000 + "x" * 500_000) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "'password' => 'made-up'",
+        "password=>made-up",
+        'password := "made-up"',
+        "password\t=\tmade-up",
+        'settings["password"] = "made-up"',
+        "redis://:made-up@example.org",
+    ],
+)
+def test_short_values_are_found_in_each_form_of_assignment(text):
+    assert candidates(text) == ["made-up"]
+
+
 def test_the_forest_removes_each_kind_of_false_positive(spark):
     labelled = [finding(seed) for seed in range(1200)] + [(None, None, None, None, False), ("x", "", "", "", None)]
     model = fit_secret_model(spark.createDataFrame(labelled, FINDINGS), max_findings=1000)

@@ -54,9 +54,12 @@ CONTEXT_CHARS = 48
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])([A-Za-z0-9_+/-]{16,}={0,2})")
 _NO_PLAIN_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 _ASSIGNED = re.compile(
-    r"""(?:credential|key|passwd|password|pwd|secret|token)s?["']? *[:=] *["']?([^\s"',;]{6,})""", re.IGNORECASE
+    r"""(?:credential|key|passwd|password|pwd|secret|token)s? ["']? \]?
+        [ \t]* (?>=>|:=|[:=]) [ \t]*
+        ["']? ([^\s"',;]{6,})""",
+    re.IGNORECASE | re.VERBOSE,
 )
-_IN_ADDRESS = re.compile(r"://[^\s:/@]+:([^\s/@]{3,})@")
+_IN_ADDRESS = re.compile(r"://[^\s:/@]*:([^\s/@]{3,})@")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -126,7 +129,7 @@ def describe(value: str, before: str, after: str, path: str, dictionary: tuple[s
         covered / max(len(value), 1),
         *(float(not words.isdisjoint(folders)) for words in PATH_WORDS),
         *(_nearness(side, words) for side in sides for words in NEIGHBOUR_WORDS),
-        float(before.rstrip("\"' ").endswith((":", "="))),
+        float(before.rstrip("\"' \t").endswith((":", "=", "=>"))),
         float(after.startswith("@")),
     ]
 
