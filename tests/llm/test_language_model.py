@@ -101,6 +101,14 @@ def test_scores_match_the_definition_mapped_or_routed(spark, no_broadcasts, tmp_
             plain.check(dict(training + unseen)[doc_id], **row)
 
 
+def test_by_default_even_the_rarest_grams_are_stored(spark):
+    texts = [prose("once", 30), prose("twice", 20), prose("twice", 20)]
+    model = train_language_model(documents(spark, enumerate(texts)))
+    distinct = Counter(map(len, PlainModel(texts, 3, 0.75).counts))
+    _, pairs, triples = open_shard(model.shard_url(0), model.order).levels
+    assert (model.shards, len(pairs), len(triples)) == (1, distinct[2], distinct[3])
+
+
 def test_word_order_counts_in_held_out_text(spark):
     sentences = [prose(number, 8) for number in range(20)]
     rows = [(number, " ".join(sentences[(number * step) % 20] for step in range(5))) for number in range(60)]
@@ -121,7 +129,7 @@ def test_empty_tables_and_a_used_folder(spark, tmp_path):
 
 def test_the_query_learns_from_all_but_the_held_out(spark, sample, sample_rows):
     held_out = {doc_id for doc_id, _ in sample_rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    plain = PlainModel([text for doc_id, text in sample_rows if doc_id not in held_out], 3, 2)
+    plain = PlainModel([text for doc_id, text in sample_rows if doc_id not in held_out], 3, 0.75)
     result = document_likelihoods(spark, sample)
     assert [kind for _, kind in result.dtypes] == ["bigint", "boolean", *["bigint"] * 3, *["double"] * 3]
     for row, (doc_id, text) in zip(result.orderBy("doc_id").collect(), sorted(sample_rows), strict=True):

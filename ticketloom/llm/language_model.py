@@ -36,6 +36,8 @@ from ticketloom.llm.words import hash_words, split_words
 from ticketloom.session import materialize, scratch_folder
 from ticketloom.sources.files import Folder
 
+# Below 1, so that an n-gram seen only once still has a share of its own.
+DISCOUNT = 0.75
 # Logarithms to base 10 are rounded to whole steps of this size.
 STEP = 1 / 256
 # A shard has about this many entries, of about six bytes each.
@@ -183,13 +185,17 @@ def _write_shard(entries: pa.Table, model: LanguageModel) -> pa.Table:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str | None = None, order: int = 3, discount: float = 2, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame,
+    folder: str | None = None,
+    order: int = 3,
+    discount: float = DISCOUNT,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> LanguageModel:
     """Count every n-gram of ``docs`` up to ``order`` and store the model in a new, shared ``folder``.
 
-    With the default discount, a passage and a single copy of it do not vouch for each other. A null
-    text is empty and has only its end mark. Repeated rows count each time, and ids are not read.
-    With no rows, every text gets the probability 1.
+    With the default discount every n-gram is stored. With a discount of 1 or more, those seen at
+    most that often score as if never seen. A null text is empty and has only its end mark. Repeated
+    rows count each time, and ids are not read. With no rows, every text gets the probability 1.
     """
     if order < 2 or discount <= 0:
         raise ValueError("a model needs an order of at least 2 and a positive discount")
@@ -244,7 +250,11 @@ def _answer(shard: int, asked: dict[str, np.ndarray], model: LanguageModel) -> d
     alone = np.log10(model.word_probability(counts))
     documents = pa.array(asked["row_key"]).dictionary_encode()
     rows = documents.indices.to_numpy()
-    over_words = partial(np.bincount, rows[is_word], minlength=len(documents.dictionary))
+
+    def over_words(weights: np.ndarray) -> np.ndarray:
+        # NumPy gives integers if the shard was asked for no word.
+        return np.bincount(rows[is_word], weights, len(documents.dictionary)).astype(np.float64, copy=False)
+
     steps = over_words(word_steps) + np.bincount(rows[~is_word], gram_steps, len(documents.dictionary))
     return {
         "row_key": documents.dictionary.to_numpy(),
