@@ -5,28 +5,38 @@ from collections import defaultdict
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose
+from tests.llm.corpus import assert_columns_kept, documents, edited, odd_rows, prose
+from tests.llm.test_near_duplicates import brute_force as plain_groups
 from ticketloom.llm.lines import find_boilerplate, remove_boilerplate, widespread_lines
 from ticketloom.llm.queries import boilerplate_lines
 from ticketloom.llm.texts import read_table
 
 
-def brute_force(rows, min_sites):
+def brute_force(rows, min_sites, min_unrelated=4):
     def trimmed(text):
         return [line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n")]
 
     def whole(text):
         return (text or "").strip(" \t\n\r\x0b\x0c")
 
-    def widespread(placed):
+    def widespread(placed, least):
         sites = defaultdict(set)
         for part, site in placed:
             sites[part] |= {site} - {None}
-        return {part for part in sites if part and len(sites[part]) >= min_sites}
+        return {part for part in sites if part and len(sites[part]) >= least}
 
-    mirrored = widespread((whole(text), site) for _, text, site in rows)
+    mirrored = widespread([(whole(text), site) for _, text, site in rows], min_unrelated)
     others = [(text, site) for _, text, site in rows if whole(text) not in mirrored]
-    boilerplate = widespread((line, site) for text, site in others for line in trimmed(text))
+    lines = [(line, site) for text, site in others for line in trimmed(text)]
+    boilerplate = widespread(lines, min_sites)
+    doubtful = widespread(lines, min_unrelated) - boilerplate
+    holders = [(place, text) for place, (_, text, _) in enumerate(rows) if doubtful & set(trimmed(text))]
+    carriers = defaultdict(set)
+    for place, _, group, _ in plain_groups(holders):
+        for line in doubtful & set(trimmed(rows[place][1])):
+            carriers[line, group] |= {rows[place][2]} - {None}
+    origins = [(line, group if len(own) > 1 else min(own)) for (line, group), own in carriers.items() if own]
+    boilerplate |= widespread(origins, min_unrelated)
     for doc_id, text, _ in rows:
         removed = {number for number, line in enumerate(trimmed(text)) if line in boilerplate}
         if whole(text) in mirrored and set(trimmed(text)) <= {*boilerplate, ""}:
@@ -67,6 +77,18 @@ def test_edited_copies_cannot_empty_a_mirrored_text(spark):
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_a_line_of_four_sites_goes_unless_only_near_copies_spread_it(spark, no_broadcasts):
+    article = "\n".join(prose(f"paragraph {number}", 20) for number in range(8))
+    clean = [(site, prose(site, 30) + "\nOn three sites." * (site < 3), f"site{site}") for site in range(4)]
+    pages = [(doc_id, f"{text}\nAll rights reserved.", site) for doc_id, text, site in clean]
+    others = [(10 + site, f"{edited(article, 1, site)}\nOur own motto.", f"site{site}") for site in range(9)]
+    others += [(20 + page, f"{prose(20 + page, 30)}\nOur own motto.", "site0") for page in range(4)]
+    others += [others[0], (None, article, None)]
+    docs, expected = documents(spark, pages + others), [row[:2] for row in clean + others]
+    for operator in (find_boilerplate, remove_boilerplate):
+        assert_rows(operator(docs).select("doc_id", "text"), expected)
+
+
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     occurrences = spark.range(1, 161).selectExpr("id as line", "explode(sequence(1L, id * 50)) as row_key")
     found = widespread_lines(occurrences.selectExpr("*", "xxhash64(line, row_key) as site"), 4000).collect()

@@ -7,6 +7,9 @@ however often a line occurs. Only lines whose estimate is near the threshold are
 
 A whole text that many sites carry is *mirrored*: an article that was passed around, whose lines are
 content. Its copies add nothing to their spread, and are left for near-duplicate removal to thin out.
+
+A line on only a few sites may as well come from edited copies of one article. So the documents that
+hold such lines are grouped into near copies, and each group counts as a single site.
 """
 
 import math
@@ -14,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.llm.near_duplicates import find_near_duplicates
 from ticketloom.llm.texts import join_back, keyed_texts, let, row_key, unused_name, whole_text, with_text
 from ticketloom.operators.lookup import prefilter
 from ticketloom.session import materialize
@@ -55,19 +59,42 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(is_certain).withColumn("exact", F.lit(False)).unionByName(recounted)
 
 
-def _removals(occurrences: DataFrame, min_sites: int) -> DataFrame:
+def _in_unrelated_texts(lines: DataFrame, occurrences: DataFrame, texts: DataFrame, min_sites: int) -> DataFrame:
+    """The stored ``lines`` that still have ``min_sites`` if near copies on several sites count as one."""
+    if lines.isEmpty():
+        return lines
+    held = materialize(occurrences.join(lines, "line", "left_semi"))
+    holders = join_back(texts, materialize(held.select("row_key").distinct()), "row_key", "left_semi")
+    copies = find_near_duplicates(materialize(holders.selectExpr("row_key as doc_id", "text")))
+    groups = materialize(copies.selectExpr("doc_id as row_key", "component_id").distinct())
+    return (
+        held.join(groups, "row_key")
+        .where("site is not null")
+        .groupBy("line", "component_id")
+        .agg(F.expr("if(min(site) = max(site), min(site), component_id) as origin"))
+        .groupBy("line")
+        .agg(F.count_distinct("origin").alias("origins"))
+        .where(F.col("origins") >= min_sites)
+        .select("line")
+    )
+
+
+def _removals(occurrences: DataFrame, texts: DataFrame, min_sites: int, min_unrelated: int) -> DataFrame:
     """Rows of (row_key, numbers) for the rows that lose lines.
 
     All joins are between stored tables, so Spark splits the partition of a frequent line or row.
     """
-    is_whole = F.col("number") == _WHOLE
-    widespread = materialize(widespread_lines(occurrences, min_sites).select("line"))
+    is_whole, fewest = F.col("number") == _WHOLE, min(min_sites, min_unrelated)
+    widespread = materialize(widespread_lines(occurrences, fewest).select("line"))
     suspects = materialize(occurrences.join(widespread, "line", "left_semi"))
     mirrors = materialize(suspects.where(is_whole).select("row_key").distinct())
     elsewhere = materialize(suspects.join(mirrors, "row_key", "left_anti"))
-    boilerplate = materialize(widespread_lines(elsewhere, min_sites).selectExpr("line", "true as goes"))
+    boilerplate = materialize(widespread_lines(elsewhere, min_sites).select("line"))
+    if fewest < min_sites:
+        doubtful = materialize(widespread_lines(elsewhere, fewest).select("line").subtract(boilerplate))
+        boilerplate = materialize(boilerplate.union(_in_unrelated_texts(doubtful, suspects, texts, fewest)))
     return (
-        suspects.join(boilerplate, "line", "left")
+        suspects.join(boilerplate.withColumn("goes", F.lit(True)), "line", "left")
         .groupBy("row_key")
         .agg(
             F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("number")))).alias("numbers"),
@@ -86,35 +113,38 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return let(F.split(text, "\n"), others)
 
 
-def _cleaned(docs: DataFrame, site: str, min_sites: int, removed: str) -> DataFrame:
+def _cleaned(docs: DataFrame, site: str, min_sites: int, min_unrelated: int, removed: str) -> DataFrame:
     """``docs`` without boilerplate, and in the new column ``removed`` the numbers of the lines, or null."""
-    if min_sites < 2:
+    if min(min_sites, min_unrelated) < 2:
         raise ValueError("a line needs at least two sites to be shared between sites")
     occurrences, key = materialize(line_occurrences(docs, site)), unused_name(docs, "row_key")
-    removals = materialize(_removals(occurrences, min_sites).toDF(key, removed))
+    removals = materialize(_removals(occurrences, keyed_texts(docs), min_sites, min_unrelated).toDF(key, removed))
     marked = join_back(docs.withColumn(key, row_key()), removals, key, "left").drop(key)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(_without_lines(whole_text(), F.col(removed)))
     return with_text(marked, text)
 
 
-def find_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def find_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_unrelated: int = 4) -> DataFrame:
     """For each row: ``doc_id``, the ``removed_lines`` by number from 0, and the ``text`` that is left.
 
-    A text is mirrored if at least ``min_sites`` values of the column ``site`` have it whole. A line
-    goes, everywhere, if that many have it in texts that are not mirrored. But a mirrored text that
-    would lose all its lines, as its edited copies can cause, stays whole.
+    A line goes, everywhere, if ``min_unrelated`` values of the column ``site`` have it in texts that
+    are not mirrored, and it keeps that spread when near copies on several sites count as one. From
+    ``min_sites`` on it goes without that test. A text is mirrored if the smaller of these numbers of
+    sites have it whole. A mirrored text that would lose all its lines, as its edited copies can
+    cause, stays whole.
 
     Texts and lines are compared without the white space around them, and blank lines stay. A null
     site adds to no spread, but its documents are cleaned. Null and empty texts come back as they are.
     Repeated rows add no site and are all returned, ids may be null, and no rows give no rows. The
     work for a text is linear in its length.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text", F.col(site).alias("site")), "site", min_sites, "removed_lines")
+    pages = docs.select("doc_id", "text", F.col(site).alias("site"))
+    cleaned = _cleaned(pages, "site", min_sites, min_unrelated, "removed_lines")
     return cleaned.select("doc_id", F.coalesce("removed_lines", F.array()).alias("removed_lines"), "text")
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_unrelated: int = 4) -> DataFrame:
     """The rows with all their columns and the text of :func:`find_boilerplate`, but for those that it emptied."""
     removed = unused_name(docs, "removed_lines")
     has_words = F.btrim("text", F.lit(_SPACES)) != ""
-    return _cleaned(docs, site, min_sites, removed).where(F.isnull(removed) | has_words).drop(removed)
+    return _cleaned(docs, site, min_sites, min_unrelated, removed).where(F.isnull(removed) | has_words).drop(removed)

@@ -24,7 +24,7 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, source: str) -> DataFrame:
-    """For each document: its boilerplate, at a spread of ten sources or more, and its text without those lines."""
+    """For each document: the lines that unrelated texts of four sources or more share, and its text without them."""
     found = find_boilerplate(read_table(spark, source, "documents"))
     return found.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
 
