@@ -38,7 +38,21 @@ def to_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and values of an Arrow column of lists. A null list is empty."""
     lengths = pc.fill_null(pc.list_value_length(lists), 0)
-    return bounds_of(lengths.to_numpy()), pc.list_flatten(lists).to_numpy()
+    return bounds_of(lengths.to_numpy()), pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def to_binary(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each list as an Arrow column."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and bytes of an Arrow column of texts or binary values, none of which is null."""
+    column = column.cast(pa.large_binary())
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
 def lists_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.llm.bpe import decode_documents, encode_documents
 from ticketloom.llm.decontamination import find_contamination
 from ticketloom.llm.language_model import score_documents, train_language_model
 from ticketloom.llm.lines import find_boilerplate
@@ -15,6 +16,7 @@ from ticketloom.llm.token_counts import count_tokens
 from ticketloom.llm.toxicity import fit_severity_to_flags, score_toxicity
 
 CONTEXT_TOKENS = 4096
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
@@ -92,10 +94,18 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def placed_pieces(docs: DataFrame) -> DataFrame:
     """For each piece of ``docs``: its place in sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, "word_bpe_49k.json")
+    pieces = cut_pieces(docs, WORD_TOKENIZER)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
     """:func:`placed_pieces` for all documents."""
     return placed_pieces(read_table(spark, source, "documents"))
+
+
+def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
+    """For each document: the number of its byte-pair tokens, and digests of their ids and of the text they spell."""
+    encoded = encode_documents(read_table(spark, source, "documents"), WORD_TOKENIZER)
+    return decode_documents(encoded, WORD_TOKENIZER).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(text, 256) as decoded_sha256"
+    )

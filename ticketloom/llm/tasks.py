@@ -48,9 +48,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows, each with at most SLICE_BYTES of text before its last row."""
-    starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows, each with at most SLICE_BYTES in ``column`` before its last row."""
+    starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
     _, firsts = np.unique(starts // SLICE_BYTES, return_index=True)
     for first, end in pairwise([*firsts, len(batch)]):
         yield batch.slice(first, end - first)
@@ -76,9 +76,11 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Colum
     return map_partitions(rows, lambda batches: chain.from_iterable(map(work, batches)), schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to slices of ``rows`` that hold about SLICE_BYTES of ``text``, which must not be null."""
-    return map_batches(rows, lambda batch: map(work, _slices(batch)), schema)
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sliced_by: str = "text"
+) -> DataFrame:
+    """Apply ``work`` to slices of ``rows`` that hold about SLICE_BYTES in ``sliced_by``, which must not be null."""
+    return map_batches(rows, lambda batch: map(work, _slices(batch, sliced_by)), schema)
 
 
 def map_groups(
