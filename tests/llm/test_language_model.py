@@ -10,12 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words
+from ticketloom.llm import parcels
 from ticketloom.llm.elias_fano import EliasFano
-from ticketloom.llm.language_model import STEP, LanguageModel, score_documents, train_language_model
-from ticketloom.llm.ngram_trie import TrieShard, open_shard
+from ticketloom.llm.language_model import LanguageModel, score_documents, train_language_model
+from ticketloom.llm.ngram_trie import Alphabet, Edges, Level, TrieShard, open_shard
+from ticketloom.llm.parcels import pack, summed, unpack
 from ticketloom.llm.queries import document_likelihoods
+from ticketloom.llm.smoothing import STEP
 
 END = ""
 
@@ -69,44 +72,68 @@ def test_elias_fano_is_compact():
     assert sum(array.nbytes for array in EliasFano.of(values).arrays()) * 8 / len(values) < 8 + 5.1
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(0, 300) | st.integers(-(2**63), 2**63 - 1)] * 2)))
+def test_parcels_bring_every_record_to_its_bucket(rows):
+    buckets, *fields = np.array(rows, np.int64).reshape(-1, 3).T
+    opened = unpack([pa.record_batch(pack(buckets, fields))] * 2, 2)
+    assert sorted((bucket, *record) for bucket, part in opened for record in part.T.tolist()) == sorted(rows * 2)
+
+
+def test_running_sums_equal_one_sum(monkeypatch):
+    monkeypatch.setattr(parcels, "_SUMMED_AT_ONCE", 5)
+    parts = np.random.default_rng(1).integers(4, size=(20, 2, 3))
+    keys, sums = summed(parts, keys=1)
+    assert sums[np.argsort(keys)].tolist() == np.bincount(parts[:, 0].ravel(), parts[:, 1].ravel()).tolist()
+
+
 def test_a_shard_is_queried_in_its_mapped_file(tmp_path):
-    vocabulary = pa.table({"key": [2**62, 0, 77], "count": [5, 2**40, 1], "score": [-700, -3, -900]})
-    pairs = pa.table({"w0": [9, 0, 9], "w1": [2**31 - 1, 9, 0], "score": [10, 20, -40]})
-    triples = pa.table({"w0": [0], "w1": [9], "w2": [0], "score": [300]})
-    TrieShard.of(vocabulary, [pairs, triples]).write(f"file:{tmp_path}/a shard")
+    def level(parent_count, *rows):
+        parents, labels, scores = np.array(rows).T
+        return Level.of(Edges.of(parents, labels), scores, parent_count)
+
+    rare, largest = 2**62, 2**63 - 1
+    alphabet = Alphabet.of([np.array([largest, 3, rare, rare])], dense=10)
+    contexts = [level(1, (0, 3, -1), (0, 10, -700)), level(2, (0, 9, -20))]
+    successors = [level(2, (0, 4, 100), (0, 11, 200), (1, 3, 5)), level(1, (0, 1, 3000))]
+    running_counts = EliasFano.of(np.array([0, 2**40, 2**40 + 5]))
+    TrieShard(alphabet, running_counts, contexts, successors).write(f"file:{tmp_path}/a shard")
     allocated = pa.total_allocated_bytes()
-    shard = open_shard(f"file:{tmp_path}/a shard", 3)
-    assert pa.total_allocated_bytes() <= allocated and not shard.words.ids.high.flags.writeable
-    counts, scores = shard.look_up_words(np.array([77, 78, 0, 2**62, 2**63 - 2]))
-    assert (counts.tolist(), scores.tolist()) == ([1, 0, 2**40, 5, 0], [-900, 0, -3, -700, 0])
-    grams = np.array([[0, 9, 0], [0, 9, 1], [9, 0, 0], [9, 2**31 - 1, 0], [9, 9, 0], [5, 9, 0]])
-    assert shard.score_grams(grams.T).tolist() == [320, 20, -40, 10, 0, 0]
+    shard = open_shard(f"file:{tmp_path}/a shard")
+    assert pa.total_allocated_bytes() <= allocated and not shard.successors[0].labels.high.flags.writeable
+    grams = np.array([[3, 9, largest], [3, 9, 4], [3, 8, largest], [3, 9, 3], [rare, 9, 3], [rare + 1, 9, 3]]).T
+    counts, (pairs, triples) = shard.score(grams[:-1], grams[-1])
+    assert counts.tolist() == [*[2**40] * 4, 5, 0]
+    assert (pairs.tolist(), triples.tolist()) == ([199, 99, 199, -1, -695, 0], [2980, -20, 0, -20, 0, 0])
 
 
-@pytest.mark.parametrize(("order", "discount"), [(2, 0.75), (4, 2)])
-def test_scores_match_the_definition_mapped_or_routed(spark, no_broadcasts, tmp_path, order, discount):
+@pytest.mark.parametrize(("order", "discount", "ranked_words"), [(2, 0.75, 0), (3, 0.75, 40), (4, 2, 10**6)])
+def test_scores_match_the_definition_in_any_layout(spark, no_broadcasts, tmp_path, order, discount, ranked_words):
     training = odd_rows() + [(number, prose(number, number, vocabulary=5)) for number in range(80)]
-    unseen = [(100 + number, prose(-number, 30, vocabulary=7) + " Unheard") for number in range(5)]
-    train_language_model(documents(spark, training), str(tmp_path), order, discount, shard_entries=3000)
+    training.append((99, prose("frequent", 12_000, vocabulary=300).replace(" ", " of the ")))
+    unseen = [(100 + number, prose(-number, 30, vocabulary=7) + " Unheard of wa the of the of") for number in range(5)]
+    train_language_model(documents(spark, training), str(tmp_path), order, discount, 10_000, ranked_words)
     model, docs = LanguageModel.open(spark, str(tmp_path)), documents(spark, training + unseen)
     plain = PlainModel([text for _, text in training], order, discount)
-    assert model.shards > 1
+    assert model.shards > 1 and len(model.lexicon.split_words) == (2 if ranked_words else 0)
     assert sum(plain.probability(("wa", word)) for word in [*plain.vocabulary, "unheard"]) == pytest.approx(1)
 
-    mapped = score_documents(docs, model).toArrow()
-    assert_same(score_documents(docs, model, mapped_shards=0), mapped)
-    assert Counter(mapped["doc_id"].to_pylist()) == (rows_by_id := Counter(row[0] for row in training + unseen))
-    for row in mapped.drop_columns("perplexity").to_pylist():
+    scores = score_documents(docs, model, waves=order - 1).toArrow()
+    assert Counter(scores["doc_id"].to_pylist()) == (rows_by_id := Counter(row[0] for row in training + unseen))
+    for row in scores.drop_columns("perplexity").to_pylist():
         if rows_by_id[doc_id := row.pop("doc_id")] == 1 or doc_id == 9100:
             plain.check(dict(training + unseen)[doc_id], **row)
 
 
-def test_by_default_even_the_rarest_grams_are_stored(spark):
-    texts = [prose("once", 30), prose("twice", 20), prose("twice", 20)]
-    model = train_language_model(documents(spark, enumerate(texts)))
-    distinct = Counter(map(len, PlainModel(texts, 3, 0.75).counts))
-    _, pairs, triples = open_shard(model.shard_url(0), model.order).levels
+def test_even_the_rarest_grams_are_stored_and_no_word_is_taken_for_another(spark):
+    # The hashes of the two middle words agree in their first 31 bits.
+    texts = [prose("once", 30), prose("twice", 20), prose("twice", 20), "alpha w71663 omega"]
+    model, plain = train_language_model(documents(spark, enumerate(texts)), ranked_words=0), PlainModel(texts, 3, 0.75)
+    distinct = Counter(map(len, plain.counts))
+    pairs, triples = open_shard(model.shard_url(0)).successors
     assert (model.shards, len(pairs), len(triples)) == (1, distinct[2], distinct[3])
+    row = score_documents(documents(spark, [(1, "alpha w257881 omega")]), model, waves=1).first()
+    plain.check("alpha w257881 omega", row.n_tokens, row.n_known, row.word_score, row.score)
 
 
 def test_word_order_counts_in_held_out_text(spark):

@@ -1,18 +1,12 @@
 """An n-gram language model that Spark counts and smooths, stores as sharded tries and scores texts with.
 
-Tokens are the words of a text, with A to Z in lower case, and then an end mark, which also stands
-before the first word. With N tokens, V distinct ones and a discount D, the probabilities are
+With N tokens and V distinct ones, a word alone has the probability (count + 1) / (N + V + 1).
+Longer contexts are interpolated with it by absolute discounting.
 
-    P(w)     = (count(w) + 1) / (N + V + 1)
-    P(w | h) = max(count(h w) - D, 0) / count(h) + backoff(h) * P(w | h without its first word)
-
-where backoff(h) is all that the discounts took. An n-gram seen at most D times has no share of its
-own and needs no entry. Every other one stores one quantised logarithm: the factor by which it
-raises the backed-off probability of its last word, times the backoff that it charges to the next.
-A text's score is then the plain sum of the entries that it contains, whichever shards hold them.
-
-A word is known by 63 bits of its hash, its *key*, and within n-grams by the upper 31 of them, its
-*id*. So no dictionary has to reach the tasks. Words that share an id share their contexts.
+Training deals every n-gram once, to the shard of the word before its last. One task then has all
+that it needs to smooth and encode that shard, but for the counts that span shards: those of rare
+words, and those of the pairs of split words. A smaller shuffle sums them first. Scoring sends each
+token's n-gram the same way, so no task ever opens more than the shards that it answers for.
 """
 
 import json
@@ -20,35 +14,36 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import lists_by_bucket, owners
-from ticketloom.llm.ngram_trie import ID_BITS, TrieShard, is_mounted, open_shard
-from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_partitions, map_texts, shuffle_partitions
+from ticketloom.llm.arrays import owners
+from ticketloom.llm.lexicon import END, NO_WORD, Lexicon, open_lexicon, token_keys
+from ticketloom.llm.ngram_trie import open_shard
+from ticketloom.llm.parcels import PARCELS, Records, pack, summed, unpack
+from ticketloom.llm.smoothing import STEP, smooth_shard
+from ticketloom.llm.tasks import Columns, map_partitions, map_texts, shuffle_partitions
 from ticketloom.llm.texts import keyed_texts
-from ticketloom.llm.words import hash_words, split_words
 from ticketloom.session import materialize, scratch_folder
 from ticketloom.sources.files import Folder
 
 # Below 1, so that an n-gram seen only once still has a share of its own.
 DISCOUNT = 0.75
-# Logarithms to base 10 are rounded to whole steps of this size.
-STEP = 1 / 256
-# A shard has about this many entries, of about six bytes each.
-SHARD_ENTRIES = 1_000_000
-# A model of up to this many shards is mapped by every task. A larger one has its requests sent to it.
-MAPPED_SHARDS = 256
+# A shard is made from the n-grams of about this many tokens, and takes about six bytes for each.
+SHARD_TOKENS = 750_000
+# At most this many words are known by their rank. Their table takes 28 bytes for each.
+RANKED_WORDS = 2**19
 
-_COUNTED_PER_TASK = 1_000_000
-_KEY_TO_ID = 63 - ID_BITS
-_END = 0
-_NO_WORD = -1
+_SUMS = ["copies", "n_tokens", "n_known", "steps", "word_score"]
+# A prime, so that ids which rise in even steps still spread over all buckets.
+_SCATTER = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -57,6 +52,7 @@ class LanguageModel:
 
     folder: str
     order: int
+    discount: float
     shards: int
     tokens: int
     distinct: int
@@ -71,117 +67,92 @@ class LanguageModel:
         """The file of a shard."""
         return f"{self.folder}/shard-{shard:06}.arrow"
 
-    def shard_of[Ids: (Column, np.ndarray)](self, first: Ids, second: Ids) -> Ids:
-        """The shard of the n-grams that begin with two 64-bit ids. One word alone could overfill a shard."""
-        return (first * 1_000_003 + second) % self.shards
+    @property
+    def lexicon_url(self) -> str:
+        """The file of the frequent words."""
+        return f"{self.folder}/lexicon.arrow"
+
+    @property
+    def lexicon(self) -> Lexicon:
+        """The frequent words, as this process has mapped them."""
+        return open_lexicon(self.lexicon_url)
 
-    def word_probability[Counts: (Column, np.ndarray)](self, counts: Counts) -> Counts:
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """The probability of a word without context."""
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
 
-def _names(length: int) -> list[str]:
-    return [f"w{place}" for place in range(length)]
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds and keys of each text's tokens. No word has the id of the end mark."""
-    bounds, words = split_words(pc.ascii_lower(texts))
-    keys = np.clip((hash_words(words) >> 1).view(np.int64), 1 << _KEY_TO_ID, 2**63 - 2)
-    return bounds + np.arange(len(bounds)), np.insert(keys, bounds[1:], _END)
-
-
-def _grams(keys: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """For each token, the ids of the n-gram that starts just before it."""
-    ids = np.pad((keys >> _KEY_TO_ID).astype(np.int32), (1, length), constant_values=_END)
-    return {name: ids[place : place + len(keys)] for place, name in enumerate(_names(length))}
-
-
 def _count_words(docs: pa.RecordBatch) -> Columns:
-    keys, counts = pc.value_counts(_tokens(docs["text"])[1]).flatten()
+    keys, counts = pc.value_counts(token_keys(docs["text"])[1]).flatten()
     return {"key": keys, "count": counts}
 
 
-def _summed(grams: pa.Table) -> pa.Table:
-    """One row for each distinct n-gram, with the sum of its ``count``, which is the last column."""
-    sums = grams.group_by(grams.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns(grams.column_names)
-
-
-def _count_grams(docs: pa.RecordBatch, length: int, buckets: int) -> Columns:
-    names, (_, keys) = _names(length), _tokens(docs["text"])
-    grams = pa.table(_grams(keys, length) | {"count": np.ones(len(keys), np.int32)})
-    for inner in names[1:-1]:
-        grams = grams.filter(pc.not_equal(grams[inner], _END))
-    *ids, counts = (column.to_numpy() for column in _summed(grams).columns)
-    spread = reduce(lambda mixed, column: mixed * 1_000_003 + column, ids, np.int64(0)) % buckets
-    return lists_by_bucket(spread, **dict(zip(names, ids)), count=counts.astype(np.int32))
+def _vocabulary(texts: DataFrame, ranked_words: int) -> tuple[int, int, pa.Table]:
+    """The number of tokens and of distinct ones, and the key and count of at most ``ranked_words`` frequent ones.
 
-
-def _total_grams(batches: Iterator[pa.RecordBatch], discount: float) -> Iterator[Columns]:
-    """Add up one bucket's lists, a batch at a time, so that even the commonest n-gram takes a single row."""
-    totals = None
-    for batch in batches:
-        grams = pa.table({name: batch[name].flatten() for name in batch.column_names})
-        totals = _summed(grams if totals is None else pa.concat_tables([totals, grams.cast(totals.schema)]))
-    if totals is not None:
-        frequent = totals.filter(pc.greater(totals["count"], discount))
-        yield {name: frequent[name].to_numpy() for name in frequent.column_names}
-
-
-def _gram_counts(texts: DataFrame, length: int, tokens: int, discount: float) -> DataFrame:
-    """Stored rows of (w0, w1, ..., count) for the n-grams that occur more often than the discount.
-
-    There are never more distinct n-grams than tokens, so the number of buckets bounds the size of each.
-    """
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / _COUNTED_PER_TASK))
-    lists = ", ".join(f"{name} array<int>" for name in [*_names(length), "count"])
-    dealt = map_texts(texts, partial(_count_grams, length=length, buckets=buckets), f"bucket int, {lists}")
-    by_bucket = dealt.repartitionById(buckets, "bucket").drop("bucket")
-    schema = ", ".join([*(f"{name} int" for name in _names(length)), "count long"])
-    return materialize(map_partitions(by_bucket, partial(_total_grams, discount=discount), schema))
-
-
-def _smooth(grams: DataFrame, shorter: DataFrame, length: int, discount: float) -> tuple[DataFrame, DataFrame]:
-    """The ``backoff`` of each context, and the n-grams with their ``probability`` and its ``gain`` over backing off.
-
-    All joins are between stored tables, so Spark splits the partitions of frequent words.
+    They are chosen by a histogram of at most 700 classes of counts, which spares the vocabulary a sort.
     """
-    names, context = _names(length), _names(length - 1)
-    contexts = materialize(
-        grams.groupBy(context)
-        .agg(F.sum(F.col("count") - discount).alias("kept"))
-        .join(shorter, context)
-        .selectExpr(*context, "count as total", "1 - kept / count as backoff")
-    )
-    suffixes = shorter.select(*context, "probability").toDF(*names[1:], "backed_off")
-    return contexts, materialize(
-        grams.join(contexts, context)
-        .join(suffixes, names[1:])
-        .withColumn("probability", F.expr(f"(count - {discount}d) / total + backoff * backed_off"))
-        .selectExpr(*names, "count", "probability", "probability / (backoff * backed_off) as gain")
-    )
-
-
-def _entries(gains: DataFrame, contexts: DataFrame | None, length: int, model: LanguageModel) -> DataFrame:
-    """The n-grams of one length with their ``shard`` and ``score``. The longest are no one's ``contexts``."""
-    if contexts is not None:
-        gains = gains.join(contexts, _names(length), "left").withColumn("gain", F.expr("gain * coalesce(backoff, 1)"))
-    if length == 1:
-        shard, content = F.col("key") % model.shards, ["key", "count"]
-    else:
-        shard, content = model.shard_of(F.col("w0").cast("long"), F.col("w1")), _names(length)
-    score = F.round(F.log10("gain") / STEP).cast("long")
-    return gains.select(shard.alias("shard"), F.lit(length).alias("length"), *content, score.alias("score"))
-
-
-def _write_shard(entries: pa.Table, model: LanguageModel) -> pa.Table:
-    def of_length(length: int, names: list[str]) -> pa.Table:
-        return entries.select([*names, "score"]).filter(pc.equal(entries["length"], length))
-
-    grams = [of_length(length, _names(length)) for length in range(2, model.order + 1)]
-    TrieShard.of(of_length(1, ["key", "count"]), grams).write(model.shard_url(entries["shard"][0].as_py()))
-    return entries.select(["shard"]).slice(0, 1)
+    counts = map_texts(texts, _count_words, "key long, count long")
+    words = materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
+    classes = words.groupBy(F.floor(F.log("count") * 16)).agg(F.max("count"), F.count("*"), F.sum("count"))
+    tokens = distinct = too_rare = 0
+    for _, largest, size, total in sorted(classes.collect(), reverse=True):
+        tokens, distinct = tokens + total, distinct + size
+        if distinct > ranked_words:
+            too_rare = max(too_rare, largest)
+    return tokens, distinct, words.where(F.col("count") > too_rare).toArrow()
+
+
+def _deal_spanning_counts(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
+    """Records of (word, pivot, shard, count): unranked words alone and pairs of split pivots, wherever needed."""
+    lexicon = model.lexicon
+    bounds, grams = lexicon.grams(docs["text"], model.order)
+    grams, _ = lexicon.with_pairs(grams)
+    rare, paired = np.flatnonzero(~lexicon.is_ranked(grams[-1])), np.flatnonzero(lexicon.is_split(grams[0]))
+    chosen, pivots = np.append(rare, paired), np.append(np.full(len(rare), NO_WORD), grams[0, paired])
+    is_token = (chosen < bounds[-1]).astype(np.int64)
+    records = summed([[grams[-1, chosen], pivots, lexicon.shard_of(grams[:, chosen]), is_token]], keys=3)
+    return pack((records[0] + records[1] * _SCATTER) % model.shards, records)
+
+
+def _total_spanning_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+    """Send each shard the whole counts that it needs, as n-grams."""
+    if records := summed((part for _, part in unpack(batches, 4)), keys=3):
+        words, pivots, shards, counts = records
+        _, pairs = np.unique(np.unique(words, return_inverse=True)[1] << 32 | pivots, return_inverse=True)
+        totals = np.bincount(pairs, counts).astype(np.int64)[pairs]
+        yield pack(shards, [pivots, *[np.full(len(words), NO_WORD)] * (order - 2), words, totals])
+
+
+def _split_backoffs(totals: DataFrame, model: LanguageModel) -> np.ndarray:
+    """By id, the backoff of each split word. There are fewer of those than of ranked words."""
+
+    def discounts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, records in unpack(batches, model.order + 1):
+            pairs = records[:, (records[0] != NO_WORD) & (model.lexicon.shard_of(records[:-1]) == shard)]
+            pivots, taken = summed([[pairs[0], np.minimum(pairs[-1], float(model.discount))]], keys=1)
+            yield {"pivot": pivots, "share": taken / model.lexicon.counts[pivots]}
+
+    shares = map_partitions(totals, discounts, "pivot long, share double").groupBy("pivot").sum("share")
+    return np.bincount(*(column.to_numpy() for column in shares.toArrow().columns))
+
+
+def _deal_grams(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
+    """The distinct n-grams of a slice with their counts, but for the pairs that arrive as totals."""
+    lexicon = model.lexicon
+    _, grams = lexicon.grams(docs["text"], model.order)
+    grams = grams[:, ~(lexicon.is_split(grams[0]) & lexicon.is_at_home(grams))]
+    records = np.stack(summed([[*grams, np.ones(grams.shape[1], np.int64)]], keys=model.order))
+    return pack(lexicon.shard_of(records[:-1]), records)
+
+
+def _write_shards(batches: Iterator[pa.RecordBatch], model: LanguageModel, backoffs: np.ndarray) -> Iterator[Columns]:
+    for shard, parts in groupby(unpack(batches, model.order + 1), itemgetter(0)):
+        records = np.stack(summed((part for _, part in parts), keys=model.order))
+        own = {word: backoffs[word] for word in model.lexicon.split_over(shard)}
+        trie = smooth_shard(records[:-1], records[-1], model.lexicon, own, model.word_probability, model.discount)
+        trie.write(model.shard_url(shard))
+        yield {"shard": [shard]}
 
 
 def train_language_model(
@@ -189,13 +160,16 @@ def train_language_model(
     folder: str | None = None,
     order: int = 3,
     discount: float = DISCOUNT,
-    shard_entries: int = SHARD_ENTRIES,
+    shard_tokens: int = SHARD_TOKENS,
+    ranked_words: int = RANKED_WORDS,
 ) -> LanguageModel:
     """Count every n-gram of ``docs`` up to ``order`` and store the model in a new, shared ``folder``.
 
-    With the default discount every n-gram is stored. With a discount of 1 or more, those seen at
-    most that often score as if never seen. A null text is empty and has only its end mark. Repeated
-    rows count each time, and ids are not read. With no rows, every text gets the probability 1.
+    Every n-gram is stored. With a discount of 1 or more, those seen at most that often have no share
+    of their own. ``shard_tokens`` and ``ranked_words`` change the layout and never a score.
+
+    A null text is empty and has only its end mark. Long texts are read whole, repeated rows count
+    each time, and no other column is read. With no rows, every text gets the probability 1.
     """
     if order < 2 or discount <= 0:
         raise ValueError("a model needs an order of at least 2 and a positive discount")
@@ -203,110 +177,82 @@ def train_language_model(
     stored = Folder(spark, folder or scratch_folder(spark, "language-model"))
     stored.create_text("settings.json", json.dumps({"order": order, "discount": discount}))
 
-    counts = map_texts(texts, _count_words, "key long, count long")
-    words = materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
-    tokens, distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    grams = {length: _gram_counts(texts, length, tokens, discount) for length in range(order, 1, -1)}
-    shards = (distinct + sum(table.count() for table in grams.values())) // shard_entries + 1
-    model = LanguageModel(stored.url, order, shards, tokens, distinct)
+    tokens, distinct, frequent = _vocabulary(texts, ranked_words)
+    model = LanguageModel(stored.url, order, discount, tokens // shard_tokens + 1, tokens, distinct)
+    keys, counts = (column.to_numpy() for column in frequent.columns)
+    Lexicon.of(keys, counts, model.shards, math.ceil(shard_tokens / 2)).write(model.lexicon_url)
 
-    gains = words.withColumns(
-        {"w0": F.shiftright("key", _KEY_TO_ID).cast("int"), "gain": model.word_probability(F.col("count"))}
-    )
-    by_id = gains.groupBy("w0").agg(F.sum("count").alias("count"), F.sum("gain").alias("probability"))
-    shorter = materialize(by_id.where(F.col("count") > discount))
-    parts = [spark.range(shards).toDF("shard")]
-    for length in range(2, order + 1):
-        contexts, smoothed = _smooth(grams[length], shorter, length, discount)
-        parts.append(_entries(gains, contexts, length - 1, model))
-        gains = shorter = smoothed
-    parts.append(_entries(gains, None, order, model))
-
-    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    written = map_groups(entries, ["shard"], F.col("shard"), partial(_write_shard, model=model), "shard long")
-    written.write.format("noop").mode("append").save()
+    needs = map_texts(texts, partial(_deal_spanning_counts, model=model), PARCELS)
+    gathered = needs.repartitionById(model.shards, "bucket")
+    totals = materialize(map_partitions(gathered, partial(_total_spanning_counts, order=order), PARCELS))
+
+    every_shard = spark.range(model.shards).selectExpr("int(id) as bucket", "X'' as parcel")
+    dealt = map_texts(texts, partial(_deal_grams, model=model), PARCELS).union(totals).union(every_shard)
+    write = partial(_write_shards, model=model, backoffs=_split_backoffs(totals, model))
+    materialize(map_partitions(dealt.repartitionById(model.shards, "bucket"), write, "shard int"))
     stored.create_text("model.json", json.dumps(asdict(model)))
     return model
 
 
-def _requests(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
-    """By shard, two requests for each token: one for its word, and one with _NO_WORD for its n-grams."""
-    bounds, keys = _tokens(docs["text"])
-    grams = _grams(keys, model.order)
-    return lists_by_bucket(
-        np.concatenate([keys % model.shards, model.shard_of(grams["w0"].astype(np.int64), grams["w1"])]),
-        row_key=np.tile(docs["row_key"].to_numpy()[owners(bounds)], 2),
-        key=np.pad(keys, (0, len(keys)), constant_values=_NO_WORD),
-        **{name: np.pad(ids, (len(keys), 0)) for name, ids in grams.items()},
-    )
+def _deal_requests(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
+    bounds, grams = model.lexicon.grams(docs["text"], model.order)
+    grams, tokens = model.lexicon.with_pairs(grams)
+    return pack(model.lexicon.shard_of(grams), [docs["key"].to_numpy()[owners(bounds)[tokens]], *grams])
 
 
-def _answer(shard: int, asked: dict[str, np.ndarray], model: LanguageModel) -> dict[str, np.ndarray]:
-    """What one shard adds to the sums of each document."""
-    trie, is_word = open_shard(model.shard_url(shard), model.order), asked["key"] != _NO_WORD
-    keys = asked["key"][is_word]
-    counts, word_steps = trie.look_up_words(keys)
-    gram_steps = trie.score_grams([asked[name][~is_word] for name in _names(model.order)])
-    alone = np.log10(model.word_probability(counts))
-    documents = pa.array(asked["row_key"]).dictionary_encode()
-    rows = documents.indices.to_numpy()
-
-    def over_words(weights: np.ndarray) -> np.ndarray:
-        # NumPy gives integers if the shard was asked for no word.
-        return np.bincount(rows[is_word], weights, len(documents.dictionary)).astype(np.float64, copy=False)
-
-    steps = over_words(word_steps) + np.bincount(rows[~is_word], gram_steps, len(documents.dictionary))
-    return {
-        "row_key": documents.dictionary.to_numpy(),
-        "copies": over_words(keys == _END),
-        "n_tokens": over_words(np.ones(len(keys))),
-        "n_known": over_words(counts > 0),
-        "word_score": over_words(alone),
-        "score": steps * STEP + over_words(alone * (counts == 0)),
-    }
-
-
-def _answers(requests: pa.RecordBatch, model: LanguageModel) -> Columns:
-    """One row of sums for each document in ``requests``, however many shards they go to."""
-    lists = requests.drop_columns("bucket")
-    answers = pa.concat_tables(
-        pa.table(_answer(shard, {name: lists[name][row].values.to_numpy() for name in lists.column_names}, model))
-        for row, shard in enumerate(requests["bucket"].to_pylist())
-    )
-    row_keys, rows = np.unique(answers["row_key"].to_numpy(), return_inverse=True)
-    return {"row_key": row_keys} | {name: np.bincount(rows, answers[name]) for name in answers.column_names[1:]}
+def _answers(shard: int, requests: np.ndarray, model: LanguageModel) -> Records:
+    """Each request's document and what it adds to _SUMS. Every token of a text is a pivot once, and counts there."""
+    documents, grams = requests[0], requests[1:]
+    counts, scores = open_shard(model.shard_url(shard)).score(grams[:-1], grams[-1])
+    tokens = model.lexicon.is_at_home(grams).astype(np.int64)
+    is_start, alone = grams[0] == model.lexicon.ids(np.array([END])), np.log10(model.word_probability(counts))
+    steps = tokens * scores[0] + sum(scores[1:])
+    return summed([[documents, tokens * is_start, tokens, tokens * (counts > 0), steps, tokens * alone]], keys=1)
+
+
+def _deal_answers(batches: Iterator[pa.RecordBatch], model: LanguageModel, buckets: int) -> Iterator[Columns]:
+    if sums := summed((_answers(*asked, model) for asked in unpack(batches, model.order + 1)), keys=1):
+        yield pack(sums[0] % _SCATTER % buckets, [field.view(np.int64) for field in sums])
+
+
+def _total_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parts = ([*part[:-1], part[-1].view(np.float64)] for _, part in unpack(batches, 1 + len(_SUMS)))
+    if sums := summed(parts, keys=1):
+        yield dict(zip(["key", *_SUMS], sums))
+
+
+def _sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Stored rows of ``key`` and _SUMS."""
+    buckets = shuffle_partitions(texts.sparkSession)
+    requests = map_texts(texts, partial(_deal_requests, model=model), PARCELS)
+    # Any task can open any shard, so Spark is free to split the requests to a busy one.
+    routed = requests.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    answers = map_partitions(routed, partial(_deal_answers, model=model, buckets=buckets), PARCELS)
+    schema = ", ".join(f"{name} {'double' if name == 'word_score' else 'long'}" for name in ["key", *_SUMS])
+    return materialize(map_partitions(answers.repartition("bucket"), _total_answers, schema))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, mapped_shards: int = MAPPED_SHARDS) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``word_score``, ``score`` and ``perplexity``.
 
     ``score`` is the logarithm to base 10 of the text's probability, and ``word_score`` that of its
-    tokens without context. If the model can be mapped and has at most ``mapped_shards``, each task
-    queries all shards itself. Otherwise the requests are shuffled to the shards, and no task opens
-    more than a few. The results are the same.
+    tokens without context. The documents are scored in ``waves``, each of which reads the table and
+    releases its shuffles before the next, so more waves need less disk. The results are the same.
 
     A null text is empty and has one token, its end. Repeated rows each get the same result, ids
     may be null, and no rows give no rows. The memory for a text is linear in its length.
     """
     texts = keyed_texts(docs)
-    sums = ["copies", "n_tokens", "n_known", "word_score", "score"]
-    schema = ", ".join(["row_key long", *(f"{name} double" for name in sums)])
-    if model.shards <= mapped_shards and is_mounted(model.folder):
-        answers = map_texts(texts, lambda own: _answers(pa.record_batch(_requests(own, model)), model), schema)
-    else:
-        ids = ", ".join(f"{name} array<int>" for name in _names(model.order))
-        requests = map_texts(
-            texts, partial(_requests, model=model), f"bucket int, row_key array<long>, key array<long>, {ids}"
-        )
-        # Any task can open any shard, so Spark is free to split the requests to a busy one.
-        routed = requests.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        answers = map_batches(routed, lambda batch: [_answers(batch, model)], schema)
-    totals = materialize(answers.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in sums)))
-    return texts.join(totals, "row_key").selectExpr(
+    # Ids are far shorter in a parcel than hashes, so they name the rows wherever they can.
+    has_unique_ids = texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    texts = texts.withColumn("key", F.col("doc_id" if has_unique_ids else "row_key"))
+    wave = F.pmod(F.xxhash64("key"), F.lit(waves))
+    sums = [_sums(texts.where(wave == number).select("key", "text"), model) for number in range(waves)]
+    return texts.join(reduce(DataFrame.union, sums), "key").selectExpr(
         "doc_id",
-        "bigint(n_tokens / copies) as n_tokens",
-        "bigint(n_known / copies) as n_known",
+        "n_tokens div copies as n_tokens",
+        "n_known div copies as n_known",
         "word_score / copies as word_score",
-        "score / copies as score",
-        "pow(10, -score / n_tokens) as perplexity",
+        f"(word_score + steps * {STEP}d) / copies as score",
+        f"pow(10, -(word_score + steps * {STEP}d) / n_tokens) as perplexity",
     )

@@ -1,163 +1,152 @@
 """One shard of a language model: a trie of Elias-Fano levels in a file that tasks map into memory.
 
+*Contexts* are read backwards from the word before the predicted one, so each extends a shorter one.
+Below a context lie its *successors*. Those of a single word are named by their ids, and those of a
+longer context by their rank among the successors of the shorter, which is a far smaller number.
 The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets" (2017).
 """
 
-import re
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import Self
-from urllib.parse import urlsplit
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
 
-from ticketloom.llm.arrays import bounds_of, to_lists
+from ticketloom.llm.arrays import bounds_of
 from ticketloom.llm.elias_fano import EliasFano, PackedIntegers
+from ticketloom.llm.mapped import map_arrays, write_arrays
 
-# Word ids have this many bits.
-ID_BITS = 31
+MISSING = -1
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each run of equal, non-negative numbers, and the run of each number."""
-    is_new = np.diff(values, prepend=-1) != 0
-    return values[is_new], np.cumsum(is_new) - 1
+class Edges(NamedTuple):
+    """Distinct, sorted pairs of a parent and a label, and for each pair that was given, its ``places`` among them."""
+
+    parents: np.ndarray
+    labels: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, parents: np.ndarray, labels: np.ndarray) -> Self:
+        """Both are numbers within one shard, and so fit 31 bits."""
+        pairs, places = np.unique(parents << 32 | labels, return_inverse=True)
+        return cls(pairs >> 32, pairs & (2**32 - 1), places)
 
 
 @dataclass(frozen=True)
 class Level:
-    """The n-grams of one length, in the order of their context and then of their last word.
+    """The children of the nodes of another level, in the order of their parent and then of their label.
 
-    ``pointers`` tell where the successors of each context begin. ``ids`` holds their last words,
-    each raised by the value that precedes its context's range, which makes the whole level ascend.
-    ``scores`` are quantised logarithms, stored as steps above ``lowest``.
+    ``pointers`` tell where the children of each parent begin. ``labels`` are each raised by the value
+    that precedes their parent's range, which makes the whole level ascend. ``scores`` are quantised
+    logarithms, stored as steps above ``lowest``.
     """
 
     pointers: EliasFano
-    ids: EliasFano
+    labels: EliasFano
     scores: PackedIntegers
     lowest: int
 
     @classmethod
-    def of(cls, contexts: np.ndarray, ids: np.ndarray, scores: np.ndarray, context_count: int) -> Self:
-        """Encode n-grams, given in any order by the node of their context in the level above."""
-        order = np.lexsort([ids, contexts])
-        contexts, steps, scores = contexts[order], ids[order] + 1, scores[order]
-        pointers = bounds_of(np.bincount(contexts, minlength=context_count))
+    def of(cls, edges: Edges, scores: np.ndarray, parent_count: int) -> Self:
+        """Encode ``edges``, each with its one of ``scores``."""
+        pointers, steps = bounds_of(np.bincount(edges.parents, minlength=parent_count)), edges.labels + 1
         largest = np.where(np.diff(pointers) > 0, np.append(0, steps)[pointers[1:]], 0)
         lowest = int(scores.min(initial=0))
         return cls(
             EliasFano.of(pointers),
-            EliasFano.of(np.append(0, steps + bounds_of(largest)[contexts])),
+            EliasFano.of(np.append(0, steps + bounds_of(largest)[edges.parents])),
             PackedIntegers.of(scores - lowest, int(scores.max(initial=0) - lowest).bit_length()),
             lowest,
         )
 
     def __len__(self) -> int:
-        return len(self.ids) - 1
-
-    def find(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The node of each word under its context, or -1. Equal contexts cost less side by side."""
-        distinct, run = _runs(contexts)
-        wanted = self.ids[self.pointers[distinct]][run] + ids + 1
-        places, is_equal = self.ids.successor(wanted)
-        return np.where(is_equal & (places <= self.pointers[distinct + 1][run]), places - 1, -1)
-
-    def score(self, nodes: np.ndarray) -> np.ndarray:
-        """The score of each node."""
-        return self.scores[nodes] + self.lowest
+        return len(self.labels) - 1
+
+    def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The node, the rank among its siblings and the score of each label under its parent.
+
+        They are MISSING, MISSING and 0 if there is no such child, or if the parent or label is MISSING.
+        """
+        asked = np.flatnonzero((parents != MISSING) & (labels != MISSING))
+        edges = Edges.of(parents[asked], labels[asked])
+        is_new = np.diff(edges.parents, prepend=MISSING) != 0
+        distinct, run = edges.parents[is_new], np.cumsum(is_new) - 1
+        firsts, ends = self.pointers[distinct], self.pointers[distinct + 1]
+        places, is_equal = self.labels.successor(self.labels[firsts][run] + edges.labels + 1)
+
+        is_found = (is_equal & (places <= ends[run]))[edges.places]
+        rows, edge = asked[is_found], edges.places[is_found]
+        nodes, ranks, scores = np.full(len(parents), MISSING), np.full(len(parents), MISSING), np.zeros_like(parents)
+        nodes[rows], ranks[rows] = places[edge] - 1, (places - 1 - firsts[run])[edge]
+        scores[rows] = self.scores[places - 1][edge] + self.lowest
+        return nodes, ranks, scores
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""
-        return [*self.pointers.arrays(), *self.ids.arrays(), *self.scores.arrays(), np.array([self.lowest])]
+        return [*self.pointers.arrays(), *self.labels.arrays(), *self.scores.arrays(), np.array([self.lowest])]
 
     @classmethod
     def restore(cls, arrays: Iterator[np.ndarray]) -> Self:
         """The level in the next of ``arrays``, without copying them."""
-        pointers, ids = EliasFano.restore(arrays), EliasFano.restore(arrays)
-        return cls(pointers, ids, PackedIntegers.restore(arrays), int(next(arrays)[0]))
+        pointers, labels = EliasFano.restore(arrays), EliasFano.restore(arrays)
+        return cls(pointers, labels, PackedIntegers.restore(arrays), int(next(arrays)[0]))
+
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The labels of a shard's words: an id below ``dense`` is its own, and the ``sparse`` ids follow in order."""
 
-def _descend(levels: Sequence[Level], grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Follow each n-gram from the root: its last node or -1, and the sum of the scores on its way.
+    dense: int
+    sparse: EliasFano
 
-    The n-grams are taken in the order of their first two words, so that equal searches are made once.
-    """
-    alive = np.argsort(grams[0].astype(np.int64) << ID_BITS | grams[1])
-    nodes, scores = np.zeros_like(alive), np.zeros_like(alive)
-    for level, ids in zip(levels, grams):
-        searches, search_of = _runs(nodes << ID_BITS | ids[alive])
-        reached = level.find(searches >> ID_BITS, searches & (2**ID_BITS - 1))
-        found = np.flatnonzero(reached[search_of] >= 0)
-        alive, nodes = alive[found], reached[search_of[found]]
-        scores[alive] += level.score(nodes)
-    last = np.full(len(scores), -1)
-    last[alive] = nodes
-    return last, scores
+    @classmethod
+    def of(cls, ids: Sequence[np.ndarray], dense: int) -> Self:
+        """The alphabet for several arrays of ids."""
+        sparse = np.sort(np.concatenate([own[own >= dense] for own in ids]))
+        return cls(dense, EliasFano.of(sparse[np.diff(sparse, prepend=MISSING) != 0]))
+
+    def labels(self, ids: np.ndarray) -> np.ndarray:
+        """The label of each id, or MISSING."""
+        labels, asked = ids.copy(), np.flatnonzero(ids >= self.dense)
+        places, is_equal = self.sparse.successor(ids[asked])
+        labels[asked] = np.where(is_equal, self.dense + places, MISSING)
+        return labels
 
 
 @dataclass(frozen=True)
 class TrieShard:
-    """Some words, by their keys and with the running sum of their counts, and the trie of some n-grams."""
+    """The ``contexts`` and ``successors`` for each length, and the running sum of the ``counts`` of single words."""
 
-    words: Level
+    alphabet: Alphabet
     counts: EliasFano
-    levels: list[Level]
-
-    @classmethod
-    def of(cls, words: pa.Table, grams: Sequence[pa.Table]) -> Self:
-        """Encode ``words`` (key, count, score), and a table (w0, w1, ..., score) for each length from 2."""
-        keys, counts, scores = (column.to_numpy() for column in words.sort_by("key").columns)
-        firsts = np.unique(grams[0]["w0"].to_numpy()).astype(np.int64)
-        levels = [Level.of(np.zeros_like(firsts), firsts, np.zeros_like(firsts), 1)]
-        for table in grams:
-            *ids, gram_scores = (column.to_numpy().astype(np.int64) for column in table.columns)
-            contexts, _ = _descend(levels, ids)
-            levels.append(Level.of(contexts, ids[-1], gram_scores, len(levels[-1])))
-        return cls(Level.of(np.zeros_like(keys), keys, scores, 1), EliasFano.of(bounds_of(counts)), levels)
-
-    def look_up_words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count and the score of each word; both are 0 for an unknown one."""
-        distinct, word_of = np.unique(keys, return_inverse=True)
-        nodes = self.words.find(np.zeros_like(distinct), distinct)
-        known = np.maximum(nodes, 0)
-        counts, scores = self.counts[nodes + 1] - self.counts[known], self.words.score(known) * (nodes >= 0)
-        return counts[word_of], scores[word_of]
-
-    def score_grams(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        """For each n-gram, given as columns of ids, the sum of the scores of its stored prefixes."""
-        return _descend(self.levels, grams)[1]
+    contexts: list[Level]
+    successors: list[Level]
+
+    def score(self, history: Sequence[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The count of the latest word of each ``history``, and for each length the scores of context and successor."""
+        nodes, ranks, counts, scores = np.zeros_like(words), self.alphabet.labels(words), None, []
+        for contexts, successors, ids in zip(self.contexts, self.successors, history, strict=True):
+            nodes, _, backoffs = contexts.find(nodes, self.alphabet.labels(ids))
+            _, ranks, gains = successors.find(nodes, ranks)
+            scores.append(backoffs + gains)
+            if counts is None:
+                distinct, places = np.unique(nodes, return_inverse=True)
+                counts = (self.counts[distinct + 1] - self.counts[np.maximum(distinct, 0)])[places]
+        return counts, scores
 
     def write(self, url: str) -> None:
-        """Store the shard so that it appears whole. A second attempt of the task writes the same bytes."""
-        arrays = [array for part in (self.words, self.counts, *self.levels) for array in part.arrays()]
-        row = pa.record_batch({str(n): to_lists(np.array([0, len(array)]), array) for n, array in enumerate(arrays)})
-        files, path = _locate(url)
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as writer:
-            writer.write_batch(row)
-        files.move(draft, path)
-
-
-def is_mounted(url: str) -> bool:
-    """Whether the file is in the machine's own file tree, such as on a network mount, and so can be mapped."""
-    return urlsplit(url).scheme in ("", "file")
-
-
-def _locate(url: str) -> tuple[fs.FileSystem, str]:
-    if is_mounted(url):
-        return fs.LocalFileSystem(use_mmap=True), urlsplit(url).path
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))
-
-
-@lru_cache(maxsize=16)
-def open_shard(url: str, order: int) -> TrieShard:
-    """Map a stored shard, or read it if its store cannot be mapped."""
-    files, path = _locate(url)
-    with files.open_input_file(path) as file:
-        arrays = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
-    return TrieShard(Level.restore(arrays), EliasFano.restore(arrays), [Level.restore(arrays) for _ in range(order)])
+        """Store the shard for :func:`open_shard`."""
+        parts = (self.alphabet.sparse, self.counts, *self.contexts, *self.successors)
+        sizes = np.array([self.alphabet.dense, len(self.contexts)])
+        write_arrays(url, [sizes, *(array for part in parts for array in part.arrays())])
+
+
+@lru_cache(maxsize=2)
+def open_shard(url: str) -> TrieShard:
+    """Map a stored shard."""
+    arrays = map_arrays(url)
+    dense, depth = next(arrays).tolist()
+    alphabet, counts = Alphabet(dense, EliasFano.restore(arrays)), EliasFano.restore(arrays)
+    return TrieShard(alphabet, counts, *([Level.restore(arrays) for _ in range(depth)] for _ in range(2)))

@@ -48,7 +48,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows, each with at most SLICE_BYTES in ``column`` before its last row."""
     starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
     _, firsts = np.unique(starts // SLICE_BYTES, return_index=True)
@@ -80,7 +80,7 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sliced_by: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to slices of ``rows`` that hold about SLICE_BYTES in ``sliced_by``, which must not be null."""
-    return map_batches(rows, lambda batch: map(work, _slices(batch, sliced_by)), schema)
+    return map_batches(rows, lambda batch: map(work, slices(batch, sliced_by)), schema)
 
 
 def map_groups(
