@@ -10,6 +10,7 @@ from ticketloom.functions.columns import quoted
 from ticketloom.functions.times import DAWN, HOUR, day_end, day_start, epoch_day, micros, utc_date
 from ticketloom.operators.lookup import fits_broadcast, lookup, prefilter
 from ticketloom.operators.ranges import IdRanges
+from ticketloom.operators.sieve import Sieve
 from ticketloom.operators.timeline import with_next, with_running
 from ticketloom.plans.fields import TRACKED_FIELDS, TRACKED_TEXT, current_values
 from ticketloom.sources.tracker import TICKET_COLUMNS, TICKET_FIELDS, Tracker
@@ -62,6 +63,14 @@ def only_tickets(tracker: Tracker, ids: DataFrame, tables: Sequence[str], ranges
     return tracker.with_tables(ticket=narrowed("ticket", "id", ()), **others)
 
 
+def mostly_tickets(tracker: Tracker, ids: DataFrame, tables: Sequence[str]) -> Tracker:
+    """The tracker with all rows of the tickets in ``ids`` and few others in ``tables``, none of which is shuffled."""
+    sieve = Sieve(ids)
+    return tracker.with_tables(
+        **{name: sieve.sift(tracker.table(name), "id" if name == "ticket" else "ticket") for name in tables}
+    )
+
+
 def changes_between(tracker: Tracker, fields: Sequence[str], first_day: date, last_day: date) -> DataFrame:
     """The changes of ``fields`` on the UTC days from ``first_day`` through ``last_day``."""
     in_range = (F.col("time") >= day_start(first_day)) & (F.col("time") < day_end(last_day))

@@ -22,6 +22,7 @@ from ticketloom.functions.times import (
     floor_div,
     micros,
 )
+from ticketloom.plans.changes import mostly_tickets
 from ticketloom.sources.tracker import Tracker
 
 FIELD = "remaininghours"
@@ -30,9 +31,11 @@ FIELD = "remaininghours"
 def _hourly_activity(tracker: Tracker, until: date, now: int) -> DataFrame:
     """Per ticket and hour, the first and last change and the work; a null hour has the ticket's own facts.
 
+    Tickets created after ``until`` need no estimate, so their rows are sifted out before any shuffle.
     Work is summed per second first, so the list of an hour has at most 3,600 entries.
     """
-    old_tickets = tracker.tickets.where(F.col("time") < day_end(until)).withColumnRenamed("id", "ticket")
+    old_tickets = tracker.tickets.where(F.col("time") < day_end(until))
+    tracker = mostly_tickets(tracker, old_tickets, ["ticket_change", "ticket_time", "ticket_custom"])
     changes = tracker.changes.where(F.col("field") == FIELD).select(
         "ticket",
         floor_div("time", HOUR).alias("hour"),
@@ -46,7 +49,7 @@ def _hourly_activity(tracker: Tracker, until: date, now: int) -> DataFrame:
         .select("ticket", floor_div("time_started", SECONDS_PER_HOUR).alias("hour"), "entry")
     )
     current = tracker.custom.where(F.col("name") == FIELD).select("ticket", signed_number("value").alias("current"))
-    created = old_tickets.select("ticket", epoch_day("time").alias("created"))
+    created = old_tickets.select(F.col("id").alias("ticket"), epoch_day("time").alias("created"))
     rows = changes
     for more in (work, current, created):
         rows = rows.unionByName(more, allowMissingColumns=True)

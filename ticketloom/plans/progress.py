@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import last_finished_day, utc_date
 from ticketloom.operators.spans import daily_totals
-from ticketloom.plans.changes import only_tickets
+from ticketloom.plans.changes import mostly_tickets
 from ticketloom.plans.history import HistoryLayout, field_spans, history_spans
 from ticketloom.plans.people import user_settings
 from ticketloom.sources.tracker import Tracker
@@ -20,16 +20,17 @@ def _ever_in_release(tracker: Tracker, prefix: str) -> DataFrame:
         F.col("oldvalue").startswith(prefix) | F.col("newvalue").startswith(prefix)
     )
     inside = tracker.tickets.where(F.col("milestone").startswith(prefix))
-    return inside.select("id").union(moved.select("ticket")).distinct()
+    return inside.select("id").union(moved.select("ticket"))
 
 
 def burndown(tracker: Tracker, as_of: datetime, prefix: str) -> DataFrame:
     """Per day, in order, the remaining hours of unresolved tickets in milestones that start with ``prefix``.
 
-    Only the tickets that ever had such a milestone are replayed.
+    Hardly any ticket that never had such a milestone is replayed, and one that is adds nothing.
     """
     layout = HistoryLayout(BURNDOWN_FIELDS)
-    spans = history_spans(only_tickets(tracker, _ever_in_release(tracker, prefix), layout.tables), as_of, layout)
+    release = mostly_tickets(tracker, _ever_in_release(tracker, prefix), ["ticket", *layout.tables])
+    spans = history_spans(release, as_of, layout)
     unresolved = spans.where(F.col("milestone").startswith(prefix) & F.isnull("resolution"))
     return daily_totals(unresolved, [], {"remaining": F.col("remaininghours")}).orderBy("day")
 
