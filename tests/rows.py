@@ -42,6 +42,6 @@ def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all tracker tables to ``folder``; those without rows are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.pop(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.pop(name, [])), folder / f"{name}.parquet", row_group_size=5_000)
     assert not tables, f"not tracker tables: {list(tables)}"
     return str(folder)

@@ -121,6 +121,7 @@ def test_timesheets_and_streams(spark, run, tracker_of, tmp_path):
 
     tracker_of(ticket=[ticket(1, "2014-02-26", milestone="R1")]).tickets.write.parquet(str(tmp_path / "new"))
     run(f"stream-board {tmp_path / 'new'} IN --output {tmp_path / 'live'} --feed {tmp_path / 'inbox'}")
+    run(f"stream-compact board --output {tmp_path / 'live'}")
     assert_rows(StoredTable(spark, tmp_path / "live" / "board").read(), [("R1", None, 1, 1, 0.0)])
 
 
@@ -132,3 +133,9 @@ def test_a_published_history_is_renamed_compacted_and_looked_into(spark, run, tm
     run(f"compact {history}")
     assert run(f"history-rows {history} --milestone R2 --day 2014-02-27 --isclosed 0").count("R2|") == 1
     assert_rows(spark.newSession().sql("select milestone from cli.history"), [("R2",)] * 3)
+
+
+def test_snapshots_are_looked_into(run, tmp_path):
+    run(f"snapshot IN OUT {AS_OF}")
+    wanted = f"snapshot-rows {tmp_path / 'out'} --prefix R --type task --day 2014-03-01 --unresolved --status"
+    assert [run(f"{wanted} {status}").count("R1|") for status in ("trial", "Trial")] == [1, 0]

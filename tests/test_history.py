@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -153,26 +154,30 @@ def test_a_single_ticket_is_rebuilt_only_into_an_empty_table(spark, messy, tmp_p
         table.rebuild(Tracker(spark, messy), AS_OF, ticket=2)
 
 
-@pytest.mark.parametrize("stopped", ["corrections", "history"])
-def test_a_repair_equals_a_rebuild_also_after_a_stop(
-    spark, messy, messy_history, tmp_path, stop_before_publishing, stopped
+def test_a_repair_and_a_compaction_equal_a_rebuild_also_after_a_stop(
+    spark, messy, messy_history, tmp_path, stop_before_publishing
 ):
     tracker = Tracker(spark, messy)
     late = tracker.changes.where(is_late())
     table = HistoryTable(spark, tmp_path / "history")
     table.rebuild(tracker.with_tables(ticket_change=tracker.changes.where(~is_late())), AS_OF)
 
-    stop_before_publishing(stopped)
+    stop_before_publishing("history")
     with pytest.raises(InterruptedError):
         table.repair(tracker, AS_OF, late)
-    # Once the corrections are published the repair has taken effect, even if folding them in was stopped.
-    assert table.repair(tracker, AS_OF, late).isEmpty() == (stopped == "history")
-    assert_same(table.read(), messy_history)
+    assert not table.repair(tracker, AS_OF, late).isEmpty()
+    stop_before_publishing("history")
+    with pytest.raises(InterruptedError):
+        table.stored.compact()
+    assert_same(HistoryTable(spark, tmp_path / "history").read(), messy_history)
 
-    versions = table.stored.version, table.stored.corrections.version
+    version = table.stored.version
     assert table.repair(tracker, AS_OF, late).isEmpty()
     assert table.repair(tracker, AS_OF, late.limit(0)).isEmpty()
-    assert (table.stored.version, table.stored.corrections.version) == versions
+    assert table.stored.version == version
+    table.stored.compact()
+    assert not table.stored.corrected_days()
+    assert_same(table.read(), messy_history)
 
 
 def test_a_change_that_just_missed_the_nightly_capture_is_repaired(spark, tracker_of, tmp_path):
@@ -210,24 +215,24 @@ def written_rows(folder) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
-def test_files_are_sorted_and_a_repair_writes_little_more_than_its_corrections(spark, tmp_path):
+def test_files_have_statistics_and_a_repair_writes_only_its_corrections(spark, tmp_path):
     tracker = Tracker(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone", "status", "owner", "resolution"]))
     table.rebuild(tracker.with_tables(ticket_change=tracker.changes.where(~is_late())), AS_OF)
     for file in map(pq.ParquetFile, tmp_path.rglob("part-*.parquet")):
-        order = [(row["milestone"] is not None, row["milestone"], row["id"]) for row in file.read().to_pylist()]
-        assert order == sorted(order)
+        runs = [milestone for milestone, _ in groupby(file.read()["milestone"].to_pylist())]
+        assert len(runs) <= 2 * len(set(runs)), "a file this small has parts of at most two ranges of ids"
         assert all(file.metadata.row_group(0).column(file.schema.names.index(name)).is_stats_set for name in SKIPPABLE)
 
     stored = written_rows(tmp_path)
     corrected = table.repair(tracker, AS_OF, tracker.changes.where(is_late())).count()
-    assert 0 < corrected <= written_rows(tmp_path) - stored < stored / 10
+    assert 0 < corrected == written_rows(tmp_path) - stored < stored / 10
     assert table.read().count() == stored
 
 
 @pytest.fixture
 def ten_tickets(tracker_of):
-    """Makes a tracker with these changes. One corrected ticket in ten is too few to rewrite a day."""
+    """Makes a tracker with these changes."""
     tickets = [ticket(id, "2014-02-25", milestone="R1" if id else "old", status="new") for id in range(10)]
     return lambda *changes: tracker_of(ticket=tickets, ticket_change=list(changes))
 
@@ -253,9 +258,9 @@ def test_a_name_in_the_catalog_follows_every_command(spark, ten_tickets, tmp_pat
     after(lambda table: table.capture(tracker, AS_OF), [("new", 37), ("at 11", 3)])
     after(lambda table: table.rebuild(ten_tickets(), AS_OF), [("new", 40)])
     after(lambda table: table.repair(tracker, AS_OF, tracker.changes), [("new", 37), ("at 11", 3)])
-    assert HistoryTable(spark, path).stored.corrections.folders()
+    assert HistoryTable(spark, path).stored.corrected_days()
     after(lambda table: table.stored.compact(), [("new", 37), ("at 11", 3)])
-    assert not HistoryTable(spark, path).stored.corrections.folders()
+    assert not HistoryTable(spark, path).stored.corrected_days()
     after(lambda table: table.clear(force=True), [])
 
     HistoryTable(spark, path, HistoryLayout(["owner"])).rebuild(tracker, AS_OF)
@@ -268,7 +273,7 @@ def test_a_renamed_milestone_stays_renamed(spark, ten_tickets, tmp_path, stop_be
 
     table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone"]))
     table.capture(ten_tickets(), AS_OF, february(26))
-    stop_before_publishing("corrections")
+    stop_before_publishing(tmp_path.name)
     with pytest.raises(InterruptedError):
         table.rename_milestones({"old": "newer"})
     for renames in ({"old": "newer"}, {"newer": "newest"}):

@@ -23,6 +23,7 @@ DEFINITIONS = {
     current.current_ticket_view: current.CURRENT_VIEW_SQL,
     current.current_view_custom_fields: current.CUSTOM_FIELDS_SQL,
     current.snapshot_current_view: current.SNAPSHOTS_SQL,
+    current.snapshot_selective_reads: current.LOOKED_UP_SNAPSHOTS_SQL,
     current.ticket_nested_documents: current.NESTED_TICKETS_SQL,
     current.keyword_totals: current.KEYWORD_TOTALS_SQL,
     current.watcher_open_tickets: current.WATCHERS_SQL,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same
 from ticketloom import Tracker
+from ticketloom.operators.ranges import IdRanges
 from ticketloom.session import materialize, shared_folder
-from ticketloom.sources import reduced
+from ticketloom.sources.reduced import ReducedTable
 from ticketloom.sources.stored import StoredTable
 
 
@@ -115,16 +116,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster({}))
 
 
-def test_a_reduced_table_appends_batches_and_merges_them_in_tiers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reduced, "FAN_IN", 3)
-    folders = []
-    for batch in range(10):
-        table = reduced.ReducedTable(spark, tmp_path, ["id"], [F.sum("n").alias("n")])
-        table.add(spark.range(batch, batch + 2).selectExpr("id", "1L as n"))
-        folders.append(len(table.stored.folders()))
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_rows(table.read(), [(id, 1 if id in (0, 10) else 2) for id in range(11)])
-    assert_rows(table.read_for(spark.range(9, 20)), [(9, 2), (10, 1)])
+def test_a_reduced_table_appends_batches_and_merges_them_only_when_asked(spark, tmp_path):
+    for batch in range(4):
+        table = ReducedTable(spark, tmp_path, ["id"], [F.sum("n").alias("n")])
+        table.add(spark.range(batch, batch + 2).selectExpr("id", "1L as n"), batch_id=batch)
+    wanted = spark.range(3, 20)
+    for folders, stored_rows in ((4, 8), (1, 5)):
+        assert (len(table.stored.folders()), table.stored.read().count()) == (folders, stored_rows)
+        assert_rows(table.read(), [(id, 1 if id in (0, 4) else 2) for id in range(5)])
+        assert_rows(table.read_for(wanted, IdRanges.around(wanted)), [(3, 2), (4, 1)])
+        table.compact()
+    assert (table.stored.version, table.stored.notes) == (5, {"batch_id": 3})
 
 
 def test_a_reopened_tracker_sees_new_files_and_keeps_given_tables(spark, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import arrow_table, at, change, ticket, work, write_tables
+from tests.scans import ScanCounter
 from ticketloom import Tracker
 from ticketloom.functions.times import DAY, SECOND, utc_date
 from ticketloom.plans.changes import is_late
@@ -18,7 +19,6 @@ from ticketloom.plans.stays import stays
 from ticketloom.queries import sql
 from ticketloom.queries.demo import AS_OF
 from ticketloom.queries.history import replayed_history_sql
-from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS
 from ticketloom.streaming.activity import ActivityStream
 from ticketloom.streaming.board import NEW_TICKETS, BoardStream
@@ -94,12 +94,12 @@ def test_status_hours(after_messy_feed, table):
     assert_same(job.read(), finished.agg(F.count("*").alias("visits"), F.sum("hours").alias("hours")))
 
 
-def test_status_hours_go_on_after_a_quiet_batch_and_a_compaction(spark, tracker_of, deliver, tmp_path):
+def test_status_hours_go_on_after_a_quiet_batch_and_a_compaction(tracker_of, deliver, tmp_path):
     tracker, folder = tracker_of(ticket=[ticket(1, "2014-02-01")]), str(tmp_path / "job")
     for hour, field, left in ((2, "status", "new"), (9, "status", "review"), (3, "comment", "1"), (5, "status", "new")):
         job = StatusHoursStream(tracker, folder)
         job.follow(deliver([change(1, f"2014-02-01 0{hour}:00", field, left, None)]))
-        StoredTable(spark, f"{folder}/stays").compact()
+        job.compact()
     assert_rows(job.read(), [(1, "new", 2, 5.0), (1, "review", 1, 4.0)])
 
 
@@ -208,6 +208,24 @@ def test_a_small_batch_on_a_large_table_writes_few_rows(tracker_of, deliver, tmp
     assert before >= len(ids) and 0 < written() - before <= 2
 
 
+@pytest.mark.parametrize("job_type", [BoardStream, StatusHoursStream, OverspendStream])
+def test_a_batch_of_one_ticket_reads_little_of_the_state_and_the_tickets(spark, tracker_of, deliver, tmp_path, job_type):
+    def follow(ids, day):
+        changes = [change(id, day, "status", "new", "review") for id in ids]
+        feed = deliver([work(id, day, 3) for id in ids] if job_type is OverspendStream else changes, job.source_table)
+        job.follow(*([Feed(str(tmp_path / "new"))] if job_type is BoardStream else []), feed)
+
+    ids = range(150_000)
+    (tmp_path / "new").mkdir()
+    pq.write_table(arrow_table(NEW_TICKETS, [(id, "R1", "new", "task", "1") for id in ids]), tmp_path / "new" / "all")
+    estimates = [(id, "estimatedhours", "1") for id in ids]
+    job = job_type(tracker_of(ticket=[ticket(id, 0) for id in ids], ticket_custom=estimates), str(tmp_path / "job"))
+    follow(ids, at("2014-02-01"))
+    with ScanCounter(spark) as scans:
+        follow([70_000], at("2014-01-31"))
+    assert 0 < scans.rows < len(ids) / 5
+
+
 def test_running_jobs_take_in_a_trial_that_turns_up_between_batches(tracker_of, deliver, tmp_path):
     first, second = ticket(1, "2014-02-20"), ticket(2, "2014-01-01", status="trial")
     start = change(2, "2014-01-02", "status", "new", "trial")

@@ -16,7 +16,7 @@ from ticketloom.jobs.history import HistoryCheck, HistoryTable
 from ticketloom.jobs.imports import Imported, extract_table, import_timesheets, merge_updates
 from ticketloom.jobs.refresh import STEPS, Warehouse, refresh_warehouse
 from ticketloom.jobs.report_exports import export_sheet, export_xml
-from ticketloom.jobs.snapshots import snapshot_table, take_snapshot
+from ticketloom.jobs.snapshots import look_up_snapshots, snapshot_table, take_snapshot
 from ticketloom.jobs.trials import TrialDesk
 from ticketloom.jobs.views import publish_view
 from ticketloom.plans import cubes
@@ -253,6 +253,30 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     take_snapshot(current_view(Tracker(spark, args.source)), snapshot_table(spark, args.output), args.as_of.date())
 
 
+@_command(
+    "snapshot-rows",
+    _option("snapshots", "folder of the stored snapshots"),
+    _option("--milestone", "only this milestone"),
+    _option("--prefix", "only milestones that start like this"),
+    _option("--status", "only this status"),
+    _option("--type", "only this type of ticket"),
+    _option("--day", "only this snapshot", type=date.fromisoformat),
+    _option("--unresolved", "only tickets without a resolution", action="store_true"),
+    *RESULT,
+)
+def _snapshot_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The stored snapshot rows behind a slice of a cube or a release chart."""
+    return look_up_snapshots(
+        snapshot_table(spark, args.snapshots),
+        milestone=args.milestone,
+        milestone_prefix=args.prefix,
+        status=args.status,
+        ticket_type=args.type,
+        day=args.day,
+        unresolved=args.unresolved,
+    )
+
+
 @_command("burndown", _option("prefix", "start of the milestones' names"), SOURCE, AS_OF, *RESULT)
 def _burndown(spark: SparkSession, args: Namespace) -> DataFrame:
     """The remaining hours of a release on each day."""
@@ -378,6 +402,12 @@ def _stream_board(spark: SparkSession, args: Namespace) -> None:
     BoardStream(Tracker(spark, args.source), args.output).follow(*feeds)
 
 
+@_command("stream-compact", _option("job", "the stream, stopped", choices=[*_STREAMS, "board"]), OUTPUT)
+def _stream_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the folders that the batches of a stream have appended."""
+    _STREAMS.get(args.job, BoardStream)(Tracker(spark), args.output).compact()
+
+
 @_command("queries")
 def _queries(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries with what each returns."""

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.jobs.snapshots import snapshot_table, take_snapshot
+from ticketloom.jobs.snapshots import look_up_snapshots, snapshot_table, take_snapshot
 from ticketloom.plans import backlog
-from ticketloom.plans.current import added_fields, current_view, update_view, with_custom_fields
+from ticketloom.plans.current import SNAPSHOT_COLUMNS, added_fields, current_view, update_view, with_custom_fields
 from ticketloom.plans.fields import FieldSpec, configured_fields
 from ticketloom.queries import sql
-from ticketloom.queries.demo import AS_OF
-from ticketloom.session import scratch_folder
+from ticketloom.queries.demo import AS_OF, RELEASE, SPRINT, by_lookup
+from ticketloom.session import materialize, scratch_folder
 from ticketloom.sources.tracker import Tracker
 
 _CALENDAR = ("year", "quarter", "month", "week", "day")
@@ -95,6 +95,33 @@ from (select unnest([date '2014-02-28', date '2014-03-01']) as snapshottime, * f
 """
 
 
+def snapshot_selective_reads(spark: SparkSession, source: str) -> DataFrame:
+    """The stored snapshot rows of one milestone, status and type, and a release's unresolved tickets on one day."""
+    view = materialize(current_view(Tracker(spark, source)).selectExpr(*SNAPSHOT_COLUMNS))
+    table = snapshot_table(spark, scratch_folder(spark, "snapshots"))
+    for day in (date(2014, 2, 28), date(2014, 3, 1)):
+        take_snapshot(view, table, day)
+    return by_lookup(
+        milestone=look_up_snapshots(table, milestone=SPRINT),
+        status=look_up_snapshots(table, status="review"),
+        type=look_up_snapshots(table, ticket_type="incident"),
+        release_on_day=look_up_snapshots(table, milestone_prefix=RELEASE, day=date(2014, 3, 1), unresolved=True),
+    )
+
+
+LOOKED_UP_SNAPSHOTS_SQL = f"""
+with snapshots as materialized ({SNAPSHOTS_SQL})
+select 'milestone' as lookup, * from snapshots where milestone = '{SPRINT}'
+union all
+select 'status', * from snapshots where status = 'review'
+union all
+select 'type', * from snapshots where type = 'incident'
+union all
+select 'release_on_day', * from snapshots
+where snapshottime = '2014-03-01' and starts_with(milestone, '{RELEASE}') and resolution is null
+"""
+
+
 def ticket_nested_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each ticket with its keywords, watchers and custom values as lists."""
     return backlog.nested_tickets(Tracker(spark, source))

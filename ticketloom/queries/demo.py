@@ -1,6 +1,10 @@
-"""Settings of the demo project, which the ready-made queries use."""
+"""What the ready-made queries share: the demo project's settings, and a way to show several lookups at once."""
 
 from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketloom.functions.times import last_finished_day
 from ticketloom.plans.report import Project
@@ -9,3 +13,9 @@ AS_OF = datetime(2014, 3, 1, 12, tzinfo=UTC)
 LAST_DAY = last_finished_day(AS_OF)
 PROJECT = Project("demo", "https://demo.example.org/")
 RELEASE = "Heron (v2.4)"
+SPRINT = f"{RELEASE} sprint 4"
+
+
+def by_lookup(**lookups: DataFrame) -> DataFrame:
+    """The rows of all ``lookups``, each with its name in a first column ``lookup``."""
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()))

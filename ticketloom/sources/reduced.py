@@ -1,29 +1,23 @@
 """Tables of running results, to which a batch is added at a cost that follows the batch."""
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketloom.operators.lookup import prefilter
-from ticketloom.sources.stored import Partition, StoredTable
-
-# This many writes of one tier are merged into one of the next.
-FAN_IN = 8
+from ticketloom.operators.ranges import IdRanges
+from ticketloom.sources.stored import StoredTable
 
 
 class ReducedTable:
-    """One row for each value of ``keys``: the ``aggregates`` of all rows that were ever added for it.
+    """One row for each value of ``keys``, the first of which is a ticket: the ``aggregates`` of all its rows.
 
     A batch is reduced and appended, and a reader reduces what it finds. So the aggregates must be
-    able to take their own results as input, as sums and maxima can. Appends are merged like the
-    digits of a counter, which rewrites a row once for each power of FAN_IN in the number of batches.
+    able to take their own results as input, as sums and maxima can.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], aggregates: Sequence[Column]):
-        self.stored = StoredTable(spark, path, partition_by=["tier"])
+        self.stored = StoredTable(spark, path, sort_by=keys)
         self._keys, self._aggregates = keys, aggregates
 
     def reduce(self, rows: DataFrame) -> DataFrame:
@@ -34,18 +28,15 @@ class ReducedTable:
         """The row of every key."""
         return self.reduce(self.stored.read())
 
-    def read_for(self, keys: DataFrame) -> DataFrame:
-        """The rows that match the distinct ``keys``. No others are shuffled if those fit a broadcast."""
-        return self.reduce(prefilter(self.stored.read(), keys))
+    def read_for(self, tickets: DataFrame, ranges: IdRanges) -> DataFrame:
+        """The rows of the distinct ``tickets``. The pages outside their ``ranges`` are not read."""
+        return self.reduce(prefilter(self.stored.read().where(ranges.hold(self._keys[0])), tickets))
 
     def add(self, batch: DataFrame, **notes: object) -> None:
-        """Take in ``batch``, in one step together with ``notes`` and with any merge that is due."""
-        writes = Counter(int(partition["tier"]) for partition in self.stored.partitions())
-        tier = next(tier for tier in count() if writes[tier] < FAN_IN - 1)
-
-        def is_merged(partition: Partition) -> bool:
-            return int(partition["tier"]) < tier
+        """Take in ``batch``, in one step together with ``notes``."""
+        self.stored.append(self.reduce(batch), **notes)
 
-        rows = batch.unionByName(self.stored.read(is_merged).drop("tier")) if tier else batch
-        arranged = self.reduce(rows).withColumn("tier", F.lit(tier)).sortWithinPartitions("tier", *self._keys)
-        self.stored.replace(arranged, is_merged, **notes)
+    def compact(self) -> None:
+        """Replace the batches by one row for each key."""
+        if len(self.stored.folders()) > 1:
+            self.stored.replace(self.read())

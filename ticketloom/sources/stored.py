@@ -18,8 +18,9 @@ from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ticketloom.operators.clustering import SMALL_PAGES
 from ticketloom.sources.files import Folder
 
 # A partition's column values, as the text in its folder name or None for null.
@@ -49,7 +50,10 @@ class StoredTable:
 
     If another run publishes in between, the next write fails and changes nothing. Keyword
     arguments of a write are kept in :attr:`notes` and published together with its rows, which is
-    how jobs remember their progress. Without ``partition_by`` the table stays divided as it is.
+    how jobs remember their progress.
+
+    Files are sorted by ``sort_by`` and get small pages, so that a filter on those columns skips most
+    rows. Without ``partition_by`` or ``sort_by`` the table stays divided and sorted as it is.
     """
 
     def __init__(
@@ -58,6 +62,7 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] | None = None,
         options: Mapping[str, object] | None = None,
+        sort_by: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.options = dict(options or {})
@@ -68,6 +73,7 @@ class StoredTable:
         if self.exists:
             self._published = json.loads(self._folder.read_text(_version_file(self.version)))
         self.partition_by = self._published.get("partition_by", []) if partition_by is None else list(partition_by)
+        self.sort_by = self._published.get("sort_by", []) if sort_by is None else list(sort_by)
 
     @property
     def exists(self) -> bool:
@@ -114,16 +120,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, where: PartitionTest = everything, **notes: object) -> None:
         """Put ``rows`` in the place of the whole table, or of the partitions that pass ``where``."""
-        kept = [folder for folder in self._published["folders"] if not where(_partition_of(folder))]
-        if kept and (differing := set(rows.columns) ^ set(self.schema.names)):
-            raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
-
-        target = f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.options(**self.options).parquet(f"{self.path}/{target}", partitionBy=self.partition_by or None)
-        written = self._partition_folders(target)
-        schema = rows.schema.toNullable().jsonValue()
-        self._publish({"schema": schema, "partition_by": self.partition_by, "folders": kept + written}, notes)
-        _log.info("%s is at version %d: %d folders new, %d kept", self.path, self.version, len(written), len(kept))
+        self._store(rows, where, notes, constants={})
 
     def note(self, **notes: object) -> None:
         """Publish ``notes`` on a table that exists, and leave its rows as they are."""
@@ -139,6 +136,26 @@ class StoredTable:
         if self.folders(is_scattered):
             self.replace(self.read(is_scattered).hint("rebalance", *self.partition_by), is_scattered)
 
+    def _store(
+        self, rows: DataFrame, where: PartitionTest, notes: Mapping[str, object], constants: Mapping[str, str]
+    ) -> None:
+        """``constants`` are the values of the first partition columns, if ``rows`` leave those out."""
+        kept = [folder for folder in self._published["folders"] if not where(_partition_of(folder))]
+        schema = StructType([*rows.schema.toNullable(), *(StructField(name, StringType()) for name in constants)])
+        if kept and (differing := set(schema.names) ^ set(self.schema.names)):
+            raise ValueError(f"new and stored rows of {self.path} differ in columns: {', '.join(sorted(differing))}")
+
+        target = f"data/write_id={self.version + 1:08d}-{uuid.uuid4().hex}"
+        folder = "/".join([self.path, target, *(f"{name}={value}" for name, value in constants.items())])
+        writer, varying = rows.write, self.partition_by[len(constants) :]
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(*varying, *self.sort_by).write.options(**SMALL_PAGES)
+        writer.options(**self.options).parquet(folder, partitionBy=varying or None)
+        written = self._partition_folders(target)
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "sort_by": self.sort_by}
+        self._publish({**layout, "folders": kept + written}, notes)
+        _log.info("%s is at version %d: %d folders new, %d kept", self.path, self.version, len(written), len(kept))
+
     def _publish(self, content: Mapping[str, object], notes: Mapping[str, object]) -> None:
         published = {**content, "notes": {**self.notes, **notes}}
         self._folder.create_text(_version_file(self.version + 1), json.dumps(published))

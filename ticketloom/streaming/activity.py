@@ -29,6 +29,7 @@ class ActivityStream(StreamJob):
         self._max_delay_days = max_delay_days
         self._counts = StoredTable(tracker.spark, f"{folder}/daily_activity")
         self._seen = StoredTable(tracker.spark, f"{folder}/seen", partition_by=["day"])
+        self.appended_tables = [self._seen]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         counted = rows.where(~is_late(self._max_delay_days * DAY))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.parsing import plain_number
 from ticketloom.functions.times import DAWN
+from ticketloom.operators.ranges import IdRanges
 from ticketloom.plans.closed import with_closed
 from ticketloom.session import materialize
 from ticketloom.sources.reduced import ReducedTable
@@ -34,6 +35,7 @@ class BoardStream(StreamJob):
         self._tickets = ReducedTable(tracker.spark, f"{folder}/tickets", ["id"], latest)
         self._tallies = StoredTable(tracker.spark, f"{folder}/tallies")
         self._board = StoredTable(tracker.spark, f"{folder}/board")
+        self.appended_tables = [self._tickets]
 
     @property
     def feed_schemas(self) -> Sequence[str]:
@@ -74,7 +76,7 @@ class BoardStream(StreamJob):
 
     def _moved_tallies(self, events: DataFrame) -> DataFrame:
         if self._tickets.stored.exists:
-            before = materialize(self._tickets.read_for(events.select("id")))
+            before = materialize(self._tickets.read_for(events.select("id"), IdRanges.around(events)))
             after = self._tickets.reduce(before.unionByName(events))
             rows = self._tallies.read().unionByName(self._tallied(before, -1)).unionByName(self._tallied(after, 1))
         else:

@@ -18,6 +18,7 @@ class CurrentFieldsStream(StreamJob):
         super().__init__(tracker, folder)
         newest = [F.max_by("value", "changed_at").alias("value"), F.max("changed_at").alias("changed_at")]
         self._values = ReducedTable(tracker.spark, f"{folder}/current_fields", ["ticket", "field"], newest)
+        self.appended_tables = [self._values]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         changes = rows.where("field != 'comment'")

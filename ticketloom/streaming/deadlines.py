@@ -40,8 +40,9 @@ class DeadlineStream(StreamJob):
         self._as_of = as_of
         self._initial = initial
         self._days = [band.min_days for band in bands]
-        self._moves = StoredTable(tracker.spark, f"{folder}/status_changes")
+        self._moves = StoredTable(tracker.spark, f"{folder}/status_changes", sort_by=["ticket"])
         self._settled = StoredTable(tracker.spark, f"{folder}/notices", partition_by=["raised"])
+        self.appended_tables = [self._moves, self._settled]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, self._moves):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import micros
+from ticketloom.sources.reduced import ReducedTable
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import SCHEMAS, Tracker
 
@@ -39,6 +40,7 @@ class StreamJob(ABC):
     def __init__(self, tracker: Tracker, folder: str):
         self.tracker = tracker
         self.folder = folder
+        self.appended_tables: Sequence[StoredTable | ReducedTable] = ()
 
     @property
     def feed_schemas(self) -> Sequence[str]:
@@ -61,6 +63,14 @@ class StreamJob(ABC):
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the folders that batches have appended, each of which a later batch has to open.
+
+        Run it on a schedule, between two calls of :meth:`follow`.
+        """
+        for table in self.appended_tables:
+            table.compact()
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The stream whose batches are applied."""
         return rows

@@ -43,6 +43,7 @@ class HistoryStream(StreamJob):
         self._initial = initial
         self._landed = StoredTable(tracker.spark, f"{folder}/changes", partition_by=["delivery"])
         self.history = HistoryTable(tracker.spark, f"{folder}/history", layout)
+        self.appended_tables = [self._landed, self.history.stored]
 
     @property
     def late(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.parsing import plain_number
 from ticketloom.functions.times import SECONDS_PER_HOUR
+from ticketloom.operators.ranges import IdRanges
 from ticketloom.plans.changes import only_tickets
 from ticketloom.plans.worklog import work_totals
 from ticketloom.session import materialize
@@ -27,6 +28,7 @@ class OverspendStream(StreamJob):
         super().__init__(tracker, folder)
         latest = [F.max_by("alert", "batch").alias("alert"), F.max("batch").alias("batch")]
         self._verdicts = ReducedTable(tracker.spark, f"{folder}/overspend_alerts", ["id"], latest)
+        self.appended_tables = [self._verdicts]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return work_totals(rows, "ticket").withColumnRenamed("ticket", "id")
@@ -42,7 +44,7 @@ class OverspendStream(StreamJob):
         return self._verdicts.read().where("alert is not null").select("id", "alert.*")
 
     def _judged(self, totals: DataFrame) -> DataFrame:
-        touched = only_tickets(self.tracker, totals, ["ticket_custom"])
+        touched = only_tickets(self.tracker, totals, ["ticket_custom"], IdRanges.around(totals))
         estimates = touched.custom.where("name = 'estimatedhours'").select(
             F.col("ticket").alias("id"), plain_number("value").alias("estimatedhours")
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAWN, DAY, MILLIS_PER_HOUR, epoch_millis, floor_div
 from ticketloom.operators.lookup import lookup, prefilter
+from ticketloom.operators.ranges import IdRanges
 from ticketloom.operators.timeline import with_previous
 from ticketloom.session import materialize
 from ticketloom.sources.reduced import ReducedTable
@@ -27,9 +28,10 @@ class StatusHoursStream(StreamJob):
 
     def __init__(self, tracker: Tracker, folder: str):
         super().__init__(tracker, folder)
-        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["period"])
+        self._ledger = StoredTable(tracker.spark, f"{folder}/stays", partition_by=["period"], sort_by=["ticket"])
         sums = [F.sum("visits").alias("visits"), F.sum("millis").alias("millis"), F.max("time").alias("time")]
         self._totals = ReducedTable(tracker.spark, f"{folder}/status_hours", ["ticket", "status"], sums)
+        self.appended_tables = [self._ledger, self._totals]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where("field = 'status'").selectExpr("ticket", "time", "oldvalue as status")
@@ -52,19 +54,20 @@ class StatusHoursStream(StreamJob):
         recent = self._ledger.read(lambda partition: int(partition["period"]) >= horizon // LEDGER_PERIOD)
         return recent.where(F.col("time") >= horizon)
 
-    def _timeline(self, batch: DataFrame, touched: DataFrame, horizon: int) -> DataFrame:
+    def _timeline(self, batch: DataFrame, touched: DataFrame, ranges: IdRanges, horizon: int) -> DataFrame:
         """The batch's changes among the known ones from its earliest, ``horizon``, on; one row per ticket and time.
 
         Rows that are not ``open`` stand for older changes and only mark where the next stay begins.
         """
         points = batch.selectExpr("*", "true as open", "false as counted", "bigint(null) as counted_from")
         if self._ledger.exists:
-            known = prefilter(self._ledger_from(horizon), touched, spread_by=["time"]).selectExpr(
+            nearby = self._ledger_from(horizon).where(ranges.hold("ticket"))
+            known = prefilter(nearby, touched, spread_by=["time"]).selectExpr(
                 "ticket",
                 """stack(2, time, status, true, true, began, began, null, false, true, null)
                    as (time, status, open, counted, counted_from)""",
             )
-            latest = self._totals.read_for(touched).select("ticket", "time")
+            latest = self._totals.read_for(touched, ranges).select("ticket", "time")
             points = known.where("time is not null").unionByName(points).unionByName(latest, allowMissingColumns=True)
         columns = ("status", "open", "counted", "counted_from")
         return points.groupBy("ticket", "time").agg(*(F.max(name).alias(name) for name in columns))
@@ -72,9 +75,11 @@ class StatusHoursStream(StreamJob):
     def _revisions(self, batch: DataFrame, horizon: int) -> DataFrame:
         """The stays that the batch adds or shortens, each with its effect on the totals."""
         touched = materialize(batch.select("ticket").distinct())
-        stays = with_previous(self._timeline(batch, touched, horizon), ["ticket"], "time", "began")
+        ranges = IdRanges.around(touched.toDF("id"))
+        stays = with_previous(self._timeline(batch, touched, ranges, horizon), ["ticket"], "time", "began")
         revised = stays.where("open and (not counted or began is distinct from counted_from)")
-        created = prefilter(self.tracker.tickets.selectExpr("id as ticket", "time as created"), touched)
+        tickets = self.tracker.tickets.where(ranges.hold("id"))
+        created = prefilter(tickets.selectExpr("id as ticket", "time as created"), touched)
         was_counted_from = F.expr("if(counted, coalesce(counted_from, created), time)")
         return lookup(revised, created, ["ticket"], "inner", spread_by=["time"], sized_as=touched).select(
             *("ticket", "time", "status", "began"),
