@@ -12,35 +12,26 @@ from ticketloom.llm.queries import boilerplate_lines
 from ticketloom.llm.texts import read_table
 
 
-def brute_force(rows, min_sites, min_unrelated=4):
+def brute_force(rows, min_sites):
     def trimmed(text):
         return [line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n")]
 
-    def whole(text):
-        return (text or "").strip(" \t\n\r\x0b\x0c")
-
-    def widespread(placed, least):
+    def widespread(placed):
         sites = defaultdict(set)
-        for part, site in placed:
-            sites[part] |= {site} - {None}
-        return {part for part in sites if part and len(sites[part]) >= least}
-
-    mirrored = widespread([(whole(text), site) for _, text, site in rows], min_unrelated)
-    others = [(text, site) for _, text, site in rows if whole(text) not in mirrored]
-    lines = [(line, site) for text, site in others for line in trimmed(text)]
-    boilerplate = widespread(lines, min_sites)
-    doubtful = widespread(lines, min_unrelated) - boilerplate
-    holders = [(place, text) for place, (_, text, _) in enumerate(rows) if doubtful & set(trimmed(text))]
+        for line, site in placed:
+            sites[line].add(site)
+        return {line for line in sites if line and len(sites[line]) >= min_sites}
+
+    pages = [(text, site) for _, text, site in rows if site is not None]
+    suspects = widespread((line, site) for text, site in pages for line in trimmed(text))
+    holders = [(place, text) for place, (text, _) in enumerate(pages) if suspects & set(trimmed(text))]
     carriers = defaultdict(set)
     for place, _, group, _ in plain_groups(holders):
-        for line in doubtful & set(trimmed(rows[place][1])):
-            carriers[line, group] |= {rows[place][2]} - {None}
-    origins = [(line, group if len(own) > 1 else min(own)) for (line, group), own in carriers.items() if own]
-    boilerplate |= widespread(origins, min_unrelated)
+        for line in suspects & set(trimmed(pages[place][0])):
+            carriers[line, group].add(pages[place][1])
+    boilerplate = widespread((line, group if len(own) > 1 else min(own)) for (line, group), own in carriers.items())
     for doc_id, text, _ in rows:
         removed = {number for number, line in enumerate(trimmed(text)) if line in boilerplate}
-        if whole(text) in mirrored and set(trimmed(text)) <= {*boilerplate, ""}:
-            removed = set()
         left = text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed)
         yield doc_id, sorted(removed), left
 
@@ -68,13 +59,15 @@ def test_a_mirrored_text_loses_only_the_lines_that_other_pages_share(spark, no_b
     assert_rows(found.where("doc_id between 300 and 304").select("removed_lines", "text"), [([2], article)] * 6)
 
 
-def test_edited_copies_cannot_empty_a_mirrored_text(spark):
-    article = f"{prose('first', 20)}\n\n{prose('second', 20)}"
-    copies = [(site, article, f"site{site}") for site in range(4)]
-    commented = [(10 + site, f"{article}\n{prose(site, 9)}", f"site{site}") for site in range(4)]
-    kept = remove_boilerplate(documents(spark, copies + commented), min_sites=4)
-    expected = [row[:2] for row in copies] + [(10 + site, f"\n{prose(site, 9)}") for site in range(4)]
-    assert_rows(kept.select("doc_id", "text"), expected)
+def test_an_article_stays_whole_on_any_number_of_sites_and_only_their_footer_goes(spark):
+    articles = [
+        (1000 * spread + site, f"{prose(spread, 60)}\n\n{prose(-spread, 60)}{byline * (site > 3)}", f"site{site}")
+        for spread in (4, 9, 10, 200)
+        for site in range(spread)
+        for byline in [f"\nBy writer number {site}."]
+    ]
+    pages = [(doc_id, f"{text}\nAll rights reserved.", site) for doc_id, text, site in articles]
+    assert_rows(remove_boilerplate(documents(spark, pages)).select("doc_id", "text", "source"), articles)
 
 
 def test_a_line_of_four_sites_goes_unless_only_near_copies_spread_it(spark, no_broadcasts):
@@ -114,4 +107,4 @@ def test_no_documents_and_a_senseless_threshold(spark):
 
 def test_the_query_matches_brute_force(spark, sample):
     rows = rows_of(read_table(spark, sample, "documents").select("doc_id", "text", "source"))
-    assert_rows(boilerplate_lines(spark, sample).drop("n_removed"), list(brute_force(rows, 10)))
+    assert_rows(boilerplate_lines(spark, sample).drop("n_removed"), list(brute_force(rows, 4)))

@@ -5,11 +5,9 @@ is a banner, a footer or a licence. So lines are judged by their spread, the num
 sites. HyperLogLog sketches measure it in a fixed space for each line and merge before the shuffle,
 however often a line occurs. Only lines whose estimate is near the threshold are counted exactly.
 
-A whole text that many sites carry is *mirrored*: an article that was passed around, whose lines are
-content. Its copies add nothing to their spread, and are left for near-duplicate removal to thin out.
-
-A line on only a few sites may as well come from edited copies of one article. So the documents that
-hold such lines are grouped into near copies, and each group counts as a single site.
+But an article that is passed around also brings its lines to many sites, and those are content. So
+the documents that hold a widespread line are grouped into near copies, and the spread is measured
+again with each group as a single site. The copies stay whole, for near-duplicate removal to thin out.
 """
 
 import math
@@ -26,19 +24,17 @@ SKETCH_BITS = 10
 # Eight standard errors of a sketch, or about a quarter of the estimate.
 _DOUBT = 8 * 1.04 / math.sqrt(2**SKETCH_BITS)
 _SPACES = " \t\n\x0b\x0c\r"
-# The number under which a whole text is counted beside its lines.
-_WHOLE = -1
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """Rows of (row_key, site, number, line) for each text and line with a word. Site and trimmed line are hashes."""
+    """Rows of (row_key, site, number, line) for each line with a word. The site and the trimmed line are hashes."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     return (
         keyed_texts(docs, site_hash)
-        .select("row_key", "site", F.posexplode(F.array_prepend(F.split("text", "\n"), F.col("text"))))
-        .withColumns({"number": F.col("pos") + _WHOLE, "line": F.btrim("col", F.lit(_SPACES))})
+        .select("row_key", "site", F.posexplode(F.split("text", "\n")))
+        .withColumn("line", F.btrim("col", F.lit(_SPACES)))
         .where("line != ''")
-        .select("row_key", "site", "number", F.xxhash64("line", F.col("number") == _WHOLE).alias("line"))
+        .selectExpr("row_key", "site", "pos as number", "xxhash64(line) as line")
     )
 
 
@@ -59,50 +55,33 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(is_certain).withColumn("exact", F.lit(False)).unionByName(recounted)
 
 
-def _in_unrelated_texts(lines: DataFrame, occurrences: DataFrame, texts: DataFrame, min_sites: int) -> DataFrame:
-    """The stored ``lines`` that still have ``min_sites`` if near copies on several sites count as one."""
-    if lines.isEmpty():
-        return lines
-    held = materialize(occurrences.join(lines, "line", "left_semi"))
-    holders = join_back(texts, materialize(held.select("row_key").distinct()), "row_key", "left_semi")
+def _by_origin(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """One occurrence for each line and group of near copies. A group that has it on several sites is its own site."""
+    placed = occurrences.where("site is not null")
+    holders = join_back(texts, materialize(placed.select("row_key").distinct()), "row_key", "left_semi")
     copies = find_near_duplicates(materialize(holders.selectExpr("row_key as doc_id", "text")))
-    groups = materialize(copies.selectExpr("doc_id as row_key", "component_id").distinct())
+    groups = materialize(copies.where("not kept").selectExpr("doc_id as row_key", "component_id").distinct())
     return (
-        held.join(groups, "row_key")
-        .where("site is not null")
-        .groupBy("line", "component_id")
-        .agg(F.expr("if(min(site) = max(site), min(site), component_id) as origin"))
-        .groupBy("line")
-        .agg(F.count_distinct("origin").alias("origins"))
-        .where(F.col("origins") >= min_sites)
-        .select("line")
+        placed.join(groups, "row_key", "left")
+        .withColumn("row_key", F.coalesce("component_id", "row_key"))
+        .groupBy("line", "row_key")
+        .agg(F.expr("if(min(site) = max(site), min(site), row_key) as site"))
     )
 
 
-def _removals(occurrences: DataFrame, texts: DataFrame, min_sites: int, min_unrelated: int) -> DataFrame:
+def _removals(occurrences: DataFrame, texts: DataFrame, min_sites: int) -> DataFrame:
     """Rows of (row_key, numbers) for the rows that lose lines.
 
     All joins are between stored tables, so Spark splits the partition of a frequent line or row.
     """
-    is_whole, fewest = F.col("number") == _WHOLE, min(min_sites, min_unrelated)
-    widespread = materialize(widespread_lines(occurrences, fewest).select("line"))
-    suspects = materialize(occurrences.join(widespread, "line", "left_semi"))
-    mirrors = materialize(suspects.where(is_whole).select("row_key").distinct())
-    elsewhere = materialize(suspects.join(mirrors, "row_key", "left_anti"))
-    boilerplate = materialize(widespread_lines(elsewhere, min_sites).select("line"))
-    if fewest < min_sites:
-        doubtful = materialize(widespread_lines(elsewhere, fewest).select("line").subtract(boilerplate))
-        boilerplate = materialize(boilerplate.union(_in_unrelated_texts(doubtful, suspects, texts, fewest)))
-    return (
-        suspects.join(boilerplate.withColumn("goes", F.lit(True)), "line", "left")
-        .groupBy("row_key")
-        .agg(
-            F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("number")))).alias("numbers"),
-            (F.bool_or(is_whole) & F.every(is_whole | F.isnotnull("goes"))).alias("spared"),
-        )
-        .where("size(numbers) > 0 and not spared")
-        .drop("spared")
-    )
+
+    def spread_in(counted: DataFrame) -> DataFrame:
+        return materialize(widespread_lines(counted, min_sites).select("line"))
+
+    suspects = materialize(occurrences.join(spread_in(occurrences), "line", "left_semi"))
+    if not suspects.isEmpty():
+        suspects = suspects.join(spread_in(materialize(_by_origin(suspects, texts))), "line", "left_semi")
+    return suspects.groupBy("row_key").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -113,38 +92,35 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return let(F.split(text, "\n"), others)
 
 
-def _cleaned(docs: DataFrame, site: str, min_sites: int, min_unrelated: int, removed: str) -> DataFrame:
+def _cleaned(docs: DataFrame, site: str, min_sites: int, removed: str) -> DataFrame:
     """``docs`` without boilerplate, and in the new column ``removed`` the numbers of the lines, or null."""
-    if min(min_sites, min_unrelated) < 2:
+    if min_sites < 2:
         raise ValueError("a line needs at least two sites to be shared between sites")
     occurrences, key = materialize(line_occurrences(docs, site)), unused_name(docs, "row_key")
-    removals = materialize(_removals(occurrences, keyed_texts(docs), min_sites, min_unrelated).toDF(key, removed))
+    removals = materialize(_removals(occurrences, keyed_texts(docs), min_sites).toDF(key, removed))
     marked = join_back(docs.withColumn(key, row_key()), removals, key, "left").drop(key)
     text = F.when(F.isnull(removed), F.col("text")).otherwise(_without_lines(whole_text(), F.col(removed)))
     return with_text(marked, text)
 
 
-def find_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_unrelated: int = 4) -> DataFrame:
+def find_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 4) -> DataFrame:
     """For each row: ``doc_id``, the ``removed_lines`` by number from 0, and the ``text`` that is left.
 
-    A line goes, everywhere, if ``min_unrelated`` values of the column ``site`` have it in texts that
-    are not mirrored, and it keeps that spread when near copies on several sites count as one. From
-    ``min_sites`` on it goes without that test. A text is mirrored if the smaller of these numbers of
-    sites have it whole. A mirrored text that would lose all its lines, as its edited copies can
-    cause, stays whole.
+    A line goes, everywhere, if ``min_sites`` values of the column ``site`` have it. Copies and near
+    copies of one text count as a single site, however many carry them.
 
-    Texts and lines are compared without the white space around them, and blank lines stay. A null
+    Lines are compared without the white space around them, and blank lines stay. A null
     site adds to no spread, but its documents are cleaned. Null and empty texts come back as they are.
     Repeated rows add no site and are all returned, ids may be null, and no rows give no rows. The
     work for a text is linear in its length.
     """
     pages = docs.select("doc_id", "text", F.col(site).alias("site"))
-    cleaned = _cleaned(pages, "site", min_sites, min_unrelated, "removed_lines")
+    cleaned = _cleaned(pages, "site", min_sites, "removed_lines")
     return cleaned.select("doc_id", F.coalesce("removed_lines", F.array()).alias("removed_lines"), "text")
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, min_unrelated: int = 4) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 4) -> DataFrame:
     """The rows with all their columns and the text of :func:`find_boilerplate`, but for those that it emptied."""
     removed = unused_name(docs, "removed_lines")
     has_words = F.btrim("text", F.lit(_SPACES)) != ""
-    return _cleaned(docs, site, min_sites, min_unrelated, removed).where(F.isnull(removed) | has_words).drop(removed)
+    return _cleaned(docs, site, min_sites, removed).where(F.isnull(removed) | has_words).drop(removed)
