@@ -74,6 +74,32 @@ def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_all_pairs
     assert sent[0].count() < 20 * 3000 and sent[1].isEmpty()
 
 
+def template_pages(pairs: int) -> list[tuple[int, str]]:
+    """Pages just too different to be near copies, except that each has a twin with one more word."""
+    return [(n, f"{prose('template', 104)} {prose(n // 2, 20)}{' more' * (n % 2)}") for n in range(2 * pairs)]
+
+
+@pytest.mark.parametrize("bare", [[], [(-1, prose("template", 104))]], ids=["twins", "twins and the bare template"])
+def test_four_times_the_pages_of_a_template_send_about_four_times_the_sets(spark, monkeypatch, bare):
+    sent, counts = [], []
+    monkeypatch.setattr(near_duplicates, "map_groups", lambda rows, *rest: sent.append(rows) or map_groups(rows, *rest))
+    for pairs in (1000, 4000):
+        rows = template_pages(pairs) + bare
+        found = find_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+        assert_rows(found, [(number, -1 if bare else number - number % 2) for number, _ in rows])
+        counts.append(sum(tiles.count() for tiles in sent))
+        sent.clear()
+    assert counts[1] < 5 * counts[0] and counts[1] < 30 * len(rows)
+
+
+def test_pages_of_one_template_on_both_sides_of_the_limit_match_brute_force(spark):
+    template = prose("template", 104).split()
+    rows = [(n, " ".join([*template[n % 7 : 104 - n % 5], prose(n // 3, 14 + n % 23)])) for n in range(240)]
+    expected = brute_force(rows)
+    assert 20 < sum(kept for *_, kept in expected) < 200
+    assert_rows(find_near_duplicates(documents(spark, rows), block_documents=2), expected)
+
+
 def test_shingle_sets_are_not_broadcast_however_small_their_files_are(spark, monkeypatch):
     sent = []
     monkeypatch.setattr(near_duplicates, "map_groups", lambda rows, *rest: sent.append(rows) or map_groups(rows, *rest))

@@ -8,9 +8,10 @@
    not once for each list. Cells are cut into blocks of bounded size, and each task joins a *tile*
    of one or two blocks: it counts collisions and confirms the pairs that pass on their full sets.
 4. A first pass joins each block with itself, which already unites a large group of near copies.
-5. In cells that still hold several groups, documents with too much text of their own to be linked
-   with any other are set aside. A second pass joins the rest of those outside the cell's largest
-   group with the whole cell. No link is lost, and pairs within that group are never formed.
+5. Large cells that still hold several groups are mostly pages of one template, which collide often
+   and yet are no near copies. Their documents are posted again, under as many of their rarest
+   shingles as a link requires, and those that an exact bound on the overlap rules out are set aside.
+   A second pass joins the new cells. No link is lost, and the template brings no pages together.
 """
 
 from collections.abc import Iterator
@@ -99,67 +100,94 @@ def _tiles_within_blocks(members: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _count_holders(sets: pa.RecordBatch) -> Iterator[Columns]:
-    """The distinct shingles of each block, with the number of their holders and one of those."""
+    """The distinct shingles of each block, with the number of their holders and the range of their groups."""
     bounds, shingles = from_lists(sets["shingles"])
-    row_keys, rows = sets["row_key"].to_numpy(), owners(bounds)
-    for start in range(0, len(shingles), BLOCK_SHINGLES):
-        some = shingles[start : start + BLOCK_SHINGLES]
-        distinct, places, holders = np.unique(some, return_index=True, return_counts=True)
-        yield {"shingle": distinct, "holders": holders, "row_key": row_keys[rows[start + places]]}
+    held = pa.table({"shingle": shingles, "group": sets["group"].to_numpy()[owners(bounds)]})
+    for start in range(0, len(held), BLOCK_SHINGLES):
+        by_shingle = held.slice(start, BLOCK_SHINGLES).group_by("shingle", use_threads=False)
+        counts = by_shingle.aggregate([("group", "count"), ("group", "min"), ("group", "max")])
+        yield {name: counts[name].to_numpy() for name in counts.column_names}
 
 
-def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that might yet be linked with one of their cell, by an exact bound on the overlap.
+def _by_rarest_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored ``docs`` as members of new cells, with the most shingles that they can have ``shared`` there.
 
-    Pages that fill one template with their own text all look alike and yet are no near copies.
-    But a shingle that only one member has is in no overlap. So each is compared with the best that
-    its cell has to offer: for each number of ``shared`` shingles, to within 1%, the smallest set.
+    Only a shingle of several groups can help to unite two. With those in order of rarity, the first
+    that two near copies have in common leaves each of them at least its share of shingles from there
+    on. So a document is posted only that far, and each shingle in the cell of its smallest group.
     """
-    own_sets = join_back(sets.drop("signature"), members.select("row_key").distinct(), "row_key", "left_semi")
-    unshared = (
-        map_batches(own_sets, _count_holders, "shingle long, holders long, row_key long")
+    own_sets = materialize(join_lists(docs.select("row_key", "group"), sets.drop("signature"), "row_key", "inner"))
+    disputed = materialize(
+        map_batches(own_sets, _count_holders, "shingle long, group_count long, group_min long, group_max long")
         .groupBy("shingle")
-        .agg(F.min("row_key").alias("row_key"), F.sum("holders").alias("holders"))
-        .where("holders = 1")
+        .agg(F.sum("group_count").alias("holders"), F.min("group_min").alias("cell"), F.max("group_max").alias("last"))
+        .where("cell < last")
+        .drop("last")
+    )
+    posted = F.expr(f"int(greatest(size(ranked) - ceil({similarity.percent} * n_shingles / 100) + 1, 0))")
+    return (
+        own_sets.select("row_key", F.explode("shingles").alias("shingle"))
+        .join(disputed.hint("shuffle_hash"), "shingle")
         .groupBy("row_key")
-        .count()
+        .agg(F.expr("sort_array(collect_list(struct(holders, shingle, cell))) as ranked"))
+        .join(docs, "row_key")
+        .select(*docs.columns, F.size("ranked").alias("disputed"), F.slice("ranked", 1, posted).alias("rarest"))
+        .select(*docs.columns, "disputed", F.posexplode("rarest"))
+        .groupBy(*docs.columns, "col.cell")
+        .agg(F.collect_list("col.shingle").alias("prefix"), F.expr("max(disputed - pos) as shared"))
     )
-    shared = F.expr("n_shingles - coalesce(count, 0)")
-    profiles = materialize(members.join(unshared, "row_key", "left").withColumn("shared", shared))
+
+
+def _could_link(shared: Column, n_shingles: Column, similarity: Similarity) -> Column:
+    """Whether a member could be a near copy of one with ``n_shingles``, of which at most so many are ``shared``."""
+    common = F.least("shared", shared)
+    return 100 * common >= similarity.percent * (F.col("n_shingles") + n_shingles - common)
+
+
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored ``members`` that might be linked with one of their cell.
+
+    Each is compared with the best that its cell has to offer: for each number of shared shingles,
+    to within 1%, the smallest set.
+    """
     offers = materialize(
-        profiles.groupBy("cell", F.ceil(F.log1p("shared") * 100))
+        members.groupBy("cell", F.ceil(F.log1p("shared") * 100))
         .agg(F.expr("(max(shared) as shared, min(n_shingles) as n_shingles) as offer"))
         .groupBy("cell")
         .agg(F.collect_list("offer").alias("offers"))
     )
+    has_a_match = F.exists("offers", lambda offer: _could_link(offer["shared"], offer["n_shingles"], similarity))
+    return members.join(offers, "cell").where(has_a_match).drop("offers")
 
-    def could_link(offer: Column) -> Column:
-        common = F.least("shared", offer["shared"])
-        return 100 * common >= similarity.percent * (F.col("n_shingles") + offer["n_shingles"] - common)
-
-    return profiles.join(offers, "cell").where(F.exists("offers", could_link)).drop("offers")
 
+def _tiles_between_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each block of outsiders with each block from itself on. The largest *party's* blocks come last.
 
-def _tiles_between_blocks(members: DataFrame) -> DataFrame:
-    """A tile for each block of outsiders with each block from itself on. The largest group's blocks come last."""
-    loads = members.groupBy("cell", "group").agg(F.sum("load").alias("load"))
+    No pair within a party needs comparing. Each group is one, and so are the members that could not
+    be linked with one of their own size: the smaller of two near copies is never among those.
+    """
+    members = members.withColumn("aloof", ~_could_link(F.col("shared"), F.col("n_shingles"), similarity))
+    parties = members.withColumn("party", F.expr("explode(if(aloof, array(group, null), array(group)))"))
     cells = materialize(
-        loads.groupBy("cell")
-        .agg(F.expr("max(struct(load, group)) as largest"), F.sum("load").alias("total"))
+        parties.groupBy("cell", "party")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("cell")
+        .agg(F.expr("max(struct(load, party)) as largest"), F.expr("sum(if(party is null, 0, load)) as total"))
         .where("total > largest.load")
         .select(
             "cell",
-            F.col("largest.group").alias("largest"),
+            F.col("largest.party").alias("largest"),
             _blocks(F.col("largest.load")).alias("inner_blocks"),
             _blocks(F.col("total") - F.col("largest.load")).alias("outer_blocks"),
         )
     )
-    is_inside, draw = F.col("group") == F.col("largest"), F.lit(2)
+    draw = F.lit(2)
     inner_block = F.col("outer_blocks") + _block(draw, "inner_blocks")
     return (
         members.join(cells, "cell")
-        .withColumn("block", F.when(is_inside, inner_block).otherwise(_block(draw, "outer_blocks")))
-        .withColumn("other", F.explode(F.expr("sequence(0, outer_blocks + if(group = largest, 0, inner_blocks) - 1)")))
+        .withColumn("inside", F.expr("coalesce(group = largest, aloof)"))
+        .withColumn("block", F.when(F.col("inside"), inner_block).otherwise(_block(draw, "outer_blocks")))
+        .withColumn("other", F.explode(F.expr("sequence(0, outer_blocks + if(inside, 0, inner_blocks) - 1)")))
         .withColumn("tile", F.expr("greatest(block, other) * outer_blocks + least(block, other)"))
         .withColumns({"left": F.expr("block <= other"), "right": F.expr("block >= other")})
     )
@@ -203,8 +231,9 @@ def _groups(texts: DataFrame, originals: DataFrame, similarity: Similarity, bloc
     mixed = materialize(crowded.groupBy("cell").agg(F.expr("min(group) < max(group) as mixed")).where("mixed"))
     if mixed.isEmpty():
         return groups
-    unsettled = _linkable(crowded.join(mixed, "cell", "left_semi"), sets, similarity)
-    more = _links(_tiles_between_blocks(materialize(unsettled)), sets, similarity)
+    unsettled = crowded.join(mixed, "cell", "left_semi").select("row_key", "group", "n_shingles", "load").distinct()
+    reposted = materialize(_by_rarest_shingles(materialize(unsettled), sets, similarity))
+    more = _links(_tiles_between_blocks(materialize(_linkable(reposted, similarity)), similarity), sets, similarity)
     return groups if more.isEmpty() else materialize(connected_components(more.union(groups.where("id != group_id"))))
 
 
