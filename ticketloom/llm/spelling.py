@@ -18,8 +18,8 @@ from ticketloom.llm.tasks import map_groups, shuffle_partitions
 from ticketloom.llm.texts import keyed_texts
 from ticketloom.session import materialize
 
-# Runs of the letters of ASCII and Latin-1. The range also holds the signs for times and divided by.
-LATIN_RUN = "[A-Za-zÀ-ÿ]+"
+# The letters of ASCII and Latin-1. The range also holds the signs for times and divided by.
+LATIN_LETTER = "[A-Za-zÀ-ÿ]"
 # A larger cell is halved. Once its window is a single place, the alphabet bounds it.
 CELL_WORDS = 128
 
@@ -27,12 +27,13 @@ _POSTINGS_PER_TASK = 250_000
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def word_occurrences(docs: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
-    """Rows of (doc_id, word) for every match of ``pattern``, with A to Z in lower case.
+def word_occurrences(docs: DataFrame, min_length: int = 1, letter: str = LATIN_LETTER) -> DataFrame:
+    """Rows of (doc_id, word) for every whole run of at least ``min_length`` letters, with A to Z in lower case.
 
     Null and empty texts have none, long ones are read whole, and repeated rows count each time.
     """
-    runs = keyed_texts(docs).select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("run"))
+    pattern = F.lit(f"{letter}{{{max(min_length, 1)},}}")
+    runs = keyed_texts(docs).select("doc_id", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("run"))
     is_ascii = F.octet_length("run") == F.length("run")
     lowered = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", _CAPITALS, _CAPITALS.lower()))
     return runs.select("doc_id", lowered.alias("word"))
@@ -40,8 +41,9 @@ def word_occurrences(docs: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
 
 def count_words(occurrences: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """Rows of (word, n) for the words of at least ``min_length`` code points that occur ``min_count`` times."""
-    long_enough = occurrences.select("word").where(F.length("word") >= min_length)
-    return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    # A filter on the length alone would be pushed down, and have every occurrence computed twice.
+    is_wanted = F.when(F.col("n") >= min_count, F.length("word")) >= min_length
+    return occurrences.groupBy("word").agg(F.count("*").alias("n")).where(is_wanted)
 
 
 def _halved(postings: DataFrame) -> DataFrame:
@@ -130,4 +132,4 @@ def group_variants(counts: DataFrame, ratio: int = 2, cell_words: int = CELL_WOR
 
 def find_spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3, ratio: int = 2) -> DataFrame:
     """:func:`group_variants` for the words of all of ``docs`` that are long and frequent enough."""
-    return group_variants(count_words(word_occurrences(docs), min_length, min_count), ratio)
+    return group_variants(count_words(word_occurrences(docs, min_length), min_length, min_count), ratio)
