@@ -139,3 +139,12 @@ def test_snapshots_are_looked_into(run, tmp_path):
     run(f"snapshot IN OUT {AS_OF}")
     wanted = f"snapshot-rows {tmp_path / 'out'} --prefix R --type task --day 2014-03-01 --unresolved --status"
     assert [run(f"{wanted} {status}").count("R1|") for status in ("trial", "Trial")] == [1, 0]
+
+
+def test_a_history_moves_to_another_table(run, tmp_path):
+    run(f"history-rebuild IN OUT {AS_OF}")
+    run(f"history-export {tmp_path / 'out'} {tmp_path / 'export'}")
+    for outcome in ("is now", "was already"):
+        assert outcome in run(f"history-import {tmp_path / 'export'} --output {tmp_path / 'new'}")
+    old, new = (sorted(run(f"history-rows {tmp_path / name}").splitlines()) for name in ("out", "new"))
+    assert old == new

@@ -17,6 +17,7 @@ from ticketloom.jobs.imports import Imported, extract_table, import_timesheets,
 from ticketloom.jobs.refresh import STEPS, Warehouse, refresh_warehouse
 from ticketloom.jobs.report_exports import export_sheet, export_xml
 from ticketloom.jobs.snapshots import look_up_snapshots, snapshot_table, take_snapshot
+from ticketloom.jobs.take_over import export_history, import_history
 from ticketloom.jobs.trials import TrialDesk
 from ticketloom.jobs.views import publish_view
 from ticketloom.plans import cubes
@@ -195,6 +196,19 @@ def _history_rebuild(spark: SparkSession, args: Namespace) -> None:
     _history(spark, args).rebuild(Tracker(spark, args.source), args.as_of, args.until, args.ticket)
 
 
+@_command("history-import", _option("export", "tab-separated files without a header, or their folder"), OUTPUT, *LAYOUT)
+def _history_import(spark: SparkSession, args: Namespace) -> None:
+    """Start the daily history with the days that an earlier warehouse exported."""
+    added = import_history(spark, args.export, args.output, _history(spark, args).layout)
+    print(f"the export {'is now' if added else 'was already'} imported")
+
+
+@_command("history-export", _option("history", "folder of the stored history"), _option("export", "a new folder"))
+def _history_export(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily history as tab-separated text, as history-import and PostgreSQL's COPY read it."""
+    export_history(HistoryTable(spark, args.history).read(), args.export)
+
+
 @_command("history-capture", SOURCE, OUTPUT, AS_OF, UNTIL, *LAYOUT)
 def _history_capture(spark: SparkSession, args: Namespace) -> None:
     """Add the missing days to the daily history."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.columns import quoted
 from ticketloom.functions.times import day_number, epoch_day
 
+KNOWN_UNTIL = "_known_until"
+
 
 def changed_at(field: str) -> str:
     """The column in which :func:`replay` gives the time of a field's latest change."""
@@ -69,7 +71,8 @@ def replay(
     ``origins`` has a row per ticket with ``id``, the number of its first day ``start_day``, a text
     value for each field, and ``rewind``. A field takes the new value of its last change so far.
     Before any change it takes the origin's value, unless ``rewind`` says that the origin is the
-    ticket's present state: then the old value of its first change is better, if there is one.
+    ticket's present state: then the old value of its first change is better, if there is one. An
+    origin may have a time KNOWN_UNTIL, before which it is trusted more than the log.
 
     ``since`` drops earlier days. ``marks`` has rows of (id, day, mark); each starts a new span, and
     the latest is given as ``mark``. Further columns of ``origins`` are repeated on every span.
@@ -89,7 +92,12 @@ def replay(
         events = events.unionByName(marks, allowMissingColumns=True)
 
     slots = dict(enumerate(fields, start=1))
-    spans = _carried_forward(events, list(slots), marked=marks is not None).selectExpr(
+    carried = _carried_forward(events, list(slots), marked=marks is not None)
+    if KNOWN_UNTIL in origins.columns:
+        lasts = [f"last_{slot}" for slot in slots]
+        newer = {last: F.expr(f"if({last}.time < origin.{KNOWN_UNTIL}, null, {last})") for last in lasts}
+        carried = carried.withColumns(newer)
+    spans = carried.selectExpr(
         "id",
         "origin is not null as _known",
         "greatest(day, origin.start_day) as first_day",
@@ -104,4 +112,4 @@ def replay(
         ),
         *(f"last_{slot}.time as {quoted(changed_at(field))}" for slot, field in slots.items()),
     )
-    return spans.where("_known and first_day <= last_day").drop("_known")
+    return spans.where("_known and first_day <= last_day").drop("_known", KNOWN_UNTIL)

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketloom.functions.columns import quoted
 from ticketloom.functions.parsing import logged_number, logged_number_text
@@ -19,13 +20,15 @@ from ticketloom.sources.tracker import TICKET_COLUMNS, Tracker
 SNAPSHOT_DAY = "_snapshottime"
 
 # Stored beside the public columns, since isclosed alone does not tell a later capture whether the
-# status has ever changed.
+# status has changed since the ticket was created or its history imported.
 STATUS_CHANGED = "_statuschanged"
 
 # From this day on, every change of the two fields below was logged.
 HOURS_LOGGED_FROM = date(2014, 1, 1)
 ESTIMATED_FIELDS = ("totalhours", "remaininghours")
 
+_TIMES = ("time", "changetime", "_resolutiontime")
+
 
 @dataclass(frozen=True)
 class HistoryLayout:
@@ -70,6 +73,13 @@ class HistoryLayout:
             *(quoted(name) for name in self.fields if name != "type"),
         ]
 
+    @property
+    def schema(self) -> StructType:
+        """The public columns with their types."""
+        types = {SNAPSHOT_DAY: "date", "isclosed": "int", "id": "bigint"}
+        types |= dict.fromkeys(_TIMES, "timestamp") | dict.fromkeys(map(quoted, self.numbers), "double")
+        return StructType.fromDDL(", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns))
+
     @property
     def tables(self) -> list[str]:
         """The tables with rows per ticket that a replay reads, besides the tickets themselves."""
@@ -100,6 +110,7 @@ def origins_at_creation(values: DataFrame, rewind: bool) -> DataFrame:
             "rewind": F.lit(rewind),
             "changetime": F.lit(None).cast("bigint"),
             "_resolutiontime": F.lit(None).cast("bigint"),
+            "isclosed": F.lit(0),
             STATUS_CHANGED: F.lit(False),
         }
     )
@@ -107,7 +118,7 @@ def origins_at_creation(values: DataFrame, rewind: bool) -> DataFrame:
 
 def origins_after(snapshot: DataFrame, layout: HistoryLayout) -> DataFrame:
     """Start tickets on the day after their rows in ``snapshot``, from the state stored there."""
-    times = [name for name in ("time", "changetime", "_resolutiontime") if name in snapshot.columns]
+    times = [name for name in _TIMES if name in snapshot.columns]
     return snapshot.withColumns(
         {
             **{name: F.unix_micros(name) for name in times},
@@ -115,7 +126,7 @@ def origins_after(snapshot: DataFrame, layout: HistoryLayout) -> DataFrame:
             "start_day": F.unix_date(SNAPSHOT_DAY) + 1,
             "rewind": F.lit(False),
         }
-    ).drop(SNAPSHOT_DAY, "isclosed")
+    ).drop(SNAPSHOT_DAY)
 
 
 def _estimate_marks(tracker: Tracker, as_of: datetime, until: date, cutover: date) -> DataFrame:
@@ -165,13 +176,13 @@ def history_spans(
     else:
         unused.append("_resolutiontime")
 
-    # A ticket that was created in a closed status counts as open until its status first changes.
+    # Until its status changes a ticket stays as it started, so one created in a closed status counts as open.
     if layout.knows_closed:
         spans = with_closed(spans, tracker, name="_closed")
         columns[STATUS_CHANGED] = F.col(STATUS_CHANGED) | F.isnotnull(changed_at("status"))
-        columns["isclosed"] = (columns[STATUS_CHANGED] & F.col("_closed")).cast("int")
+        columns["isclosed"] = F.when(columns[STATUS_CHANGED], F.expr("int(_closed)")).otherwise(F.col("isclosed"))
     else:
-        unused.append(STATUS_CHANGED)
+        unused += [STATUS_CHANGED, "isclosed"]
 
     return spans.withColumns(columns).drop(*unused)
 
