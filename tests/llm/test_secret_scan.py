@@ -1,13 +1,22 @@
 """Secret scanning. Every credential here is made up for the test from seeded random numbers."""
 
+import math
 import random
+import re
 import string
+from collections import Counter
+from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
-from ticketloom.llm.secret_scan import DICTIONARY, candidate_spans, fit_secret_model, scan_secrets
+from ticketloom.llm.secret_features import DICTIONARY, character_features, nearness
+from ticketloom.llm.secret_scan import SecretModel, fit_secret_model, scan_secrets
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 
@@ -30,15 +39,70 @@ def finding(seed):
     return value, f"{prose(seed, 9)} {cue}", f'" {prose(-seed, 9)}', path, kind > 4
 
 
-def candidates(text):
-    return [text[start:end] for start, end in candidate_spans(text)]
-
-
-def test_candidates_are_odd_tokens_assigned_values_and_passwords_in_addresses():
+@pytest.fixture
+def candidates(spark):
+    def scan(text):
+        found = scan_secrets(documents(spark, [(1, text)]).coalesce(1), SecretModel(None, DICTIONARY)).collect()
+        assert all(text[row.start : row.end] == row.value for row in found)
+        return [row.value for row in found]
+
+    return scan
+
+
+def plain_spans(text):
+    """Each kind of candidate on its own; of those that overlap, the first and then the longest."""
+    tokens = [hit for hit in re.finditer(r"([\w+/-]{16,}={0,2})", text, re.A) if re.search(r"\d|[a-z][A-Z]", hit[1])]
+    assigned = re.finditer(r"""(?i)(?:key|password|secret|token)s?["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})""", text, re.A)
+    spans = [hit.span(1) for hit in [*tokens, *assigned, *re.finditer(r"://[^\s:/@]*:([^\s/@]{3,})@", text, re.A)]]
+    reached = 0
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= reached:
+            yield start, end
+            reached = end
+
+
+def test_candidates_and_their_context_match_a_plain_scanner(spark, sample_rows):
+    joined = [" é😀 ".join(f"{own[1][-9 * gap :]}{own[0]}" for own in map(finding, range(24))) for gap in (1, 3, 9)]
+    rows = [*sample_rows, *enumerate(joined, -3), *odd_rows()]
+    expected = [
+        (doc_id, start, end, text[start:end], text[max(start - 48, 0) : start], text[end : end + 48])
+        for doc_id, text in rows
+        for start, end in plain_spans(text or "")
+    ]
+    found = scan_secrets(documents(spark, rows), SecretModel(None, ()))
+    assert len(expected) >= 72
+    assert_rows(found.select("doc_id", "start", "end", "value", "before", "after"), expected)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abcfgAZ019 _é", max_size=12), min_size=1))
+def test_character_features_match_a_plain_count(values):
+    for value, found in zip(values, np.transpose(character_features(pa.array(values))), strict=True):
+        own = [bytes([byte]) for byte in value.encode()]
+        kinds = [0 if byte.islower() else 1 if byte.isupper() else 2 if byte.isdigit() else 3 for byte in own]
+        size, pairs = max(len(own), 1), max(len(own) - 1, 1)
+        expected = [
+            -sum(count / size * math.log2(count / size) for count in Counter(own).values()),
+            sum(byte in b"abcfA019" for byte in own) / size,
+            *(kinds.count(kind) / size for kind in range(4)),
+            *(sum({*seen} == {*pair} for seen in pairwise(kinds)) / pairs for pair in combinations(range(4), 2)),
+            *(sum(ord(b) - ord(a) == step for a, b in pairwise(own)) / pairs for step in (0, 1)),
+        ]
+        assert found == pytest.approx(expected)
+
+
+def test_nearness_counts_the_words_of_names():
+    texts = pa.array(["", "myApiKey = ", "KEY_of the_id", "é", "keys"])
+    assert nearness(texts, (["key"],))[0].tolist() == [0, 1 / 3, 1, 0, 0]
+    assert nearness(texts, (["key"],), from_end=True)[0].tolist() == [0, 1, 1 / 4, 0, 0]
+
+
+def test_candidates_are_odd_tokens_assigned_values_and_passwords_in_addresses(candidates):
     assert candidates("Donaudampfschifffahrt and INTERNATIONALISATION are words, a1b2 is short.") == []
     assert candidates("(0123456789abcdef01) QUJDREVGR0hJSktMTQ==.") == ["0123456789abcdef01", "QUJDREVGR0hJSktMTQ=="]
     assert candidates("DB_PASSWORD: 'made!up' at ftp://ann:not-real@example.org") == ["made!up", "not-real"]
     assert candidates('"api_key" = "made.up.0123456789abcdef"') == ["made.up.0123456789abcdef"]
+    assert candidates("SERVICE2_ACCESS_KEY=made-up") == ["SERVICE2_ACCESS_KEY", "made-up"]
     assert candidates("key" + " " * 200_000 + "." + "://a:" * 100_000 + "x" * 500_000) == []
 
 
@@ -48,12 +112,13 @@ def test_candidates_are_odd_tokens_assigned_values_and_passwords_in_addresses():
         "'password' => 'made-up'",
         "password=>made-up",
         'password := "made-up"',
+        "password = `made-up`",
         "password\t=\tmade-up",
         'settings["password"] = "made-up"',
         "redis://:made-up@example.org",
     ],
 )
-def test_short_values_are_found_in_each_form_of_assignment(text):
+def test_short_values_are_found_in_each_form_of_assignment(candidates, text):
     assert candidates(text) == ["made-up"]
 
 

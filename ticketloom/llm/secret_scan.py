@@ -1,66 +1,44 @@
 """Finding credentials in documents, with a random forest to remove the false positives.
 
-Patterns find everything that could be a credential, which is mostly checksums, identifiers and
-placeholders. A forest that has learned from labelled findings then judges each candidate by its
-length, its character transitions, its dictionary coverage, its path and the words around it.
+A pattern, run by Spark itself, finds everything that could be a credential, which is mostly
+checksums, identifiers and placeholders. Only those candidates and the text beside them reach
+Python. A forest that has learned from labelled findings then judges each by its length, its
+character transitions, its dictionary coverage, its path, the words around it and what encloses it.
 """
 
-import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import combinations, pairwise
+from functools import partial
+from itertools import accumulate, batched
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.tasks import Columns, map_batches, map_texts
-from ticketloom.llm.texts import draw, keyed_texts
+from ticketloom.llm.arrays import to_lists
+from ticketloom.llm.secret_features import DICTIONARY, describe
+from ticketloom.llm.tasks import Columns, map_batches
+from ticketloom.llm.texts import draw, keyed_texts, let
 from ticketloom.session import materialize
 
-# Words of which identifiers and placeholders are made.
-DICTIONARY = (
-    "access", "account", "admin", "api", "app", "auth", "build", "cache", "change", "class", "client", "code",
-    "config", "connection", "content", "create", "data", "default", "demo", "dummy", "enter", "env", "error",
-    "example", "factory", "fake", "file", "get", "handler", "here", "http", "image", "index", "insert", "item",
-    "key", "list", "local", "manager", "message", "model", "module", "name", "none", "null", "number", "object",
-    "page", "password", "path", "placeholder", "private", "public", "redacted", "release", "replace", "request",
-    "response", "sample", "secret", "server", "service", "session", "set", "string", "test", "todo", "token",
-    "type", "update", "user", "value", "version", "your",
-)
-
-# Neighbouring words that announce a credential, a digest or identifier, and an illustration.
-NEIGHBOUR_WORDS = (
-    {"auth", "authorization", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token"},
-    {"checksum", "commit", "digest", "etag", "fingerprint", "hash", "id", "md", "order", "revision", "sha", "uuid"},
-    {"dummy", "example", "fake", "mock", "placeholder", "sample", "test"},
-)
-
-# Words in the paths of settings, of tests and manuals, and of generated files.
-PATH_WORDS = (
-    {"conf", "config", "credentials", "deploy", "env", "prod", "production", "secrets", "settings"},
-    {"doc", "docs", "example", "examples", "fixtures", "readme", "sample", "spec", "test", "tests", "tutorial"},
-    {"dist", "lock", "min", "sum", "vendor"},
-)
-
 CONTEXT_CHARS = 48
 
-_LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])([A-Za-z0-9_+/-]{16,}={0,2})")
-_NO_PLAIN_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
-_ASSIGNED = re.compile(
-    r"""(?:credential|key|passwd|password|pwd|secret|token)s? ["']? \]?
-        [ \t]* (?>=>|:=|[:=]) [ \t]*
-        ["']? ([^\s"',;]{6,})""",
-    re.IGNORECASE | re.VERBOSE,
+_NAME = "(?i:(?:credential|key|passwd|password|pwd|secret|token)s?)"
+_IN_TOKEN = "[A-Za-z0-9_+/-]"
+# Values assigned to a credential's name, passwords in addresses, and long tokens that are no plain words.
+# Each kind looks at one character before it looks further. Groups 1 and 3 lead up to their value.
+_CANDIDATE = "|".join(
+    [
+        rf"""(?=[:=])(?<={_NAME}["']?\]?[ \t]{{0,64}})((?>=>|:=|[:=])[ \t]*+["'`]?)([^\s"'`,;]{{6,}}+)""",
+        r"(:)(?<=://[^\s:/@]{0,256}:)([^\s/@]{3,}+)(?=@)",
+        rf"(?<!{_IN_TOKEN})(?={_IN_TOKEN}{{16}})(?={_IN_TOKEN}*?(?:\d|[a-z][A-Z]))({_IN_TOKEN}++(?:(?<!{_NAME})==?)?)",
+    ]
 )
-_IN_ADDRESS = re.compile(r"://[^\s:/@]*:([^\s/@]{3,})@")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT = "\x00"
+_DESCRIBED_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -71,72 +49,28 @@ class SecretModel:
     dictionary: tuple[str, ...]
 
 
-def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Long tokens that are no plain words, values assigned to a credential's name, and passwords in addresses.
+def _excerpts(text: Column) -> Column:
+    """No excerpt of a text without candidates, and else one: its gaps and candidates in turn, as (text, length).
 
-    Of candidates that overlap, the first and then the longest is taken.
+    Of a long gap only the two ends are kept.
     """
-    matches = [match for match in _LONG_TOKEN.finditer(text) if _NO_PLAIN_WORD.search(match[1])]
-    if ":" in text or "=" in text:
-        matches += [*_ASSIGNED.finditer(text), *_IN_ADDRESS.finditer(text)]
-    reached = 0
-    for start, end in sorted((match.span(1) for match in matches), key=lambda span: (span[0], -span[1])):
-        if start >= reached:
-            yield start, end
-            reached = end
-
-
-@lru_cache(maxsize=1)
-def _word_finder(dictionary: tuple[str, ...]) -> ahocorasick.Automaton:
-    finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for word in dictionary:
-        finder.add_word(word.lower())
-    finder.make_automaton()
-    return finder
-
-
-def _character_features(value: str) -> list[float]:
-    """The entropy, the shares of kinds of character, and those of changes of kind, repeats and runs like abc."""
-    kinds = [0 if char.islower() else 1 if char.isupper() else 2 if char.isdigit() else 3 for char in value]
-    size, pairs = max(len(value), 1), max(len(value) - 1, 1)
-    transitions = Counter(tuple(sorted(pair)) for pair in pairwise(kinds))
-    steps = Counter(ord(after) - ord(before) for before, after in pairwise(value))
-    return [
-        -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
-        sum(char in "0123456789abcdefABCDEF" for char in value) / size,
-        *(kinds.count(kind) / size for kind in range(4)),
-        *(transitions[pair] / pairs for pair in combinations(range(4), 2)),
-        steps[0] / pairs,
-        steps[1] / pairs,
-    ]
-
-
-def _name_parts(text: str) -> list[str]:
-    return [part.lower() for part in _NAME_PART.findall(text)]
 
+    def shortened(part: Column, place: Column) -> Column:
+        ends = F.concat(F.left(part, F.lit(CONTEXT_CHARS)), F.right(part, F.lit(CONTEXT_CHARS)))
+        is_long_gap = (place % 2 == 0) & (F.length(part) > 2 * CONTEXT_CHARS)
+        return F.struct(F.when(is_long_gap, ends).otherwise(part).alias("text"), F.length(part).alias("length"))
 
-def _nearness(words: Sequence[str], wanted: set[str]) -> float:
-    return next((1 / distance for distance, word in enumerate(words, 1) if word in wanted), 0.0)
+    cut = F.regexp_replace(F.replace(text, F.lit(_CUT), F.lit(" ")), _CANDIDATE, f"$1$3{_CUT}$2$4$5{_CUT}")
+    return let(F.split(cut, _CUT), lambda parts: F.when(F.size(parts) > 1, F.array(F.transform(parts, shortened))))
 
 
-def describe(value: str, before: str, after: str, path: str, dictionary: tuple[str, ...]) -> list[float]:
-    """The features of one candidate, given the text before and after it."""
-    covered = sum(length for _, length in _word_finder(dictionary).iter_long(value.lower())) if dictionary else 0
-    sides, folders = (_name_parts(before)[::-1], _name_parts(after)), _name_parts(path)
-    return [
-        len(value),
-        *_character_features(value),
-        covered / max(len(value), 1),
-        *(float(not words.isdisjoint(folders)) for words in PATH_WORDS),
-        *(_nearness(side, words) for side in sides for words in NEIGHBOUR_WORDS),
-        float(before.rstrip("\"' \t").endswith((":", "=", "=>"))),
-        float(after.startswith("@")),
-    ]
+def _features(findings: pa.RecordBatch, dictionary: tuple[str, ...]) -> pa.ListArray:
+    matrix = describe(findings, dictionary)
+    return to_lists(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
 def _describe_findings(findings: pa.RecordBatch, dictionary: tuple[str, ...]) -> Iterator[Columns]:
-    described = findings.select(["value", "before", "after", "path"]).to_pylist()
-    yield {"label": findings["label"], "features": [describe(**own, dictionary=dictionary) for own in described]}
+    yield {"label": findings["label"], "features": _features(findings, dictionary)}
 
 
 def fit_secret_model(
@@ -151,7 +85,7 @@ def fit_secret_model(
     """
     context = {"before": F.right("before", F.lit(CONTEXT_CHARS)), "after": F.left("after", F.lit(CONTEXT_CHARS))}
     labelled = findings.selectExpr("value", "before", "after", "path", "double(boolean(is_secret)) as label")
-    drawn = draw(labelled.dropna(subset="label").fillna("").withColumns(context).distinct(), max_findings)
+    drawn = draw(materialize(labelled.dropna(subset="label").fillna("").withColumns(context).distinct()), max_findings)
     describe_all = partial(_describe_findings, dictionary=tuple(dictionary))
     examples = materialize(map_batches(drawn, describe_all, "label double, features array<double>"))
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
@@ -160,16 +94,22 @@ def fit_secret_model(
     return SecretModel(learner.fit(examples.withColumn("features", array_to_vector("features"))), tuple(dictionary))
 
 
-def _find_candidates(docs: pa.RecordBatch, dictionary: tuple[str, ...]) -> Columns:
-    found = {name: [] for name in ("doc_id", "path", "start", "end", "value", "before", "after", "features")}
-    for doc in docs.to_pylist():
-        text = doc["text"]
-        for start, end in candidate_spans(text):
-            seen = (text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS])
-            features = describe(*seen, doc["path"] or "", dictionary)
-            for column, value in zip(found.values(), (doc["doc_id"], doc["path"], start, end, *seen, features)):
-                column.append(value)
-    return found
+def _located(doc: dict) -> Iterator[tuple]:
+    """Each candidate of an excerpt, with its place in the whole text and its context."""
+    excerpt = "".join(part["text"] for part in doc["parts"])
+    cuts = list(accumulate(len(part["text"]) for part in doc["parts"]))
+    places = list(accumulate(part["length"] for part in doc["parts"]))
+    for first, last, start, end in zip(cuts[::2], cuts[1::2], places[::2], places[1::2]):
+        context = excerpt[max(first - CONTEXT_CHARS, 0) : first], excerpt[last : last + CONTEXT_CHARS]
+        yield doc["doc_id"], doc["path"], start, end, excerpt[first:last], *context
+
+
+def _describe_candidates(docs: pa.RecordBatch, dictionary: tuple[str, ...]) -> Iterator[Columns]:
+    rows = (row for doc in docs.to_pylist() for row in _located(doc))
+    for some in batched(rows, _DESCRIBED_AT_ONCE):
+        found = dict(zip(("doc_id", "path", "start", "end", "value", "before", "after"), map(list, zip(*some))))
+        findings = pa.record_batch(found | {"path": [path or "" for path in found["path"]]})
+        yield found | {"features": _features(findings, dictionary)}
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", min_chance: float = 0.5) -> DataFrame:
@@ -179,13 +119,14 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", min_
     and the text ``before`` and ``after``. So it must be guarded like the documents themselves. The
     column ``path`` of ``docs`` says where a document came from: a file, an address or a site.
 
-    Whole texts are scanned, in linear time. Null and empty texts have no candidates, and a null
-    path says nothing. A chance of exactly ``min_chance`` is a secret. Repeated rows are reported
-    each time, ids may be null, and no rows give no rows.
+    Whole texts are scanned, in linear time, with U+0000 read as a space. Null and empty texts have
+    no candidates, and a null path says nothing. A chance of exactly ``min_chance`` is a secret.
+    Repeated rows are reported each time, ids may be null, and no rows give no rows.
     """
-    candidates = map_texts(
-        keyed_texts(docs, F.col(path).cast("string").alias("path")).drop("row_key"),
-        partial(_find_candidates, dictionary=model.dictionary),
+    texts = keyed_texts(docs, F.make_valid_utf8(F.col(path).cast("string")).alias("path"))
+    candidates = map_batches(
+        texts.select("doc_id", "path", F.explode(_excerpts(F.col("text"))).alias("parts")),
+        partial(_describe_candidates, dictionary=model.dictionary),
         """doc_id long, path string, start long, end long, value string, before string, after string,
            features array<double>""",
     )
