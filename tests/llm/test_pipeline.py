@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_columns_kept, documents, edited, odd_rows, prose
+from tests.llm.corpus import assert_columns_kept, documents, edited, odd_rows, prose, words
 from tests.llm.test_packing import plain_pieces, sequence_fills
 from ticketloom.session import materialize
 
@@ -23,12 +23,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
     rows = [(number, f"Home | News | Sport\n{text}\n{banner}", f"site{number}") for number, text in clean]
     rows += [(20, "Too short."), (21, banner), (22, edited(clean[3][1], 1, 1)), (23, f"{prose(23, 60)} {ITEM}")]
     docs = source = documents(spark, rows + odd_rows())
+    sound = [row for row in odd_rows() if len(set(words(row[1]))) >= 10]
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), dropped in zip(filters, (20, 21, 22, 23), strict=True):
         docs = materialize(stage(spark, docs, folder))
         assert_columns_kept(docs, source)
         assert_rows(docs.where("doc_id < 99").select("doc_id"), [(n,) for n in [*range(12), *range(dropped + 1, 24)]])
+        odd = docs.where("(doc_id < 99) is not true").select("doc_id", "text")
+        assert_rows(odd, sound if dropped < 22 else list(set(sound)))
     assert_rows(docs.where("doc_id < 99").select("doc_id", "text"), clean)
 
     placed = materialize(pack(spark, docs, folder))
@@ -37,12 +40,17 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
     assert_rows(placed.select("doc_id", "piece", "start", "length"), expected)
 
 
-def test_one_copy_of_a_text_on_many_sites_is_packed(spark, folder):
+def test_one_whole_copy_of_an_article_on_any_number_of_sites_is_packed(spark, folder):
     article = f"{prose('first', 40)}\n{prose('second', 40)}"
     rows = [(site, article, f"site{site}") for site in range(12)] + [(12, edited(article, 1, 1), "site0")]
+    rows += [
+        (1000 * spread + site, f"{prose(spread, 250)}\n{prose(-spread, 250)}\nBy writer number {site}.", f"site{site}")
+        for spread in (9, 10, 200)
+        for site in range(spread)
+    ]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     placed = corpus_pipeline.run(spark, folder).select("doc_id", "piece", "start", "length")
-    assert_rows(placed, [piece[:4] for piece in plain_pieces([(0, article)], 2048)])
+    assert_rows(placed, [piece[:4] for piece in plain_pieces([row[:2] for row in rows if row[0] % 1000 == 0], 2048)])
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, folder):

@@ -2,5 +2,6 @@
 
 Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``. Operators
 that report on documents ignore all other columns, and those that filter documents hand them on
-unchanged, whatever they are called. Nothing else in ticketloom depends on this package.
+unchanged, whatever they are called; only ``n_chars`` follows a text that is shortened.
+Nothing else in ticketloom depends on this package.
 """
