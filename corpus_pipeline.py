@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Every stage reads long texts whole and gives no rows for none. The first four keep ``n_chars`` true
+and hand on all other columns unchanged, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +17,42 @@ from ticketloom.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and drop the documents that are too short, repetitive or mostly such lines."""
+    """Remove failing lines, and drop the documents that are too short, repetitive or mostly such lines.
+
+    Null and empty texts are too short. Each row is judged alone, so ids may be null or repeated.
+    """
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the boilerplate that many sources share, and drop the documents that had no other lines."""
+    """Remove the boilerplate that many sources share, and drop the documents that had no other lines.
+
+    Null and empty texts stay, and so do repeated rows and null ids. A null source adds to no line's spread.
+    """
     return remove_boilerplate(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Texts without words and rows without an id stay. Of rows that agree in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none. Each row is judged by its own text, so ids may be null or repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a sequence."""
+    """Tokenise the documents and give every piece its place in a sequence.
+
+    A null or empty text is one piece of one token. Every row is packed, even if its id is null or repeated.
+    """
     return placed_pieces(docs)
 
 
