@@ -15,8 +15,9 @@ from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words
 from ticketloom.llm import parcels
 from ticketloom.llm.elias_fano import EliasFano
 from ticketloom.llm.language_model import LanguageModel, score_documents, train_language_model
+from ticketloom.llm.lexicon import token_keys
 from ticketloom.llm.ngram_trie import Alphabet, Edges, Level, TrieShard, open_shard
-from ticketloom.llm.parcels import pack, summed, unpack
+from ticketloom.llm.parcels import combined, gathered, pack, summed, unpack
 from ticketloom.llm.queries import document_likelihoods
 from ticketloom.llm.smoothing import STEP
 
@@ -67,6 +68,23 @@ def test_elias_fano_gives_values_and_successors(values, wanted):
     assert is_equal.tolist() == np.isin(wanted, values).tolist()
 
 
+def test_a_few_searches_by_the_directory_equal_many_by_a_sweep():
+    values = np.sort(np.random.default_rng(1).zipf(1.2, 50_000) % 2**40)
+    sequence, wanted = EliasFano.of(values), np.concatenate([values[::500], values[::500] + 1])
+    assert sequence[np.arange(0, 50_000, 500)].tolist() == values[::500].tolist()
+    for asked in (wanted, np.tile(wanted, 100)):
+        assert sequence.successor(asked)[0].tolist() == np.searchsorted(values, asked).tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aAbÉ\x00 \t\r\x1f", max_size=40), min_size=1))
+def test_words_have_equal_keys_only_if_they_are_equal(texts):
+    tokens = [token for text in texts for token in [*words(ascii_lower(text)), None]]
+    bounds, keys = token_keys(pa.array(texts))
+    assert np.diff(bounds).tolist() == [len(words(text)) + 1 for text in texts]
+    assert len(set(tokens)) == len(set(keys)) == len(set(zip(tokens, keys, strict=True)))
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(1).integers(2**8 * 100_000, size=100_000))
     assert sum(array.nbytes for array in EliasFano.of(values).arrays()) * 8 / len(values) < 8 + 5.1
@@ -85,6 +103,8 @@ def test_running_sums_equal_one_sum(monkeypatch):
     parts = np.random.default_rng(1).integers(4, size=(20, 2, 3))
     keys, sums = summed(parts, keys=1)
     assert sums[np.argsort(keys)].tolist() == np.bincount(parts[:, 0].ravel(), parts[:, 1].ravel()).tolist()
+    for quicker in (gathered(parts, keys=1), combined(np.concatenate(parts, axis=1), keys=1)):
+        assert sorted(zip(*quicker)) == sorted(zip(keys, sums))
 
 
 def test_a_shard_is_queried_in_its_mapped_file(tmp_path):

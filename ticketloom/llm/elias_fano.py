@@ -30,17 +30,23 @@ class PackedIntegers:
     @classmethod
     def of(cls, values: np.ndarray, width: int) -> Self:
         """Pack ``values``, which must fit the width."""
-        bits, values = np.arange(len(values)) * width, values.astype(np.uint64)
-        shifts = (bits & 63).view(np.uint64)
         words = np.zeros(len(values) * width // 64 + 2, np.uint64)
-        np.add.at(words, bits >> 6, values << shifts)
-        np.add.at(words, (bits >> 6) + 1, values >> 1 >> (63 - shifts))
+        if width:
+            bits, values = np.arange(0, len(values) * width, width), values.astype(np.uint64)
+            places, shifts = bits >> 6, (bits & 63).view(np.uint64)
+            np.add.at(words, places, values << shifts)
+            np.add.at(words[1:], places, values >> (64 - shifts))
         return cls(width, words)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.width
-        from_each_byte = np.ndarray(self.words.nbytes - 7, "<i8", self.words, strides=1)
-        return from_each_byte[bits >> 3] >> (bits & 7) & (2**self.width - 1)
+        if not self.width:
+            return bits
+        values = np.ndarray(self.words.nbytes - 7, "<i8", self.words, strides=1)[bits >> 3]
+        bits &= 7
+        values >>= bits
+        values &= 2**self.width - 1
+        return values
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""
@@ -94,7 +100,13 @@ class EliasFano:
         return int(self.ones_before[-1])
 
     def _others_before(self, ranks: np.ndarray, bit: int) -> np.ndarray:
-        """How many bits of the other kind lie before the ``bit`` of each rank."""
+        """How many bits of the other kind lie before the ``bit`` of each rank.
+
+        With more ranks than words in the bit string, one sweep selects them faster than the directory.
+        """
+        if ranks.size > len(self.high):
+            bits = np.unpackbits((self.high if bit else ~self.high).view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool)).take(ranks) - ranks
         directory = self.ones_before if bit else self.zeros_before
         word = np.searchsorted(directory, ranks.astype(np.uint32), "right") - 1
         return word * 64 + _nth_set_bit(self.high[word] if bit else ~self.high[word], ranks - directory[word]) - ranks
@@ -105,19 +117,18 @@ class EliasFano:
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is not below each of ``wanted``, or the length, and if it is equal."""
         high = np.minimum(wanted >> self.low.width, int(self.zeros_before[-1]) - 2)
-        begin, end = self._others_before(high, 0), self._others_before(high + 1, 0)
-        low, searching = wanted & (2**self.low.width - 1), np.flatnonzero(begin < end)
-        is_equal = np.zeros(len(wanted), bool)
-        while len(searching):
-            first, last = begin[searching], end[searching]
-            middle = (first + last) >> 1
-            differences = self.low[middle] - low[searching]
-            is_equal[searching[differences == 0]] = True
-            is_below = differences < 0
-            first, last = np.where(is_below, middle + 1, first), np.where(is_below, last, middle)
-            begin[searching], end[searching] = first, last
-            searching = searching[first < last]
-        return begin, is_equal & (high == wanted >> self.low.width)
+        places, ends = self._others_before(np.stack([high, high + 1]), 0)
+        low = wanted & (2**self.low.width - 1)
+
+        # The values with the same high part are searched by halves. Those that need most steps come first.
+        steps = np.frexp((ends - places).astype(np.float32))[1].astype(np.uint8)
+        order = np.argsort(~steps, kind="stable")[: np.count_nonzero(steps)]
+        found, lasts, sought = places.take(order), ends.take(order) - 1, low.take(order)
+        for step, active in reversed(list(enumerate(len(steps) - np.cumsum(np.bincount(steps))[:-1]))):
+            probes = np.minimum(found[:active] + (2**step - 1), lasts[:active])
+            found[:active] += (self.low[probes] < sought[:active]) * (probes + 1 - found[:active])
+        places[order] = found
+        return places, (places < ends) & (self.low[places] == low) & (high == wanted >> self.low.width)
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""

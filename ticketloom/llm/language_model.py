@@ -20,14 +20,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import owners
 from ticketloom.llm.lexicon import END, NO_WORD, Lexicon, open_lexicon, token_keys
 from ticketloom.llm.ngram_trie import open_shard
-from ticketloom.llm.parcels import PARCELS, Records, pack, summed, unpack
+from ticketloom.llm.parcels import PARCELS, Records, combined, gathered, pack, summed, summed_runs, unpack
 from ticketloom.llm.smoothing import STEP, smooth_shard
 from ticketloom.llm.tasks import Columns, map_partitions, map_texts, shuffle_partitions
 from ticketloom.llm.texts import keyed_texts
@@ -38,7 +37,7 @@ from ticketloom.sources.files import Folder
 DISCOUNT = 0.75
 # A shard is made from the n-grams of about this many tokens, and takes about six bytes for each.
 SHARD_TOKENS = 750_000
-# At most this many words are known by their rank. Their table takes 28 bytes for each.
+# At most this many words are known by their rank. Their table takes up to 44 bytes for each.
 RANKED_WORDS = 2**19
 
 _SUMS = ["copies", "n_tokens", "n_known", "steps", "word_score"]
@@ -82,9 +81,14 @@ class LanguageModel:
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
 
-def _count_words(docs: pa.RecordBatch) -> Columns:
-    keys, counts = pc.value_counts(token_keys(docs["text"])[1]).flatten()
-    return {"key": keys, "count": counts}
+def _deal_words(docs: pa.RecordBatch, buckets: int) -> Columns:
+    keys, counts = np.unique(token_keys(docs["text"])[1], return_counts=True)
+    return pack(keys % buckets, [keys, counts])
+
+
+def _total_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if sums := summed((part for _, part in unpack(batches, 2)), keys=1):
+        yield dict(zip(["key", "count"], sums))
 
 
 def _vocabulary(texts: DataFrame, ranked_words: int) -> tuple[int, int, pa.Table]:
@@ -92,8 +96,9 @@ def _vocabulary(texts: DataFrame, ranked_words: int) -> tuple[int, int, pa.Table
 
     They are chosen by a histogram of at most 700 classes of counts, which spares the vocabulary a sort.
     """
-    counts = map_texts(texts, _count_words, "key long, count long")
-    words = materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
+    buckets = max(texts.rdd.getNumPartitions(), 1)
+    dealt = map_texts(texts, partial(_deal_words, buckets=buckets), PARCELS).repartitionById(buckets, "bucket")
+    words = materialize(map_partitions(dealt, _total_words, "key long, count long"))
     classes = words.groupBy(F.floor(F.log("count") * 16)).agg(F.max("count"), F.count("*"), F.sum("count"))
     tokens = distinct = too_rare = 0
     for _, largest, size, total in sorted(classes.collect(), reverse=True):
@@ -111,7 +116,8 @@ def _deal_spanning_counts(docs: pa.RecordBatch, model: LanguageModel) -> Columns
     rare, paired = np.flatnonzero(~lexicon.is_ranked(grams[-1])), np.flatnonzero(lexicon.is_split(grams[0]))
     chosen, pivots = np.append(rare, paired), np.append(np.full(len(rare), NO_WORD), grams[0, paired])
     is_token = (chosen < bounds[-1]).astype(np.int64)
-    records = summed([[grams[-1, chosen], pivots, lexicon.shard_of(grams[:, chosen]), is_token]], keys=3)
+    grams = grams.take(chosen, axis=1)
+    records = combined([grams[-1], pivots, lexicon.shard_of(grams), is_token], keys=3)
     return pack((records[0] + records[1] * _SCATTER) % model.shards, records)
 
 
@@ -141,14 +147,14 @@ def _deal_grams(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
     """The distinct n-grams of a slice with their counts, but for the pairs that arrive as totals."""
     lexicon = model.lexicon
     _, grams = lexicon.grams(docs["text"], model.order)
-    grams = grams[:, ~(lexicon.is_split(grams[0]) & lexicon.is_at_home(grams))]
-    records = np.stack(summed([[*grams, np.ones(grams.shape[1], np.int64)]], keys=model.order))
+    grams = grams.compress(~(lexicon.is_split(grams[0]) & lexicon.is_at_home(grams)), axis=1)
+    records = np.stack(combined([*grams, np.ones(grams.shape[1], np.int64)], keys=model.order))
     return pack(lexicon.shard_of(records[:-1]), records)
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], model: LanguageModel, backoffs: np.ndarray) -> Iterator[Columns]:
     for shard, parts in groupby(unpack(batches, model.order + 1), itemgetter(0)):
-        records = np.stack(summed((part for _, part in parts), keys=model.order))
+        records = gathered((part for _, part in parts), keys=model.order)
         own = {word: backoffs[word] for word in model.lexicon.split_over(shard)}
         trie = smooth_shard(records[:-1], records[-1], model.lexicon, own, model.word_probability, model.discount)
         trie.write(model.shard_url(shard))
@@ -183,10 +189,10 @@ def train_language_model(
     Lexicon.of(keys, counts, model.shards, math.ceil(shard_tokens / 2)).write(model.lexicon_url)
 
     needs = map_texts(texts, partial(_deal_spanning_counts, model=model), PARCELS)
-    gathered = needs.repartitionById(model.shards, "bucket")
-    totals = materialize(map_partitions(gathered, partial(_total_spanning_counts, order=order), PARCELS))
+    by_word = needs.repartitionById(model.shards, "bucket")
+    totals = materialize(map_partitions(by_word, partial(_total_spanning_counts, order=order), PARCELS))
 
-    every_shard = spark.range(model.shards).selectExpr("int(id) as bucket", "X'' as parcel")
+    every_shard = spark.range(model.shards).selectExpr("int(id) as bucket", "X'' as sizes", "X'' as parcel")
     dealt = map_texts(texts, partial(_deal_grams, model=model), PARCELS).union(totals).union(every_shard)
     write = partial(_write_shards, model=model, backoffs=_split_backoffs(totals, model))
     materialize(map_partitions(dealt.repartitionById(model.shards, "bucket"), write, "shard int"))
@@ -195,6 +201,7 @@ def train_language_model(
 
 
 def _deal_requests(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
+    docs = docs.sort_by("key")
     bounds, grams = model.lexicon.grams(docs["text"], model.order)
     grams, tokens = model.lexicon.with_pairs(grams)
     return pack(model.lexicon.shard_of(grams), [docs["key"].to_numpy()[owners(bounds)[tokens]], *grams])
@@ -207,7 +214,7 @@ def _answers(shard: int, requests: np.ndarray, model: LanguageModel) -> Records:
     tokens = model.lexicon.is_at_home(grams).astype(np.int64)
     is_start, alone = grams[0] == model.lexicon.ids(np.array([END])), np.log10(model.word_probability(counts))
     steps = tokens * scores[0] + sum(scores[1:])
-    return summed([[documents, tokens * is_start, tokens, tokens * (counts > 0), steps, tokens * alone]], keys=1)
+    return summed_runs([documents, tokens * is_start, tokens, tokens * (counts > 0), steps, tokens * alone], keys=1)
 
 
 def _deal_answers(batches: Iterator[pa.RecordBatch], model: LanguageModel, buckets: int) -> Iterator[Columns]:

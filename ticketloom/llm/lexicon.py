@@ -10,16 +10,17 @@ home among those shards, chosen by the predicted word.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketloom.llm.arrays import bounds_of
+from ticketloom.llm.arrays import bounds_of, from_binary, to_binary
 from ticketloom.llm.mapped import map_arrays, write_arrays
-from ticketloom.llm.words import hash_words, split_words
+from ticketloom.llm.parcels import from_each_byte
+from ticketloom.llm.words import hash_words, mix
 
 # The id that fills a history before the start of a text.
 NO_WORD = 0
@@ -29,8 +30,19 @@ END = 2**32
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and keys of each text's tokens: its words with A to Z in lower case, and then the end mark."""
-    bounds, words = split_words(pc.ascii_lower(texts))
-    keys = np.maximum((hash_words(words) >> 1).view(np.int64), END + 1)
+    text_bounds, content = from_binary(pc.ascii_lower(texts))
+    # A space before every text and after the last keeps the words of two texts apart.
+    content = np.pad(np.insert(content, text_bounds, 32), (0, 8), constant_values=32)
+    is_space = (content == 32) | (content - 9 < 5)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+
+    # A word of up to seven bytes fits one number together with its length, and needs no more than mixing.
+    hashes = mix(from_each_byte(content)[starts] << (64 - 8 * lengths).view(np.uint64) | lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 7)
+    hashes[longer] = hash_words(to_binary(np.append(edges, len(content)), content).view(pa.string()).take(2 * longer))
+    keys = np.maximum((hashes >> 1).view(np.int64), END + 1)
     return bounds + np.arange(len(bounds)), np.insert(keys, bounds[1:], END)
 
 
@@ -59,11 +71,24 @@ class Lexicon:
         """Store the lexicon for :func:`open_lexicon`."""
         write_arrays(url, [self.keys, self.ranks, self.counts, self.parts, np.array([self.shards])])
 
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray]:
+        """The number of low bits to drop from a key, and for each value of the others the first key not below it."""
+        dropped = 62 - len(self.keys).bit_length()
+        firsts = bounds_of(np.bincount(self.keys >> dropped, minlength=2 ** (63 - dropped)))
+        return dropped, np.minimum(firsts, len(self.keys) - 1).astype(np.int32)
+
     def ids(self, keys: np.ndarray) -> np.ndarray:
-        """The id of each key."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        nearest = np.searchsorted(self.keys, distinct, "right") - 1
-        return np.where(self.keys[nearest] == distinct, self.ranks[nearest], distinct)[places]
+        """The id of each key. Keys are evenly spread, so the directory leaves a step or two to go."""
+        dropped, firsts = self._directory
+        places = firsts.take(keys >> dropped).astype(np.int64)
+        nearest = self.keys.take(places)
+        behind = np.flatnonzero(nearest < keys)
+        while len(behind := behind[places[behind] + 1 < len(self.keys)]):
+            places[behind] += 1
+            nearest[behind] = self.keys[places[behind]]
+            behind = behind[nearest[behind] < keys[behind]]
+        return np.where(nearest == keys, self.ranks.take(places), keys)
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's tokens, and a matrix with each token's n-gram as a column."""
@@ -100,17 +125,16 @@ class Lexicon:
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """The shard of each n-gram."""
-        places, ranked = grams[0].copy(), np.flatnonzero(self.is_ranked(grams[0]))
-        places[ranked] = self.parts[places[ranked]]
+        places = np.where(self.is_ranked(grams[0]), self.parts.take(grams[0], mode="clip"), grams[0])
         split = np.flatnonzero(self.is_split(grams[0]))
-        pivots, before, after = grams[0, split], grams[1, split], grams[-1, split]
+        pivots, before, after = (grams[row].take(split) for row in (0, 1, -1))
         places[split] += np.where(before == NO_WORD, after, before) % (self.parts[pivots + 1] - self.parts[pivots])
-        return places % self.shards
+        return places - places // self.shards * self.shards
 
     def with_pairs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``grams``, then the last two words of those that are not at home; and for each, the column it stems from."""
         away = np.flatnonzero(~self.is_at_home(grams))
-        extended = np.concatenate([grams, grams[:, away]], axis=1)
+        extended = np.concatenate([grams, grams.take(away, axis=1)], axis=1)
         extended[1:-1, grams.shape[1] :] = NO_WORD
         return extended, np.append(np.arange(grams.shape[1]), away)
 

@@ -16,10 +16,18 @@ import numpy as np
 from ticketloom.llm.arrays import bounds_of
 from ticketloom.llm.elias_fano import EliasFano, PackedIntegers
 from ticketloom.llm.mapped import map_arrays, write_arrays
+from ticketloom.llm.parcels import sorted_with_order
 
 MISSING = -1
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of the sorted ``values``, and the place of each value among them."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return values.compress(is_new), np.cumsum(is_new) - 1
+
+
 class Edges(NamedTuple):
     """Distinct, sorted pairs of a parent and a label, and for each pair that was given, its ``places`` among them."""
 
@@ -30,8 +38,12 @@ class Edges(NamedTuple):
     @classmethod
     def of(cls, parents: np.ndarray, labels: np.ndarray) -> Self:
         """Both are numbers within one shard, and so fit 31 bits."""
-        pairs, places = np.unique(parents << 32 | labels, return_inverse=True)
-        return cls(pairs >> 32, pairs & (2**32 - 1), places)
+        width = int(labels.max(initial=0)).bit_length()
+        pairs, order = sorted_with_order(parents << width | labels)
+        pairs, runs = _runs(pairs)
+        places = np.empty_like(order)
+        places[order] = runs
+        return cls(pairs >> width, pairs & (2**width - 1), places)
 
 
 @dataclass(frozen=True)
@@ -69,19 +81,17 @@ class Level:
 
         They are MISSING, MISSING and 0 if there is no such child, or if the parent or label is MISSING.
         """
-        asked = np.flatnonzero((parents != MISSING) & (labels != MISSING))
-        edges = Edges.of(parents[asked], labels[asked])
-        is_new = np.diff(edges.parents, prepend=MISSING) != 0
-        distinct, run = edges.parents[is_new], np.cumsum(is_new) - 1
-        firsts, ends = self.pointers[distinct], self.pointers[distinct + 1]
-        places, is_equal = self.labels.successor(self.labels[firsts][run] + edges.labels + 1)
-
-        is_found = (is_equal & (places <= ends[run]))[edges.places]
-        rows, edge = asked[is_found], edges.places[is_found]
-        nodes, ranks, scores = np.full(len(parents), MISSING), np.full(len(parents), MISSING), np.zeros_like(parents)
-        nodes[rows], ranks[rows] = places[edge] - 1, (places - 1 - firsts[run])[edge]
-        scores[rows] = self.scores[places - 1][edge] + self.lowest
-        return nodes, ranks, scores
+        edges = Edges.of(parents - MISSING, labels - MISSING)
+        asked = np.flatnonzero((edges.parents > 0) & (edges.labels > 0))
+        distinct, run = _runs(edges.parents.take(asked) + MISSING)
+        firsts, ends = self.pointers[np.stack([distinct, distinct + 1])]
+        places, is_equal = self.labels.successor(self.labels[firsts].take(run) + edges.labels.take(asked))
+
+        found = np.flatnonzero(is_equal & (places <= ends.take(run)))
+        edge, node = asked.take(found), places.take(found) - 1
+        nodes, ranks, scores = (np.full(len(edges.labels), absent) for absent in (MISSING, MISSING, 0))
+        nodes[edge], ranks[edge], scores[edge] = node, node - firsts[run[found]], self.scores[node] + self.lowest
+        return nodes.take(edges.places), ranks.take(edges.places), scores.take(edges.places)
 
     def arrays(self) -> list[np.ndarray]:
         """What :meth:`restore` needs."""
@@ -132,8 +142,9 @@ class TrieShard:
             _, ranks, gains = successors.find(nodes, ranks)
             scores.append(backoffs + gains)
             if counts is None:
-                distinct, places = np.unique(nodes, return_inverse=True)
-                counts = (self.counts[distinct + 1] - self.counts[np.maximum(distinct, 0)])[places]
+                asked, counts = np.flatnonzero(np.bincount(nodes + 1)[1:]), np.zeros(len(contexts) + 1, np.int64)
+                counts[asked] = self.counts[asked + 1] - self.counts[asked]
+                counts = counts.take(nodes)
         return counts, scores
 
     def write(self, url: str) -> None:

@@ -1,68 +1,82 @@
 """Shuffling many short records of integers as *parcels*: one binary row for each slice of input and destination.
 
 A row of Spark's takes eight bytes for each number and more for itself. In a parcel a number takes
-seven bits of each of as many bytes as it needs, and the first of a record only its rise over the last.
+the bytes that it needs and half a byte for their count, and the first of a record is only its rise
+over the last. So records are best sent in the order of their first field.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from ticketloom.llm.arrays import bounds_of, from_binary, to_binary
-from ticketloom.llm.tasks import Columns, slices
+from ticketloom.llm.tasks import Columns, keep_freed_memory, slices
 
-PARCELS = "bucket int, parcel binary"
+PARCELS = "bucket int, sizes binary, parcel binary"
 
 # Records are held as one array for each of their fields.
 type Records = Sequence[np.ndarray] | np.ndarray
 
-_NEEDS_ANOTHER_BYTE = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 _SUMMED_AT_ONCE = 1_500_000
+# An odd number without a pattern in its bits.
+_SCRAMBLER = 0x2545F4914F6CDD1D
 
 
-def _to_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds and bytes of unsigned ``values``. The top bit of a byte tells that another follows."""
-    bounds = bounds_of(np.searchsorted(_NEEDS_ANOTHER_BYTE, values, "right") + 1)
-    content, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(values):
-        content[places] = values.astype(np.uint8) | 128
-        longer = np.flatnonzero(values > 127)
-        places, values = places[longer] + 1, values[longer] >> 7
-    content[bounds[1:] - 1] &= 127
-    return bounds, content
+def from_each_byte(content: np.ndarray) -> np.ndarray:
+    """The 64-bit number that starts at each byte of ``content``, which must end in eight spare ones."""
+    return np.ndarray(len(content) - 7, "<u8", content, strides=1)
 
 
-def _from_bytes(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first byte of each number, and the numbers."""
-    starts = np.append(0, np.flatnonzero(content < 128) + 1)[:-1]
-    own = content[starts]
-    values, longer, step = (own & 127).astype(np.uint64), np.flatnonzero(own > 127), 1
-    while len(longer):
-        own = content[starts[longer] + step]
-        values[longer] |= (own & 127).astype(np.uint64) << 7 * step
-        longer, step = longer[own > 127], step + 1
-    return starts, values
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ``keys``, none of which is negative, and where each came from.
+
+    Sorting numbers is several times faster than sorting their places, so a place rides in its key if it fits.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    tagged = keys << bits | np.arange(len(keys))
+    tagged.sort()
+    return tagged >> bits, tagged & (2**bits - 1)
 
 
 def pack(buckets: np.ndarray, records: Records) -> Columns:
     """The columns of PARCELS for ``records`` of 64-bit integers, each of which goes to its one of ``buckets``."""
-    sizes, order = np.bincount(buckets), np.argsort(records[0])
-    order = order[np.argsort(buckets.astype(np.min_scalar_type(len(sizes)))[order], kind="stable")]
-    used = np.flatnonzero(sizes)
-    firsts, rows = bounds_of(sizes[used]), np.stack([field[order] for field in records], axis=1, dtype=np.int64)
-    rises = np.diff(rows[:, 0], prepend=0)
-    rises[firsts[:-1]] = rows[firsts[:-1], 0]
-    rows[:, 0] = rises
-    bounds, content = _to_bytes(rows.view(np.uint64).ravel())
-    return {"bucket": used, "parcel": to_binary(bounds[firsts * len(records)], content)}
-
-
-def _opened(parcels: pa.Array, fields: int) -> np.ndarray:
-    bounds, content = from_binary(parcels)
-    starts, values = _from_bytes(content)
-    records, firsts = values.view(np.int64).reshape(-1, fields).T.copy(), np.searchsorted(starts, bounds) // fields
+    keep_freed_memory()
+    counts, width = np.bincount(buckets), len(records) + len(records) % 2
+    used, order = np.flatnonzero(counts), np.argsort(buckets.astype(np.min_scalar_type(len(counts))), kind="stable")
+    firsts, rows = bounds_of(counts[used]), np.zeros((len(order), width), np.int64)
+    leading = records[0].take(order)
+    rows[1:, 0], rows[firsts[:-1], 0] = np.diff(leading), leading[firsts[:-1]]
+    for place in range(1, len(records)):
+        rows[:, place] = records[place].take(order)
+
+    values = rows.view(np.uint64).ravel()
+    sizes = (values > _MASKS[4]).view(np.uint8) * 4
+    for largest in _MASKS[:4]:
+        sizes += (values > largest).view(np.uint8)
+    bounds = bounds_of(sizes)
+    content = np.empty(bounds[-1] + 8, np.uint8)
+    # Each number is written with all its bytes, and the next one overwrites those that it does not need.
+    from_each_byte(content)[bounds[:-1]] = values
+    return {
+        "bucket": used,
+        "sizes": to_binary(firsts * width // 2, sizes[::2] | sizes[1::2] << 4),
+        "parcel": to_binary(bounds[firsts * width], content),
+    }
+
+
+def _opened(parcels: pa.RecordBatch, fields: int) -> np.ndarray:
+    (bounds, halves), width = from_binary(parcels["sizes"]), fields + fields % 2
+    sizes = np.stack([halves & 15, halves >> 4], axis=1).ravel()
+    values = from_each_byte(np.pad(from_binary(parcels["parcel"])[1], (0, 8)))[bounds_of(sizes)[:-1]]
+    values &= _MASKS.take(sizes)
+    records, firsts = values.view(np.int64).reshape(-1, width).T[:fields].copy(), 2 * bounds // width
     risen = bounds_of(records[0])
     records[0] = risen[1:] - np.repeat(risen[firsts[:-1]], np.diff(firsts))
     return records
@@ -70,11 +84,40 @@ def _opened(parcels: pa.Array, fields: int) -> np.ndarray:
 
 def unpack(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[tuple[int, np.ndarray]]:
     """A bucket and some of its records, for each slice of parcels in a row that go to one bucket."""
+    keep_freed_memory()
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
         for first, end in pairwise(np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))):
             for some in slices(batch.slice(first, end - first), "parcel"):
-                yield int(buckets[first]), _opened(some["parcel"], fields)
+                yield int(buckets[first]), _opened(some, fields)
+
+
+def summed_runs(records: Records, keys: int) -> list[np.ndarray]:
+    """One record for each run of records that agree in the first ``keys`` fields, with the sums of the others."""
+    is_first = np.zeros(len(records[0]), bool)
+    is_first[:1] = True
+    for key in records[:keys]:
+        is_first[1:] |= key[1:] != key[:-1]
+    firsts = np.flatnonzero(is_first)
+    return [key.take(firsts) for key in records[:keys]] + [np.add.reduceat(own, firsts) for own in records[keys:]]
+
+
+def combined(records: Records, keys: int) -> list[np.ndarray]:
+    """A quick :func:`summed` for before a shuffle: a few keys may still come twice, and small first fields ascend."""
+    scrambled = reduce(lambda mixed, key: (mixed + key) * _SCRAMBLER, records[:keys], 0) >> 42 & (2**22 - 1)
+    _, order = sorted_with_order(np.clip(records[0], 0, 2**20 - 1) << 22 | scrambled)
+    return summed_runs([field.take(order) for field in records], keys)
+
+
+def gathered(parts: Iterable[np.ndarray], keys: int) -> np.ndarray:
+    """The records of all ``parts``, of which there must be one. They are only :func:`summed` if they are many."""
+    parts, early, size = iter(parts), [], 0
+    for part in parts:
+        early.append(part)
+        size += part.shape[1]
+        if size > _SUMMED_AT_ONCE:
+            return np.stack(summed(chain(early, parts), keys))
+    return np.concatenate(early, axis=1)
 
 
 def summed(parts: Iterable[Records], keys: int) -> list[np.ndarray]:

@@ -34,7 +34,7 @@ def smooth_shard(
     word_probability: Callable[[np.ndarray], np.ndarray],
     discount: float,
 ) -> TrieShard:
-    """The trie of distinct ``grams`` with their ``counts``, which also bring what was counted across shards.
+    """The trie of ``grams`` with their ``counts``, which also bring what was counted across shards.
 
     An n-gram without a pivot has the count of an unranked word. For a split pivot, the counts of its
     pairs come whole, as n-grams without an earlier word, and its backoff is in ``split_backoffs``.

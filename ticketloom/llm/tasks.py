@@ -48,6 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def keep_freed_memory() -> None:
+    """Have this process reuse the memory of its temporary arrays, where it would return it and fault it in again.
+
+    The GNU allocator keeps twice as much as the largest block that it has seen freed, if that is below 32 MB.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows, each with at most SLICE_BYTES in ``column`` before its last row."""
     starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]

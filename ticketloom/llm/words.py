@@ -17,7 +17,7 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     """Permute unsigned 64-bit numbers in place so that every bit depends on all, as SplitMix64 does."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
@@ -49,7 +49,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
     # The last block of a word sheds the bytes that belong to the next.
     values[bounds[1:] - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
     values += (places + 1).view(np.uint64) * _GOLDEN_RATIO
-    return _mix(np.diff(np.cumsum(_mix(values))[bounds[1:] - 1], prepend=np.uint64(0)) + lengths.view(np.uint64))
+    return mix(np.diff(np.cumsum(mix(values))[bounds[1:] - 1], prepend=np.uint64(0)) + lengths.view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -112,4 +112,4 @@ class RollingHash:
 
     def of(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         """The hashes of the runs, as signed numbers in which every bit depends on every word."""
-        return _mix((self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
+        return mix((self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
