@@ -4,12 +4,15 @@ The vocabulary is a ``.json`` file of the tokenizers library, whose normaliser a
 are run as the file defines them. The merges are done in :mod:`ticketloom.llm.merges`.
 
 A task cuts its texts into *runs* of a space and a word, which get the same ids wherever they
-stand. It encodes only the distinct runs that its worker does not remember.
+stand. It encodes only the distinct runs that its worker does not remember. Most of those are *plain*,
+a Latin word and its punctuation, and are split all at once if a probe shows how the file splits them.
 """
 
 import json
 import re
 from functools import lru_cache, partial
+from itertools import product
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from ticketloom.llm.arrays import bounds_of, from_binary, from_lists, take_lists, to_binary, to_lists
 from ticketloom.llm.encoders import SharedTokenizer
 from ticketloom.llm.merges import Merges
-from ticketloom.llm.tasks import Columns, map_texts
+from ticketloom.llm.tasks import Columns, keep_freed_memory, map_texts
 from ticketloom.llm.texts import keyed_texts
 
 # A worker remembers the ids of the first runs that it meets, which soon include all frequent ones.
@@ -29,9 +32,19 @@ REMEMBERED_BYTES = 8 * 2**20
 
 # The first bytes of the characters beyond ASCII that may be white space, by their length in UTF-8.
 _SPACE_LEADS = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
+_DECODED = "doc_id long, n_tokens long, ids binary, text binary"
 _UNSUPPORTED_SETTINGS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _PROBE = "One  two,\n 's 3 45 (é) \t é ́x ?! .  Σ ΟΣ "
 
+_LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_MARKS = '!"#$%&()*+,./:;=?@-'
+_PLAIN_RUN = f"^ [A-Z]?[{_LETTERS}]+[{_MARKS}]*$"
+_PLAIN_PROBES = [
+    f" {_LETTERS * 4}{_MARKS}",
+    *(f" {capital}re" for capital in ascii_uppercase),
+    *(f" {letter}{mark * times}" for letter in _LETTERS for mark in _MARKS for times in (1, 4)),
+]
+
 
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: a printable one for itself, the others in turn from U+0100."""
@@ -106,6 +119,8 @@ class BytePairEncoder:
         if not by_runs or by_runs != self._words(_PROBE) or not set("".join(by_runs)) <= set(alphabet):
             raise ValueError("the splitting rule must give byte-level words that end before spaces")
 
+        self._letter_of_byte = np.array(list(map(ord, alphabet)))
+        self._plain_style = self._probed_style()
         self._known_runs, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +130,7 @@ class BytePairEncoder:
         entries = pc.index_in(encoded.dictionary, self._known_runs).fill_null(-1).to_numpy().copy()
         new_runs = encoded.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self._known_runs) + np.arange(len(new_runs))
-        ids = pa.concat_arrays([self._known_ids, self._encode_runs(new_runs.to_numpy(zero_copy_only=False))])
+        ids = pa.concat_arrays([self._known_ids, self._encode_runs(new_runs)])
         if self._known_runs.nbytes + new_runs.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._known_runs, self._known_ids = pa.concat_arrays([self._known_runs, new_runs]), ids
         by_run, values = take_lists(*from_lists(ids), entries[encoded.indices.to_numpy()])
@@ -124,10 +139,40 @@ class BytePairEncoder:
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]
 
-    def _encode_runs(self, runs: np.ndarray) -> pa.ListArray:
+    def _probed_style(self) -> tuple[bool, bool] | None:
+        """Whether plain runs are lower-cased and whether they keep their space, if no more happens to them."""
+        if any(set(token) <= set(ascii_uppercase + _LETTERS + _MARKS) for token in self._added):
+            return None
+        probes = pa.array(_PLAIN_PROBES)
+        expected, styles = self._encode_one_by_one(probes), product([False, True], repeat=2)
+        return next((style for style in styles if self._encode_plain(probes, *style).equals(expected)), None)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        if self._plain_style is None:
+            return self._encode_one_by_one(runs)
+        is_plain = np.array(pc.match_substring_regex(runs, _PLAIN_RUN), bool)
+        plain = self._encode_plain(runs.filter(is_plain), *self._plain_style)
+        both = pa.concat_arrays([plain, self._encode_one_by_one(runs.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _encode_plain(self, runs: pa.Array, lowered: bool, spaced: bool) -> pa.ListArray:
+        """Each run is a word of letters and a word of marks, which may be empty."""
+        runs = pc.ascii_lower(runs) if lowered else runs
+        runs = runs if spaced else pc.ascii_ltrim(runs, " ")
+        (bounds, content), letters = from_binary(runs), pc.binary_length(pc.ascii_rtrim(runs, _MARKS)).to_numpy()
+        words = np.append(np.column_stack([bounds[:-1], bounds[:-1] + letters]), bounds[-1])
+        by_word, ids = self._merges.apply(words, self._symbols(words, self._letter_of_byte[content]))
+        return to_lists(by_word[::2], ids.astype(np.uint32))
+
+    def _symbols(self, bounds: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        symbols, finals = self._inner_ids[letters], bounds[1:] - 1
+        symbols[finals] = self._final_ids[letters[finals]]
+        return symbols
+
+    def _encode_one_by_one(self, runs: pa.Array) -> pa.ListArray:
         """An added token takes the place of a word of one symbol, so that no merge touches it."""
         words, ends, added = [], [0], {}
-        for run in runs:
+        for run in runs.to_numpy(zero_copy_only=False):
             for number, part in enumerate(self._split_at_added(run)):
                 if number % 2:
                     added[len(words)] = self._added[part]
@@ -137,10 +182,8 @@ class BytePairEncoder:
             ends.append(len(words))
 
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        symbols, finals = self._inner_ids[letters], bounds[1:] - 1
-        symbols[finals] = self._final_ids[letters[finals]]
-        symbols[finals[list(added)]] = list(added.values())
+        symbols = self._symbols(bounds, np.frombuffer("".join(words).encode("utf-16-le"), "<u2"))
+        symbols[bounds[list(added)]] = list(added.values())
         by_word, ids = self._merges.apply(bounds, symbols)
         return to_lists(by_word[ends], ids.astype(np.uint32))
 
@@ -150,16 +193,18 @@ def _loaded[Model](kind: type[Model], tokenizer: SharedTokenizer) -> Model:
     return kind(json.loads(tokenizer.content.value))
 
 
-def _shared(rows: DataFrame, path: str, kind: type) -> SharedTokenizer:
-    """The file on its way to the tasks. One that ``kind`` cannot use is refused before any task starts."""
+def _shared(rows: DataFrame, path: str, *kinds: type) -> SharedTokenizer:
+    """The file on its way to the tasks. One that ``kinds`` cannot use is refused before any task starts."""
     tokenizer = SharedTokenizer.of(rows.sparkSession, path)
     if tokenizer.suffix != ".json":
         raise ValueError(f"{path} is not a .json tokenizer")
-    _loaded(kind, tokenizer)
+    for kind in kinds:
+        _loaded(kind, tokenizer)
     return tokenizer
 
 
 def _encode(docs: pa.RecordBatch, tokenizer: SharedTokenizer) -> Columns:
+    keep_freed_memory()
     bounds, ids = _loaded(BytePairEncoder, tokenizer).encode(docs["text"])
     return {"doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), "ids": to_binary(bounds, ids.astype("<u4"))}
 
@@ -170,6 +215,10 @@ def _decode(rows: pa.RecordBatch, tokenizer: SharedTokenizer) -> Columns:
     return {"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds) // 4, "ids": rows["ids"], "text": text}
 
 
+def _as_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
 
@@ -193,5 +242,14 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     whole_ids = F.expr("coalesce(substring(ids, 1, int(length(ids) div 4 * 4)), X'')")
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), whole_ids.alias("ids"))
     work = partial(_decode, tokenizer=_shared(encoded, tokenizer, Vocabulary))
-    decoded = map_texts(rows, work, "doc_id long, n_tokens long, ids binary, text binary", sliced_by="ids")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    return _as_text(map_texts(rows, work, _DECODED, sliced_by="ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`decode_documents` of :func:`encode_documents` in one pass: the ids, and the text as a model sees it."""
+    shared = _shared(docs, tokenizer, BytePairEncoder, Vocabulary)
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        return _decode(pa.record_batch(_encode(batch, shared)), shared)
+
+    return _as_text(map_texts(keyed_texts(docs).drop("row_key"), work, _DECODED))

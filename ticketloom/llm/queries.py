@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.bpe import decode_documents, encode_documents
+from ticketloom.llm.bpe import round_trip
 from ticketloom.llm.decontamination import find_contamination
 from ticketloom.llm.language_model import score_documents, train_language_model
 from ticketloom.llm.lines import find_boilerplate
@@ -105,7 +105,6 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """For each document: the number of its byte-pair tokens, and digests of their ids and of the text they spell."""
-    encoded = encode_documents(read_table(spark, source, "documents"), WORD_TOKENIZER)
-    return decode_documents(encoded, WORD_TOKENIZER).selectExpr(
+    return round_trip(read_table(spark, source, "documents"), WORD_TOKENIZER).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(text, 256) as decoded_sha256"
     )
