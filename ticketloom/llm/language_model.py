@@ -43,6 +43,8 @@ RANKED_WORDS = 2**19
 _SUMS = ["copies", "n_tokens", "n_known", "steps", "word_score"]
 # A prime, so that ids which rise in even steps still spread over all buckets.
 _SCATTER = 1_000_003
+# The counts that span shards are far fewer than the n-grams, so fewer tasks sum them.
+_SHARDS_PER_TOTAL = 4
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ def _vocabulary(texts: DataFrame, ranked_words: int) -> tuple[int, int, pa.Table
     return tokens, distinct, words.where(F.col("count") > too_rare).toArrow()
 
 
-def _deal_spanning_counts(docs: pa.RecordBatch, model: LanguageModel) -> Columns:
+def _deal_spanning_counts(docs: pa.RecordBatch, model: LanguageModel, buckets: int) -> Columns:
     """Records of (word, pivot, shard, count): unranked words alone and pairs of split pivots, wherever needed."""
     lexicon = model.lexicon
     bounds, grams = lexicon.grams(docs["text"], model.order)
@@ -118,7 +120,7 @@ def _deal_spanning_counts(docs: pa.RecordBatch, model: LanguageModel) -> Columns
     is_token = (chosen < bounds[-1]).astype(np.int64)
     grams = grams.take(chosen, axis=1)
     records = combined([grams[-1], pivots, lexicon.shard_of(grams), is_token], keys=3)
-    return pack((records[0] + records[1] * _SCATTER) % model.shards, records)
+    return pack((records[0] + records[1] * _SCATTER) % buckets, records)
 
 
 def _total_spanning_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
@@ -139,7 +141,8 @@ def _split_backoffs(totals: DataFrame, model: LanguageModel) -> np.ndarray:
             pivots, taken = summed([[pairs[0], np.minimum(pairs[-1], float(model.discount))]], keys=1)
             yield {"pivot": pivots, "share": taken / model.lexicon.counts[pivots]}
 
-    shares = map_partitions(totals, discounts, "pivot long, share double").groupBy("pivot").sum("share")
+    by_shard = totals.sortWithinPartitions("bucket")
+    shares = map_partitions(by_shard, discounts, "pivot long, share double").groupBy("pivot").sum("share")
     return np.bincount(*(column.to_numpy() for column in shares.toArrow().columns))
 
 
@@ -188,8 +191,9 @@ def train_language_model(
     keys, counts = (column.to_numpy() for column in frequent.columns)
     Lexicon.of(keys, counts, model.shards, math.ceil(shard_tokens / 2)).write(model.lexicon_url)
 
-    needs = map_texts(texts, partial(_deal_spanning_counts, model=model), PARCELS)
-    by_word = needs.repartitionById(model.shards, "bucket")
+    buckets = math.ceil(model.shards / _SHARDS_PER_TOTAL)
+    needs = map_texts(texts, partial(_deal_spanning_counts, model=model, buckets=buckets), PARCELS)
+    by_word = needs.repartitionById(buckets, "bucket")
     totals = materialize(map_partitions(by_word, partial(_total_spanning_counts, order=order), PARCELS))
 
     every_shard = spark.range(model.shards).selectExpr("int(id) as bucket", "X'' as sizes", "X'' as parcel")

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketloom.llm.arrays import bounds_of, from_binary, to_binary
+from ticketloom.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from ticketloom.llm.mapped import map_arrays, write_arrays
 from ticketloom.llm.parcels import from_each_byte
 from ticketloom.llm.words import hash_words, mix
@@ -30,13 +30,13 @@ END = 2**32
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and keys of each text's tokens: its words with A to Z in lower case, and then the end mark."""
-    text_bounds, content = from_binary(pc.ascii_lower(texts))
     # A space before every text and after the last keeps the words of two texts apart.
-    content = np.pad(np.insert(content, text_bounds, 32), (0, 8), constant_values=32)
+    text_bounds, content = from_binary(pc.binary_replace_slice(pc.ascii_lower(texts), 0, 0, " "))
+    content = np.pad(content, (0, 8), constant_values=32)
     is_space = (content == 32) | (content - 9 < 5)
     edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+    bounds = np.searchsorted(starts, text_bounds)
 
     # A word of up to seven bytes fits one number together with its length, and needs no more than mixing.
     hashes = mix(from_each_byte(content)[starts] << (64 - 8 * lengths).view(np.uint64) | lengths.view(np.uint64))
@@ -93,10 +93,10 @@ class Lexicon:
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's tokens, and a matrix with each token's n-gram as a column."""
         bounds, keys = token_keys(texts)
-        ids, grams, has_begun = self.ids(keys), np.empty((order, len(keys)), np.int64), np.ones(len(keys), bool)
+        ids, grams = self.ids(keys), np.empty((order, len(keys)), np.int64)
         for back in range(1, order):
-            grams[back - 1] = np.where(has_begun, np.roll(ids, back), NO_WORD)
-            has_begun &= np.roll(keys, back) != END
+            grams[back - 1] = np.roll(ids, back)
+            grams[back - 1, ranges(bounds[:-1], np.minimum(np.diff(bounds), back - 1))] = NO_WORD
         grams[-1] = ids
         return bounds, grams
 
