@@ -23,9 +23,11 @@ DICTIONARY = (
     "type", "update", "user", "value", "version", "your",
 )
 
+CREDENTIAL_NAMES = ("credential", "key", "passwd", "password", "pwd", "secret", "token")
+
 # Neighbouring words that announce a credential, a digest or identifier, and an illustration.
 NEIGHBOUR_WORDS = (
-    ["apikey", "auth", "authorization", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token"],
+    ["apikey", "auth", "authorization", "bearer", *CREDENTIAL_NAMES, *(f"{name}s" for name in CREDENTIAL_NAMES)],
     ["checksum", "commit", "digest", "etag", "fingerprint", "hash", "id", "md", "order", "revision", "sha", "uuid"],
     ["dummy", "example", "fake", "mock", "placeholder", "sample", "test"],
 )

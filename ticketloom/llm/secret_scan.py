@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import to_lists
-from ticketloom.llm.secret_features import DICTIONARY, describe
+from ticketloom.llm.secret_features import CREDENTIAL_NAMES, DICTIONARY, describe
 from ticketloom.llm.tasks import Columns, map_batches
 from ticketloom.llm.texts import draw, keyed_texts, let
 from ticketloom.session import materialize
 
 CONTEXT_CHARS = 48
 
-_NAME = "(?i:(?:credential|key|passwd|password|pwd|secret|token)s?)"
+_NAME = f"(?i:(?:{'|'.join(CREDENTIAL_NAMES)})s?)"
 _IN_TOKEN = "[A-Za-z0-9_+/-]"
 # Values assigned to a credential's name, passwords in addresses, and long tokens that are no plain words.
 # Each kind looks at one character before it looks further. Groups 1 and 3 lead up to their value.
