@@ -23,7 +23,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
     rows = [(number, f"Home | News | Sport\n{text}\n{banner}", f"site{number}") for number, text in clean]
     rows += [(20, "Too short."), (21, banner), (22, edited(clean[3][1], 1, 1)), (23, f"{prose(23, 60)} {ITEM}")]
     docs = source = documents(spark, rows + odd_rows())
-    sound = [row for row in odd_rows() if len(set(words(row[1]))) >= 10]
+    sound = [row for row in odd_rows() if len(set(words(row[1]))) >= 10 and row[1].endswith(".")]
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), dropped in zip(filters, (20, 21, 22, 23), strict=True):
