@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.near_duplicates import find_near_duplicates
+from ticketloom.llm.near_duplicates import near_duplicates_among
 from ticketloom.llm.texts import join_back, keyed_texts, let, row_key, unused_name, whole_text, with_text
 from ticketloom.operators.lookup import prefilter
 from ticketloom.session import materialize
@@ -58,8 +58,8 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
 def _by_origin(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     """One occurrence for each line and group of near copies. A group that has it on several sites is its own site."""
     placed = occurrences.where("site is not null")
-    holders = join_back(texts, materialize(placed.select("row_key").distinct()), "row_key", "left_semi")
-    copies = find_near_duplicates(materialize(holders.selectExpr("row_key as doc_id", "text")))
+    holders = materialize(placed.selectExpr("row_key as doc_id").distinct())
+    copies = near_duplicates_among(texts.selectExpr("row_key as doc_id", "text"), holders)
     groups = materialize(copies.where("not kept").selectExpr("doc_id as row_key", "component_id").distinct())
     return (
         placed.join(groups, "row_key", "left")

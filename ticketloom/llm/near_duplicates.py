@@ -30,6 +30,7 @@ from ticketloom.llm.minhash import Similarity, link_tile, shingle_sets, signatur
 from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts
 from ticketloom.llm.texts import join_back, join_lists, keyed_texts
 from ticketloom.operators.graph import connected_components
+from ticketloom.operators.sieve import Sieve
 from ticketloom.session import materialize
 
 # A block holds about this many shingles, and about this many documents if they are short.
@@ -237,27 +238,16 @@ def _groups(texts: DataFrame, originals: DataFrame, similarity: Similarity, bloc
     return groups if more.isEmpty() else materialize(connected_components(more.union(groups.where("id != group_id"))))
 
 
-def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
-) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return map_texts(
+        texts,
+        partial(_sketch, similarity=similarity),
+        "row_key long, doc_id long, n_shingles long, fingerprint binary, signature array<long>",
+    ).withColumn("fingerprint", F.expr("if(n_shingles > 0 and doc_id is not null, fingerprint, null)"))
 
-    A component is all that a chain of near copies reaches. It is named after its smallest id, and
-    that document is kept. Letters from A to Z count as lower case, and a pair exactly at the limit
-    is linked. ``block_documents`` changes the size of the tasks and never the result.
 
-    A null text and a text without words have no shingles and are linked with nothing. A row without
-    an id is linked with nothing and is kept. Rows that share an id are all returned, and what is a
-    copy of any of them may join their component. No rows give no rows. Long texts are used whole.
-    """
-    texts = keyed_texts(docs)
-    sketches = materialize(
-        map_texts(
-            texts,
-            partial(_sketch, similarity=similarity),
-            "row_key long, doc_id long, n_shingles long, fingerprint binary, signature array<long>",
-        ).withColumn("fingerprint", F.expr("if(n_shingles > 0 and doc_id is not null, fingerprint, null)"))
-    )
+def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """The verdict on each of the stored ``sketches``, whose documents are among ``texts``."""
     firsts = materialize(
         sketches.where("fingerprint is not null")
         .groupBy("fingerprint")
@@ -273,6 +263,33 @@ def find_near_duplicates(
     )
 
 
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+
+    A component is all that a chain of near copies reaches. It is named after its smallest id, and
+    that document is kept. Letters from A to Z count as lower case, and a pair exactly at the limit
+    is linked. ``block_documents`` changes the size of the tasks and never the result.
+
+    A null text and a text without words have no shingles and are linked with nothing. A row without
+    an id is linked with nothing and is kept. Rows that share an id are all returned, and what is a
+    copy of any of them may join their component. No rows give no rows. Long texts are used whole.
+    """
+    texts = keyed_texts(docs)
+    return _components(texts, materialize(_sketches(texts, similarity)), similarity, block_documents)
+
+
+def near_duplicates_among(docs: DataFrame, ids: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """:func:`find_near_duplicates` for the documents whose ``doc_id`` is in the stored and distinct ``ids``.
+
+    The texts are only sifted, which needs no shuffle. The exact choice is made among their sketches.
+    """
+    texts = Sieve(ids.selectExpr("doc_id as id")).sift(keyed_texts(docs), "doc_id")
+    sketches = materialize(join_back(_sketches(texts, similarity), ids, "doc_id", "left_semi"))
+    return _components(texts, sketches, similarity, BLOCK_DOCUMENTS)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns.
 
