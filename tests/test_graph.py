@@ -134,6 +134,49 @@ def test_a_long_chain_to_a_shared_node_and_a_long_ring_stay_linear(spark, stored
     assert max(stored_rows) <= 2 * len(links) + 2
 
 
+def _diamonds(first: int, count: int) -> list[tuple[int, int]]:
+    """Each diamond has one arm of two links and one of three, and ends where the next one begins."""
+    tops = range(first, first + 4 * count, 4)
+    return [link for top in tops for arm in ([0, 1, 4], [0, 2, 3, 4]) for link in _chain([top + step for step in arm])]
+
+
+def _nested_diamonds(first: int, count: int) -> list[tuple[int, int]]:
+    """A chain of diamonds, each arm of which holds another."""
+    arms = [(top, top + side) for top in range(first, first + 11 * count, 11) for side in (1, 6)]
+    return [link for top, arm in arms for link in [(top, arm), *_diamonds(arm, 1), (arm + 4, top + 11)]]
+
+
+def test_a_chain_of_diamonds_between_shared_nodes_stays_linear(spark, stored_rows):
+    last = 4 * 1_000
+    links = [(-1, 0), (-2, 0), *_diamonds(0, last // 4), (-3, last)]
+    values = spark.range(-3, last + 1).selectExpr("id", "1L as one")
+    totals = graph.descendant_totals(materialize(spark.createDataFrame(arrow_table(LINKS, links))), values)
+
+    expected = [(-1, last + 1, last // 2 + 1), (-2, last + 1, last // 2 + 1), (-3, 1, 1)]
+    for top in range(0, last, 4):
+        further = last - top - 4
+        for step, (nodes, length) in enumerate([(4, 2), (1, 1), (2, 2), (1, 1)]):
+            expected.append((top + step, nodes + further, length + further // 2))
+    assert_rows(totals, [(id, nodes, depth, nodes + 1) for id, nodes, depth in expected])
+    assert max(stored_rows) <= 2 * len(links)
+
+
+def test_diamonds_that_are_nested_crossed_or_on_rings_are_summed_exactly(spark, monkeypatch):
+    pick = random.Random(5)
+    on_a_ring_with_a_tail = [*_diamonds(400, 6), (424, 400), (409, 430), *_diamonds(430, 8), (462, 470), (470, 462)]
+    crossed = [*_diamonds(500, 40), *(tuple(pick.sample(range(560, 661), 2)) for _ in range(6)), (505, 720)]
+    links = list({*_nested_diamonds(700, 50), *on_a_ring_with_a_tail, *crossed, *_random_links(3), (1_250, 430)})
+    turns, absorb = [], graph._absorb_regions
+    monkeypatch.setattr(graph, "_absorb_regions", lambda *given: turns.append(given) or absorb(*given))
+
+    values = spark.range(1_300).selectExpr("id", "id * id as square")
+    totals = graph.descendant_totals(materialize(spark.createDataFrame(arrow_table(LINKS, links))), values)
+    below = {node: distances(links, node) for node in {a for a, _ in links}}
+    expected = [(node, len(found) - 1, max(found.values()), sum(b * b for b in found)) for node, found in below.items()]
+    assert_rows(totals, expected)
+    assert len(turns) > 1
+
+
 def test_a_ladder_of_blockers_writes_only_what_each_pass_improves(spark, stored_rows):
     rungs = 8
     links = [(2 * rung + side, 2 * rung + 2 + other) for rung in range(rungs) for side in (0, 1) for other in (0, 1)]

@@ -5,7 +5,9 @@ chains as they go, so a chain of n links takes about log n passes rather than n.
 stored in the shared folder, and every join is safe for a node that has most of the links.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(high, low)) as id", "low as group_id").distinct()
 
 
+def _with_distance(links: DataFrame) -> DataFrame:
+    return links if "distance" in links.columns else links.withColumn("distance", F.expr("1L"))
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """Rows of (source, destination, distance) for each other node that a node leads to, by the shortest route.
 
@@ -44,8 +50,7 @@ def reachable(links: DataFrame) -> DataFrame:
     n links, a pass appends them to those of exactly n links and so finds all of up to 2n. The result
     has a row per ancestor and descendant, so for sums use :func:`descendant_totals`.
     """
-    lengths = links if "distance" in links.columns else links.withColumn("distance", F.lit(1))
-    routes, known = materialize(lengths.withColumn("hops", F.lit(1))), 1
+    routes, known = materialize(_with_distance(links).withColumn("hops", F.lit(1))), 1
     while not (longest := routes.where(F.col("hops") == known)).isEmpty():
         starts = longest.selectExpr("source as start", "destination as source", "distance as lead")
         longer = join_many(routes, starts, ["source"]).selectExpr(
@@ -62,10 +67,15 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def _parents(links: DataFrame) -> DataFrame:
-    """Stored rows of (id, ways_in, parent) for every node. Only a node with a single way in has a parent."""
-    ends = links.selectExpr("stack(2, destination, source, source, null) as (id, parent)")
-    single = F.expr("if(count(parent) = 1, max(parent), null) as parent")
-    return materialize(ends.groupBy("id").agg(F.count("parent").alias("ways_in"), single))
+    """Stored rows of (id, ways_in, parent, reach). Only a node with a single way in has a parent, ``reach`` away."""
+    ends = _with_distance(links).selectExpr("stack(2, destination, source, source, null) as (id, parent)", "distance")
+    return materialize(
+        ends.groupBy("id").agg(
+            F.count("parent").alias("ways_in"),
+            F.expr("if(count(parent) = 1, max(parent), null) as parent"),
+            F.max_by("distance", "parent").alias("reach"),
+        )
+    )
 
 
 def _climb(steps: DataFrame) -> DataFrame:
@@ -95,38 +105,118 @@ def _climb(steps: DataFrame) -> DataFrame:
     return state
 
 
+def _merged(parts: Sequence[DataFrame], amounts: Sequence[str]) -> DataFrame:
+    """One stored row for each id and junction of ``parts``, which may lack columns. Their amounts are added up."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return materialize(
+        rows.groupBy("id", "junction").agg(
+            *(F.max(name).alias(name) for name in ("parent", "ancestor", "reach", "root", "height")),
+            F.min("distance").alias("distance"),
+            *(F.sum(name).alias(name) for name in amounts),
+        )
+    )
+
+
+def _handed_up(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """``rows`` as their ``ancestor`` sees them, from ``reach`` further away."""
+    return rows.selectExpr(
+        "ancestor as id", "junction", "height + reach as height", "distance + reach as distance", *amounts
+    )
+
+
 def _tree_totals(trees: DataFrame, exits: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Sum up a forest of (id, parent, amounts) whose nodes have ``exits`` of (id, junction).
+    """Sum up a forest of (id, parent, reach, height, amounts) whose nodes have ``exits`` of (id, junction, distance).
 
     A node's row without a junction has the totals and the ``height`` of its subtree, and its ``root``.
     Its other rows have the least ``distance`` to each junction that the subtree has an exit to. In
     each pass a node hands its rows to the ancestor that it points at and then points twice as far.
     """
-    own = trees.selectExpr("*", "parent as ancestor", "coalesce(parent, id) as root", "0L as height")
-    state = materialize(own.unionByName(exits.selectExpr("*", "1L as distance"), allowMissingColumns=True))
-    reach = 1
-    while not (pointers := state.where("ancestor is not null").select("id", "ancestor")).isEmpty():
-        above = state.where("junction is null").selectExpr("id as ancestor", "struct(ancestor, root) as above")
+    own = trees.selectExpr("*", "parent as ancestor", "coalesce(parent, id) as root")
+    state = materialize(own.unionByName(exits, allowMissingColumns=True))
+    while not (pointers := state.where("ancestor is not null").select("id", "ancestor", "reach")).isEmpty():
+        above = state.where("junction is null").selectExpr("id as ancestor", "struct(ancestor, reach, root) as above")
         kept = lookup(state, above, ["ancestor"], "left", spread_by=["id", "junction"]).withColumns(
-            {"ancestor": F.col("above.ancestor"), "root": F.coalesce("above.root", "root")}
+            {
+                "ancestor": F.col("above.ancestor"),
+                "reach": F.expr("reach + above.reach"),
+                "root": F.coalesce("above.root", "root"),
+            }
         )
-        pointing = lookup(state.drop("ancestor"), pointers, ["id"], "inner", spread_by=["junction"])
-        handed_up = pointing.selectExpr(
-            "ancestor as id", "junction", f"height + {reach} as height", f"distance + {reach} as distance", *amounts
-        )
-        state = materialize(
-            kept.unionByName(handed_up, allowMissingColumns=True)
-            .groupBy("id", "junction")
-            .agg(
-                *(F.max(name).alias(name) for name in ("parent", "ancestor", "root", "height")),
-                F.min("distance").alias("distance"),
-                *(F.sum(name).alias(name) for name in amounts),
-            )
-        )
-        reach *= 2
+        pointing = lookup(state.drop("ancestor", "reach"), pointers, ["id"], "inner", spread_by=["junction"])
+        state = _merged([kept, _handed_up(pointing, amounts)], amounts)
     return state
 
 
+def _subtrees(links: DataFrame, values: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Cut the links into junctions, and sum up the forest that is left as :func:`_tree_totals` does.
+
+    ``values`` has rows of (id, height, amounts). A node without one counts as a single node of height 0.
+    """
+    parents = _parents(links)
+    ways = _climb(parents.where("parent is not null").withColumn("beside", F.lit(0)))
+    heads = ways.where("endless and lowest = id").selectExpr("id", "true as is_head")
+    forest = parents.join(heads, "id", "left").selectExpr("id", "if(is_head, null, parent) as parent", "reach")
+    tops = forest.where("parent is null").selectExpr("id as destination")
+    cut = lookup(_with_distance(links), tops, ["destination"], "left_semi", spread_by=["source"], sized_as=parents)
+    trees = forest.join(values, "id", "left").fillna({"nodes": 1, "height": 0})
+    return _tree_totals(trees, cut.selectExpr("source as id", "destination as junction", "distance"), amounts)
+
+
+def _exits(state: DataFrame) -> DataFrame:
+    return state.where("junction is not null").selectExpr("id as source", "junction as destination", "distance")
+
+
+def _routes(exits: DataFrame) -> DataFrame:
+    """``exits``, and each of them continued by the shortest route to every further junction."""
+    junctions = exits.selectExpr("destination as source").distinct()
+    between = reachable(exits.where("source != destination").join(junctions, "source", "left_semi"))
+    first_legs = exits.selectExpr("source as start", "destination as source", "distance as lead")
+    return exits.union(join_many(between, first_legs, ["source"]).selectExpr("start", "destination", "lead + distance"))
+
+
+def _absorb_regions(state: DataFrame, trees: DataFrame, legs: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Dissolve the junctions that only one of the ``trees`` has ``legs`` to, unless that tree is on a ring.
+
+    With each tree as one weighted node, such junctions form a forest again, which is summed in the
+    same way. The region below one has no other entry. So a node with an exit to it can add the
+    region's totals to its own and take over its exits, and nothing is counted twice.
+    """
+    regions = _subtrees(legs, trees.select("id", "height", *amounts), amounts)
+    heads = regions.where("junction is null")
+    on_rings = materialize(
+        _routes(_exits(regions))
+        .join(heads.selectExpr("id as source", "root as destination"), ["source", "destination"], "left_semi")
+        .selectExpr("source as parent", "true as on_ring")
+        .distinct()
+    )
+    dissolved = materialize(
+        lookup(heads.where("parent is not null"), on_rings, ["parent"], "left", spread_by=["id"])
+        .where("on_ring is null")
+        .select("id", "parent")
+    )
+    marked = lookup(state, dissolved.toDF("junction", "entered_from"), ["junction"], "left", spread_by=["id"])
+    ways = marked.where("entered_from is not null").selectExpr("id as ancestor", "junction as id", "distance as reach")
+    gained = _handed_up(join_many(regions.drop("ancestor", "reach"), ways, ["id"]), amounts)
+    return _merged([marked.where("entered_from is null"), gained, dissolved], amounts)
+
+
+def _contract(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Absorb regions with a single entry, innermost first, for as long as that is cheaper than pairing.
+
+    It is not if their junctions are too few to make more pairs than ``state`` has rows, or once a
+    turn has dissolved less than an eighth of all junctions. The totals are the same either way.
+    """
+    before = math.inf
+    while True:
+        trees = state.where("junction is null and parent is null")
+        legs = _exits(state).join(trees.selectExpr("id as source"), "source", "left_semi")
+        entries = legs.groupBy("destination").agg(F.count("*").alias("ways_in"))
+        junctions, single = entries.selectExpr("count(*)", "count_if(ways_in = 1)").first()
+        if 8 * junctions > 7 * before or single**2 <= state.count():
+            return state
+        state, before = _absorb_regions(state, trees, materialize(legs), amounts), junctions
+
+
 def _farthest_outside(subtrees: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of (id, beside): the deepest level in a node's tree outside its own subtree.
 
@@ -147,11 +237,8 @@ def _farthest_outside(subtrees: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _reached_trees(subtrees: DataFrame, exits: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Rows of (id, junction, root, depth, amounts) for the tree of each junction that a node reaches."""
-    between = reachable(exits.join(exits.selectExpr("destination as source").distinct(), "source", "left_semi"))
-    first_legs = exits.selectExpr("source as start", "destination as source", "distance as lead")
-    onward = join_many(between, first_legs, ["source"]).selectExpr("start", "destination", "lead + distance")
     routes = materialize(
-        exits.union(onward)
+        _routes(exits)
         .where("source != destination")
         .groupBy(F.col("source").alias("id"), F.col("destination").alias("junction"))
         .agg(F.min("distance").alias("distance"))
@@ -174,22 +261,15 @@ def descendant_totals(links: DataFrame, values: DataFrame) -> DataFrame:
     *junction* is a node with several parents, or the smallest on a ring that has no such node.
     Without the links into junctions the graph is a forest, whose trees are summed by doubling. A
     node's descendants are its subtree and the whole trees of the junctions that it reaches, so it is
-    paired only with those: a chain or a ring of any length stays linear. ``links`` is read several
+    paired only with those. Before that, regions with a single entry are merged into the tree above
+    them. So chains, rings and chains of diamonds of any length stay linear. ``links`` is read several
     times, so store it first.
     """
     sums = [name for name in values.columns if name != "id"]
-    amounts, parents = ["nodes", *sums], _parents(links)
-    ways = _climb(parents.where("parent is not null").withColumn("beside", F.lit(0)))
-    heads = ways.where("endless and lowest = id").selectExpr("id", "true as is_head")
-    forest = parents.join(heads, "id", "left").selectExpr("id", "if(is_head, null, parent) as parent", "1L as nodes")
-    tops = forest.where("parent is null").selectExpr("id as destination")
-    cut = lookup(links, tops, ["destination"], "left_semi", spread_by=["source"], sized_as=parents)
-    state = _tree_totals(
-        forest.join(values, "id", "left"), cut.selectExpr("source as id", "destination as junction"), amounts
-    )
+    amounts = ["nodes", *sums]
+    state = _contract(_subtrees(links, values.selectExpr("*", "1L as nodes", "0L as height"), amounts), amounts)
 
-    subtrees = state.where("junction is null")
-    exits = state.where("junction != id").selectExpr("id as source", "junction as destination", "distance")
+    subtrees, exits = state.where("junction is null"), _exits(state).where("source != destination")
     parts = subtrees.selectExpr("id", "height as depth", *amounts)
     if not exits.isEmpty():
         reached = _reached_trees(subtrees, exits, amounts)
