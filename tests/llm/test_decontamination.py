@@ -51,7 +51,7 @@ def test_no_match_within_the_budget_is_missed(spark, no_broadcasts, error_percen
         for distance, end in [edit_table(terms(item), terms(text))]
         if distance <= len(terms(item)) * error_percent // 100
     ]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), error_percent, block_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), error_percent, block_bytes, min_terms=1)
     assert expected
     assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("start"), expected)
 
@@ -79,6 +79,18 @@ def test_edits_case_and_odd_rows(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_very_short_item_matches_only_a_text_that_has_nothing_else(spark):
+    seven, eight = prose("seven", 7), prose("eight", 8)
+    items = benchmark(spark, [(1, "A."), (2, seven), (3, eight)])
+    clean = [(1, "This is a sentence."), (2, "a a"), (3, f"{seven} {prose(1, 20)}"), (4, edited(seven, 1, seed=1))]
+    docs = documents(spark, [*clean, (5, "(a)"), (6, seven.upper()), (7, f"{prose(1, 20)} {eight}")])
+    assert_rows(
+        find_contamination(docs, items).selectExpr("doc_id", "inline(matches)"),
+        [(5, 1, 0, 0, 1), (6, 2, 0, 0, 7), (7, 3, 0, 20, 28)],
+    )
+    assert_rows(drop_contaminated(docs, items).select("doc_id", "text"), clean)
+
+
 def test_either_table_may_be_empty(spark):
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), [(1, False, [])])
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()

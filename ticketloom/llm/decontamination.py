@@ -29,6 +29,9 @@ from ticketloom.session import materialize
 # A benchmark is broadcast in blocks of about this much text, and each block is one pass over the corpus.
 BLOCK_BYTES = 16 * 2**20
 
+# A shorter item, such as "All of the above", turns up in any text by chance.
+MIN_TERMS = 8
+
 _FILTER_BITS = 24
 
 
@@ -132,19 +135,22 @@ def _best_match(pattern: list[int], terms: np.ndarray, places: np.ndarray, budge
     return distance, end - length, end
 
 
-def _match_slice(docs: pa.RecordBatch, shared_index: Broadcast) -> Columns:
+def _match_slice(docs: pa.RecordBatch, shared_index: Broadcast, min_terms: int) -> Columns:
     index, words = shared_index.value, Words.terms_of(docs["text"])
     terms, matches = words.distinct_hashes[words.codes], []
     for text, item, places in index.hits(words):
         begin, end = words.bounds[text : text + 2]
-        if match := _best_match(index.pattern(item), terms[begin:end], places - begin, index.budgets[item]):
+        pattern, own = index.pattern(item), terms[begin:end]
+        if len(pattern) < min_terms and (len(own) != len(pattern) or own.tolist() != pattern):
+            continue
+        if match := _best_match(pattern, own, places - begin, index.budgets[item]):
             matches.append((text, item, *match))
     texts, items, distances, starts, ends = np.array(matches, np.int64).reshape(-1, 5).T
     found = docs.select(["row_key", "doc_id"]).take(texts).to_pydict()
     return found | {"item_id": index.item_ids.take(items), "distance": distances, "start": starts, "end": ends}
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int, min_terms: int) -> DataFrame:
     """Stored rows of (row_key, doc_id, item_id, distance, start, end)."""
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
@@ -156,7 +162,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_by
         index = docs.sparkSession.sparkContext.broadcast(PieceIndex.of(own, error_percent))
         matches = map_texts(
             keyed_texts(docs),
-            partial(_match_slice, shared_index=index),
+            partial(_match_slice, shared_index=index, min_terms=min_terms),
             "row_key long, doc_id long, item_id long, distance long, start long, end long",
         )
         found.append(materialize(matches))
@@ -165,20 +171,25 @@ def _matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_by
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = 20,
+    block_bytes: int = BLOCK_BYTES,
+    min_terms: int = MIN_TERMS,
 ) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its ``matches`` in the order of the items.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. An item's budget is ``error_percent`` of
     its terms, rounded down. A match has the item, the distance and the terms from ``start`` to
-    before ``end``; of equally close runs it is the one that ends first.
+    before ``end``; of equally close runs it is the one that ends first. An item of fewer than
+    ``min_terms`` is no evidence within a longer text, and matches only a text of exactly its terms.
 
     Null texts and texts without terms match nothing, on either side. Repeated items count once and
     repeated documents are all returned. Ids may be null, and either table may be empty. The work
     for a long text is linear, since only the surroundings of hits are measured.
     """
     match = F.struct("item_id", "distance", "start", "end")
-    by_row = _matches(docs, benchmark, error_percent, block_bytes).groupBy("row_key")
+    by_row = _matches(docs, benchmark, error_percent, block_bytes, min_terms).groupBy("row_key")
     listed = materialize(by_row.agg(F.sort_array(F.collect_set(match)).alias("matches")))
     return keyed_texts(docs).join(listed, "row_key", "left").select(
         "doc_id", F.isnotnull("matches").alias("contaminated"), F.coalesce("matches", F.array()).alias("matches")
@@ -186,9 +197,13 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = 20,
+    block_bytes: int = BLOCK_BYTES,
+    min_terms: int = MIN_TERMS,
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
     key = unused_name(docs, "row_key")
-    contaminated = _matches(docs, benchmark, error_percent, block_bytes).select(F.col("row_key").alias(key))
+    contaminated = _matches(docs, benchmark, error_percent, block_bytes, min_terms).select(F.col("row_key").alias(key))
     return join_back(docs.withColumn(key, row_key()), materialize(contaminated.distinct()), key, "left_anti").drop(key)
