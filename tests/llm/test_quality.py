@@ -1,6 +1,9 @@
 """Line rules, document measures and verdicts."""
 
+import random
+import re
 from collections import Counter
+from itertools import dropwhile
 
 from pyspark.sql import functions as F
 
@@ -22,6 +25,48 @@ def measures(doc_id, text):
     return doc_id, len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def line_fails(line, rules=QualityRules()):
+    def from_first_letter(chars):
+        return "".join(dropwhile(lambda char: not char.isalpha(), chars))
+
+    lowered = line.lower()
+    separators, marks = len(re.findall(" [|>»›·•] ", line)), sum(char in "#*$%&|<>!?{}~^=" for char in line)
+    title_chars = sum(len(title) for title in rules.legal_titles if title in lowered)
+    has_wording = any(phrase in lowered for phrase in rules.boilerplate_phrases) or 100 * title_chars > 33 * len(line)
+    ends_sentence = any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…:")) for word in words(line))
+    return bool(words(line)) and (
+        from_first_letter(from_first_letter(lowered)[::-1])[::-1] in rules.navigation_labels
+        or (separators >= 2 and len(line) <= 30 * (separators + 1))
+        or (marks >= 3 and 100 * marks > 15 * len(line))
+        or (len(line) <= 300 and has_wording)
+        or not (ends_sentence or set(line) & set("。！？؟।"))
+    )
+
+
+def verdict(doc_id, text):
+    """The id, whether the document is kept, and its cleaned text."""
+    lines, (_, n_words, *_, n_repeated) = (text or "").split("\n"), measures(doc_id, text)
+    left = [line for line in lines if not line_fails(line)]
+    kept = n_words >= 10 and 5 * n_repeated <= n_words and 2 * len("".join(left)) >= len("".join(lines))
+    return doc_id, kept, "\n".join(left)
+
+
+def test_verdicts_and_cleaned_texts_match_plain_line_rules(spark, sample_rows):
+    chance = random.Random(2)
+    parts = ["Home", "Sign in", " | ", " » ", "!!", "$", ".", '."', " ", "\n", "\n", "Terms of Use", "LOREM ipsum"]
+    mixed = ["".join(chance.choice([*parts, prose((row, place), 9)]) for place in range(40)) for row in range(300)]
+    rows = [*sample_rows, *odd_rows(), *enumerate(mixed, 10_000)]
+    found = assess_quality(documents(spark, rows)).selectExpr("doc_id", "rejection is null", "text")
+    assert_rows(found, [verdict(*row) for row in rows])
+
+
+def test_prose_may_mention_a_legal_page(spark):
+    mentions = ["The court found that the privacy policy was misleading.", prose(1, 60)]
+    footers = ["Read our Privacy Policy and Terms of Use.", "© 2014. TOUS DROITS RÉSERVÉS.", "Zur Datenschutzerklärung."]
+    found = assess_quality(documents(spark, [(1, "\n".join(mentions + footers))]))
+    assert_rows(found.select("text", "n_boilerplate_lines"), [("\n".join(mentions), 3)])
+
+
 def test_measures_match_brute_force(spark):
     rows = odd_rows() + [(number, prose(number, 20 * number, vocabulary=3)) for number in range(12)]
     rows.append((99, "Again and again.\n" * 30_000))

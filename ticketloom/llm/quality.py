@@ -20,11 +20,21 @@ NAVIGATION_LABELS = (
     "skip to content", "skip to main content",
 )
 
-# Wording of banners, footers and filler, which fails anywhere in a short line.
+# Wording of banners, footers and filler in English, French, German and Spanish, which fails anywhere in a short line.
 BOILERPLATE_PHRASES = (
-    "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "javascript is disabled",
-    "lorem ipsum", "privacy policy", "subscribe to our newsletter", "terms of service", "terms of use",
-    "use cookies", "use of cookies", "uses cookies",
+    "accept cookies", "all rights reserved", "enable javascript", "javascript is disabled", "lorem ipsum",
+    "subscribe to our newsletter", "use cookies", "use of cookies", "uses cookies",
+    "tous droits réservés", "utilise des cookies",
+    "alle rechte vorbehalten", "verwendet cookies",
+    "todos los derechos reservados", "utiliza cookies",
+)
+
+# Titles of legal pages in the same languages. Prose may mention them, so they fail only as a large part of a line.
+LEGAL_TITLES = (
+    "cookie policy", "privacy policy", "terms of service", "terms of use",
+    "conditions d'utilisation", "politique de confidentialité",
+    "datenschutzerklärung", "nutzungsbedingungen",
+    "política de privacidad", "términos de uso",
 )
 
 LINE_RULES = ("navigation", "symbols", "boilerplate", "unpunctuated")
@@ -44,6 +54,8 @@ class QualityRules:
     max_noise_percent: int = 15
     boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
     boilerplate_chars: int = 300
+    legal_titles: Sequence[str] = LEGAL_TITLES
+    max_title_percent: int = 33
     needs_sentence_end: bool = True
 
     min_words: int = 10
@@ -57,6 +69,18 @@ def _any_of(phrases: Sequence[str]) -> str:
     return "(?iu:" + ("|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)") + ")"
 
 
+def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
+    def judge(lowered: Column) -> Column:
+        def chars_of(phrases: Sequence[str]) -> Column:
+            lengths = (F.when(lowered.contains(phrase.lower()), len(phrase)).otherwise(0) for phrase in phrases)
+            return sum(lengths, F.lit(0))
+
+        is_mostly_titles = chars_of(rules.legal_titles) * 100 > F.length(lowered) * rules.max_title_percent
+        return (chars_of(rules.boilerplate_phrases) > 0) | is_mostly_titles
+
+    return (F.length(line) <= rules.boilerplate_chars) & let(F.lower(line), judge)
+
+
 def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first of LINE_RULES that the line breaks, or null. A line without words breaks none."""
     chars = F.length(line).cast("long")
@@ -71,12 +95,11 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
         return F.regexp_count(line, F.lit(pattern)).cast("long")
 
     is_label = line.rlike(rf"^\P{{L}}*+{_any_of(rules.navigation_labels)}\P{{L}}*+$")
-    is_boilerplate = (chars <= rules.boilerplate_chars) & line.rlike(_any_of(rules.boilerplate_phrases))
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_label | let(count(_MENU_SEPARATOR), is_menu), "navigation")
         .when(let(count(_NOISE), is_noisy), "symbols")
-        .when(is_boilerplate, "boilerplate")
+        .when(_is_boilerplate(line, rules), "boilerplate")
         .when(F.lit(rules.needs_sentence_end) & ~line.rlike(_SENTENCE_END), "unpunctuated")
     )
 
