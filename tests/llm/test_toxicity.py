@@ -12,7 +12,7 @@ from ticketloom.llm.arrays import bounds_of
 from ticketloom.llm.ordinal import fit_ordinal
 from ticketloom.llm.queries import toxicity_grades
 from ticketloom.llm.texts import read_table
-from ticketloom.llm.toxicity import Training, fit_severity, fit_severity_to_flags, score_toxicity
+from ticketloom.llm.toxicity import SeverityModel, Training, fit_severity, fit_severity_to_flags, score_toxicity
 
 INSULTS = {0: [""], 1: ["Dull", "daft,"], 2: ["NITWIT!", "oaf"], 5: ["vermin.", "(wretch)"]}
 
@@ -36,6 +36,45 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert found[0] == pytest.approx(weights, abs=0.08) and found[1] == pytest.approx(thresholds, abs=0.08)
 
 
+def noisy_grades(rows):
+    """A dense table of yes-or-no features, and ranks that follow them loosely."""
+    chance = np.random.default_rng(3)
+    present = chance.random((rows, 4)) < 0.4
+    return present, np.searchsorted([0, 1.5], present @ [1.5, -1, 0.5, 2] + chance.logistic(size=rows))
+
+
+def dense_fit(present, ranks):
+    """Weights and thresholds of greatest likelihood, by gradient descent on numerical derivatives."""
+    width = present.shape[1]
+
+    def loss(values):
+        cuts, margins = np.array([-np.inf, *values[width:], np.inf]), present @ values[:width]
+        below, up_to = (1 / (1 + np.exp(margins - cuts[place])) for place in (ranks, ranks + 1))
+        return -np.log(up_to - below).mean()
+
+    values = np.concatenate([np.zeros(width), np.arange(ranks.max())])
+    for _ in range(1_500):
+        values -= [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(len(values))]
+    return values
+
+
+def test_without_a_penalty_the_fit_equals_a_dense_one():
+    present, ranks = noisy_grades(500)
+    found = fit_ordinal(bounds_of(present.sum(axis=1)), np.nonzero(present)[1], ranks, penalty=1e-9)
+    assert np.concatenate(found) == pytest.approx(dense_fit(present, ranks), abs=0.01)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so():
+    present, ranks = noisy_grades(500)
+    with pytest.warns(RuntimeWarning, match="did not converge in 1 passes"):
+        fit_ordinal(bounds_of(present.sum(axis=1)), np.nonzero(present)[1], ranks, penalty=1e-9, max_passes=1)
+
+
+def test_an_even_chance_gives_the_lower_grade(spark):
+    undecided = SeverityModel(np.empty(0, np.int64), np.empty(0), np.array([0, 1]), np.zeros(1))
+    assert_rows(score_toxicity(documents(spark, [(1, "some text")]), undecided), [(1, 0.5, 0.5, 0)])
+
+
 def test_held_out_documents_get_their_grades(spark):
     training, held_out = graded_rows(range(800)), graded_rows(range(1000, 1100))
     given = [(doc_id, grade) for doc_id, _, grade in training] + [(0, 0), (1, None), (None, 2), (9000, 0), (5000, 2)]

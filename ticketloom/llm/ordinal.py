@@ -6,12 +6,14 @@ chances are consistent (McCullagh, "Regression Models for Ordinal Data", 1980).
 """
 
 import math
+import warnings
 
 import numpy as np
 
 from ticketloom.llm.arrays import bounds_of, owners
 
-_PASSES = 40
+MAX_PASSES = 40
+
 _SWEEPS = 10
 _TOLERANCE = 1e-3
 _STRONG_EVIDENCE = 5
@@ -79,24 +81,29 @@ def _penalty_factors(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    bounds: np.ndarray, features: np.ndarray, ranks: np.ndarray, penalty: float
+    bounds: np.ndarray, features: np.ndarray, ranks: np.ndarray, penalty: float, max_passes: int = MAX_PASSES
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that minimise the loss plus a ``penalty`` on the absolute weights.
 
     Row i has the distinct ``features[bounds[i]:bounds[i + 1]]``. Its grade has the rank ``ranks[i]``,
     and every rank from 0 to the highest must occur. The penalty keeps most weights at zero, so each
     pass looks at all features once and then works only on those that have or deserve a weight.
+    If they still move after ``max_passes``, they are returned as they are, with a RuntimeWarning.
     """
     count, rows = int(features.max(initial=-1)) + 1, owners(bounds)
     descent, frequencies, moved = _Descent(ranks, count), np.bincount(features, minlength=count), math.inf
     at_start = (np.bincount(features, values[rows], count) for values in descent.derivatives(slice(None)))
     penalties = penalty * _penalty_factors(*at_start)
-    for _ in range(_PASSES):
+    for passes in range(max_passes + 1):
         slopes = np.bincount(features, descent.derivatives(slice(None))[0][rows], count)
         is_active = descent.weights != 0
         deserving = np.flatnonzero(~is_active & (np.abs(slopes) > penalties))
         if not len(deserving) and moved < _TOLERANCE:
             break
+        if passes == max_passes:
+            unsettled = f"its last step was {moved:.2g}, and {len(deserving)} more features deserve a weight"
+            warnings.warn(f"the fit did not converge in {passes} passes: {unsettled}", RuntimeWarning, stacklevel=2)
+            break
         promise = np.abs(slopes[deserving]) / penalties[deserving]
         is_active[deserving[np.argsort(-promise, kind="stable")[: max(64, is_active.sum())]]] = True
 

@@ -148,6 +148,7 @@ def _score_slice(docs: pa.RecordBatch, shared_model: Broadcast) -> Columns:
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """For each row: ``doc_id``, the expected ``severity``, the ``toxic_chance`` and the median ``grade``.
 
+    If the grades up to one have a chance of exactly a half, that one is the median, not the next.
     Whole texts are read, in linear memory. A null or empty text scores like any without a weighted
     term. Rows are scored one by one, so ids may be null or repeated, and no rows give no rows.
     """
