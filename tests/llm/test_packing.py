@@ -42,6 +42,26 @@ def triplets(bins):
     return np.concatenate([first, second, 1000 - first - second])
 
 
+def fewest_bins(lengths, capacity, fills=()):
+    """The optimum, by trying each length in every open bin and in a new one."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    choices = [(*fills[:place], fill + first, *fills[place + 1 :]) for place, fill in enumerate((*fills, 0))]
+    return min(fewest_bins(rest, capacity, own) for own in choices if max(own) <= capacity)
+
+
+def test_small_pools_reach_the_exhaustive_optimum():
+    beyond_best_fit = 0
+    for seed in range(60):
+        chance = np.random.default_rng(seed)
+        lengths = chance.integers(18, 48, 9)
+        island, optimum = Island(lengths, 100, chance), fewest_bins(lengths.tolist(), 100)
+        assert len(island.evolve([], size=8, children=400)[0].fills) == optimum
+        beyond_best_fit += len(island.best_fit(np.full(9, -1)).fills) > optimum
+    assert beyond_best_fit > 5
+
+
 def test_crossover_injects_whole_bins_and_refits_what_they_displace():
     island = Island(np.array([5, 4, 3, 3, 3, 2]), 10, np.random.default_rng(0))
     receiver, donor = island.best_fit(np.full(6, -1)), island.best_fit(np.array([0, 1, 0, 1, 1, 0]))
@@ -84,7 +104,8 @@ def test_documents_survive_the_round_trip_through_sequences(spark):
 
 
 def test_no_documents_and_impossible_lengths(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), TOKENIZER)).isEmpty()
+    nothing = pack_pieces(cut_pieces(documents(spark, []), TOKENIZER))
+    assert nothing.isEmpty() and assemble_sequences(nothing).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(0,), (5,), (11,), (None,)], "length int"), 10)
 

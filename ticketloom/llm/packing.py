@@ -140,7 +140,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Rows of (sequence_id, length, offsets, ids) from placed pieces, for a trainer to read."""
+    """Rows of (sequence_id, length, offsets, ids) from placed pieces, for a trainer to read.
+
+    ``offsets`` tells where each piece begins. Every piece is written, whatever its document's id, and
+    other columns are ignored. No row outgrows the capacity of the packing, and no pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return (
         placed.groupBy("sequence_id")
