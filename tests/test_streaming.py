@@ -226,6 +226,32 @@ def test_a_batch_of_one_ticket_reads_little_of_the_state_and_the_tickets(spark,
     assert 0 < scans.rows < len(ids) / 5
 
 
+def test_deadlines_read_only_tickets_that_fall_due_and_new_files(spark, deliver, tmp_path):
+    def add_trials(name, times):
+        trials = [ticket(id, time, status="trial") for id, time in times.items()]
+        pq.write_table(arrow_table(SCHEMAS["ticket"], trials), tickets / name, row_group_size=1_000)
+
+    def follow(now):
+        job.follow(deliver([change(0, now, "comment", None, None, delay=DAY)]))
+
+    tickets, start, minute = tmp_path / "ticket.parquet", at("2013-11-01"), 60 * SECOND
+    tickets.mkdir()
+    pq.write_table(arrow_table(SCHEMAS["ticket_change"], []), tmp_path / "ticket_change.parquet")
+    created, back_dated = {id: start + id * minute + 999_999 for id in range(150_000)}, {200_000: start}
+    job, now = DeadlineStream(Tracker(spark, str(tmp_path)), str(tmp_path / "job")), at("2014-02-01") + 5 * minute
+    add_trials("first", created)
+    follow(at("2014-02-01"))
+    add_trials("second", back_dated)
+    with ScanCounter(spark) as scans:
+        follow(now)
+    assert 0 < scans.rows < len(created) / 5
+
+    seconds = {id: time // SECOND * SECOND for id, time in (created | back_dated).items()}
+    due = {band: [id for id, time in seconds.items() if time + band * DAY < now] for band in (15, 25, 30)}
+    found = job.read().groupBy("band").agg(F.count("*"), F.sum("id"))
+    assert_rows(found, [(band, len(ids), sum(ids)) for band, ids in due.items()])
+
+
 def test_running_jobs_take_in_a_trial_that_turns_up_between_batches(tracker_of, deliver, tmp_path):
     first, second = ticket(1, "2014-02-20"), ticket(2, "2014-01-01", status="trial")
     start = change(2, "2014-01-02", "status", "new", "trial")

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from ticketloom.operators.ranges import IdRanges
 from ticketloom.plans.changes import LATE_AFTER, initial_values, is_late, join_changes, only_tickets
 from ticketloom.plans.trials import BANDS, TRIAL_STATUS, Band
 from ticketloom.session import materialize
+from ticketloom.sources.growth import added_since
 from ticketloom.sources.stored import StoredTable
 from ticketloom.sources.tracker import Tracker
 from ticketloom.streaming.feeds import StreamJob, feed_clock, is_new
@@ -41,7 +44,7 @@ class DeadlineStream(StreamJob):
         self._initial = initial
         self._days = [band.min_days for band in bands]
         self._moves = StoredTable(tracker.spark, f"{folder}/status_changes", sort_by=["ticket"])
-        self._settled = StoredTable(tracker.spark, f"{folder}/notices", partition_by=["raised"])
+        self._settled = StoredTable(tracker.spark, f"{folder}/notices", partition_by=["raised"], sort_by=["day"])
         self.appended_tables = [self._moves, self._settled]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,23 +64,43 @@ class DeadlineStream(StreamJob):
         notices = self._settled.read(lambda partition: partition["raised"] == "true")
         return notices.selectExpr("id", "band", "timestamp_micros(due) as due_at", "reporter")
 
-    def _settle(self, before: int) -> None:
-        """A checksum of each day's deadlines tells which days have new ones, so the others are not joined."""
-        before = max(before, self._settled.notes.get("settled_before", DAWN))
-        passed = (
-            (self.tracker.tickets if self._initial is None else self._initial)
-            .select("id", "time", F.explode(F.lit(self._days)).alias("band"))
-            .select("id", "band", (epoch_seconds("time") * SECOND + F.col("band") * DAY).alias("due"))
-            .where(F.col("due") < before)
+    def _deadlines(self, tickets: DataFrame, before: int, since: int | None = None) -> DataFrame:
+        """Rows of (id, band, due, day). With ``since``, the scan skips the tickets that were created at other times."""
+        due = epoch_seconds("time") * SECOND + F.col("band") * DAY
+        is_wanted = due < before
+        if since is not None:
+            periods = (F.col("time").between(since - days * DAY, before - days * DAY + SECOND) for days in self._days)
+            tickets, is_wanted = tickets.where(reduce(or_, periods, F.lit(False))), is_wanted & (due >= since)
+        return (
+            tickets.select("id", "time", F.explode(F.lit(self._days)).alias("band"))
+            .where(is_wanted)
+            .select("id", "band", due.alias("due"))
             .withColumn("day", epoch_day("due"))
         )
-        by_day = passed.groupBy("day").agg(F.bit_xor(F.xxhash64("id", "band")))
-        checksums, known = {str(day): own for day, own in by_day.collect()}, self._settled.notes.get("checksums", {})
+
+    def _settle(self, before: int) -> None:
+        """Judge the deadlines that have passed since the last call, and the earlier ones of tickets in new files.
+
+        All tickets are scanned only if their table was rewritten. A checksum of each day's deadlines
+        then tells which days have new ones, so the others are still not joined.
+        """
+        notes = self._settled.notes
+        since, known = notes.get("settled_before", DAWN), notes.get("checksums", {})
+        tickets, before = self.tracker.tickets if self._initial is None else self._initial, max(before, since)
+        added, files = added_since(tickets, notes.get("files"))
+        if added is None:
+            passed, checksums = self._deadlines(tickets, before), {}
+        else:
+            passed = self._deadlines(tickets, before, since).union(self._deadlines(added, before=since))
+            checksums = dict(known)
+        for day, own in passed.groupBy("day").agg(F.bit_xor(F.xxhash64("id", "band"))).collect():
+            checksums[str(day)] = checksums.get(str(day), 0) ^ own
+
         is_changed = F.col("day").isin([int(day) for day in checksums if checksums[day] != known.get(day)])
         due = passed.where(is_changed)
         if self._settled.exists:
             due = due.join(self._settled.read().where(is_changed), ["id", "band"], "left_anti")
-        self._settled.append(self._judged(materialize(due)), settled_before=before, checksums=checksums)
+        self._settled.append(self._judged(materialize(due)), settled_before=before, checksums=checksums, files=files)
 
     def _judged(self, due: DataFrame) -> DataFrame:
         """Add the ``reporter``, and whether the ticket was on trial at its deadline, so that a notice is ``raised``."""
