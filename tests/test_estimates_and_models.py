@@ -109,6 +109,8 @@ def test_models_with_one_example_or_none(tracker_of):
     for scored_from, hours, probability in ((SCORED_FROM, 6.0, 1.0), (date(2014, 1, 1), 2.0, 0.5)):
         assert_rows(spent_hours_forecast(tracker, scored_from).where("id = 2"), [(2, 2.0, None, hours)])
         assert_rows(resolution_forecast(tracker, AS_OF, scored_from).where("id = 2"), [(2, None, probability)])
+    with pytest.warns(RuntimeWarning, match="4 category values have to share 2 weights"):
+        assert_rows(spent_hours_forecast(tracker, SCORED_FROM, max_weights=2), [(2, 2.0, None, 6.0)])
 
 
 def test_the_rarest_of_thousands_of_categories_moves_its_prediction(tracker_of):

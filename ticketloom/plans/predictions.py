@@ -4,6 +4,7 @@ Training rows are merged into one weighted row per combination of features, so t
 the fit run over far fewer rows than there are tickets.
 """
 
+import warnings
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -29,7 +30,10 @@ RESOLUTION_FEATURES = ("type", "component", "priority", "severity", "status")
 
 # Every category value is hashed to a weight. With this many weights for each value, few have to share one.
 WEIGHTS_PER_VALUE = 32
-_FEWEST_WEIGHTS, _MOST_WEIGHTS = 2**14, 2**22
+_FEWEST_WEIGHTS = 2**14
+
+# Every iteration of a fit broadcasts all weights, at 8 bytes each.
+MAX_WEIGHTS = 2**22
 
 # Shrinks the weight of a category as this many average tickets in it would.
 PRIOR_TICKETS = 2.0
@@ -43,9 +47,11 @@ def _categories(fields: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), name) for name in fields)).alias("categories")
 
 
-def _encoder(training: DataFrame, output: str) -> HashingTF:
+def _encoder(training: DataFrame, output: str, max_weights: int) -> HashingTF:
     values = training.select(F.explode("categories")).distinct().count()
-    weights = min(max(values * WEIGHTS_PER_VALUE, _FEWEST_WEIGHTS), _MOST_WEIGHTS)
+    if values * WEIGHTS_PER_VALUE > max_weights:
+        warnings.warn(f"{values} category values have to share {max_weights} weights", RuntimeWarning, stacklevel=3)
+    weights = min(max(values * WEIGHTS_PER_VALUE, _FEWEST_WEIGHTS), max_weights)
     return HashingTF(inputCol="categories", outputCol=output, numFeatures=weights, binary=True)
 
 
@@ -53,11 +59,14 @@ def _total_weight(training: DataFrame) -> int:
     return training.agg(F.sum("weight")).first()[0] or 0
 
 
-def spent_hours_forecast(tracker: Tracker, scored_from: date) -> DataFrame:
+def spent_hours_forecast(tracker: Tracker, scored_from: date, max_weights: int = MAX_WEIGHTS) -> DataFrame:
     """Predict the final spent hours of estimated tickets created on or after ``scored_from``.
 
     A ridge regression learns the logarithm of spent over estimated hours from the closed tickets
     created earlier. With nothing to learn from, the estimate itself is the prediction.
+
+    Category values are hashed to at most ``max_weights``, which bounds the model. If that leaves
+    fewer than WEIGHTS_PER_VALUE for each, more of them share a weight, and a RuntimeWarning says so.
     """
     tickets = (
         with_hours(with_closed(tracker.tickets, tracker), tracker, ["estimatedhours", "totalhours"])
@@ -80,7 +89,7 @@ def spent_hours_forecast(tracker: Tracker, scored_from: date) -> DataFrame:
     scored = tickets.where(is_recent)
     if examples := _total_weight(training):
         stages = [
-            _encoder(training, "indicators"),
+            _encoder(training, "indicators", max_weights),
             VectorAssembler(inputCols=["indicators", "log_estimate"], outputCol="features"),
             LinearRegression(
                 weightCol="weight", regParam=PRIOR_TICKETS / examples, standardization=False, solver="l-bfgs", tol=1e-4
@@ -97,12 +106,15 @@ def spent_hours_forecast(tracker: Tracker, scored_from: date) -> DataFrame:
     )
 
 
-def resolution_forecast(tracker: Tracker, as_of: datetime, scored_from: date, days: int = 14) -> DataFrame:
+def resolution_forecast(
+    tracker: Tracker, as_of: datetime, scored_from: date, days: int = 14, max_weights: int = MAX_WEIGHTS
+) -> DataFrame:
     """The chance that each ticket created on or after ``scored_from`` is resolved within ``days``.
 
     A logistic regression sees only the values that tickets had at creation, and learns only from
     tickets whose ``days`` were over before ``scored_from``. ``actual`` is null for tickets whose
-    ``days`` were not over when the day of ``as_of`` began.
+    ``days`` were not over when the day of ``as_of`` began. ``max_weights`` bounds the model as in
+    :func:`spent_hours_forecast`.
     """
     horizon = timedelta(days=days)
     resolutions = (
@@ -128,7 +140,8 @@ def resolution_forecast(tracker: Tracker, as_of: datetime, scored_from: date, da
         regression = LogisticRegression(
             weightCol="weight", regParam=PRIOR_TICKETS / examples, standardization=False, family="binomial", tol=1e-4
         )
-        scored = Pipeline(stages=[_encoder(training, "features"), regression]).fit(training).transform(scored)
+        encoder = _encoder(training, "features", max_weights)
+        scored = Pipeline(stages=[encoder, regression]).fit(training).transform(scored)
         probability = vector_to_array("probability")[1]
     is_settled = F.col("time") < day_start(in_utc(as_of).date() - horizon)
     return scored.select("id", F.when(is_settled, F.col("quick")).alias("actual"), probability.alias("probability"))
