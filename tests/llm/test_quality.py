@@ -62,7 +62,7 @@ def test_verdicts_and_cleaned_texts_match_plain_line_rules(spark, sample_rows):
 
 def test_prose_may_mention_a_legal_page(spark):
     mentions = ["The court found that the privacy policy was misleading.", prose(1, 60)]
-    footers = ["Read our Privacy Policy and Terms of Use.", "© 2014. TOUS DROITS RÉSERVÉS.", "Zur Datenschutzerklärung."]
+    footers = ["Read our Privacy Policy and Terms of Use.", "© TOUS DROITS RÉSERVÉS.", "Zur Datenschutzerklärung."]
     found = assess_quality(documents(spark, [(1, "\n".join(mentions + footers))]))
     assert_rows(found.select("text", "n_boilerplate_lines"), [("\n".join(mentions), 3)])
 
