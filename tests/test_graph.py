@@ -85,12 +85,16 @@ def test_reachable(walk, links):
     assert_rows(walk(graph.reachable, links), expected)
 
 
-@each_graph
-def test_nearest_roots(walk, links):
+def _nearest_roots(links) -> list[tuple[int, int, int]]:
     entered = {b for _, b in links}
-    routes = {root: distances(links, root) for root, _ in links if root not in entered}
+    routes = {root: distances(links, root) for root in {a for a, _ in links} - entered}
     ways = {node: [(found[node], root) for root, found in routes.items() if node in found] for node in entered}
-    assert_rows(walk(graph.nearest_roots, links), [(node, *min(found)) for node, found in ways.items() if found])
+    return [(node, *min(found)) for node, found in ways.items() if found]
+
+
+@each_graph
+def test_nearest_roots(walk, links):
+    assert_rows(walk(graph.nearest_roots, links), _nearest_roots(links))
 
 
 @each_graph
@@ -177,9 +181,27 @@ def test_diamonds_that_are_nested_crossed_or_on_rings_are_summed_exactly(spark,
     assert len(turns) > 1
 
 
-def test_a_ladder_of_blockers_writes_only_what_each_pass_improves(spark, stored_rows):
-    rungs = 8
-    links = [(2 * rung + side, 2 * rung + 2 + other) for rung in range(rungs) for side in (0, 1) for other in (0, 1)]
-    found = graph.nearest_roots(spark.createDataFrame(arrow_table(LINKS, links)))
+def _ladder(first: int, rungs: int, width: int = 2) -> list[tuple[int, int]]:
+    """Every node of a level is linked to every node of the next."""
+    levels = range(first, first + width * rungs, width)
+    return [(level + side, level + width + other) for level in levels for side in range(width) for other in range(width)]
+
+
+def test_a_long_ladder_of_blockers_takes_few_passes_and_sheds_settled_nodes(spark, stored_rows):
+    rungs = 600
+    found = graph.nearest_roots(spark.createDataFrame(arrow_table(LINKS, _ladder(0, rungs))))
     assert_rows(found, [(id, id // 2, 0) for id in range(2, 2 * rungs + 2)])
-    assert stored_rows[-rungs - 1 :] == [2] * rungs + [0]
+    assert len(stored_rows) < 16
+    assert max(stored_rows) == 2 * rungs + 2
+    assert stored_rows[-2] < rungs and stored_rows[-1] == 0
+
+
+def test_blockers_that_are_crowded_tangled_or_on_rings_are_found_exactly(spark, no_broadcasts):
+    pick = random.Random(7)
+    tangle = [tuple(pick.sample(range(100, 220), 2)) for _ in range(420)]
+    crowded = [*_ladder(300, 3, width=graph.MAX_LEGS + 2), *((source, 400) for source in range(150, 190))]
+    unreachable_ring = [(500 + a, 500 + b % 14) for a, b in _ladder(0, 7)]
+    tied_roots = [*_chain([2, 600]), *_diamonds(600, 5), *_chain([1, *range(700, 710), 620])]
+    links = list({*tangle, *crowded, *unreachable_ring, *tied_roots, (335, 100), (505, 101), (400, 800), (620, 800)})
+    found = graph.nearest_roots(materialize(spark.createDataFrame(arrow_table(LINKS, links))))
+    assert_rows(found, _nearest_roots(links))

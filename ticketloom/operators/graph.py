@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ticketloom.operators.lookup import join_many, lookup, prefilter
 from ticketloom.session import materialize
 
+# A search keeps up to this many ways into a node in one row. It changes the number of passes, never the result.
+MAX_LEGS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows of (id, group_id) for every linked node; the group is named after its smallest node.
@@ -278,37 +281,81 @@ def descendant_totals(links: DataFrame, values: DataFrame) -> DataFrame:
     return totals.where("nodes > 1").selectExpr("id", "nodes - 1 as descendants", "int(depth) as depth", *sums)
 
 
+def _look_further(state: DataFrame, longest: int) -> DataFrame:
+    """One pass of :func:`_shortest_ways`: each leg brings the way of its top and is replaced by the top's own legs.
+
+    A row that would get too many keeps the legs that it has, but for those from settled tops. A row
+    without legs is settled, and is carried on only while some leg starts at it.
+    """
+    legs = state.selectExpr("id", "part", "way", "inline(legs)")
+    tops = state.groupBy(F.col("id").alias("top")).agg(
+        F.min("way").alias("known"), F.expr("count_if(size(legs) > 0) as open_parts"), F.max("legs").alias("above")
+    )
+    offer = "if(known is null, null, (known.distance + length as distance, known.root as root))"
+    lengthened = "transform(above, leg -> (leg.top as top, leg.length + length as length))"
+    rows = (
+        lookup(legs, tops, ["top"], "left", spread_by=["id", "part"])
+        .withColumn("further", F.expr(f"if(open_parts > 1, array((top, length)), {lengthened})"))
+        .groupBy("id", "part")
+        .agg(
+            F.min("way").alias("before"),
+            F.expr(f"min(least(way, {offer})) as way"),
+            F.expr("collect_list((top, length)) filter (where open_parts > 0) as unsettled"),
+            F.expr("sort_array(flatten(collect_list(further))) as further"),
+        )
+    )
+    useful = f"leg.top != id and leg.length <= coalesce(way.distance, {longest})"
+    shortest = f"filter(further, (leg, i) -> {useful} and leg.top is distinct from get(further, i - 1).top)"
+    searched = rows.withColumn("further", F.expr(shortest)).selectExpr(
+        "id",
+        "part",
+        "way",
+        f"if(size(further) <= {MAX_LEGS}, further, filter(unsettled, leg -> {useful})) as legs",
+        "way is distinct from before as improved",
+    )
+    settled = state.where("size(legs) = 0 and way is not null").groupBy("id").agg(F.min("way").alias("way"))
+    needed = settled.join(legs.selectExpr("top as id").distinct(), "id", "left_semi")
+    return searched.union(needed.selectExpr("id", "null", "way", "array()", "false"))
+
+
+def _shortest_ways(state: DataFrame, longest: int) -> DataFrame:
+    """Rows of (top, way) with the least (distance, root) of each node. No way is longer than ``longest``.
+
+    ``state`` has stored rows of (id, part, way, legs). A node's way is the least that its rows know
+    or that one of their ``legs`` of (top, length) continues. That stays true when a leg is replaced
+    by those of its top, so legs double in length in each pass and every pass reads only the last.
+    """
+    files, improved = state.inputFiles(), True
+    while improved:
+        state = materialize(_look_further(state, longest))
+        files += state.inputFiles()
+        improved = not state.where("improved").isEmpty()
+    found = state.sparkSession.read.schema(state.select("id", "way").schema).parquet(*files)
+    return found.where("way is not null").groupBy(F.col("id").alias("top")).agg(F.min("way").alias("way"))
+
+
 def nearest_roots(links: DataFrame) -> DataFrame:
     """Rows of (id, distance, root) for each node that a root leads to. A root has no incoming link.
 
     Of equally near roots the smallest is taken. A node with a single way in is as near as the top
-    of its chain, plus its level, so only nodes with several ways in are searched. Each pass follows
-    the links out of those that the last pass improved, and writes only those that it improves.
-    ``links`` is read several times, so store it first.
+    of its chain, plus its level, so only nodes with several ways in are searched. Ladders and chains
+    of diamonds of n levels take about log n passes. A node with over ``MAX_LEGS`` ways in gets a row
+    for each, and a stretch that is wider than that takes a pass for each level. ``links`` is read
+    several times, so store it first.
     """
     parents = _parents(links)
     chained = _climb(parents.where("parent is not null").withColumn("beside", F.lit(0))).where("not endless")
     places = chained.select("id", "top", "level").union(parents.where("parent is null").selectExpr("id", "id", "0L"))
-    searched = prefilter(links, parents.where("ways_in > 1").selectExpr("id as destination"), spread_by=["source"])
-    legs = materialize(
+    junctions = parents.where("ways_in > 1").selectExpr("id as destination", f"ways_in > {MAX_LEGS} as crowded")
+    searched = lookup(links, junctions, ["destination"], "inner", spread_by=["source"])
+    unknown = (
         lookup(searched, places.withColumnRenamed("id", "source"), ["source"], "inner", spread_by=["destination"])
-        .groupBy("top", "destination")
+        .groupBy(F.col("destination").alias("id"), "crowded", "top")
         .agg(F.expr("min(level) + 1 as length"))
+        .groupBy("id", F.expr("if(crowded, top, null) as part"))
+        .agg(F.expr("collect_list((top, length)) as legs"))
     )
-
-    frontier = materialize(parents.where("ways_in = 0").selectExpr("id as top", "(0L as distance, id as root) as way"))
-    files, found = [], frontier
-    while not frontier.isEmpty():
-        files += frontier.inputFiles()
-        found = links.sparkSession.read.schema(frontier.schema).parquet(*files)
-        offers = (
-            lookup(legs, frontier, ["top"], "inner", spread_by=["destination"])
-            .groupBy(F.col("destination").alias("top"))
-            .agg(F.expr("min((way.distance + length as distance, way.root as root)) as way"))
-        )
-        known = found.join(offers, "top", "left_semi").groupBy("top").agg(F.min("way").alias("known"))
-        frontier = materialize(offers.join(known, "top", "left").where("known is null or way < known").drop("known"))
-
-    nearest = found.groupBy("top").agg(F.min("way").alias("way"))
+    roots = parents.where("ways_in = 0").selectExpr("id", "(0L as distance, id as root) as way", "array() as legs")
+    nearest = _shortest_ways(materialize(unknown.unionByName(roots, allowMissingColumns=True)), parents.count())
     placed = lookup(places, nearest, ["top"], "inner", spread_by=["id"])
     return placed.selectExpr("id", "int(way.distance + level) as distance", "way.root").where("distance > 0")
