@@ -8,8 +8,10 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, words
+from ticketloom.llm import substrings
 from ticketloom.llm.queries import repeated_passages
 from ticketloom.llm.substrings import remove_repeated_passages
+from ticketloom.session import materialize
 
 
 def brute_force(rows, width):
@@ -60,6 +62,17 @@ def test_the_windows_of_copies_are_not_broadcast_however_well_they_compress(spar
     assert_rows(found.select("doc_id", "n_removed", "text"), [(number, 500, "") for number in range(300)])
 
 
+@pytest.mark.parametrize("count", [10, 20])
+def test_the_counting_tasks_grow_with_the_text(spark, monkeypatch, count):
+    plans = []
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(substrings, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    rows = [(number, f"own{number} {prose('passage', 40)}".ljust(2_000)) for number in range(count)]
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(found, [(number, f"own{number} ") for number in range(count)])
+    assert f", {count}), REPARTITION_BY_NUM" in plans[0]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_windows(spark, rows):
     assert_rows(remove_repeated_passages(documents(spark, rows)), [(1, 0, 0, [], "")] * len(rows))

@@ -8,6 +8,7 @@ windows are therefore confused only if they agree in 64 bits and in their partit
 window in 10**12 with ten million windows to a partition, however large the corpus is.
 """
 
+import math
 import re
 from functools import partial
 
@@ -23,6 +24,9 @@ from ticketloom.llm.texts import WORD, join_lists, keyed_texts
 from ticketloom.llm.words import RollingHash, Words
 from ticketloom.session import materialize
 
+# A task counts the windows of at most about this much text, which is some ten million words.
+BUCKET_BYTES = 64 * 2**20
+
 _PARTITION_BASE = 0xC2B2AE3D27D4EB4D
 _WORD = re.compile(WORD)
 
@@ -51,9 +55,15 @@ def _deal_windows(docs: pa.RecordBatch, width: int, buckets: int) -> Columns:
     )
 
 
+def _bucket_count(texts: DataFrame) -> int:
+    """Enough buckets for ``texts``. Their bytes are counted, since files of copies are far smaller than their text."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(math.ceil(text_bytes / BUCKET_BYTES), shuffle_partitions(texts.sparkSession))
+
+
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """Rows of (row_key, repeated) with the hashes of a document's windows that occur twice or more."""
-    buckets = shuffle_partitions(texts.sparkSession)
+    buckets = _bucket_count(texts)
     # What a slice sends depends on its rows, so a task that is run again must cut the same slices.
     dealt = map_texts(
         texts.select("row_key", "text").sortWithinPartitions("row_key"),
