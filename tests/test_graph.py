@@ -183,8 +183,8 @@ def test_diamonds_that_are_nested_crossed_or_on_rings_are_summed_exactly(spark,
 
 def _ladder(first: int, rungs: int, width: int = 2) -> list[tuple[int, int]]:
     """Every node of a level is linked to every node of the next."""
-    levels = range(first, first + width * rungs, width)
-    return [(level + side, level + width + other) for level in levels for side in range(width) for other in range(width)]
+    levels, sides = range(first, first + width * rungs, width), range(width)
+    return [(level + side, level + width + other) for level in levels for side in sides for other in sides]
 
 
 def test_a_long_ladder_of_blockers_takes_few_passes_and_sheds_settled_nodes(spark, stored_rows):
