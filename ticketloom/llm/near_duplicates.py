@@ -14,20 +14,20 @@
    A second pass joins the new cells. No link is lost, and the template brings no pages together.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import quoted
-from ticketloom.llm.arrays import from_lists, owners, to_lists
+from ticketloom.llm.arrays import bounds_of, from_lists, owners, to_lists
 from ticketloom.llm.minhash import Similarity, link_tile, shingle_sets, signatures
-from ticketloom.llm.tasks import Columns, map_batches, map_groups, map_texts
+from ticketloom.llm.tasks import Columns, map_groups, map_texts
 from ticketloom.llm.texts import join_back, join_lists, keyed_texts
 from ticketloom.operators.graph import connected_components
 from ticketloom.operators.sieve import Sieve
@@ -100,14 +100,31 @@ def _tiles_within_blocks(members: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _count_holders(sets: pa.RecordBatch) -> Iterator[Columns]:
-    """The distinct shingles of each block, with the number of their holders and the range of their groups."""
-    bounds, shingles = from_lists(sets["shingles"])
-    held = pa.table({"shingle": shingles, "group": sets["group"].to_numpy()[owners(bounds)]})
-    for start in range(0, len(held), BLOCK_SHINGLES):
-        by_shingle = held.slice(start, BLOCK_SHINGLES).group_by("shingle", use_threads=False)
-        counts = by_shingle.aggregate([("group", "count"), ("group", "min"), ("group", "max")])
-        yield {name: counts[name].to_numpy() for name in counts.column_names}
+def _count_holders(sets: pa.Table) -> pa.Table:
+    """The distinct shingles of one block, with the number of their holders and the range of their groups."""
+    bounds, shingles = from_lists(sets["shingles"].combine_chunks())
+    held = sets.select(["block", "group"]).take(owners(bounds)).append_column("shingle", pa.array(shingles))
+    by_shingle = held.group_by(["block", "shingle"], use_threads=False)
+    return by_shingle.aggregate([("group", "count"), ("group", "min"), ("group", "max")])
+
+
+def _post_rarest(sets: pa.Table, disputed: pa.Table, percent: int) -> pa.Table:
+    """Rows of (row_key, cell, prefix, shared) for the ``sets`` of one block, given its ``disputed`` shingles."""
+    disputed = disputed.sort_by([("holders", "ascending"), ("shingle", "ascending")])
+    bounds, shingles = from_lists(sets["shingles"].combine_chunks())
+    ranks = pc.index_in(shingles, disputed["shingle"].combine_chunks()).fill_null(-1).to_numpy()
+    docs, ranks = owners(bounds)[ranks >= 0], ranks[ranks >= 0]
+    ranks = ranks[np.lexsort((ranks, docs))]
+    remaining = bounds_of(np.bincount(docs, minlength=len(sets)))[docs + 1] - np.arange(len(docs))
+    posted = 100 * remaining >= percent * np.diff(bounds).astype(np.int64)[docs]
+    postings = (
+        disputed.take(ranks[posted])
+        .append_column("row_key", sets["row_key"].take(docs[posted]))
+        .append_column("remaining", pa.array(remaining[posted]))
+        .group_by(["row_key", "cell"], use_threads=False)
+        .aggregate([("shingle", "list"), ("remaining", "max")])
+    )
+    return postings.rename_columns({"shingle_list": "prefix", "remaining_max": "shared"})
 
 
 def _by_rarest_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,26 +133,28 @@ def _by_rarest_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity
     Only a shingle of several groups can help to unite two. With those in order of rarity, the first
     that two near copies have in common leaves each of them at least its share of shingles from there
     on. So a document is posted only that far, and each shingle in the cell of its smallest group.
+    A shingle is counted and looked up once for each block of documents, however many of them hold it.
     """
-    own_sets = materialize(join_lists(docs.select("row_key", "group"), sets.drop("signature"), "row_key", "inner"))
+    blocks = docs.agg(_blocks(F.sum("n_shingles"))).first()[0]
+    dealt = docs.select("row_key", "group", F.pmod(F.xxhash64("row_key"), F.lit(blocks)).alias("block"))
+    own_sets = materialize(join_lists(dealt, sets.drop("signature"), "row_key", "inner"))
+    counts = "block long, shingle long, group_count long, group_min long, group_max long"
+    held = materialize(own_sets.groupBy("block").applyInArrow(_count_holders, counts))
     disputed = materialize(
-        map_batches(own_sets, _count_holders, "shingle long, group_count long, group_min long, group_max long")
-        .groupBy("shingle")
+        held.groupBy("shingle")
         .agg(F.sum("group_count").alias("holders"), F.min("group_min").alias("cell"), F.max("group_max").alias("last"))
         .where("cell < last")
         .drop("last")
     )
-    posted = F.expr(f"int(greatest(size(ranked) - ceil({similarity.percent} * n_shingles / 100) + 1, 0))")
+    answers = held.select("block", "shingle").join(disputed.hint("shuffle_hash"), "shingle")
     return (
-        own_sets.select("row_key", F.explode("shingles").alias("shingle"))
-        .join(disputed.hint("shuffle_hash"), "shingle")
-        .groupBy("row_key")
-        .agg(F.expr("sort_array(collect_list(struct(holders, shingle, cell))) as ranked"))
+        own_sets.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(
+            lambda own, answered: _post_rarest(own, answered, similarity.percent),
+            "row_key long, cell long, prefix array<long>, shared long",
+        )
         .join(docs, "row_key")
-        .select(*docs.columns, F.size("ranked").alias("disputed"), F.slice("ranked", 1, posted).alias("rarest"))
-        .select(*docs.columns, "disputed", F.posexplode("rarest"))
-        .groupBy(*docs.columns, "col.cell")
-        .agg(F.collect_list("col.shingle").alias("prefix"), F.expr("max(disputed - pos) as shared"))
     )
 
 
