@@ -174,6 +174,26 @@ def test_writers_get_equal_shares_and_few_days(spark, days):
     assert sum(files) <= days + 7 * (len(writers) - 1)
 
 
+def test_no_writer_of_a_large_table_gets_more_than_it_can_sort(spark):
+    tickets = 40_000 * spark.sparkContext.defaultParallelism
+    spans = spark.range(tickets).selectExpr("id", "0 as first_day", "99 as last_day")
+    rows = each_day_clustered(spans, "day", spans.selectExpr("first_day as start_day"), last_day=99)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * tickets and max(sizes) < 1_600_000
+
+
+def test_ordered_spans_give_every_day_in_order_without_a_sort_of_the_days(spark):
+    spans = spark.range(400).selectExpr("id", "int(id % 17) as first_day", "29 as last_day")
+    starts = spans.selectExpr("first_day as start_day")
+    rows = each_day_clustered(spans, "day", starts, 29, lambda own, period: own.sortWithinPartitions(period, -own.id))
+    assert "Sort" not in rows._jdf.queryExecution().optimizedPlan().toString().partition("Generate")[0]
+    assert_same(rows, each_day(spans))
+    files = {}
+    for task, day, id in rows.select(F.spark_partition_id(), "day", "id").collect():
+        files.setdefault((task, day), []).append(id)
+    assert all(ids == sorted(ids, reverse=True) for ids in files.values())
+
+
 def test_positions_run_through_all_partitions(spark, fixed_partitions):
     rows = spark.range(5000).selectExpr("id", "nullif(id % 3, 0) as kind")
     in_order = sorted(range(5000), key=lambda id: (id % 3 or 3, id))
