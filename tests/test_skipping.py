@@ -47,6 +47,16 @@ def test_a_ticket_and_a_milestone_are_found_among_a_million_tickets_a_day(spark,
         assert sum(scanned(table.look_up(day=day))) == size
 
 
+def test_a_reader_shuffles_only_the_rows_of_corrected_tickets(spark, tmp_path, no_broadcasts):
+    rows = spark.range(20_000).select("id", F.lit(LAST_DAY).alias("_snapshottime"), F.lit("old").alias("milestone"))
+    expected = rows.withColumn("milestone", F.expr("if(id % 100 = 0, 'new', milestone)"))
+    table = HistoryTable(spark, tmp_path).stored
+    table.replace(rows)
+    table.correct(expected.where("milestone = 'new'"))
+    assert_same(table.read().select(*rows.columns), expected)
+    assert max(shuffled(table.read())) < 20_000 / 20
+
+
 def test_a_rare_milestone_status_or_type_is_found_in_a_large_snapshot(spark, larger_sample, tmp_path):
     table = snapshot_table(spark, tmp_path)
     take_snapshot(enlarged(materialize(current_view(Tracker(spark, larger_sample))), 70), table, LAST_DAY)
