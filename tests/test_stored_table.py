@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, tmp_
     assert_same(table.read(), other)
 
 
+@pytest.mark.parametrize(("options", "codec"), [(None, "ZSTD"), ({"compression": "snappy"}, "SNAPPY")])
+def test_files_are_compressed_with_zstd_unless_told_otherwise(spark, tmp_path, options, codec):
+    StoredTable(spark, tmp_path, options=options).replace(numbers(spark, 1, 2).coalesce(1))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     for version in range(1, 8):
         StoredTable(spark, tmp_path).replace(numbers(spark, version))
