@@ -3,15 +3,19 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows, assert_same
 from tests.rows import change, ticket
 from ticketloom.functions.times import DAY
+from ticketloom.jobs import take_over
 from ticketloom.jobs.history import HistoryTable
 from ticketloom.jobs.take_over import export_history, import_history
-from ticketloom.plans.history import HistoryLayout
+from ticketloom.operators.spans import each_day
+from ticketloom.plans.history import SNAPSHOT_DAY, HistoryLayout
 from ticketloom.queries.demo import AS_OF
+from ticketloom.session import materialize
 from ticketloom.sources.dumps import MALFORMED, read_dump
 
 LAYOUT = HistoryLayout(["type", "status", "owner"])
@@ -68,6 +72,10 @@ def test_lines_are_read_strictly(spark, tmp_path):
         (line(25, "two"), "1 malformed lines, such as '2014-02-25"),
         (line(25, 2).replace("2014-02-25", r"\N"), "1 rows with a null _snapshottime"),
         (line(25, 1, owner="bob"), "ticket 1 has several rows"),
+        (line(25, 1), "ticket 1 has several rows"),
+        ("\n".join([line(24, 1), line(26, 1), line(25, 1, owner="bob")]), "ticket 1 has several rows"),
+        ("\n".join(line(day, "two") for day in (26, 25, 25, 28)), "4 malformed lines, such as '2014-02-25"),
+        ("\n".join([line(30, 1), line(30, 1)]), "2 malformed lines, such as '2014-02-30"),
     ],
 )
 def test_a_faulty_export_stores_nothing(imported, tmp_path, faulty, reason):
@@ -76,6 +84,25 @@ def test_a_faulty_export_stores_nothing(imported, tmp_path, faulty, reason):
     assert not (tmp_path / "history").exists()
 
 
+def test_runs_of_equal_days_are_parsed_once_and_stored_in_full(spark, table, tmp_path, monkeypatch):
+    layout, parsed = HistoryLayout(["owner", "effort"]), []
+    # Ticket 1 has a gap between equal days, and the days of ticket 2 differ only in the sign of a zero.
+    states = [(-3, 200, 1, "é\t😀", None), (202, 202, 1, "é\t😀", None), (60, 63, 2, "", 0.0), (50, 59, 2, "", -0.0)]
+    spans = spark.createDataFrame(states, "first_day int, last_day int, id long, owner string, effort double")
+    spans = spans.withColumns(dict.fromkeys(["time", "changetime"], F.timestamp_micros("id")))
+    rows = each_day(spans, SNAPSHOT_DAY).selectExpr(*layout.columns)
+    export_history(spans.selectExpr("first_day", "last_day", *layout.columns[1:]), tmp_path / "spans", "gzip")
+    export_history(rows, tmp_path / "rows")
+    assert_same(*(spark.read.text(str(tmp_path / name)) for name in ("spans", "rows")))
+
+    monkeypatch.setattr(take_over, "materialize", lambda own: parsed.append(own.count()) or materialize(own))
+    assert import_history(spark, tmp_path / "spans", tmp_path / "history", layout)
+    assert sum(parsed) < 10
+    assert_same(table().read(), rows)
+    assert table().read().where("string(effort) = '-0.0'").count() == 10
+    assert not table().adopt(rows)
+
+
 def test_a_stopped_or_repeated_import_adds_each_row_once(imported, table, tracker_of, stop_before_publishing):
     tracker = tracker_of(ticket=[ticket(1, "2014-02-27", owner="bob")])
     stop_before_publishing("history")

@@ -4,32 +4,49 @@ Trackers prune their logs and delete tickets, so the days that an earlier system
 cannot be replayed. They are imported as they are, and later captures continue from their last rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.jobs.history import HistoryTable
+from ticketloom.operators.spans import ROWS, as_spans
 from ticketloom.plans.history import SNAPSHOT_DAY, HistoryLayout
 from ticketloom.session import materialize
-from ticketloom.sources.dumps import MALFORMED, dump_lines, read_dump
+from ticketloom.sources.dumps import LINE, MALFORMED, dump_line, dump_lines, parse_lines, read_lines, split_off_date
 
 # No capture could continue from a row without these.
 _REQUIRED = (SNAPSHOT_DAY, "id", "time")
+_ENDS = ("first_day", "last_day")
 _QUOTED_CHARS = 80
 
+# A compressed file cannot be split, so one task has to read all of it.
+_LINES_PER_COMPRESSED_FILE = 250_000
 
-def _sound_rows(spark: SparkSession, export: str, layout: HistoryLayout) -> DataFrame:
-    """The typed rows of the export, which is parsed only once; or a refusal that counts each fault."""
-    rows = materialize(read_dump(spark, export, layout.schema))
-    malformed, example, *nulls = rows.agg(
-        F.count(MALFORMED),
+
+def _lines_with(fault: Column) -> Column:
+    return F.sum(F.when(fault, F.col(ROWS)))
+
+
+def _sound_spans(spark: SparkSession, export: str, layout: HistoryLayout) -> DataFrame:
+    """The export as typed spans, or a refusal that counts each fault.
+
+    A quiet ticket's lines differ only in their date, so each run of them is parsed and stored once.
+    """
+    runs = as_spans(split_off_date(read_lines(spark, export), SNAPSHOT_DAY), SNAPSHOT_DAY)
+    first_lines = runs.withColumn(LINE, F.concat_ws("", F.date_from_unix_date("first_day").cast("string"), LINE))
+    spans = materialize(parse_lines(first_lines, layout.schema))
+    malformed, example, repeated, *nulls = spans.agg(
+        _lines_with(F.isnotnull(MALFORMED)),
         F.min(F.left(MALFORMED, F.lit(_QUOTED_CHARS))),
-        *(F.count_if(F.isnull(MALFORMED) & F.isnull(name)) for name in _REQUIRED),
+        F.expr(f"min(if({ROWS} > last_day - first_day + 1, id, null))"),
+        *(_lines_with(F.isnull(MALFORMED) & F.isnull(name)) for name in _REQUIRED),
     ).first()
     faults = [f"{malformed} malformed lines, such as {example!r}"] if malformed else []
     faults += [f"{count} rows with a null {name}" for name, count in zip(_REQUIRED, nulls) if count]
     if faults:
         raise ValueError(f"the export at {export} has {' and '.join(faults)}")
-    return rows.drop(MALFORMED)
+    if repeated is not None:
+        raise ValueError(f"ticket {repeated} has several rows for one day")
+    return spans.drop(MALFORMED, ROWS, SNAPSHOT_DAY)
 
 
 def import_history(spark: SparkSession, export: str, history: str, layout: HistoryLayout | None = None) -> bool:
@@ -40,9 +57,25 @@ def import_history(spark: SparkSession, export: str, history: str, layout: Histo
     ticket twice on one day, or if the table holds other rows. A run that was stopped can be repeated.
     """
     table = HistoryTable(spark, history, layout)
-    return table.adopt(_sound_rows(spark, export, table.layout))
+    return table.adopt(_sound_spans(spark, export, table.layout))
 
 
-def export_history(rows: DataFrame, export: str) -> None:
-    """Write history ``rows`` to the new folder ``export``, for :func:`import_history` or for a database."""
-    dump_lines(rows).write.text(str(export))
+def _daily_lines(spans: DataFrame) -> DataFrame:
+    """A line for each day of each span: the date, and then the other columns, which are formatted only once."""
+    states = spans.select(*_ENDS, dump_line(spans.drop(*_ENDS).schema).alias(LINE))
+    days = F.sequence(*_ENDS)
+    lines = F.transform(days, lambda day: F.concat_ws("\t", F.date_from_unix_date(day).cast("string"), LINE))
+    return states.select(F.explode(lines).alias("value"))
+
+
+def export_history(rows: DataFrame, export: str, compression: str | None = None) -> None:
+    """Write history ``rows`` to the new folder ``export``, for :func:`import_history` or for a database.
+
+    In place of a date, ``rows`` may have a ``first_day`` and a ``last_day``, as spans do.
+    As plain text a history is several times its stored size. ``compression`` names a codec, such as gzip.
+    """
+    are_spans = SNAPSHOT_DAY not in rows.columns and set(_ENDS) <= set(rows.columns)
+    writer = (_daily_lines(rows) if are_spans else dump_lines(rows)).write
+    if compression:
+        writer = writer.options(compression=compression, maxRecordsPerFile=_LINES_PER_COMPRESSED_FILE)
+    writer.text(str(export))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from ticketloom.functions.columns import quoted
 
 NULL = r"\N"
+LINE = "_line"
 MALFORMED = "_malformed"
 
 # The control characters that a backslash and a letter stand for.
@@ -67,10 +68,27 @@ def _as_value(text: Column, field: StructField) -> Column:
             return text.try_cast(kind)
 
 
+def dump_line(schema: StructType) -> Column:
+    """The columns of ``schema`` as a line of text. Times are in UTC, to the microsecond."""
+    return F.concat_ws("\t", *(F.coalesce(_as_text(field), F.lit(NULL)) for field in schema))
+
+
 def dump_lines(rows: DataFrame) -> DataFrame:
-    """A line of text for each row, in the column ``value``. Times are in UTC, to the microsecond."""
-    texts = (F.coalesce(_as_text(field), F.lit(NULL)) for field in rows.schema)
-    return rows.select(F.concat_ws("\t", *texts).alias("value"))
+    """A line of text for each row, in the column ``value``."""
+    return rows.select(dump_line(rows.schema).alias("value"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, which may be compressed, in the column LINE."""
+    return spark.read.option("recursiveFileLookup", True).text(str(path)).toDF(LINE)
+
+
+def split_off_date(lines: DataFrame, name: str) -> DataFrame:
+    """Move the date in each line's first field to the column ``name``. Lines without a sound one stay whole."""
+    text = F.substring_index(LINE, "\t", 1)
+    dated = lines.withColumn(name, F.when(F.is_valid_utf8(LINE) & text.rlike(rf"\A{_DATE}\z"), text.try_cast("date")))
+    rest = F.substr(F.col(LINE), F.length(text) + 1)
+    return dated.withColumn(LINE, F.when(F.isnull(name), F.col(LINE)).otherwise(rest))
 
 
 def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -79,14 +97,19 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     One more column, MALFORMED, holds the line itself if it is not UTF-8, or has too many or too few
     fields, an unknown escape or a value that its type cannot hold. For a sound line it is null.
     """
+    return parse_lines(read_lines(spark, path), schema)
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Put the columns that :func:`read_dump` gives in the place of LINE, and keep all others."""
     names = [quoted(name) for name in schema.names]
+    others = [quoted(name) for name in lines.columns if name != LINE]
     texts = [F.get("_texts", place) for place in range(len(schema))]
     values = (F.when(text != NULL, _as_value(text, field)).alias(field.name) for text, field in zip(texts, schema))
-    lines = spark.read.option("recursiveFileLookup", True).text(str(path)).toDF("_line")
-    rows = lines.withColumn("_texts", F.split("_line", "\t")).select("*", *values)
+    rows = lines.withColumn("_texts", F.split(LINE, "\t")).select("*", *values)
 
     shape = r"\t".join(rf"(?:\\N|{_PATTERNS[_kind(field)]})" for field in schema)
-    is_sound = F.is_valid_utf8("_line") & F.col("_line").rlike(rf"\A{shape}\z")
+    is_sound = F.is_valid_utf8(LINE) & F.col(LINE).rlike(rf"\A{shape}\z")
     for text, name in zip(texts, names):
         is_sound &= F.isnotnull(name) | (text == NULL)
-    return rows.select(*names, F.when(is_sound, None).otherwise(F.col("_line")).alias(MALFORMED))
+    return rows.select(*names, F.when(is_sound, None).otherwise(F.col(LINE)).alias(MALFORMED), *others)
