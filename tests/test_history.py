@@ -288,3 +288,28 @@ def test_a_renamed_milestone_stays_renamed(spark, ten_tickets, tmp_path, stop_be
     assert_rows(table.look_up(milestone="newest", day=february(27)).select("id"), [(0,), (5,)])
     with pytest.raises(ValueError, match="both old and new"):
         table.rename_milestones({"R1": "newest", "newest": "R1"})
+
+
+@pytest.fixture
+def many_tickets(spark, monkeypatch):
+    """So many tickets from February 25 on that three days of them take more writers than there are cores."""
+    monkeypatch.setattr("ticketloom.operators.spans.ROWS_PER_WRITER", 5_000)
+    ids = spark.range(2_500 * spark.sparkContext.defaultParallelism)
+    tickets = ids.selectExpr("id", f"{at('2014-02-25')} as time", "'R1' as milestone")
+    log = spark.createDataFrame([], "ticket long, time long, field string, oldvalue string, newvalue string")
+    return Tracker(spark, ticket=tickets, ticket_change=log)
+
+
+def most_rows_of_a_writer(table: HistoryTable, folder) -> int:
+    (write,) = folder.glob(f"data/write_id={table.stored.version:08d}-*")
+    files = sorted(write.rglob("part-*.parquet"), key=lambda file: file.name)
+    by_writer = groupby(files, key=lambda file: file.name.split("-")[1])
+    return max(sum(pq.read_metadata(file).num_rows for file in own) for _, own in by_writer)
+
+
+def test_a_backfill_of_a_few_days_bounds_the_rows_of_each_writer(spark, many_tickets, tmp_path):
+    table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone"]))
+    table.capture(many_tickets.with_tables(ticket=many_tickets.tickets.where("id % 2 = 0")), AS_OF, february(26))
+    table.capture(many_tickets, AS_OF)
+    assert table.read().distinct().count() == written_rows(tmp_path) == 4 * many_tickets.tickets.count()
+    assert most_rows_of_a_writer(table, tmp_path) <= 5_000
