@@ -313,3 +313,11 @@ def test_a_backfill_of_a_few_days_bounds_the_rows_of_each_writer(spark, many_tic
     table.capture(many_tickets, AS_OF)
     assert table.read().distinct().count() == written_rows(tmp_path) == 4 * many_tickets.tickets.count()
     assert most_rows_of_a_writer(table, tmp_path) <= 5_000
+
+
+def test_a_capture_of_a_few_days_bounds_the_rows_of_each_writer(spark, many_tickets, tmp_path):
+    table = HistoryTable(spark, tmp_path, HistoryLayout(["milestone"]))
+    for until in (february(25), None):
+        table.capture(many_tickets, AS_OF, until)
+    assert table.read().distinct().count() == written_rows(tmp_path) == 4 * many_tickets.tickets.count()
+    assert most_rows_of_a_writer(table, tmp_path) <= 5_000
