@@ -182,6 +182,14 @@ def test_no_writer_of_a_large_table_gets_more_than_it_can_sort(spark):
     assert sum(sizes) == 100 * tickets and max(sizes) < 1_600_000
 
 
+def test_neighbouring_ids_of_a_large_table_share_a_writer(spark):
+    tickets = 64_000 * spark.sparkContext.defaultParallelism
+    spans = spark.range(tickets).selectExpr("id", "0 as first_day", "27 as last_day")
+    rows = each_day_clustered(spans, "day", spans.selectExpr("first_day as start_day"), last_day=27)
+    runs = rows.where("unix_date(day) = 0").select(F.spark_partition_id(), F.shiftright("id", 6)).distinct()
+    assert runs.count() == tickets // 64
+
+
 def test_ordered_spans_give_every_day_in_order_without_a_sort_of_the_days(spark):
     spans = spark.range(400).selectExpr("id", "int(id % 17) as first_day", "29 as last_day")
     starts = spans.selectExpr("first_day as start_day")

@@ -24,6 +24,10 @@ LONGEST_PERIOD = 2 * WEEK
 # Opening a file takes as long as writing this many rows.
 _FILE_COST = 5_000
 
+# Up to 2 ** _RUN_BITS neighbouring ids go to the same task, as long as that leaves each task so many runs.
+_RUN_BITS = 6
+_RUNS_PER_WRITER = 1_000
+
 # Sorts each task's rows, first of all by the named column.
 Order = Callable[[DataFrame, str], DataFrame]
 
@@ -57,7 +61,8 @@ def each_day_clustered(
     move the whole table. Instead spans are cut into periods, those are laid end to end, and each
     task gets an equal stretch: several small periods, or some of the tickets of a large one. A
     period is a week, or two in a table that keeps every core busy with several tasks: its files are
-    large anyway, and a quiet ticket is then shuffled half as often.
+    large anyway, and a quiet ticket is then shuffled half as often. Neighbouring ids stay together,
+    so the steps between the ids and creation times in a file do not widen with the number of tasks.
 
     ``starts`` has the ``start_day`` of each ``id``, whose spans run from there through ``last_day``.
     That tells the size of every period without computing the spans. One count per day is collected.
@@ -75,7 +80,8 @@ def each_day_clustered(
 
     period = F.col("_period")
     edges = F.lit([writers * cost / total for cost in accumulate(map(sum, batched(daily_costs, days)), initial=0)])
-    place_in_period = F.hash("id") / 2**32 + 0.5
+    run_bits = min(_RUN_BITS, (total // (writers * days * _RUNS_PER_WRITER) // 2).bit_length())
+    place_in_period = F.hash(F.shiftright("id", run_bits)) / 2**32 + 0.5
     writer = edges[period] + place_in_period * (edges[period + 1] - edges[period])
 
     pieces = _in_periods(spans, first_day, days).repartitionById(writers, writer.cast("int"))
