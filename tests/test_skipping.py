@@ -12,6 +12,7 @@ from tests.scans import scanned, shuffled
 from ticketloom import Tracker
 from ticketloom.jobs.history import HistoryTable
 from ticketloom.jobs.snapshots import look_up_snapshots, snapshot_table, take_snapshot
+from ticketloom.operators.lookup import unsorted_side
 from ticketloom.operators.sieve import Sieve
 from ticketloom.plans.current import current_view
 from ticketloom.plans.estimates import estimated_hours
@@ -123,3 +124,11 @@ def test_the_rows_of_tickets_after_the_cutover_are_never_shuffled(spark, no_broa
 def test_the_burndown_finds_the_tickets_of_its_release_once(spark, sample, no_broadcasts):
     # Two scans find them, three replay them, and five more estimate the hours of the old ones.
     assert len(scanned(burndown(Tracker(spark, sample), AS_OF, RELEASE))) == 10
+
+
+def test_days_are_joined_to_their_tickets_without_a_sort(spark, no_broadcasts):
+    days = spark.range(3_000).selectExpr("id % 300 as id", "id div 300 as day")
+    tickets = spark.range(200).selectExpr("id", "string(id % 7) as status")
+    joined = days.join(unsorted_side(tickets), "id", "left")
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same(joined, days.withColumn("status", F.expr("if(id < 200, string(id % 7), null)")))
