@@ -132,3 +132,15 @@ def test_days_are_joined_to_their_tickets_without_a_sort(spark, no_broadcasts):
     joined = days.join(unsorted_side(tickets), "id", "left")
     assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
     assert_same(joined, days.withColumn("status", F.expr("if(id < 200, string(id % 7), null)")))
+
+
+def test_a_sql_reader_shuffles_only_the_rows_of_corrected_tickets(spark, tmp_path, no_broadcasts):
+    ids = spark.range(-10_000, 10_000)
+    rows = ids.select("id", F.lit(LAST_DAY).alias("_snapshottime"), F.lit("old").alias("milestone"))
+    expected = rows.withColumn("milestone", F.expr("if(id % 100 = 0, 'new', milestone)"))
+    table = HistoryTable(spark, tmp_path).stored
+    table.replace(rows)
+    table.publish_as("corrected.history")
+    table.correct(expected.where("milestone = 'new'"))
+    assert_same(spark.newSession().table("corrected.history").select(*rows.columns), expected)
+    assert max(shuffled(spark.table("corrected.history"))) < 20_000 / 20
